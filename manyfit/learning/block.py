@@ -1,0 +1,66 @@
+"""A block of rows as a task sees it, and what a learner must offer to be trained on blocks."""
+
+from dataclasses import dataclass
+from types import SimpleNamespace
+from typing import Any, Protocol
+
+import numpy as np
+
+# How a model reads an input: as an ordered number, as one column per category, or as an unordered category.
+AS_NUMBER, AS_ONEHOT, AS_CATEGORY = 0, 1, 2
+
+
+@dataclass(frozen=True)
+class Block:
+    """A bounded number of rows of one problem. Matrices have one line per input or fold scheme."""
+
+    block_no: int
+    row_nos: np.ndarray
+    labels: np.ndarray
+    holdout: np.ndarray
+    folds: np.ndarray
+    encodings: np.ndarray
+    n_levels: np.ndarray
+    bins: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Block":
+        row_nos = np.frombuffer(record["row_nos"], "<i8")
+        return cls(
+            record["block_no"],
+            row_nos,
+            np.frombuffer(record["labels"], np.int8),
+            np.frombuffer(record["holdout"], bool),
+            np.frombuffer(record["folds"], np.int8).reshape(-1, len(row_nos)),
+            np.array(record["encodings"]),
+            np.array(record["n_levels"]),
+            np.frombuffer(record["bins"], np.uint8).reshape(-1, len(row_nos)),
+            np.frombuffer(record["numbers"], "<f4").reshape(-1, len(row_nos)),
+        )
+
+
+class Learner(Protocol):
+    """A fit that advances by sums over rows, so that it does not matter where the blocks lie.
+
+    One step summarizes every block, adds the summaries up and absorbs the total. `state` is all that has to be
+    stored between steps. It holds at least `done`, `n_kept` (how many parts make up the model) and the loss
+    curves `fit_loss` and `holdout_loss`. Finished pieces of the model are appended to `parts`.
+    """
+
+    state: SimpleNamespace
+    parts: list[bytes]
+
+    def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> Any:
+        """Working data for the rows of a block. `carry` stands in for parts that are no longer in `parts`."""
+
+    def summarize(self, rows: Any) -> np.ndarray: ...
+
+    def absorb(self, total: np.ndarray) -> None: ...
+
+    def carry(self, rows: Any) -> bytes:
+        """What the rows need to remember of all parts so far."""
+
+
+def sigmoid(margin: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(margin, -40, 40)))

@@ -1,0 +1,60 @@
+"""The levels of every model input: bin borders for a number, and the frequent values of a category.
+
+They are exact order statistics of the fitting rows, so they do not depend on partitioning, and all fits of a
+problem share them. A problem is one `view` of one `dataset`, such as one handler pair or one outer fold.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from manyfit.functions.arrays import collect_sorted
+from manyfit.functions.cells import is_finite
+from manyfit.learning.block import AS_NUMBER
+from manyfit.operators.ordering import with_running_sums
+from manyfit.operators.partitioning import lookup_table
+
+PROBLEM = ["dataset", "view"]
+
+# A category with fewer fitting rows shares one level with the other rare and the unseen ones.
+MIN_CATEGORY_ROWS = 3
+
+
+def fit_levels(fit_rows: DataFrame, encodings: DataFrame | None, n_borders: int) -> DataFrame:
+    """One row per problem whose `levels` list `input_no`, `encoding` and the ascending `values` of each input.
+
+    `encodings` names the categorical inputs; all others are numbers. A number gets its minimum and up to
+    `n_borders` equal-frequency quantiles, a category as many of its most frequent values. Inputs that never have
+    a value are left out.
+    """
+    keys = [*PROBLEM, "input_no"]
+    counts = (
+        fit_rows.select(*PROBLEM, F.posexplode("inputs").alias("input_no", "value"))
+        .where(is_finite(F.col("value")))
+        .groupBy(*keys, "value")
+        .agg(F.count("*").alias("n"))
+    )
+    if encodings is None:
+        counts = counts.withColumn("encoding", F.lit(AS_NUMBER))
+    else:
+        counts = counts.join(encodings, keys, "left").fillna(AS_NUMBER, ["encoding"])
+
+    ordered = F.col("encoding") == AS_NUMBER
+    counts = counts.where(ordered | (F.col("n") >= MIN_CATEGORY_ROWS))
+    order = [F.when(ordered, 0).otherwise(-F.col("n")), "value"]
+    ranked = with_running_sums(counts, keys, order, {"rank": F.when(ordered, F.col("n")).otherwise(1)})
+    holds_quantile = F.expr(
+        f"rank_before = 0 OR rank_before * {n_borders} DIV rank_total < (rank_before + n) * {n_borders} DIV rank_total"
+    )
+    inputs = (
+        ranked.where(F.when(ordered, holds_quantile).otherwise(F.col("rank_before") <= n_borders))
+        .groupBy(*keys, "encoding")
+        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+    )
+    levels = collect_sorted(F.col("input_no"), F.col("encoding"), F.col("values"))
+    return lookup_table(inputs.groupBy(*PROBLEM).agg(levels.alias("levels")))
+
+
+def probability_levels(n_inputs: int) -> Column:
+    """Levels for a network whose inputs are all probabilities. Their range is known, so nothing is fitted."""
+    level = f"struct(i AS input_no, {AS_NUMBER} AS encoding, array(0.25D, 0.75D) AS values)"
+    return F.expr(f"transform(sequence(0, {n_inputs - 1}), i -> {level}) AS levels")
