@@ -1,4 +1,4 @@
-"""Expressions that build arrays."""
+"""Expressions that build arrays and maps."""
 
 import json
 from collections.abc import Mapping, Sequence
@@ -17,9 +17,13 @@ def literal_rows(records: Sequence[Mapping], schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(records)), f"array<struct<{schema}>>")
 
 
-def collect_sorted(order: Column, *values: Column) -> Column:
-    """Aggregate to an array of structs sorted by `order`, skipping rows where that is null.
+def literal_map(values: Mapping[str, object], value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
+
+
+def collect_sorted(order: str, *values: Column | str) -> Column:
+    """Aggregate to an array of structs sorted by the column `order`, skipping rows where that is null.
 
     Only for groups of a bounded size, such as the cells of one row or the features of one header.
     """
-    return F.sort_array(F.collect_list(F.when(order.isNotNull(), F.struct(order, *values))))
+    return F.sort_array(F.collect_list(F.when(F.isnotnull(order), F.struct(order, *values))))

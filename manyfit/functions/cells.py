@@ -1,6 +1,7 @@
 """What the untyped text of a cell means."""
 
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,10 @@ MISSING_CATEGORY = "nan"
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
 
+def one_of(column: str, names: Iterable[str]) -> Column:
+    return F.expr(f"{column} IN ({', '.join(map(repr, names))})")
+
+
 def present(cell: Column) -> Column:
     """The cell's text, or null if it spells a missing value."""
     return F.when(~cell.isin(*MISSING_SPELLINGS), cell)

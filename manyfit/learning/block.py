@@ -41,18 +41,18 @@ class Block:
 
 
 class Learner(Protocol):
-    """A fit that advances by sums over rows, so that it does not matter where the blocks lie.
+    """A team of fits on one problem that advances by sums over rows, so it does not matter where the blocks lie.
 
     One step summarizes every block, adds the summaries up and absorbs the total. `state` is all that has to be
-    stored between steps. It holds at least `done`, `n_kept` (how many parts make up the model) and the loss
-    curves `fit_loss` and `holdout_loss`. Finished pieces of the model are appended to `parts`.
+    stored between steps. It holds at least `done` and, per member, `n_kept` (how many parts make up its model)
+    and the curves `fit_loss` and `holdout_loss`. Finished pieces of the models are appended to `parts`.
     """
 
     state: SimpleNamespace
     parts: list[bytes]
 
     def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> Any:
-        """Working data for the rows of a block. `carry` stands in for parts that are no longer in `parts`."""
+        """Working data for a block, given each member's rows. `carry` stands in for parts no longer in `parts`."""
 
     def summarize(self, rows: Any) -> np.ndarray: ...
 
@@ -63,4 +63,4 @@ class Learner(Protocol):
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(margin, -40, 40)))
+    return 1 / (1 + np.exp(np.minimum(-margin, 60)))

@@ -1,10 +1,12 @@
 """Tree ensembles that grow by one level per step, from histograms that are added up over all blocks.
 
-Boosting follows the second-order, regularised method of Chen and Guestrin (2016) with logistic loss.
+Boosting follows the second-order, regularised method of Chen and Guestrin (2016) with logistic loss. The members
+of a team, such as the candidates and folds of a search, grow their trees in lockstep and share every pass over
+the rows. A member's trees do not depend on who else is in the team.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, fields
 from types import SimpleNamespace
 from typing import Literal
 
@@ -19,13 +21,16 @@ _GRAIN = 2.0**-20
 # Holdout AUC for early stopping is read from class counts over this many bins of the margin range [-8, 8].
 _MARGIN_BINS = 4096
 
+_ROW_DRAW, _WEIGHT_DRAW, _COLUMN_DRAW, _LEVEL_DRAW = range(4)
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Trees grow level by level. `leaves` limits their size, best gains first; `symmetric` gives each level one split.
+    """Trees grow level by level. `leaves` limits their size, best gains first; `symmetric` gives a level one split.
 
     With `bagged`, trees fit the labels of a bootstrap sample instead of correcting each other, as in a forest.
     With `stop_on`, the fit ends `patience` trees after its best holdout value and keeps the trees up to that one.
+    Members of a team must agree in `symmetric`, `bagged` and `stop_on`.
     """
 
     trees: int = 100
@@ -48,45 +53,58 @@ class TreeSettings:
     seed: int = 0
     stream: int = 0
 
+    def __post_init__(self):
+        if min(self.trees, self.depth) < 1 or not 1 <= self.borders <= 254:
+            raise ValueError(f"trees and depth must be at least 1, and borders from 1 to 254: {self}")
+
     @property
     def kind(self) -> str:
         return "bagged" if self.bagged else "boosted"
 
-    def learner(self, encodings: np.ndarray, n_levels: np.ndarray) -> "TreeLearner":
-        return TreeLearner(self, encodings, n_levels)
-
-    def summary_bytes(self, n_inputs: int, n_bins: int) -> int:
-        return 16 * min(2 ** (self.depth - 1), self.leaves or np.inf) * n_inputs * n_bins
+    @property
+    def widest_level(self) -> int:
+        return min(2 ** (self.depth - 1), self.leaves or 2**self.depth)
 
 
 @dataclass
 class _Rows:
-    """A block's rows, as far as they have followed the fit."""
+    """A block's rows, as far as they have followed the team. Matrices have one line per member."""
 
     block: Block
     in_fit: np.ndarray
     margin: np.ndarray
-    n_parts: int = 0
-    node: np.ndarray | None = None
+    node: np.ndarray
     depth: int = 0
+    n_parts: int = 0
     sample: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
 
 class TreeLearner:
-    """Grows a `TreeSettings` ensemble. The first part of a boosted one is a single leaf with the prior log-odds."""
-
-    def __init__(self, settings: TreeSettings, encodings: np.ndarray, n_levels: np.ndarray):
-        self.settings, self.encodings, self.n_levels = settings, encodings, n_levels
+    """Each part is a grove. The first one of a boosted team has only roots, which hold the prior log-odds."""
+
+    def __init__(self, members: Sequence[TreeSettings], encodings: np.ndarray, n_levels: np.ndarray):
+        self.members, self.style, self.encodings, self.n_levels = members, members[0], encodings, n_levels
+        names = [field.name for field in fields(TreeSettings)]
+        self.each = SimpleNamespace(**{name: np.array([getattr(member, name) for member in members]) for name in names})
+        self.most_leaves = np.array([member.leaves or 2**member.depth for member in members])
+        self.rule = np.float32([self.each.l1, self.each.l2 + 1e-9, np.maximum(self.each.min_leaf_weight, _GRAIN)])
+        self.roots = np.arange(len(members))[:, None]
         self.n_bins = int(n_levels.max()) + 1
         self.no_nodes = np.zeros(0, node_type(self.n_bins))
-        self.rule = SplitRule(settings.l1, settings.l2, max(settings.min_leaf_weight, _GRAIN), settings.symmetric)
         self.parts: list[bytes] = []
-        self.state = SimpleNamespace(done=False, n_kept=0, fit_loss=[], holdout_loss=[], n_parts=0, best=np.inf)
-        self._start_tree()
+        self.state = SimpleNamespace(
+            n_parts=0,
+            n_kept=np.zeros(len(members), np.int32),
+            fit_loss=[[] for _ in members],
+            holdout_loss=[[] for _ in members],
+            best=np.full(len(members), np.inf),
+            active=np.ones(len(members), bool),
+        )
+        self._start_grove()
 
     def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> _Rows:
-        margin = np.frombuffer(carry, "<f4").copy() if carry else np.zeros(len(in_fit), np.float32)
-        return _Rows(block, in_fit, margin)
+        margin = np.frombuffer(carry, "<f4").copy() if carry else np.zeros(in_fit.size, np.float32)
+        return _Rows(block, in_fit, margin.reshape(in_fit.shape), self.roots)
 
     def carry(self, rows: _Rows) -> bytes:
         self._catch_up(rows)
@@ -94,163 +112,188 @@ class TreeLearner:
 
     def summarize(self, rows: _Rows) -> np.ndarray:
         if self._needs_prior:
-            return np.bincount(rows.block.labels[rows.in_fit], minlength=2).astype(float)
+            return np.concatenate([(rows.in_fit & (rows.block.labels == y)).sum(axis=1, dtype=float) for y in (0, 1)])
         self._catch_up(rows)
         chosen, bins, gradients = rows.sample or self._draw_sample(rows)
-        slot_of = np.full(len(self.state.tree), -1)
+        slot_of = np.full(len(self.state.grove), -1)
         slot_of[self.state.open] = np.arange(len(self.state.open))
         slot = slot_of.take(rows.node.take(chosen))
         if len(still_open := np.flatnonzero(slot >= 0)) < len(slot):
             chosen, bins, gradients, slot = (a.take(still_open, axis=-1) for a in (chosen, bins, gradients, slot))
         rows.sample = chosen, bins, gradients
-        sums = histogram(bins, slot, gradients, len(self.state.open), self.n_bins)
-        return np.concatenate([sums, self._measure(rows)]) if self._needs_review else sums
+        sums = histogram(bins, slot, gradients, len(self.state.open), self.n_bins).ravel()
+        return np.concatenate([sums, self._measure(rows).ravel()]) if self._needs_review else sums
 
     def absorb(self, total: np.ndarray) -> None:
         state = self.state
         if self._needs_prior:
-            self._finish_tree(with_leaves(self.no_nodes, np.log([(total[1] + 0.5) / (total[0] + 0.5)])))
+            negatives, positives = total.reshape(2, -1) + 0.5
+            state.grove["value"] = np.log(positives / negatives)
+            self._finish_grove()
             return
-        shape = (2, len(state.open), len(state.columns), self.n_bins)
-        size = shape[0] * shape[1] * shape[2] * shape[3]
+        size = 2 * len(state.open) * len(self.encodings) * self.n_bins
         if self._needs_review:
-            self._review(total[size:])
+            self._review(total[size:].reshape(len(self.members), -1))
         if not state.done:
-            self._grow(total[:size].reshape(shape))
+            self._grow(total[:size].reshape(2, len(state.open), -1, self.n_bins))
 
     @property
     def _needs_prior(self) -> bool:
-        return self.state.n_parts == 0 and not self.settings.bagged
+        return self.state.n_parts == 0 and not self.style.bagged
 
     @property
     def _n_trees(self) -> int:
-        return self.state.n_parts - (not self.settings.bagged)
+        return self.state.n_parts - (not self.style.bagged)
 
     @property
     def _needs_review(self) -> bool:
         """Losses after a tree ride along with the root histogram of the next one, which saves a pass."""
-        return self.settings.stop_on is not None and self._n_trees > 0 and len(self.state.tree) == 1
+        return self.style.stop_on is not None and self._n_trees > 0 and depth_of(self.state.grove) == 0
 
-    def _random(self, *purpose: int) -> np.random.Generator:
-        return np.random.default_rng([self.settings.seed % 2**64, self.settings.stream, self.state.n_parts, *purpose])
+    def _draw(self, draw: Callable[[np.random.Generator], np.ndarray], *purpose: int) -> np.ndarray:
+        """One draw per member for the current tree. Members with the same seed see the same random numbers."""
+        seeds = [(member.seed % 2**64, member.stream) for member in self.members]
+        draws = {seed: draw(np.random.default_rng([*seed, self.state.n_parts, *purpose, 1])) for seed in set(seeds)}
+        return np.array([draws[seed] for seed in seeds])
 
     def _catch_up(self, rows: _Rows) -> None:
+        bins, row = rows.block.bins, np.arange(len(rows.block.labels))
         for part in self.parts[rows.n_parts :]:
-            tree = np.frombuffer(part, self.no_nodes.dtype)
-            rows.margin += tree["value"].take(descend(tree, rows.block.bins, rows.node, rows.depth))
-            rows.n_parts, rows.node, rows.depth, rows.sample = rows.n_parts + 1, None, 0, None
-        rows.node = descend(self.state.tree, rows.block.bins, rows.node, rows.depth)
-        rows.depth = depth_of(self.state.tree)
+            grove = np.frombuffer(part, self.no_nodes.dtype)
+            rows.margin += grove["value"].take(descend(grove, bins, row, rows.node, rows.depth))
+            rows.n_parts, rows.node, rows.depth, rows.sample = rows.n_parts + 1, self.roots, 0, None
+        rows.node = descend(self.state.grove, bins, row, rows.node, rows.depth)
+        rows.depth = depth_of(self.state.grove)
 
     def _draw_sample(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows that the current tree sees, with their bins and their weighted gradients."""
-        settings, random = self.settings, self._random(1, rows.block.block_no)
-        weight = rows.in_fit.astype(float)
-        if settings.bagged:
-            weight *= random.poisson(size=len(weight))
-        if settings.row_share < 1:
-            weight *= random.random(len(weight)) < settings.row_share
-        if settings.bagging_temperature:
-            weight *= random.standard_exponential(len(weight)) ** settings.bagging_temperature
+        """The pairs of member and row that the current trees see, with their bins and weighted gradients."""
+        each, block, n_rows = self.each, rows.block, len(rows.block.labels)
+        weight = (rows.in_fit & self.state.active[:, None]).astype(float)
+        if (each.row_share < 1).any():
+            weight *= self._draw(lambda rng: rng.random(n_rows), _ROW_DRAW, block.block_no) < each.row_share[:, None]
+        if self.style.bagged:
+            weight *= self._draw(lambda rng: rng.poisson(size=n_rows), _WEIGHT_DRAW, block.block_no)
+        elif each.bagging_temperature.any():
+            log_draws = self._draw(lambda rng: -rng.gumbel(size=n_rows), _WEIGHT_DRAW, block.block_no)
+            weight *= np.exp(log_draws * each.bagging_temperature[:, None])
         chosen = np.flatnonzero(weight)
-        label = rows.block.labels[chosen]
-        if settings.bagged:
+        row = chosen % n_rows
+        label = block.labels.take(row)
+        if self.style.bagged:
             gradients = np.array([-label, np.ones(len(label))])
         else:
-            probability = sigmoid(rows.margin[chosen].astype(float))
+            probability = sigmoid(rows.margin.take(chosen).astype(float))
             gradients = np.array([probability - label, probability * (1 - probability)])
-        return chosen, rows.block.bins[self.state.columns].take(chosen, axis=1), _exact(gradients * weight[chosen])
+        return chosen, block.bins.take(row, axis=1), _exact(gradients * weight.take(chosen))
 
     def _grow(self, sums: np.ndarray) -> None:
-        settings, state = self.settings, self.state
-        splits = best_splits(sums, self.encodings[state.columns], self.rule, self._bias())
-        accepted = np.flatnonzero(splits.gain > settings.split_penalty + 1e-9)
-        room = (settings.leaves or 2**settings.depth) - (len(state.tree) + 1) // 2
-        if len(accepted) > room:
-            accepted = accepted[np.argsort(-splits.gain[accepted], kind="stable")[:room]]
-
-        children = splits.children[:, accepted].reshape(2, -1)
-        first_child, parents = len(state.tree), state.open[accepted]
-        state.tree = tree = with_leaves(state.tree, settings.rate * self.rule.leaf_value(children))
-        if first_child == 1:
-            tree["value"][0] = settings.rate * self.rule.leaf_value(splits.children[:, 0].sum(axis=1))
-        tree["feature"][parents] = state.columns[splits.feature[accepted]]
-        tree["child"][parents] = np.arange(first_child, len(tree), 2)
-        tree["right"][parents] = np.packbits(splits.goes_right[accepted], axis=1)
-
-        splittable = children[1] >= (_GRAIN if settings.symmetric else 2 * self.rule.min_leaf_weight)
-        state.open = first_child + np.flatnonzero(splittable)
-        if not len(state.open) or len(accepted) == room or depth_of(tree) == settings.depth:
-            self._finish_tree(tree)
-
-    def _bias(self) -> np.ndarray | None:
-        """What steers the choice of splits besides their gain: noise, skipped borders and per-node column draws."""
-        settings, columns = self.settings, self.state.columns
-        terms = []
-        if settings.split_noise:
-            random = self._random(2, len(self.state.tree))
-            terms.append(random.normal(0, settings.split_noise, (1, len(columns), self.n_bins)))
-        if settings.bagged:
-            ranks = self._random(3, len(self.state.tree)).random((len(self.state.open), len(columns), 1)).argsort(1)
-            terms.append(np.where(ranks < np.sqrt(len(columns)), 0, -np.inf))
-        if settings.borders < self.n_bins - 2:
-            coarse = np.arange(self.n_bins + 1) * (settings.borders + 1) // self.n_levels[columns, None]
-            skipped = (np.diff(coarse) == 0) & (self.encodings[columns, None] == AS_NUMBER)
-            terms.append(np.where(skipped, -np.inf, 0)[None])
-        return sum(terms) if terms else None
-
-    def _finish_tree(self, tree: np.ndarray) -> None:
+        each, state, owner = self.each, self.state, self.state.owner
+        rule = SplitRule(*self.rule[:, owner, None])
+        choosers, group = np.unique(owner, return_inverse=True) if self.style.symmetric else (owner, None)
+        splits = best_splits(sums, self.encodings, rule, group, self._bias(choosers))
+        if depth_of(state.grove) == 0:
+            unsplit = rule.leaf_value(splits.children.sum(axis=2, keepdims=True))
+            state.grove["value"][owner] = each.rate[owner] * unsplit[:, 0]
+
+        rank_by_gain = np.argsort(np.lexsort((-splits.gain, owner))) - np.searchsorted(owner, owner)
+        accepted = (splits.gain > each.split_penalty[owner]) & (rank_by_gain < state.room[owner])
+        first_child, parents = len(state.grove), state.open[accepted]
+        values = each.rate[owner, None] * rule.leaf_value(splits.children)
+        state.grove = grove = with_leaves(state.grove, values[accepted].ravel())
+        grove["feature"][parents] = splits.feature[accepted]
+        grove["child"][parents] = np.arange(first_child, len(grove), 2)
+        grove["right"][parents] = np.packbits(splits.goes_right[accepted], axis=1)
+
+        state.room -= np.bincount(owner[accepted], minlength=len(self.members))
+        growing = (state.active & (state.room > 0) & (each.depth > depth_of(grove)))[owner, None]
+        heavy = splits.children[1] >= (_GRAIN if self.style.symmetric else 2 * rule.min_leaf_weight)
+        opened = np.flatnonzero((growing & heavy)[accepted])
+        state.open, state.owner = first_child + opened, owner[accepted][opened // 2]
+        if not len(opened):
+            self._finish_grove()
+
+    def _bias(self, owner: np.ndarray) -> np.ndarray | None:
+        """What steers the choice of splits besides their gain: column draws, noise and skipped borders."""
+        each, depth, n_inputs = self.each, depth_of(self.state.grove), len(self.encodings)
+        allowed = self.state.columns[owner, :, None]
+        if self.style.bagged:
+            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            draws = self._draw(lambda rng: rng.random((place.max() + 1, n_inputs)), _LEVEL_DRAW, depth)
+            allowed = allowed & (draws[owner, place].argsort() < np.sqrt(n_inputs))[:, :, None]
+        if (each.borders < self.n_bins - 2).any():
+            coarse = np.arange(self.n_bins + 1) * (each.borders[owner, None, None] + 1) // self.n_levels[:, None]
+            allowed = allowed & ((np.diff(coarse) > 0) | (self.encodings != AS_NUMBER)[:, None])
+        if each.split_noise.any():
+            noise = self._draw(lambda rng: rng.standard_normal((n_inputs, self.n_bins)), _LEVEL_DRAW, depth)
+            return np.where(allowed, (noise * each.split_noise[:, None, None])[owner], -np.inf).astype(np.float32)
+        return None if allowed.all() else np.where(allowed, 0, -np.inf).astype(np.float32)
+
+    def _finish_grove(self) -> None:
         state = self.state
-        self.parts.append(tree.tobytes())
+        self.parts.append(state.grove.tobytes())
         state.n_parts += 1
-        if self.settings.stop_on is None:
-            state.n_kept, state.done = state.n_parts, self._n_trees >= self.settings.trees
-        self._start_tree()
+        if self.style.stop_on is None:
+            state.n_kept[state.active] = state.n_parts
+            state.active &= self._n_trees < self.each.trees
+        self._start_grove()
 
-    def _start_tree(self) -> None:
+    def _start_grove(self) -> None:
         state, n_inputs = self.state, len(self.encodings)
-        state.tree, state.open, state.columns = with_leaves(self.no_nodes, np.zeros(1)), np.arange(1), np.arange(n_inputs)
-        if self.settings.column_share < 1:
-            n_columns = max(1, round(self.settings.column_share * n_inputs))
-            state.columns = np.sort(self._random(4).permutation(n_inputs)[:n_columns])
+        state.done = not state.active.any()
+        state.grove = with_leaves(self.no_nodes, np.zeros(len(self.members)))
+        state.open = state.owner = np.flatnonzero(state.active)
+        state.room = self.most_leaves - 1
+        n_columns = np.maximum(1, np.rint(self.each.column_share * n_inputs))
+        state.columns = self._draw(lambda rng: rng.permutation(n_inputs), _COLUMN_DRAW) < n_columns[:, None]
 
     def _measure(self, rows: _Rows) -> np.ndarray:
+        """Per member: loss and count of its own rows and of the holdout, then any class counts by margin."""
         label, holdout, margin = rows.block.labels, rows.block.holdout, rows.margin.astype(float)
         loss = _exact(np.logaddexp(0, np.where(label == 1, -margin, margin)))
-        losses = [loss[rows.in_fit].sum(), rows.in_fit.sum(), loss[holdout].sum(), holdout.sum()]
-        if self.settings.stop_on == "logloss":
-            return np.array(losses)
-        margin_bin = np.clip((margin[holdout] / 16 + 0.5) * _MARGIN_BINS, 0, _MARGIN_BINS - 1).astype(int)
-        return np.concatenate([losses, np.bincount(2 * margin_bin + label[holdout], minlength=2 * _MARGIN_BINS)])
+        subsets = np.broadcast_arrays(rows.in_fit, holdout)
+        measures = [(weight * subset).sum(axis=1, keepdims=True) for subset in subsets for weight in (loss, 1.0)]
+        if self.style.stop_on == "auc":
+            margin_bin = np.clip((margin[:, holdout] / 16 + 0.5) * _MARGIN_BINS, 0, _MARGIN_BINS - 1).astype(int)
+            measures.append([np.bincount(2 * line + label[holdout], minlength=2 * _MARGIN_BINS) for line in margin_bin])
+        return np.hstack(measures)
 
     def _review(self, measured: np.ndarray) -> None:
         state = self.state
-        state.fit_loss.append(float(measured[0] / max(measured[1], 1)))
-        state.holdout_loss.append(float(measured[2] / max(measured[3], 1)))
-        badness = state.holdout_loss[-1]
-        if self.settings.stop_on == "auc":
-            negatives, positives = measured[4::2], measured[5::2]
-            badness = -(positives * (np.cumsum(negatives) - negatives / 2)).sum()
-        if badness < state.best:
-            state.best, state.n_kept = badness, state.n_parts
-        state.done = self._n_trees >= self.settings.trees or state.n_parts - state.n_kept >= self.settings.patience
-
-
-def predict_boosted(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    return sigmoid(_sum_of_leaves(parts, block, rows))
-
-
-def predict_bagged(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    return np.clip(_sum_of_leaves(parts, block, rows) / len(parts), 0, 1)
-
-
-def _sum_of_leaves(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    bins, dtype = block.bins.take(rows, axis=1), node_type(int(block.n_levels.max()) + 1)
-    total = np.zeros(len(rows))
-    for part in parts:
-        tree = np.frombuffer(part, dtype)
-        total += tree["value"].take(descend(tree, bins))
-    return total
+        fit_loss, holdout_loss = (measured[:, [0, 2]] / np.maximum(measured[:, [1, 3]], 1)).T
+        for member in np.flatnonzero(state.active):
+            state.fit_loss[member].append(float(fit_loss[member]))
+            state.holdout_loss[member].append(float(holdout_loss[member]))
+        badness = holdout_loss
+        if self.style.stop_on == "auc":
+            negatives, positives = measured[:, 4::2], measured[:, 5::2]
+            badness = -(positives * (np.cumsum(negatives, axis=1) - negatives / 2)).sum(axis=1)
+        improved = state.active & (badness < state.best)
+        state.best[improved], state.n_kept[improved] = badness[improved], state.n_parts
+        state.active &= (self._n_trees < self.each.trees) & (state.n_parts - state.n_kept < self.each.patience)
+        state.done = not state.active.any()
+
+
+def predict_boosted(model: dict, block: Block, member: np.ndarray, row: np.ndarray) -> np.ndarray:
+    margin, n_kept = np.zeros(len(row)), np.take(model["n_kept"], member)
+    for part_no, grove in enumerate(_groves(model, block)):
+        margin += grove["value"].take(descend(grove, block.bins, row, member)) * (part_no < n_kept)
+    return sigmoid(margin)
+
+
+def predict_bagged(model: dict, block: Block, member: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The mean over all trees of all groves, whichever member grew them."""
+    total, n_trees = np.zeros(len(row)), 0
+    for grove in _groves(model, block):
+        roots = np.flatnonzero(grove["depth"] == 0)
+        for values in grove["value"].take(descend(grove, block.bins, row, roots[:, None])):
+            total += values
+        n_trees += len(roots)
+    return np.clip(total / n_trees, 0, 1)
+
+
+def _groves(model: dict, block: Block) -> list[np.ndarray]:
+    dtype = node_type(int(block.n_levels.max()) + 1)
+    return [np.frombuffer(part, dtype) for part in model["parts"]]
 
 
 def _exact(values: np.ndarray) -> np.ndarray:

@@ -1,60 +1,82 @@
 """The levels of every model input: bin borders for a number, and the frequent values of a category.
 
-They are exact order statistics of the fitting rows, so they do not depend on partitioning, and all fits of a
-problem share them. A problem is one `view` of one `dataset`, such as one handler pair or one outer fold.
+Every block reports quantiles and its most frequent values, and Spark merges those reports. Blocks are even random
+parts of their problem, so the merged levels are close to the true ones without the cells ever being sorted or
+shuffled. They do not depend on partitioning, and all fits of a problem share them.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import collect_sorted
-from manyfit.functions.cells import is_finite
 from manyfit.learning.block import AS_NUMBER
-from manyfit.operators.ordering import with_running_sums
+from manyfit.learning.packing import PROBLEM, Blocks, as_matrix
 from manyfit.operators.partitioning import lookup_table
-
-PROBLEM = ["dataset", "view"]
+from manyfit.operators.quantiles import exact_medians
+from manyfit.sources.datasets import TRAIN, in_split
 
 # A category with fewer fitting rows shares one level with the other rare and the unseen ones.
 MIN_CATEGORY_ROWS = 3
 
+# The most block quantiles that one task keeps in memory to take their median.
+_MEDIAN_IN_MEMORY = 10_000
+
+_INPUT = [*PROBLEM, "input_no"]
+_REPORT_SCHEMA = "dataset string, view string, input_no bigint, quantile_no bigint, value double, n bigint"
+_NO_QUANTILE = -1
+
 
-def fit_levels(fit_rows: DataFrame, encodings: DataFrame | None, n_borders: int) -> DataFrame:
+def fit_levels(gathered: Blocks, encodings: DataFrame | None, n_borders: int) -> DataFrame:
     """One row per problem whose `levels` list `input_no`, `encoding` and the ascending `values` of each input.
 
-    `encodings` names the categorical inputs; all others are numbers. A number gets its minimum and up to
-    `n_borders` equal-frequency quantiles, a category as many of its most frequent values. Inputs that never have
-    a value are left out.
+    `encodings` names the categorical inputs; all others are numbers. An input gets up to `n_borders` + 1 levels,
+    from the training rows outside the holdout. Inputs that never have a value there are left out.
     """
-    keys = [*PROBLEM, "input_no"]
-    counts = (
-        fit_rows.select(*PROBLEM, F.posexplode("inputs").alias("input_no", "value"))
-        .where(is_finite(F.col("value")))
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"))
-    )
+    training = gathered.frame.where(in_split(TRAIN))
+    reports = training.mapInArrow(partial(_report_blocks, n_borders), _REPORT_SCHEMA)
     if encodings is None:
-        counts = counts.withColumn("encoding", F.lit(AS_NUMBER))
+        reports = reports.withColumn("encoding", F.lit(AS_NUMBER))
     else:
-        counts = counts.join(encodings, keys, "left").fillna(AS_NUMBER, ["encoding"])
-
-    ordered = F.col("encoding") == AS_NUMBER
-    counts = counts.where(ordered | (F.col("n") >= MIN_CATEGORY_ROWS))
-    order = [F.when(ordered, 0).otherwise(-F.col("n")), "value"]
-    ranked = with_running_sums(counts, keys, order, {"rank": F.when(ordered, F.col("n")).otherwise(1)})
-    holds_quantile = F.expr(
-        f"rank_before = 0 OR rank_before * {n_borders} DIV rank_total < (rank_before + n) * {n_borders} DIV rank_total"
-    )
+        reports = reports.join(encodings, _INPUT, "left").fillna(AS_NUMBER, ["encoding"])
+    ordered = f"encoding = {AS_NUMBER}"
+    reports = reports.where(f"({ordered}) = (quantile_no <> {_NO_QUANTILE})")
+    reports = reports.withColumn("level_id", F.expr(f"IF({ordered}, quantile_no, value)"))
+
+    level = [*_INPUT, "encoding", "level_id"]
+    if gathered.most_blocks <= _MEDIAN_IN_MEMORY:
+        merged = reports.groupBy(*level).agg(F.expr("median(value) AS level"), F.expr("sum(n) AS n"))
+    else:
+        counts = reports.groupBy(*level).agg(F.expr("sum(n) AS n"))
+        merged = exact_medians(reports, level, "value", {"level": "true"}).join(counts, level)
     inputs = (
-        ranked.where(F.when(ordered, holds_quantile).otherwise(F.col("rank_before") <= n_borders))
-        .groupBy(*keys, "encoding")
-        .agg(F.sort_array(F.collect_list("value")).alias("values"))
+        merged.where(f"{ordered} OR n >= {MIN_CATEGORY_ROWS}")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(_INPUT)} ORDER BY n DESC, level_id) AS rank")
+        .where(f"rank <= {n_borders + 1}")
+        .groupBy(*_INPUT, "encoding")
+        .agg(F.expr("sort_array(collect_set(level)) AS values"))
     )
-    levels = collect_sorted(F.col("input_no"), F.col("encoding"), F.col("values"))
-    return lookup_table(inputs.groupBy(*PROBLEM).agg(levels.alias("levels")))
+    return lookup_table(inputs.groupBy(*PROBLEM).agg(collect_sorted("input_no", "encoding", "values").alias("levels")))
 
 
-def probability_levels(n_inputs: int) -> Column:
-    """Levels for a network whose inputs are all probabilities. Their range is known, so nothing is fitted."""
-    level = f"struct(i AS input_no, {AS_NUMBER} AS encoding, array(0.25D, 0.75D) AS values)"
-    return F.expr(f"transform(sequence(0, {n_inputs - 1}), i -> {level}) AS levels")
+def _report_blocks(n_borders: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    quantile_nos = np.arange(n_borders + 1)
+    for batch in batches:
+        for problem, rows in zip(batch.select(PROBLEM).to_pylist(), batch["rows"]):
+            fitting = ~rows.values.field("holdout").to_numpy(zero_copy_only=False)
+            lines = []
+            for input_no, column in enumerate(as_matrix(rows.values, "inputs")[:, fitting]):
+                values, counts = np.unique(column[np.isfinite(column)], return_counts=True)
+                if len(values):
+                    quantiles = np.searchsorted(np.cumsum(counts) * n_borders, quantile_nos * counts.sum())
+                    frequent = np.argsort(-counts, kind="stable")[: n_borders + 1]
+                    lines.append(np.broadcast_arrays(input_no, quantile_nos, values[quantiles], 0))
+                    lines.append(np.broadcast_arrays(input_no, _NO_QUANTILE, values[frequent], counts[frequent]))
+            if lines:
+                columns = dict(zip(("input_no", "quantile_no", "value", "n"), map(np.concatenate, zip(*lines))))
+                keys = {key: pa.repeat(name, len(columns["n"])) for key, name in problem.items()}
+                yield pa.record_batch(keys | columns)

@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.operators.partitioning import lookup_table
+from manyfit.operators.partitioning import lookup_table, measured_lookup_table
 
 MAX_ITERATIONS = 100
 
@@ -34,14 +34,16 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str], penalty: float = 1.0, t
 
     for _ in range(MAX_ITERATIONS):
         unfinished = fits.where("NOT state.done")
-        if unfinished.isEmpty():
-            return fits.selectExpr("dataset", "n_rows", "state.trial AS coefficients", "loss / n_rows AS log_loss")
         predicted = rows.join(unfinished, "dataset").withColumn("z", margin)
         totals = predicted.withColumn("p", F.expr("1 / (1 + exp(-z))")).groupBy("dataset").agg(*sums)
         advanced = totals.join(unfinished.drop("loss"), "dataset").select(
             "dataset", "n_rows", advance("state", "loss", "gradient", "curvature").alias("state"), "loss"
         )
-        fits = lookup_table(advanced.unionByName(fits.where("state.done")))
+        fits, measured = measured_lookup_table(
+            advanced.unionByName(fits.where("state.done")), "count_if(NOT state.done) AS n_unfinished"
+        )
+        if not measured["n_unfinished"]:
+            return fits.selectExpr("dataset", "n_rows", "state.trial AS coefficients", "loss / n_rows AS log_loss")
     raise RuntimeError(f"logistic regression did not converge in {MAX_ITERATIONS} iterations")
 
 

@@ -163,7 +163,7 @@ def fixed_base_models(seed: int) -> list[ModelSpec]:
     """The four base models without a search, for stacks that refit them once per fold."""
     shared = {"trees": 25, "rate": 0.15}
     return [
-        network(seed),
+        network(seed, passes=20, step=0.004, batch=128),
         boosted_trees(seed, DEPTHWISE, row_share=0.8, column_share=0.8, **shared),
         boosted_trees(seed, LEAFWISE, leaves=7, min_leaf_weight=2.0, **shared),
         boosted_trees(seed, SYMMETRIC, symmetric=True, bagging_temperature=0.5, split_noise=0.5, **shared),

@@ -34,52 +34,43 @@ class NetSettings:
 
     kind = "network"
 
-    def learner(self, encodings: np.ndarray, n_levels: np.ndarray) -> "NetLearner":
-        return NetLearner(self, encodings, n_levels)
-
-    def summary_bytes(self, n_inputs: int, n_bins: int) -> int:
-        return 24 * _n_weights([n_inputs * n_bins, *self.hidden, 1])
-
 
 class _Rows(NamedTuple):
-    block_no: int
-    inputs: np.ndarray
-    labels: np.ndarray
+    block: Block
+    chosen: np.ndarray
 
 
 class NetLearner:
-    """Trains a `NetSettings` network. Its parts are the layer sizes and the weights."""
+    """Trains a team of one network. Its parts are the layer sizes and the weights."""
 
-    def __init__(self, settings: NetSettings, encodings: np.ndarray, n_levels: np.ndarray):
-        self.settings = settings
-        self.sizes = [int(np.where(encodings == AS_NUMBER, 1, n_levels).sum()), *settings.hidden, 1]
+    def __init__(self, members: Sequence[NetSettings], encodings: np.ndarray, n_levels: np.ndarray):
+        (self.settings,) = members
+        self.sizes = [int(np.where(encodings == AS_NUMBER, 1, n_levels).sum()), *self.settings.hidden, 1]
         self.parts: list[bytes] = []
-        # The weights, and Adam's running mean and mean square of their gradients.
-        values = np.zeros((3, _n_weights(self.sizes)), np.float32)
-        random = np.random.default_rng(settings.seed % 2**64)
+        # The weights, and Adam's decaying sums of their gradients and of the squared gradients.
+        values = np.zeros((3, sum((n_in + 1) * n_out for n_in, n_out in pairwise(self.sizes))), np.float32)
+        random = np.random.default_rng(self.settings.seed % 2**64)
         for matrix, _ in _layers(values[0], self.sizes):
             matrix[:] = random.uniform(-1, 1, matrix.shape) / np.sqrt(len(matrix))
         self.state = SimpleNamespace(
-            done=False, n_kept=2, fit_loss=[], holdout_loss=[], values=values, n_passes=0, n_updates=0
+            done=False, n_kept=[2], fit_loss=[[]], holdout_loss=[[]], values=values, n_passes=0, n_updates=0
         )
 
     def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> _Rows:
-        rows = np.flatnonzero(in_fit)
-        return _Rows(block.block_no, _design_matrix(block, rows), block.labels[rows, None].astype(np.float32))
+        return _Rows(block, np.flatnonzero(in_fit[0]))
 
     def carry(self, rows: _Rows) -> bytes:
         return b""
 
     def summarize(self, rows: _Rows) -> np.ndarray:
-        settings, n_rows = self.settings, len(rows.labels)
-        random = np.random.default_rng([settings.seed % 2**64, self.state.n_passes, rows.block_no, 1])
-        order = random.permutation(n_rows)
-        inputs, labels = rows.inputs[order], rows.labels[order]
-        kept_scale = np.float32(1 / (1 - settings.dropout))
-        kept = [(random.random((n_rows, size), np.float32) >= settings.dropout) * kept_scale for size in settings.hidden]
+        settings, n_rows = self.settings, len(rows.chosen)
+        random = np.random.default_rng([settings.seed % 2**64, self.state.n_passes, rows.block.block_no, 1])
+        order = random.permutation(rows.chosen)
+        inputs, labels = _design_matrix(rows.block, order), rows.block.labels[order, None].astype(np.float32)
+        kept = [_dropout_mask(random, (n_rows, size), settings.dropout) for size in settings.hidden]
 
         values = self.state.values.copy()
-        weights, mean, mean_square = values
+        weights, momentum, energy = values
         gradient = np.empty_like(weights)
         layers, layer_gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
         n_updates = self.state.n_updates
@@ -88,10 +79,13 @@ class NetLearner:
             _backpropagate(layers, layer_gradients, inputs[batch], labels[batch], [mask[batch] for mask in kept])
             n_updates += 1
             gradient += _GRADIENT_FLOOR
-            mean += (1 - _BETA_1) * (gradient - mean)
-            mean_square += (1 - _BETA_2) * (gradient * gradient - mean_square)
-            step = settings.step * (1 - _BETA_2**n_updates) ** 0.5 / (1 - _BETA_1**n_updates)
-            weights -= step * mean / (np.sqrt(mean_square) + _EPSILON)
+            momentum *= _BETA_1
+            momentum += gradient
+            energy *= _BETA_2
+            energy += gradient * gradient
+            to_mean = (1 - _BETA_1) / (1 - _BETA_1**n_updates)
+            to_root_mean = ((1 - _BETA_2) / (1 - _BETA_2**n_updates)) ** 0.5
+            weights -= settings.step * to_mean / to_root_mean * momentum / (np.sqrt(energy) + _EPSILON / to_root_mean)
         return n_rows * np.concatenate([values.ravel(), [n_updates, 1.0]])
 
     def absorb(self, total: np.ndarray) -> None:
@@ -103,10 +97,10 @@ class NetLearner:
             self.parts += [np.array(self.sizes, "<i4").tobytes(), state.values[0].tobytes()]
 
 
-def predict_network(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    layers = _layers(np.frombuffer(parts[1], "<f4").astype(float), np.frombuffer(parts[0], "<i4"))
-    activation = _design_matrix(block, rows).astype(float)
-    for matrix, bias in layers:
+def predict_network(model: dict, block: Block, member: np.ndarray, row: np.ndarray) -> np.ndarray:
+    sizes, weights = model["parts"]
+    activation = _design_matrix(block, row).astype(float)
+    for matrix, bias in _layers(np.frombuffer(weights, "<f4").astype(float), np.frombuffer(sizes, "<i4")):
         # Unlike a BLAS product, einsum rounds a row the same way wherever it stands, so equal rows score equally.
         margin = np.einsum("ij,kj->ik", activation, np.ascontiguousarray(matrix.T)) + bias
         activation = np.maximum(margin, 0)
@@ -117,15 +111,21 @@ def _backpropagate(layers: list, gradients: list, inputs: np.ndarray, labels: np
     """Write the gradient of the batch's mean log loss into `gradients`."""
     activations, gates = [inputs], []
     for (matrix, bias), mask in zip(layers, kept):
-        margin = activations[-1] @ matrix + bias
+        margin = activations[-1].dot(matrix) + bias
         gates.append(mask * (margin > 0))
         activations.append(margin * gates[-1])
-    error = (sigmoid(activations[-1] @ layers[-1][0] + layers[-1][1]) - labels) / len(labels)
+    error = (sigmoid(activations[-1].dot(layers[-1][0]) + layers[-1][1]) - labels) / len(labels)
     for depth in reversed(range(len(layers))):
-        np.dot(activations[depth].T, error, out=gradients[depth][0])
-        error.sum(axis=0, out=gradients[depth][1])
+        activations[depth].T.dot(error, out=gradients[depth][0])
+        np.add.reduce(error, out=gradients[depth][1])
         if depth:
-            error = np.dot(error, layers[depth][0].T) * gates[depth - 1]
+            error = error.dot(layers[depth][0].T) * gates[depth - 1]
+
+
+def _dropout_mask(random: np.random.Generator, shape: tuple[int, int], dropout: float) -> np.ndarray:
+    if not dropout:
+        return np.ones((shape[0], 1), np.float32)
+    return (random.random(shape, np.float32) >= dropout) / np.float32(1 - dropout)
 
 
 def _design_matrix(block: Block, rows: np.ndarray) -> np.ndarray:
@@ -137,10 +137,6 @@ def _design_matrix(block: Block, rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.vstack([block.numbers[:, rows], *indicators]).T, np.float32)
 
 
-def _n_weights(sizes: Sequence[int]) -> int:
-    return sum((n_in + 1) * n_out for n_in, n_out in pairwise(sizes))
-
-
 def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Views of a flat vector as one matrix and one bias per layer."""
     layers, start = [], 0

@@ -1,33 +1,34 @@
 """Prepared rows, cut into blocks of bounded size and packed as compact arrays.
 
-A row's block follows from a hash of its number, so blocks are even, random samples of their problem. A dataset
-that holds a third of all rows simply has a third of all blocks.
+A problem is one `view` of one `dataset`, such as one handler pair or one outer fold. A row's block follows from
+a hash of its number, so blocks are even, random parts of their problem. A dataset that holds a third of all rows
+simply has a third of all blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from manyfit.learning.block import AS_NUMBER
-from manyfit.learning.levels import PROBLEM
-from manyfit.operators.partitioning import lookup_table
-from manyfit.storage import materialize
+from manyfit.operators.partitioning import spread
+from manyfit.session import BLOCK_CELLS
+from manyfit.storage import materialize, materialize_measured
 
-BLOCK_CELLS_SETTING, DEFAULT_BLOCK_CELLS = "spark.manyfit.blockCells", 2**19
-TASK_BLOCKS_SETTING, DEFAULT_TASK_BLOCKS = "spark.manyfit.blocksPerTask", 32
+PROBLEM = ["dataset", "view"]
 
-_PAYLOAD_SCHEMA = (
-    "block_no bigint, row_nos binary, labels binary, holdout binary, folds binary, "
-    "encodings array<int>, n_levels array<int>, bins binary, numbers binary"
+_BLOCK_SCHEMA = (
+    "dataset string, view string, split string, n_blocks bigint, n_cells bigint, "
+    "block struct<block_no bigint, row_nos binary, labels binary, holdout binary, folds binary, "
+    "encodings array<int>, n_levels array<int>, bins binary, numbers binary>"
 )
 
-# Bookkeeping per row takes about as much room as this many inputs.
+# Bookkeeping per row costs about as much as this many inputs.
 _ROW_OVERHEAD_CELLS = 8
 
 # Rescaled numbers are clipped to this many deviations, so that one outlier cannot saturate a network.
@@ -36,65 +37,52 @@ _CLIP = 6.0
 
 @dataclass(frozen=True)
 class Blocks:
-    """`frame` has a row per block: its problem, `split`, the `n_blocks` of that split and the packed `block`.
+    """A materialized `frame` with a row per block, which also holds `n_blocks` and `n_cells` of its split.
 
-    `sizes` has a row per problem and split, with `n_blocks` and `n_cells`.
+    `most_blocks` is the largest `n_blocks`.
     """
 
     frame: DataFrame
-    sizes: DataFrame
-    n_partitions: int
     most_blocks: int
-    most_inputs: int
 
 
-def blocks_per_task(spark: SparkSession) -> int:
-    """The most blocks that one task holds in memory at a time."""
-    return int(spark.conf.get(TASK_BLOCKS_SETTING, str(DEFAULT_TASK_BLOCKS)))
+def gather(examples: DataFrame) -> Blocks:
+    """Group rows of problem, `split`, `split_size`, `row_no`, `label`, `holdout`, `folds` and `inputs` as `rows`."""
+    block = [*PROBLEM, "split", "block_no"]
+    gathered = (
+        examples.selectExpr(
+            "*",
+            f"split_size * (size(inputs) + {_ROW_OVERHEAD_CELLS}) AS n_cells",
+            f"ceil(n_cells / {BLOCK_CELLS.read(examples.sparkSession)}) AS n_blocks",
+            "pmod(xxhash64(row_no), n_blocks) AS block_no",
+        )
+        .repartition(*block)
+        .groupBy(*block, "n_blocks", "n_cells")
+        .agg(F.expr("collect_list(struct(row_no, label, holdout, folds, inputs)) AS rows"))
+    )
+    frame, measured = materialize_measured(gathered, "coalesce(max(n_blocks), 0) AS most_blocks")
+    return Blocks(frame, measured["most_blocks"])
 
 
-def pack(examples: DataFrame, levels: DataFrame, with_numbers: bool) -> Blocks:
-    """Pack rows of problem, `split`, `row_no`, `label`, `holdout`, `folds` and `inputs`, which are read twice.
+def pack(gathered: Blocks, levels: DataFrame, with_numbers: bool) -> Blocks:
+    """Replace `rows` by a packed `block`.
 
     Trees need one byte per input, its bin. `with_numbers` adds the rescaled values that networks read.
     """
-    spark = examples.sparkSession
-    block_cells = int(spark.conf.get(BLOCK_CELLS_SETTING, str(DEFAULT_BLOCK_CELLS)))
-    keys = [*PROBLEM, "split"]
-    n_cells = F.sum(F.size("inputs") + _ROW_OVERHEAD_CELLS)
-    sizes = lookup_table(
-        examples.groupBy(*keys).agg(
-            n_cells.alias("n_cells"),
-            F.ceil(n_cells / block_cells).alias("n_blocks"),
-            F.max(F.size("inputs")).alias("n_inputs"),
-        )
-    )
-    n_blocks, most_blocks, most_inputs = sizes.agg(F.sum("n_blocks"), F.max("n_blocks"), F.max("n_inputs")).first()
-    n_partitions = max(spark.sparkContext.defaultParallelism, (n_blocks or 0) // blocks_per_task(spark))
-
-    grouped = (
-        examples.join(sizes.select(*keys, "n_blocks"), keys)
-        .withColumn("block_no", F.pmod(F.xxhash64("row_no"), "n_blocks"))
-        .repartition(n_partitions, *keys, "block_no")
-        .groupBy(*keys, "n_blocks", "block_no")
-        .agg(F.collect_list(F.struct("row_no", "label", "holdout", "folds", "inputs")).alias("rows"))
-        .join(levels, PROBLEM, "left")
-    )
-    schema = f"dataset string, view string, split string, n_blocks bigint, block struct<{_PAYLOAD_SCHEMA}>"
-    arrow_schema = _arrow_schema(schema)
+    schema = _arrow_schema(_BLOCK_SCHEMA)
 
     def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for head, rows in zip(batch.drop_columns("rows").to_pylist(), batch["rows"]):
                 block = {"block_no": head["block_no"], **_pack_rows(rows.values, head["levels"], with_numbers)}
-                yield pa.RecordBatch.from_pylist([head | {"block": block}], arrow_schema)
+                yield pa.RecordBatch.from_pylist([head | {"block": block}], schema)
 
-    frame = materialize(grouped.mapInArrow(pack_batches, schema))
-    return Blocks(frame, sizes, n_partitions, most_blocks or 0, most_inputs or 0)
+    with_levels = spread(gathered.frame).join(levels, PROBLEM, "left")
+    return replace(gathered, frame=materialize(with_levels.mapInArrow(pack_batches, _BLOCK_SCHEMA)))
 
 
 def map_records(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
-    """Stream a partition through `function` as dicts. Meant for rows that are whole blocks, fits or models."""
+    """Stream a partition through `function` as dicts. Meant for rows that are whole blocks, teams or models."""
     arrow_schema = _arrow_schema(schema)
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,29 +92,30 @@ def map_records(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dic
     return df.mapInArrow(convert, schema)
 
 
+def as_matrix(rows: pa.StructArray, name: str) -> np.ndarray:
+    """An array field of the rows with one line per position. Nulls become NaN."""
+    return rows.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
 def _pack_rows(rows: pa.StructArray, levels: list[dict] | None, with_numbers: bool) -> dict:
     rows = rows.sort(by="row_no")
-
-    def matrix(name: str) -> np.ndarray:
-        return rows.field(name).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T
-
-    inputs = matrix("inputs")
+    inputs = as_matrix(rows, "inputs")
     if not levels:
         # Without any usable input, one that is always missing lets every model fall back on the class share.
         inputs, levels = np.full((1, len(rows)), np.nan), [{"input_no": 0, "encoding": AS_NUMBER, "values": [0.0]}]
-    columns = [(inputs[level["input_no"]], np.array(level["values"]), level["encoding"] == AS_NUMBER) for level in levels]
+    columns = [(inputs[each["input_no"]], np.array(each["values"]), each["encoding"] == AS_NUMBER) for each in levels]
     numbers = [_rescale(column, values) for column, values, ordered in columns if ordered and with_numbers]
     return {
         "row_nos": rows.field("row_no").to_numpy().astype("<i8").tobytes(),
         "labels": rows.field("label").fill_null(-1).to_numpy().astype(np.int8).tobytes(),
         "holdout": rows.field("holdout").to_numpy(zero_copy_only=False).tobytes(),
-        "folds": matrix("folds").astype(np.int8).tobytes(),
-        "encodings": [level["encoding"] for level in levels],
-        "n_levels": [len(level["values"]) for level in levels],
+        "folds": as_matrix(rows, "folds").astype(np.int8).tobytes(),
+        "encodings": [each["encoding"] for each in levels],
+        "n_levels": [len(each["values"]) for each in levels],
         "bins": np.array([_bin(*column) for column in columns], np.uint8).tobytes(),
         "numbers": np.array(numbers, "<f4").tobytes(),
     }

@@ -1,4 +1,4 @@
-"""From raw datasets to packed training problems: choosing rows, dealing folds and preparing inputs."""
+"""From raw datasets to training examples: choosing rows, dealing holdouts and folds, and preparing inputs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,15 +7,17 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from manyfit.functions.arrays import literal_rows
 from manyfit.learning.block import AS_CATEGORY, AS_ONEHOT
-from manyfit.learning.levels import PROBLEM
 from manyfit.learning.models import Folds
-from manyfit.learning.training import NO_FOLD
+from manyfit.learning.packing import PROBLEM
+from manyfit.learning.teams import NO_FOLD
 from manyfit.operators.handlers import NATIVE, ONEHOT, Handlers, SplitPreparation
 from manyfit.operators.kinds import CATEGORICAL, declared_kinds, has_kind, inferred_kinds
+from manyfit.operators.partitioning import spread
 from manyfit.operators.preprocessor import Preprocessor
-from manyfit.operators.splits import VALIDATION, keep_trainable, with_holdout, with_ordered_folds, with_shuffled_folds
-from manyfit.sources.datasets import ROW, TEST, TRAIN, Datasets, in_split, with_training_labels
+from manyfit.operators.splits import in_holdout, is_trainable, line_up, n_held_out, with_ordered_folds
+from manyfit.sources.datasets import TEST, TRAIN, Datasets, with_training_labels
 from manyfit.storage import materialize
 
 # The view of a dataset that is prepared in only one way.
@@ -26,25 +28,14 @@ _ENCODING_OF = {ONEHOT: AS_ONEHOT, NATIVE: AS_CATEGORY}
 
 @dataclass(frozen=True)
 class Examples:
-    """Materialized `rows` as `pack` takes them, with any categorical `encodings` and any known `levels`."""
+    """`rows` as `gather` takes them, and the `encoding` of each categorical `input_no`, if there can be any."""
 
     rows: DataFrame
     encodings: DataFrame | None = None
-    levels: DataFrame | None = None
 
-    @property
-    def fit_rows(self) -> DataFrame:
-        return fitting_rows(self.rows)
 
-
-def fitting_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(in_split(TRAIN) & ~F.col("holdout"))
-
-
-def usable_rows(datasets: Datasets) -> DataFrame:
-    """The keys and `label` of the labelled training rows and of all test rows of the trainable datasets."""
-    rows = with_training_labels(datasets.rows.select(*ROW), datasets.label_rows)
-    return keep_trainable(materialize(rows.where(in_split(TEST) | F.col("label").isNotNull())))
+def labelled_rows(datasets: Datasets) -> DataFrame:
+    return with_training_labels(datasets.rows, datasets.label_rows).withColumn("view", F.lit(MAIN_VIEW))
 
 
 def assign_roles(
@@ -53,24 +44,34 @@ def assign_roles(
     schemes: Sequence[Folds] = (),
     holdout: Literal["stratified", "plain"] | None = None,
 ) -> DataFrame:
-    """Add `holdout` and, per scheme, one of `folds`. Folds cover the training rows outside the holdout."""
-    rows = rows.withColumns({"holdout": F.lit(False), "folds": F.array_repeat(F.lit(NO_FOLD), len(schemes))})
-    fitting, others = rows.where(in_split(TRAIN)), rows.where(in_split(TEST))
-    if holdout:
-        marked = with_holdout(fitting, seed, stratified=holdout == "stratified")
-        marked = marked.withColumn("holdout", F.col("subset") == VALIDATION).drop("subset")
-        marked = materialize(marked) if schemes else marked
-        fitting, others = marked.where("NOT holdout"), others.unionByName(marked.where("holdout"))
-    names = [f"fold_{position}" for position in range(len(schemes))]
-    for name, scheme in zip(names, schemes):
-        folds = {name: scheme.count}
-        fitting = with_shuffled_folds(fitting, seed, folds) if scheme.shuffled else with_ordered_folds(fitting, folds)
-    return others.unionByName(fitting.withColumn("folds", F.array(*names)).drop(*names))
+    """Keep the labelled training rows and all test rows of the trainable problems, and say what each is for.
+
+    Adds `holdout`, one of `folds` per scheme, and the `split_size`. Folds cover the training rows outside the
+    holdout. One line-up of the rows decides all of this, except for folds in file order.
+    """
+    usable = rows.where(f"split = '{TEST}' OR label IS NOT NULL")
+    roles = (
+        line_up(usable, seed, holdout != "plain", PROBLEM)
+        .where(is_trainable())
+        .withColumns(
+            {
+                "holdout": F.coalesce(in_holdout(), F.lit(False)) if holdout else F.lit(False),
+                "position": F.col("position") - (n_held_out("position") if holdout else 0),
+                "split_size": F.expr("IF(label IS NULL, n_unlabelled, n_positive + n_negative)"),
+            }
+        )
+    )
+    ordered = {f"ordered_{scheme.count}": scheme.count for scheme in schemes if not scheme.shuffled}
+    if ordered:
+        roles = with_ordered_folds(materialize(roles), ordered, label="IF(holdout, NULL, label)")
+    folds = (f"position % {count}" if shuffled else f"ordered_{count}" for count, shuffled in schemes)
+    folds = ", ".join(f"IF(holdout OR label IS NULL, {NO_FOLD}, {fold})" for fold in folds)
+    return roles.selectExpr(*rows.columns, "holdout", "split_size", f"CAST(array({folds}) AS array<int>) AS folds")
 
 
 @dataclass(frozen=True)
 class FittedPreparation:
-    """Inputs from a `Preprocessor` that sees only the fitting rows of each problem.
+    """Inputs from a `Preprocessor` that sees only the training rows of each problem outside its holdout.
 
     `declared` lets the owner's list of categorical features overrule the inferred kinds.
     """
@@ -80,36 +81,34 @@ class FittedPreparation:
     categories: Literal["onehot", "native"] = ONEHOT
     declared: bool = False
 
-    def fit(self, datasets: Datasets, roles: DataFrame) -> tuple[Preprocessor, Examples]:
-        """`roles` may list a row several times, under different values of `view`."""
-        if "view" not in roles.columns:
-            roles = roles.withColumn("view", F.lit(MAIN_VIEW))
-        rows = materialize(datasets.rows.join(roles, ROW))
+    def fit(self, datasets: Datasets, rows: DataFrame) -> tuple[Preprocessor, Examples]:
+        rows = spread(materialize(rows), "row_no")
         kinds = declared_kinds(datasets) if self.declared else inferred_kinds(datasets)
-        preprocessor = Preprocessor.fit(fitting_rows(rows), kinds, PROBLEM, self.fill, self.standardize)
-        encoding = F.lit(_ENCODING_OF[self.categories]).alias("encoding")
-        encodings = preprocessor.features.where(has_kind(CATEGORICAL)).select(*PROBLEM, "input_no", encoding)
-        return preprocessor, Examples(materialize(preprocessor.model_inputs(rows)), encodings)
+        fitting = rows.where(f"split = '{TRAIN}' AND NOT holdout")
+        preprocessor = Preprocessor.fit(fitting, kinds, PROBLEM, self.fill, self.standardize)
+        encodings = preprocessor.features.where(has_kind(CATEGORICAL))
+        encodings = encodings.selectExpr(*PROBLEM, "input_no", f"{_ENCODING_OF[self.categories]} AS encoding")
+        return preprocessor, Examples(preprocessor.model_inputs(rows), encodings)
 
-    def examples(self, datasets: Datasets, roles: DataFrame) -> Examples:
-        return self.fit(datasets, roles)[1]
+    def examples(self, datasets: Datasets, rows: DataFrame) -> Examples:
+        return self.fit(datasets, rows)[1]
 
 
 @dataclass(frozen=True)
 class HandledPreparation:
-    """Inputs under each of several handler pairs; the name of a pair is its `view`."""
+    """Inputs under each of several handler pairs; the name of a pair becomes the `view`."""
 
     pairs: Sequence[Handlers]
 
-    def examples(self, datasets: Datasets, roles: DataFrame) -> Examples:
+    def examples(self, datasets: Datasets, rows: DataFrame) -> Examples:
         preparation = SplitPreparation(datasets)
-        rows = materialize(preparation.model_inputs(self.pairs).join(roles, ROW))
+        prepared = preparation.model_inputs(rows.drop("view"), self.pairs)
         views = [
-            F.struct(F.lit(pair.name).alias("view"), F.lit(_ENCODING_OF[pair.categorical]).alias("encoding"))
+            {"view": pair.name, "encoding": _ENCODING_OF[pair.categorical]}
             for pair in self.pairs
             if pair.categorical in _ENCODING_OF
         ]
         if not views:
-            return Examples(rows)
-        coded = preparation.kinds.where(has_kind(CATEGORICAL))
-        return Examples(rows, coded.select("dataset", F.col("col_no").alias("input_no"), F.inline(F.array(*views))))
+            return Examples(prepared)
+        coded = preparation.kinds.where(has_kind(CATEGORICAL)).selectExpr("dataset", "col_no AS input_no")
+        return Examples(prepared, coded.select("*", F.inline(literal_rows(views, "view string, encoding int"))))

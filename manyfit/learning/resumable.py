@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.learning.models import ModelSpec
+from manyfit.learning.packing import PROBLEM
 from manyfit.learning.problems import FittedPreparation
 from manyfit.learning.results import on_test_rows
 from manyfit.learning.training import score
 from manyfit.learning.tuning import Study
 from manyfit.operators.ordering import with_positions
-from manyfit.operators.partitioning import lookup_table
+from manyfit.operators.partitioning import measured_lookup_table
 from manyfit.sources.datasets import TEST, Datasets, in_split
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty
@@ -50,19 +51,18 @@ class ResumableRun:
         stop_after_saves: int | None = None,
     ) -> None:
         """Train, score and save the unfinished datasets, in at least two saves unless only one is left."""
-        finished = lookup_table(self.finished())
-        attempt = 1 + (finished.agg(F.max("attempt")).first()[0] or 0)
+        finished, earlier = measured_lookup_table(self.finished(), "coalesce(max(attempt), 0) AS n_attempts")
         pending = replace(datasets, headers=datasets.headers.join(finished, "dataset", "left_anti"))
         study = Study.prepare(pending, preparation, [spec], seed)
 
-        with_test_rows = study.blocks.sizes.where(in_split(TEST)).select("dataset", "view")
+        with_test_rows = study.blocks.frame.where(in_split(TEST)).select(*PROBLEM).distinct()
         save_no = F.expr(f"position DIV least(ceil(group_size / 2), {DATASETS_PER_SAVE})")
-        queue = lookup_table(with_positions(with_test_rows, [], ["dataset"]).withColumn("save_no", save_no))
-        n_saves = queue.agg(F.max("save_no") + 1).first()[0] or 0
-        for number in range(n_saves)[:stop_after_saves]:
+        queue = with_positions(with_test_rows, [], ["dataset"]).withColumn("save_no", save_no)
+        queue, measured = measured_lookup_table(queue, "coalesce(max(save_no) + 1, 0) AS n_saves")
+        for number in range(measured["n_saves"])[:stop_after_saves]:
             problems = queue.where(F.col("save_no") == number)
             save_id = F.lit(uuid.uuid4().hex).alias("save_id")
             scores = score(study.blocks.frame.where(in_split(TEST)), study.fit(problems))
             on_test_rows(scores).select("*", save_id).write.mode("append").parquet(f"{self.path}/predictions")
-            entries = problems.select("dataset", save_id, F.lit(attempt).alias("attempt"))
+            entries = problems.select("dataset", save_id, F.lit(earlier["n_attempts"] + 1).alias("attempt"))
             entries.write.mode("append").parquet(f"{self.path}/finished")

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.learning.models import ModelSpec
-from manyfit.learning.packing import pack
-from manyfit.learning.problems import MAIN_VIEW, FittedPreparation, assign_roles, usable_rows
+from manyfit.learning.packing import PROBLEM, gather, pack
+from manyfit.learning.problems import FittedPreparation, assign_roles, labelled_rows
 from manyfit.learning.results import on_test_rows
 from manyfit.learning.training import score
 from manyfit.learning.tuning import Study
 from manyfit.operators.partitioning import lookup_table
 from manyfit.operators.preprocessor import Preprocessor
 from manyfit.sources.datasets import TRAIN, Datasets, in_split
-from manyfit.storage import materialize
+from manyfit.storage import Folder
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class Scorer:
         cls, datasets: Datasets, preparation: FittedPreparation, spec: ModelSpec, seed: int, holdout: bool = False
     ) -> "Scorer":
         """Fit on the labelled training rows of each trainable dataset, less a stratified holdout if asked."""
-        rows = usable_rows(datasets).where(in_split(TRAIN))
+        rows = labelled_rows(datasets).where(in_split(TRAIN))
         roles = assign_roles(rows, seed, [spec.folds] if spec.folds else [], "stratified" if holdout else None)
         preprocessor, examples = preparation.fit(datasets, roles)
         study = Study(examples, [spec])
@@ -40,6 +40,10 @@ class Scorer:
         self.levels.write.mode("overwrite").parquet(f"{path}/levels")
         self.models.write.mode("overwrite").parquet(f"{path}/models")
 
+    @staticmethod
+    def is_stored(spark: SparkSession, path: str) -> bool:
+        return Folder(spark, path).has("models/_SUCCESS")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
         levels, models = (lookup_table(spark.read.parquet(f"{path}/{name}")) for name in ("levels", "models"))
@@ -47,9 +51,10 @@ class Scorer:
 
     def predict(self, test_rows: DataFrame) -> DataFrame:
         """The probability for each test row, null where its dataset has no model. Nothing is refitted."""
-        known = test_rows.join(self.models.select("dataset"), "dataset", "left_semi")
-        examples = self.preprocessor.model_inputs(known.withColumn("view", F.lit(MAIN_VIEW))).selectExpr(
+        sizes = test_rows.groupBy("dataset").agg(F.expr("count(*) AS split_size"))
+        known = test_rows.join(lookup_table(sizes.join(self.models.select(*PROBLEM), "dataset")), "dataset")
+        examples = self.preprocessor.model_inputs(known).selectExpr(
             "*", "int(NULL) AS label", "false AS holdout", "CAST(array() AS array<int>) AS folds"
         )
-        scores = score(pack(materialize(examples), self.levels, with_numbers=True).frame, self.models)
+        scores = score(pack(gather(examples), self.levels, with_numbers=True).frame, self.models)
         return test_rows.select("dataset", "row_no").join(on_test_rows(scores), ["dataset", "row_no"], "left")

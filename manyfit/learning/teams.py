@@ -1,0 +1,132 @@
+"""What tasks do with a team: the fits of one model on one problem that advance together.
+
+A team is a row with its problem, `model`, `team_no` and `members`, each a `candidate` and a `held_fold`. A member
+learns from the training rows, except those in the holdout or in its held fold.
+"""
+
+import itertools
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import itemgetter
+
+import numpy as np
+
+from manyfit.learning.block import Block, Learner
+from manyfit.learning.boosting import TreeLearner, TreeSettings, predict_bagged, predict_boosted
+from manyfit.learning.network import NetLearner, NetSettings, predict_network
+from manyfit.sources.datasets import TEST
+
+# The `held_fold` of a member that uses all folds, and the fold of a row that lies in none.
+NO_FOLD = -1
+
+_LEARNERS = {"boosted": TreeLearner, "bagged": TreeLearner, "network": NetLearner}
+_PREDICTORS = {"boosted": predict_boosted, "bagged": predict_bagged, "network": predict_network}
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """What to fit, and which of the blocks' fold schemes a held fold refers to."""
+
+    settings: TreeSettings | NetSettings
+    scheme: int = 0
+
+
+# Keyed by model and candidate.
+Recipes = Mapping[tuple[str, int], Recipe]
+
+
+class _Team:
+    """A team row, revived from its stored `state` or started on its first block."""
+
+    def __init__(self, recipes: Recipes, record: dict, block: Block | None = None):
+        own = [recipes[record["model"], member["candidate"]] for member in record["members"]]
+        self.record = record | {"kind": own[0].settings.kind, "scheme": own[0].scheme}
+        stored = record.get("state")
+        self.layout, state = pickle.loads(stored) if stored else ((block.encodings, block.n_levels), None)
+        self.learner: Learner = _LEARNERS[self.record["kind"]]([recipe.settings for recipe in own], *self.layout)
+        if stored:
+            self.learner.state, self.learner.parts = state, list(record["parts"])
+
+    def open(self, block: Block, carries: Iterable[tuple[str, bytes]] = ()):
+        in_fit = ~block.holdout & ~_in_held_fold(self.record, block)
+        return self.learner.open(block, in_fit, dict(carries).get(self.record["model"]))
+
+    def to_record(self) -> dict:
+        state = self.learner.state
+        outcome = {name: getattr(state, name) for name in ("done", "n_kept", "fit_loss", "holdout_loss")}
+        return self.record | outcome | {"state": pickle.dumps((self.layout, state)), "parts": self.learner.parts}
+
+
+def run_to_end(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
+    """Take all steps of teams that come with all `blocks` of their problem."""
+    for record in records:
+        blocks = [Block.from_record(block) for block in sorted(record["blocks"], key=itemgetter("block_no"))]
+        team = _Team(recipes, record, blocks[0])
+        opened = [team.open(block) for block in blocks]
+        while not team.learner.state.done:
+            team.learner.absorb(reduce(np.add, map(team.learner.summarize, opened)))
+        yield team.to_record()
+
+
+def summarize(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
+    """For each `block` and each of its `teams`, the team with the block's `summary`."""
+    for record in records:
+        block = Block.from_record(record["block"])
+        for entry in record["teams"]:
+            team = _Team(recipes, entry, block)
+            summary = team.learner.summarize(team.open(block, record["carries"]))
+            yield team.to_record() | {"summary": summary}
+
+
+def add_up(records: Iterator[dict], sorted_by: Sequence[str]) -> Iterator[dict]:
+    """Merge the summaries of each team within every run of records that agree in `sorted_by`."""
+    for _, run in itertools.groupby(records, itemgetter(*sorted_by)):
+        heads, totals = {}, {}
+        for record in run:
+            model = record["model"]
+            totals[model] = totals.get(model, 0) + np.frombuffer(record.pop("summary"))
+            heads[model] = record
+        for model, head in heads.items():
+            yield head | {"summary": totals[model].tobytes()}
+
+
+def absorb(recipes: Recipes, totals: Iterator[dict]) -> Iterator[dict]:
+    for record in totals:
+        team = _Team(recipes, record)
+        team.learner.absorb(np.frombuffer(record["summary"]))
+        yield team.to_record()
+
+
+def refresh_carries(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
+    """Bring each block's `carries` up to date with the finished parts of its `teams`."""
+    for record in records:
+        block = Block.from_record(record["block"])
+        teams = (_Team(recipes, entry) for entry in record["teams"])
+        carries = [(team.record["model"], team.learner.carry(team.open(block, record["carries"]))) for team in teams]
+        yield record | {"carries": carries}
+
+
+def score_blocks(in_sample: bool, records: Iterator[dict]) -> Iterator[dict]:
+    """For each pair of finished team and `block`, parallel arrays of members, rows and scores."""
+    for record in records:
+        block = Block.from_record(record["block"])
+        candidate, held_fold = np.int32([(member["candidate"], member["held_fold"]) for member in record["members"]]).T
+        unseen = block.holdout | (in_sample or record["split"] == TEST)
+        member, row = np.nonzero(np.where(held_fold[:, None] == NO_FOLD, unseen, _in_held_fold(record, block)))
+        if len(row):
+            yield record | {
+                "candidate": candidate[member],
+                "held_fold": held_fold[member],
+                "row_no": block.row_nos[row],
+                "label": block.labels[row].astype(np.int32),
+                "score": _PREDICTORS[record["kind"]](record, block, member, row),
+            }
+
+
+def _in_held_fold(team: dict, block: Block) -> np.ndarray:
+    """Per member and row, whether the row lies in the member's held fold."""
+    held = np.array([[member["held_fold"]] for member in team["members"]])
+    folds = block.folds[team["scheme"]] if len(block.folds) else np.full(len(block.labels), NO_FOLD)
+    return (held != NO_FOLD) & (held == folds)

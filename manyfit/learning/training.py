@@ -1,245 +1,159 @@
 """Training many fits of many problems side by side, and scoring rows with the results.
 
-A fit advances by sums over its problem's blocks (see `Learner`). Where those sums are taken depends on size:
+Fits advance in teams, by sums over their problem's blocks. Where those sums are taken depends on size:
 
 - A problem with more blocks than a task may hold stays spread over the cluster. Each step is a Spark job that
-  summarizes the blocks for all running fits in one scan, adds the summaries up within tasks and then through
-  shuffles, and stores the advanced fits.
-- A problem within that bound has nothing to exchange. Its fits are dealt to tasks that each run all steps.
+  summarizes the blocks for all running teams in one scan, adds the summaries up within tasks and then through
+  shuffles, and stores the advanced teams.
+- A problem within that bound has nothing to exchange. Its teams are dealt to tasks that each take all steps.
 
-The sums are the same either way, and so are the models. Fits and models are rows of DataFrames throughout.
+The sums are the same either way, and so are the models. Teams and models are rows of DataFrames throughout.
 """
 
 import itertools
-import pickle
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
 from functools import partial, reduce
-from operator import itemgetter
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.functions.arrays import collect_sorted
-from manyfit.learning.block import Block, Learner
-from manyfit.learning.boosting import TreeSettings, predict_bagged, predict_boosted
-from manyfit.learning.levels import PROBLEM
-from manyfit.learning.network import NetSettings, predict_network
-from manyfit.learning.packing import Blocks, blocks_per_task, map_records
-from manyfit.operators.partitioning import lookup_table
+from manyfit.functions.arrays import collect_sorted, literal_map
+from manyfit.learning import teams
+from manyfit.learning.boosting import TreeSettings
+from manyfit.learning.packing import PROBLEM, Blocks, map_records
+from manyfit.learning.teams import Recipes
+from manyfit.operators.partitioning import lookup_table, measured_lookup_table
+from manyfit.session import BLOCKS_PER_TASK
 from manyfit.sources.datasets import TRAIN, in_split
 from manyfit.storage import new_folder
 
+TEAM = [*PROBLEM, "model", "team_no"]
 FIT = [*PROBLEM, "model", "candidate", "held_fold"]
 
-# The `held_fold` of a fit that uses all folds, and the fold of a row that lies in none.
-NO_FOLD = -1
-
-_RESULT_SCHEMA = (
-    "dataset string, view string, model string, candidate int, held_fold int, kind string, "
-    "parts array<binary>, n_kept int, fit_loss array<double>, holdout_loss array<double>"
+_MODEL_SCHEMA = (
+    "dataset string, view string, model string, team_no int, members array<struct<candidate int, held_fold int>>, "
+    "kind string, scheme int, parts array<binary>, n_kept array<int>, "
+    "fit_loss array<array<double>>, holdout_loss array<array<double>>"
 )
-_PROGRESS_SCHEMA = f"{_RESULT_SCHEMA}, fit_no int, done boolean, state binary"
+_PROGRESS_SCHEMA = f"{_MODEL_SCHEMA}, done boolean, state binary"
 _SUMMARY_SCHEMA = f"{_PROGRESS_SCHEMA}, summary binary"
-_PREDICTORS = {"boosted": predict_boosted, "bagged": predict_bagged, "network": predict_network}
 
-# A small problem is copied to one task per this many cells, up to the limit, to run its fits in parallel.
-_CELLS_PER_COPY, _MOST_COPIES = 4096, 64
+# A team has at most this many members, and their histograms take at most about this many bytes.
+_TEAM_MEMBERS, _TEAM_BYTES = 48, 2**26
 
-# Fits of a large problem that share a scan: at most this many, with at most this many bytes of summaries.
-_FITS_PER_WAVE, _BYTES_PER_WAVE = 32, 2**28
+# A small problem's fits are split into teams of about this many cells, so that they run in parallel.
+_TEAM_CELLS = 2**19
 
 # Steps between two writes of the per-row margins. In between, tasks replay the few trees finished since.
 _STEPS_PER_LAP = 24
 
-# The most partial sums of one fit that meet in one task.
+# The most partial sums of one team that meet in one task.
 _FAN_IN = 64
 
 
-@dataclass(frozen=True)
-class Recipe:
-    """What to fit, and which of the blocks' fold schemes its `held_fold` refers to."""
-
-    settings: TreeSettings | NetSettings
-    scheme: int = 0
-
-
-Recipes = Mapping[tuple[str, int], Recipe]
-
-
 def train(blocks: Blocks, fits: DataFrame, recipes: Recipes) -> DataFrame:
-    """Run every row of `fits` with the recipe of its `model` and `candidate`, and return one model for each.
-
-    A fit learns from its problem's training rows, except those in the holdout or in its `held_fold`.
-    """
-    limit = blocks_per_task(fits.sparkSession)
-    fit_no = F.row_number().over(Window.partitionBy(*PROBLEM).orderBy("model", "candidate", "held_fold")) - 1
-    fits = fits.select(*FIT, fit_no.alias("fit_no")).join(blocks.sizes.where(in_split(TRAIN)), PROBLEM)
-    training = blocks.frame.where(in_split(TRAIN))
-    small = F.col("n_blocks") <= limit
-
-    results = _train_within_tasks(training.where(small), fits.where(small), recipes, blocks.n_partitions)
+    """Run every row of `fits` (the columns of `FIT`) by its recipe, and return one materialized row per team."""
+    limit = BLOCKS_PER_TASK.read(fits.sparkSession)
+    wanted = fits.groupBy(*PROBLEM, "model").agg(collect_sorted("candidate", "held_fold").alias("members"))
+    training = blocks.frame.where(in_split(TRAIN)).selectExpr(
+        "*", "size(block.n_levels) * (array_max(block.n_levels) + 1L) AS n_bins"
+    )
+    models = _train_within_tasks(training.where(f"n_blocks <= {limit}"), wanted, recipes)
     if blocks.most_blocks > limit:
-        n_bins = 2 + max(getattr(recipe.settings, "borders", TreeSettings.borders) for recipe in recipes.values())
-        largest = max(recipe.settings.summary_bytes(blocks.most_inputs + 1, n_bins) for recipe in recipes.values())
-        wave_size = max(1, min(_FITS_PER_WAVE, _BYTES_PER_WAVE // largest))
-        waves = lookup_table(fits.where(~small).withColumn("wave", F.expr(f"fit_no DIV {wave_size}")))
-        for wave in range(waves.agg(F.coalesce(F.max("wave") + 1, F.lit(0))).first()[0]):
-            running = waves.where(F.col("wave") == wave)
-            results = results.unionByName(_train_across_tasks(training.where(~small), running, recipes))
-    return lookup_table(results.withColumn("parts", F.slice("parts", 1, "n_kept")).drop("n_kept"))
+        large = training.where(f"n_blocks > {limit}")
+        problems = large.select(*PROBLEM, "n_bins").distinct()
+        queue, measured = measured_lookup_table(
+            _form_teams(problems.join(wanted, PROBLEM), recipes), "coalesce(max(team_no) + 1, 0) AS n_waves"
+        )
+        for wave in range(measured["n_waves"]):
+            models = models.unionByName(_train_across_tasks(large, queue.where(f"team_no = {wave}"), recipes))
+    return lookup_table(models.withColumn("parts", F.expr("slice(parts, 1, array_max(n_kept))")))
 
 
-def score(blocks: DataFrame, models: DataFrame, recipes: Recipes | None = None, in_sample: bool = False) -> DataFrame:
-    """Each model's `score` for the rows that it did not learn from; with `in_sample`, for all rows.
+def score(blocks: DataFrame, models: DataFrame, in_sample: bool = False) -> DataFrame:
+    """Each fit's `score` for its held fold or, if it has none, for the holdout and test rows.
 
-    A model with a `held_fold` scores just that fold, and only then are `recipes` needed.
+    With `in_sample`, the latter also scores the rows that it learned from.
     """
     schema = (
-        "dataset string, view string, model string, candidate int, held_fold int, split string, "
+        "dataset string, view string, model string, split string, candidate array<int>, held_fold array<int>, "
         "row_no array<bigint>, label array<int>, score array<double>"
     )
-    pairs = blocks.join(models.select(*FIT, "kind", "parts"), PROBLEM)
-    scored = map_records(pairs, partial(_score_blocks, recipes, in_sample), schema)
-    rows = scored.select(*FIT, "split", F.inline(F.arrays_zip("row_no", "label", "score")))
-    return rows.withColumn("label", F.nullif("label", F.lit(-1)))
+    pairs = blocks.join(models.drop("fit_loss", "holdout_loss"), PROBLEM)
+    scored = map_records(pairs, partial(teams.score_blocks, in_sample), schema)
+    rows = scored.selectExpr(*PROBLEM, "model", "split", "inline(arrays_zip(candidate, held_fold, row_no, label, score))")
+    return rows.withColumn("label", F.expr("nullif(label, -1)"))
+
+
+def _form_teams(wanted: DataFrame, recipes: Recipes, *size_limits: str) -> DataFrame:
+    """Cut each row's `members` into teams within all limits. A network is a team by itself."""
+    widest = {}
+    for (model, _), recipe in recipes.items():
+        if isinstance(recipe.settings, TreeSettings):
+            widest[model] = max(widest.get(model, 1), recipe.settings.widest_level)
+    limits = [str(_TEAM_MEMBERS), f"coalesce({_TEAM_BYTES} DIV (16 * n_bins * widest), 1)", *size_limits]
+    return (
+        wanted.withColumn("widest", literal_map(widest, "bigint")[F.col("model")])
+        .selectExpr("*", f"int(ceil(size(members) / greatest(1, least({', '.join(limits)})))) AS n_teams")
+        .selectExpr("*", "explode(sequence(0, n_teams - 1)) AS team_no")
+        .withColumn("members", F.expr("filter(members, (member, i) -> i * n_teams DIV size(members) = team_no)"))
+    )
 
 
-def _train_within_tasks(blocks: DataFrame, fits: DataFrame, recipes: Recipes, n_partitions: int) -> DataFrame:
-    copy_no = F.expr(f"fit_no % least(ceil(n_cells / {_CELLS_PER_COPY}), {_MOST_COPIES}) AS copy_no")
-    shares = fits.groupBy(*PROBLEM, copy_no).agg(F.collect_list(F.struct(*FIT)).alias("fits"))
-    problems = blocks.groupBy(*PROBLEM).agg(F.collect_list("block").alias("blocks"))
-    work = problems.join(shares.hint("shuffle_hash"), PROBLEM).repartition(4 * n_partitions, *PROBLEM, "copy_no")
-    return map_records(work, partial(_run_to_end, recipes), _RESULT_SCHEMA)
+def _train_within_tasks(blocks: DataFrame, wanted: DataFrame, recipes: Recipes) -> DataFrame:
+    problems = blocks.groupBy(*PROBLEM, "n_cells", "n_bins").agg(F.expr("collect_list(block) AS blocks"))
+    work = _form_teams(problems.join(wanted.hint("merge"), PROBLEM), recipes, f"{_TEAM_CELLS} DIV n_cells")
+    # The rows are small for the work they stand for, so the task count is fixed instead of left to their size.
+    n_tasks = 3 * blocks.sparkSession.sparkContext.defaultParallelism
+    return map_records(work.repartition(n_tasks), partial(teams.run_to_end, recipes), _MODEL_SCHEMA)
 
 
-def _train_across_tasks(blocks: DataFrame, fits: DataFrame, recipes: Recipes) -> DataFrame:
-    spark = fits.sparkSession
+def _train_across_tasks(blocks: DataFrame, wave: DataFrame, recipes: Recipes) -> DataFrame:
+    """Run one team per problem and model to its end."""
+    spark = wave.sparkSession
     folder = new_folder(spark, "training")
-    work = blocks.join(fits, PROBLEM, "left_semi").selectExpr(*PROBLEM, "block", "map(-1, X'') AS carries")
-    work_schema = ", ".join(f"{name} {kind}" for name, kind in work.dtypes)
-    running = fits.selectExpr(*FIT, "fit_no", "binary(NULL) AS state", "CAST(array() AS array<binary>) AS parts")
+    running = wave.selectExpr(*TEAM, "members", "binary(NULL) AS state", "CAST(array() AS array<binary>) AS parts")
+    work = blocks.join(wave, PROBLEM, "left_semi")
+    work = work.selectExpr(*PROBLEM, "block", "CAST(map() AS map<string, binary>) AS carries")
+    work_schema = work.schema.toDDL().replace(" NOT NULL", "")
+    # Neighbouring blocks belong to the same problem, so most summaries are added up before any shuffle.
+    n_tasks = max(blocks.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    work = work.repartitionByRange(n_tasks, *PROBLEM, "block.block_no").sortWithinPartitions(*PROBLEM)
 
     for lap in itertools.count():
-        ended = []
-        n_tasks = work.rdd.getNumPartitions()
+        # Two tables take turns, so the one being read is never the one being written.
+        path = f"{folder}/work-{lap % 2}"
+        work.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
+        work = spark.read.schema(work_schema).parquet(path)
+        n_tasks, ended = work.rdd.getNumPartitions(), []
         for _ in range(_STEPS_PER_LAP):
-            advanced = lookup_table(_step(_with_fits(work, running), recipes, n_tasks))
+            step = _step(_with_teams(work, running), recipes, n_tasks)
+            advanced, measured = measured_lookup_table(step, "count_if(NOT done) AS n_running")
             ended.append(advanced.where("done"))
             running = advanced.where("NOT done")
-            if all_done := running.isEmpty():
+            if not measured["n_running"]:
                 break
-        reduce(DataFrame.unionByName, ended, running).hint("rebalance").write.parquet(f"{folder}/parts/lap={lap}")
-        if all_done:
+        reduce(DataFrame.unionByName, ended, running).hint("rebalance").write.parquet(f"{folder}/teams/lap={lap}")
+        if not measured["n_running"]:
             break
-        # Two tables take turns, so the one being read is never the one being written.
-        path = f"{folder}/work-{lap % 2}"
-        refreshed = map_records(_with_fits(work, running), partial(_refresh_carries, recipes), work_schema)
-        refreshed.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
-        work = spark.read.schema(work_schema).parquet(path)
+        work = map_records(_with_teams(work, running), partial(teams.refresh_carries, recipes), work_schema)
         running = running.withColumn("parts", F.slice("parts", 1, 0))
 
-    last = (F.max_by(name, "lap").alias(name) for name in ("kind", "n_kept", "fit_loss", "holdout_loss"))
-    parts = F.flatten(collect_sorted(F.col("lap"), F.col("parts"))["parts"]).alias("parts")
-    return spark.read.parquet(f"{folder}/parts").groupBy(*FIT).agg(parts, *last)
+    laps = spark.read.parquet(f"{folder}/teams").drop("done", "state")
+    last = (F.max_by(name, "lap").alias(name) for name in laps.drop(*TEAM, "lap", "parts").columns)
+    return laps.groupBy(*TEAM).agg(F.flatten(collect_sorted("lap", "parts")["parts"]).alias("parts"), *last)
 
 
-def _with_fits(work: DataFrame, running: DataFrame) -> DataFrame:
-    fits = F.collect_list(F.struct(*FIT, "fit_no", "state", "parts")).alias("fits")
-    return work.join(running.groupBy(*PROBLEM).agg(fits), PROBLEM)
+def _with_teams(work: DataFrame, running: DataFrame) -> DataFrame:
+    entry = F.struct(*TEAM, "members", "state", "parts")
+    return work.join(running.groupBy(*PROBLEM).agg(F.collect_list(entry).alias("teams")), PROBLEM)
 
 
 def _step(work: DataFrame, recipes: Recipes, n_tasks: int) -> DataFrame:
-    """Advance every running fit once: summarize, add up along a tree of shuffles, and absorb."""
-    n_reducers = work.sparkSession.sparkContext.defaultParallelism
-    sums = map_records(work, lambda records: _add_up(_summarize(recipes, records), PROBLEM), _SUMMARY_SCHEMA)
+    """Advance every running team once: summarize, add up along a tree of shuffles, and absorb."""
+    sums = map_records(work, lambda blocks: teams.add_up(teams.summarize(recipes, blocks), PROBLEM), _SUMMARY_SCHEMA)
     while n_tasks > _FAN_IN:
         n_tasks = -(-n_tasks // _FAN_IN)
-        salted = sums.withColumn("salt", F.spark_partition_id() % n_tasks).repartition(n_reducers, *FIT, "salt")
-        sums = map_records(salted.sortWithinPartitions(*FIT), partial(_add_up, sorted_by=FIT), _SUMMARY_SCHEMA)
-    gathered = sums.repartition(n_reducers, *FIT).sortWithinPartitions(*FIT)
-    return map_records(gathered, lambda records: _absorb(recipes, _add_up(records, FIT)), _PROGRESS_SCHEMA)
-
-
-class _Fit:
-    """A row of the fit table, revived inside a task."""
-
-    def __init__(self, recipes: Recipes, record: dict, block: Block | None = None):
-        self.record, self.recipe = record, recipes[record["model"], record["candidate"]]
-        stored = record.get("state")
-        self.layout, state = pickle.loads(stored) if stored else ((block.encodings, block.n_levels), None)
-        self.learner: Learner = self.recipe.settings.learner(*self.layout)
-        if stored:
-            self.learner.state, self.learner.parts = state, list(record["parts"])
-
-    def open(self, block: Block, carries: Iterable[tuple[int, bytes]] = ()):
-        in_fit = ~block.holdout & ~_in_held_fold(block, self.record["held_fold"], self.recipe)
-        return self.learner.open(block, in_fit, dict(carries).get(self.record.get("fit_no")))
-
-    def to_record(self) -> dict:
-        state = self.learner.state
-        outcome = {name: getattr(state, name) for name in ("done", "n_kept", "fit_loss", "holdout_loss")}
-        stored = {"state": pickle.dumps((self.layout, state)), "parts": self.learner.parts}
-        return self.record | outcome | stored | {"kind": self.recipe.settings.kind}
-
-
-def _in_held_fold(block: Block, held_fold: int, recipe: Recipe) -> np.ndarray:
-    return np.False_ if held_fold == NO_FOLD else block.folds[recipe.scheme] == held_fold
-
-
-def _run_to_end(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
-    for record in records:
-        blocks = [Block.from_record(block) for block in sorted(record["blocks"], key=itemgetter("block_no"))]
-        for fit in (_Fit(recipes, entry, blocks[0]) for entry in record["fits"]):
-            opened = [fit.open(block) for block in blocks]
-            while not fit.learner.state.done:
-                fit.learner.absorb(reduce(np.add, map(fit.learner.summarize, opened)))
-            yield fit.to_record()
-
-
-def _summarize(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
-    for record in records:
-        block = Block.from_record(record["block"])
-        for fit in (_Fit(recipes, entry, block) for entry in record["fits"]):
-            summary = fit.learner.summarize(fit.open(block, record["carries"]))
-            yield fit.to_record() | {"summary": summary.astype(float).tobytes()}
-
-
-def _add_up(records: Iterator[dict], sorted_by: list[str]) -> Iterator[dict]:
-    """Merge the summaries of each fit within every run of records that agree in `sorted_by`."""
-    for _, run in itertools.groupby(records, itemgetter(*sorted_by)):
-        heads, totals = {}, {}
-        for record in run:
-            summary = np.frombuffer(record.pop("summary"))
-            heads[record["fit_no"]] = record
-            totals[record["fit_no"]] = totals.get(record["fit_no"], 0) + summary
-        for fit_no, head in heads.items():
-            yield head | {"summary": totals[fit_no].tobytes()}
-
-
-def _absorb(recipes: Recipes, totals: Iterator[dict]) -> Iterator[dict]:
-    for record in totals:
-        fit = _Fit(recipes, record)
-        fit.learner.absorb(np.frombuffer(record["summary"]))
-        yield fit.to_record()
-
-
-def _refresh_carries(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
-    for record in records:
-        block = Block.from_record(record["block"])
-        fits = (_Fit(recipes, entry) for entry in record["fits"])
-        carries = [(fit.record["fit_no"], fit.learner.carry(fit.open(block, record["carries"]))) for fit in fits]
-        yield record | {"carries": carries}
-
-
-def _score_blocks(recipes: Recipes | None, in_sample: bool, records: Iterator[dict]) -> Iterator[dict]:
-    for record in records:
-        block = Block.from_record(record["block"])
-        if record["held_fold"] == NO_FOLD:
-            wanted = block.holdout | (in_sample or record["split"] != TRAIN)
-        else:
-            wanted = _in_held_fold(block, record["held_fold"], recipes[record["model"], record["candidate"]])
-        if len(rows := np.flatnonzero(wanted)):
-            scores = _PREDICTORS[record["kind"]](record["parts"], block, rows)
-            yield record | {"row_no": block.row_nos[rows], "label": block.labels[rows].astype("i4"), "score": scores}
+        salted = sums.withColumn("salt", F.spark_partition_id() % n_tasks).repartition(n_tasks, *TEAM, "salt")
+        sums = map_records(salted.sortWithinPartitions(*TEAM), partial(teams.add_up, sorted_by=TEAM), _SUMMARY_SCHEMA)
+    gathered = sums.repartition(*TEAM).sortWithinPartitions(*TEAM)
+    return map_records(gathered, lambda parts: teams.absorb(recipes, teams.add_up(parts, TEAM)), _PROGRESS_SCHEMA)

@@ -1,6 +1,9 @@
-"""Array operations on one decision tree over binned inputs. Bin 0 holds missing values and rare categories."""
+"""Array operations on a grove: one decision tree per member of a team, stored as one array of nodes.
+
+The roots come first, and each level follows the one above. Inputs are binned; bin 0 holds missing values and
+rare categories.
+"""
 
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -10,24 +13,23 @@ from manyfit.learning.block import AS_CATEGORY, AS_NUMBER, AS_ONEHOT
 # Pulls thinly populated categories towards the middle when categories are ordered by their effect.
 _CATEGORY_SMOOTHING = 10.0
 
+# Splits are compared in single precision, so a gain below this share of the node's own merit is noise.
+_NOISE = 1e-5
+
 
-@dataclass(frozen=True)
-class SplitRule:
-    """How splits are valued from the sums of gradients and of weights (second derivatives) on either side."""
+class SplitRule(NamedTuple):
+    """Per node, how to value sums of gradients and of weights (second derivatives), given as (2, node, ...)."""
 
-    l1: float
-    l2: float
-    min_leaf_weight: float
-    symmetric: bool
+    l1: np.ndarray
+    l2: np.ndarray
+    min_leaf_weight: np.ndarray
 
     def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return -self._shrunk(sums[0]) / (sums[1] + (self.l2 + 1e-12))
+        return -np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - self.l1, 0) / (sums[1] + self.l2)
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(self._shrunk(sums[0])) / (sums[1] + (self.l2 + 1e-12))
-
-    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        return gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
+        shrunk = np.maximum(np.abs(sums[0]) - self.l1, 0) if self.l1.any() else sums[0]
+        return shrunk * shrunk / (sums[1] + self.l2)
 
 
 class Splits(NamedTuple):
@@ -40,90 +42,97 @@ class Splits(NamedTuple):
 
 
 def node_type(n_bins: int) -> np.dtype:
-    """A tree is an array of these. A leaf is its own `child`; `right` has a bit per bin that goes right."""
+    """A leaf is its own `child`. An inner node has children `child` and `child + 1`, and a bit per bin in `right`."""
     return np.dtype(
         [("feature", "<i4"), ("child", "<i4"), ("value", "<f4"), ("depth", "u1"), ("right", "u1", (-(-n_bins // 8),))]
     )
 
 
-def with_leaves(tree: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The tree with a further level of leaves, which are not linked to parents yet."""
-    grown = np.frombuffer(bytearray(tree.tobytes() + bytes(len(values) * tree.itemsize)), tree.dtype)
-    leaves = grown[len(tree) :]
-    leaves["child"] = np.arange(len(tree), len(grown))
+def with_leaves(grove: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The grove with a further level of leaves, which are not linked to parents yet."""
+    grown = np.frombuffer(bytearray(grove.tobytes() + bytes(len(values) * grove.itemsize)), grove.dtype)
+    leaves = grown[len(grove) :]
+    leaves["child"] = np.arange(len(grove), len(grown))
     leaves["value"] = values
-    leaves["depth"] = depth_of(tree) + 1 if len(tree) else 0
+    leaves["depth"] = depth_of(grove) + 1 if len(grove) else 0
     return grown
 
 
-def depth_of(tree: np.ndarray) -> int:
-    return int(tree["depth"][-1])
+def depth_of(grove: np.ndarray) -> int:
+    return int(grove["depth"][-1])
 
 
-def descend(tree: np.ndarray, bins: np.ndarray, node: np.ndarray | None = None, depth: int = 0) -> np.ndarray:
-    """The leaf of every row, starting from the root or from the `node` that it had reached at `depth`."""
-    n_rows = bins.shape[1]
-    node = np.zeros(n_rows, np.intp) if node is None else node
-    if depth == depth_of(tree):
-        return node
-    goes_right = np.unpackbits(tree["right"], axis=1)
-    first_cell, child, rows = tree["feature"] * np.intp(n_rows), tree["child"].astype(np.intp), np.arange(n_rows)
-    for _ in range(depth, depth_of(tree)):
-        node = child.take(node) + goes_right.take(node * goes_right.shape[1] + bins.take(first_cell.take(node) + rows))
+def descend(grove: np.ndarray, bins: np.ndarray, row: np.ndarray, node: np.ndarray, depth: int = 0) -> np.ndarray:
+    """The leaf that each `row` ends in, from the `node` that it had reached at `depth`. The two broadcast."""
+    if depth == depth_of(grove):
+        return node + np.zeros_like(row)
+    goes_right = np.unpackbits(grove["right"], axis=1)
+    first_cell, child = grove["feature"] * np.intp(bins.shape[1]), grove["child"].astype(np.intp)
+    for _ in range(depth, depth_of(grove)):
+        node = child.take(node) + goes_right.take(node * goes_right.shape[1] + bins.take(first_cell.take(node) + row))
     return node
 
 
 def histogram(bins: np.ndarray, slot: np.ndarray, gradients: np.ndarray, n_slots: int, n_bins: int) -> np.ndarray:
-    """Sums of gradients and of weights as a flattened (2, slot, feature, bin) array."""
-    n_features = len(bins)
-    index = bins + slot * (n_features * n_bins)
-    index += np.arange(0, n_features * n_bins, n_bins)[:, None]
-    repeated = np.repeat(gradients, n_features, axis=0).reshape(2, -1)
-    return np.concatenate([np.bincount(index.ravel(), values, n_slots * n_features * n_bins) for values in repeated])
+    """Sums of gradients and of weights as a (2, slot, feature, bin) array."""
+    sums = np.empty((2, n_slots, len(bins), n_bins))
+    first_bin = slot * n_bins
+    for feature, column in enumerate(bins):
+        index = first_bin + column
+        for side, values in zip(sums, gradients):
+            side[:, feature] = np.bincount(index, values, n_slots * n_bins).reshape(n_slots, n_bins)
+    return sums
 
 
-def best_splits(sums: np.ndarray, encodings: np.ndarray, rule: SplitRule, bias: np.ndarray | None = None) -> Splits:
-    """Search a (2, node, feature, bin) histogram. Under a symmetric rule all nodes get the same split.
+def best_splits(
+    sums: np.ndarray, encodings: np.ndarray, rule: SplitRule, group: np.ndarray | None, bias: np.ndarray | None
+) -> Splits:
+    """Search a histogram. With `group`, ascending from 0, all nodes of a group get the split that suits it best.
 
     Numbers are cut at a border, with missing values tried on either side. A one-hot feature sets one category
-    against the rest. Unordered categories are sorted by their effect and then cut. `bias`, which broadcasts to
-    (node, feature, bin), is added to the gains when choosing; minus infinity rules a split out.
+    against the rest. Unordered categories are sorted by their effect and then cut. `bias`, by node or group,
+    feature and bin, is added to the gains when choosing; minus infinity rules a split out.
     """
     n_nodes, n_features, n_bins = sums.shape[1:]
-    left = np.cumsum(sums, axis=3)
-    total = left[:, :, :1, -1:].copy()
+    nodes = np.arange(n_nodes)
+    chooser = nodes if group is None else group
+
+    def pooled(values: np.ndarray) -> np.ndarray:
+        return values if group is None else np.array([run.sum(axis=0) for run in np.split(values, group_starts)])
 
+    group_starts = np.flatnonzero(np.diff(chooser)) + 1
     onehot, unordered = encodings == AS_ONEHOT, encodings == AS_CATEGORY
+    with_gaps = np.flatnonzero((encodings == AS_NUMBER) & sums[1, :, :, 0].any(axis=0))
+    scanned = np.concatenate([np.arange(n_features), with_gaps])
+
+    left = np.empty((2, n_nodes, len(scanned), n_bins))
+    np.cumsum(sums, axis=3, out=left[:, :, :n_features])
+    total = left[:, :, 0, -1:].copy()
+    left[:, :, n_features:] = left[:, :, with_gaps] - sums[:, :, with_gaps, :1]
     if onehot.any():
-        left[:, :, onehot] = sums[:, :, onehot]
+        left[:, :, np.flatnonzero(onehot)] = sums[:, :, onehot]
     if unordered.any():
         categories = sums[:, :, unordered]
-        effects = categories.sum(axis=1, keepdims=True) if rule.symmetric else categories
-        order = np.argsort(effects[0] / (effects[1] + _CATEGORY_SMOOTHING), kind="stable")
-        left[:, :, unordered] = np.take_along_axis(categories, order[None], axis=3).cumsum(axis=3)
-    with_gaps = np.flatnonzero((encodings == AS_NUMBER) & sums[1, :, :, 0].any(axis=0))
-    scanned = np.concatenate([np.arange(n_features), with_gaps])
-    left = np.concatenate([left, left[:, :, with_gaps] - sums[:, :, with_gaps, :1]], axis=2)
-
-    right = total - left
-    merit = rule.merit(left) + rule.merit(right)
-    if rule.symmetric:
-        merit = merit.sum(axis=0, keepdims=True)
-    else:
-        merit *= np.minimum(left[1], right[1]) >= rule.min_leaf_weight
-    preference = merit if bias is None else merit + bias[:, scanned]
-    nodes = np.arange(n_nodes)
-    chooser = nodes % len(merit)
-    scan, cut = np.divmod(preference.reshape(len(merit), -1).argmax(axis=1)[chooser], n_bins)
+        order = np.argsort(pooled(categories[0]) / (pooled(categories[1]) + _CATEGORY_SMOOTHING), kind="stable")[chooser]
+        left[:, :, np.flatnonzero(unordered)] = np.take_along_axis(categories, order[None], axis=3).cumsum(axis=3)
+
+    left = left.reshape(2, n_nodes, -1)
+    sides = left.astype(np.float32), (total - left).astype(np.float32)
+    merit = pooled(rule.merit(sides[0]) + rule.merit(sides[1]))
+    if group is None:
+        merit *= np.minimum(sides[0][1], sides[1][1]) >= rule.min_leaf_weight
+    preference = merit if bias is None else merit.reshape(len(merit), -1, n_bins) + bias[:, scanned]
+    best = preference.reshape(len(merit), -1).argmax(axis=1)[chooser]
+    gain = merit[chooser, best] - (1 + _NOISE) * pooled(rule.merit(total))[chooser, 0]
+
+    scan, cut = np.divmod(best, n_bins)
     feature = scanned[scan]
-    unsplit = rule.merit(total[:, :, 0, 0])
-    gain = merit[chooser, scan, cut] - (unsplit.sum() if rule.symmetric else unsplit)
-
     goes_right = np.arange(n_bins) > cut[:, None]
     goes_right[scan >= n_features, 0] = True
     if (chosen := onehot[feature]).any():
         goes_right[chosen] = np.arange(n_bins) != cut[chosen, None]
     if (chosen := unordered[feature]).any():
-        ranks = np.argsort(order[chooser[chosen], np.cumsum(unordered)[feature[chosen]] - 1])
+        ranks = np.argsort(order[chosen, np.cumsum(unordered)[feature[chosen]] - 1])
         goes_right[chosen] = ranks > cut[chosen, None]
-    return Splits(gain, feature, goes_right, np.stack([left[:, nodes, scan, cut], right[:, nodes, scan, cut]], axis=2))
+    first_child = left[:, nodes, best, None]
+    return Splits(gain, feature, goes_right, np.concatenate([first_child, total - first_child], axis=2))

@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from manyfit.functions.arrays import collect_sorted, literal_rows
+from manyfit.functions.arrays import collect_sorted, literal_map, literal_rows
 from manyfit.learning.boosting import TreeSettings
-from manyfit.learning.levels import MIN_CATEGORY_ROWS, PROBLEM, fit_levels
+from manyfit.learning.levels import MIN_CATEGORY_ROWS, fit_levels
 from manyfit.learning.models import FULL, Adjustment, Budget, Folds, ModelSpec
 from manyfit.learning.network import NetSettings
-from manyfit.learning.packing import Blocks, pack
-from manyfit.learning.problems import Examples, FittedPreparation, HandledPreparation, assign_roles, usable_rows
-from manyfit.learning.training import FIT, NO_FOLD, Recipe, Recipes, score, train
+from manyfit.learning.packing import PROBLEM, Blocks, gather, pack
+from manyfit.learning.problems import Examples, FittedPreparation, HandledPreparation, assign_roles, labelled_rows
+from manyfit.learning.teams import NO_FOLD, Recipe, Recipes
+from manyfit.learning.training import FIT, score, train
 from manyfit.operators.metrics import auc
 from manyfit.sources.datasets import TRAIN, Datasets, in_split
 from manyfit.storage import materialize
@@ -49,27 +50,25 @@ class Study:
         holdout: bool = False,
     ) -> "Study":
         """Set up a study of the trainable datasets, optionally keeping a stratified holdout away from it."""
-        roles = assign_roles(usable_rows(datasets), seed, fold_schemes(specs), "stratified" if holdout else None)
+        roles = assign_roles(labelled_rows(datasets), seed, fold_schemes(specs), "stratified" if holdout else None)
         return cls(preparation.examples(datasets, roles), specs, budget)
 
     @cached_property
     def recipes(self) -> Recipes:
-        schemes = fold_schemes(self.specs)
+        schemes = {folds: position for position, folds in enumerate(fold_schemes(self.specs))}
         return {
-            (spec.name, number): Recipe(spec.settings(params, self.budget), schemes.index(spec.folds) if spec.folds else 0)
+            (spec.name, number): Recipe(spec.settings(params, self.budget), schemes.get(spec.folds, 0))
             for spec in self.specs
             for number, params in spec.tried(self.budget).items()
         }
 
     @cached_property
     def levels(self) -> DataFrame:
-        if self.examples.levels is not None:
-            return self.examples.levels
-        return fit_levels(self.examples.fit_rows, self.examples.encodings, self._n_borders)
+        return fit_levels(self._gathered, self.examples.encodings, self._n_borders)
 
     @cached_property
     def blocks(self) -> Blocks:
-        return pack(self.examples.rows, self.levels, any(isinstance(spec.base, NetSettings) for spec in self.specs))
+        return pack(self._gathered, self.levels, any(isinstance(spec.base, NetSettings) for spec in self.specs))
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -87,7 +86,7 @@ class Study:
 
     @property
     def problems(self) -> DataFrame:
-        return self.blocks.sizes.where(in_split(TRAIN)).select(*PROBLEM)
+        return self.blocks.frame.select(*PROBLEM).distinct()
 
     def scores(self, in_sample: bool = False) -> DataFrame:
         """The final models' `score` on holdout and test rows or, with `in_sample`, on every row."""
@@ -101,11 +100,11 @@ class Study:
         """Cross-validate all candidates on `problems`. The best mean score wins, the lowest number on a tie."""
         searched = [spec for spec in self.specs if spec.folds]
         models = train(self.blocks, self._fits(problems, searched), self.recipes)
-        folds = auc(score(self.blocks.frame.where(in_split(TRAIN)), models, self.recipes), FIT, with_hard_auc=True)
+        folds = auc(score(self.blocks.frame.where(in_split(TRAIN)), models), FIT, with_hard_auc=True)
         # Folds are summed in their own order, so equal candidates get exactly equal means.
         means = (
             folds.groupBy(*_CANDIDATE)
-            .agg(collect_sorted(F.col("held_fold"), F.col("auc"), F.col("hard_auc")).alias("folds"))
+            .agg(collect_sorted("held_fold", "auc", "hard_auc").alias("folds"))
             .selectExpr(
                 *_CANDIDATE,
                 "folds.auc AS fold_aucs",
@@ -113,7 +112,8 @@ class Study:
                 "aggregate(folds, 0D, (total, fold) -> total + fold.hard_auc) / size(folds) AS hard_auc",
             )
         )
-        described = means.join(self._descriptions(searched), ["model", "candidate"])
+        about = self._descriptions(searched)[F.concat_ws("/", "model", "candidate")]
+        described = means.withColumn("about", about).select(*means.columns, "about.*")
         merit = F.expr("IF(scoring = 'hard_auc', hard_auc, mean_auc)")
         ranking = Window.partitionBy(*PROBLEM, "model").orderBy(merit.desc(), "candidate")
         return materialize(described.withColumn("is_best", F.row_number().over(ranking) == 1))
@@ -126,6 +126,10 @@ class Study:
             found += [Adjustment(spec.name, "categories", "each on its own", used) for spec in self.specs]
         return found
 
+    @cached_property
+    def _gathered(self) -> Blocks:
+        return gather(self.examples.rows)
+
     @property
     def _n_borders(self) -> int:
         return max(getattr(recipe.settings, "borders", TreeSettings.borders) for recipe in self.recipes.values())
@@ -136,7 +140,7 @@ class Study:
         if candidates is not None:
             fits = fits.unionByName(candidates.where("is_best").select(*_CANDIDATE, F.lit(NO_FOLD).alias("held_fold")))
         models = train(self.blocks, fits, self.recipes)
-        return _join_members(models) if any(len(spec.candidates) > 1 for spec in fixed) else models
+        return _join_teams(models) if any(len(spec.candidates) > 1 for spec in fixed) else models
 
     def _fits(self, problems: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
         fits = [
@@ -147,25 +151,21 @@ class Study:
         ]
         return problems.select(*PROBLEM, F.inline(literal_rows(fits, "model string, candidate int, held_fold int")))
 
-    def _descriptions(self, specs: Sequence[ModelSpec]) -> DataFrame:
-        descriptions = [
-            {
-                "model": spec.name,
-                "candidate": number,
+    def _descriptions(self, specs: Sequence[ModelSpec]) -> Column:
+        descriptions = {
+            f"{spec.name}/{number}": {
                 "params": json.dumps(params),
                 "unapplied": spec.unapplied(params, self.budget),
                 "scoring": spec.scoring,
             }
             for spec in specs
             for number, params in spec.tried(self.budget).items()
-        ]
-        schema = "model string, candidate int, params string, unapplied array<string>, scoring string"
-        return self.examples.rows.sparkSession.range(1).select(F.inline(literal_rows(descriptions, schema)))
+        }
+        return literal_map(descriptions, "struct<params string, unapplied array<string>, scoring string>")
 
 
-def _join_members(models: DataFrame) -> DataFrame:
+def _join_teams(models: DataFrame) -> DataFrame:
     """Join the separately grown trees of each forest into one model. Other models pass through."""
-    parts = F.flatten(collect_sorted(F.col("candidate"), F.col("parts"))["parts"])
-    return models.groupBy(*PROBLEM, "model", "held_fold", "kind").agg(
-        F.min("candidate").alias("candidate"), parts.alias("parts")
-    )
+    first = (F.expr(f"slice(min_by({name}, team_no), 1, 1) AS {name}") for name in ("members", "n_kept"))
+    parts = F.flatten(collect_sorted("team_no", "parts")["parts"]).alias("parts")
+    return models.groupBy(*PROBLEM, "model", "kind", "scheme").agg(parts, *first)

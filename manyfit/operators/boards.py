@@ -29,7 +29,7 @@ def shown(score: Column | str) -> Column:
     return F.round(score, BOARD_DECIMALS)
 
 
-def board_rank(score: str, within: Sequence[str]) -> Column:
+def board_rank(score: str, within: Sequence[str] = ()) -> Column:
     """1 plus the number of higher scores; null without a score. For tables of one row per submission or team."""
     ranking = Window.partitionBy(*within).orderBy(shown(score).desc_nulls_last())
     return F.when(F.col(score).isNotNull(), F.rank().over(ranking))
@@ -47,12 +47,12 @@ def latest_submissions(submissions: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def standing_values(uploads: DataFrame) -> DataFrame:
+def standing_values(uploads: DataFrame, *carried: str) -> DataFrame:
     """The value that counts for each prediction: the valid one sent last, the highest of them on a tie."""
     latest = F.max(F.struct("sent_at", PROBABILITY))
     return (
         uploads.where(is_valid(F.col(PROBABILITY)))
-        .groupBy(*PREDICTION)
+        .groupBy(*PREDICTION, *carried)
         .agg(latest[PROBABILITY].alias(PROBABILITY), latest["sent_at"].alias("sent_at"))
     )
 

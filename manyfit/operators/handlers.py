@@ -85,7 +85,8 @@ class SplitPreparation:
     def columns(self) -> DataFrame:
         """The one-hot layout: a `slot` per measurement and per category of either split, sorted by name."""
         categories = (
-            self._cells.where(has_kind(CATEGORICAL))
+            self._cells(self.datasets.rows)
+            .where(has_kind(CATEGORICAL))
             .groupBy(*FEATURE, "category")
             .agg(F.bool_or(in_split(TRAIN)).alias("in_train"), F.bool_or(in_split(TEST)).alias("in_test"))
             .join(self.kinds.select(*FEATURE, "feature"), FEATURE)
@@ -106,12 +107,23 @@ class SplitPreparation:
         )
 
     @cached_property
-    def cells_with_statistics(self) -> DataFrame:
-        """Cells with their `scalable` value, and its `stats` and `n_missing` in their own split."""
-        statistics = self._cells.groupBy(*_SPLIT_FEATURE).agg(
+    def statistics(self) -> DataFrame:
+        """The `stats` and `n_missing` of the scalable values per split and feature."""
+        statistics = self._cells(self.datasets.rows).groupBy(*_SPLIT_FEATURE).agg(
             moments(F.col("scalable")).alias("stats"), F.expr("count(*) - count(scalable) AS n_missing")
         )
-        return self._cells.join(lookup_table(statistics), _SPLIT_FEATURE, "left")
+        return lookup_table(statistics)
+
+    def cells(self, rows: DataFrame, pairs: Sequence[Handlers]) -> DataFrame:
+        """The cells of `rows` with whatever `handled` needs for these handler pairs."""
+        cells = self._cells(rows)
+        if any(pair.scales for pair in pairs):
+            cells = cells.join(self.statistics, _SPLIT_FEATURE, "left")
+        if any(pair.expands for pair in pairs):
+            # No category is empty text, so that is free to be the join key of measurements.
+            slots = lookup_table(self.columns.select(*FEATURE, "category", "slot", "width").fillna("", ["category"]))
+            cells = cells.fillna("", ["category"]).join(slots, [*FEATURE, "category"], "left")
+        return cells
 
     def sparse_rows(self, handlers: Handlers) -> DataFrame:
         """Every row with one slot and entry per feature, in a layout that both splits share."""
@@ -121,33 +133,33 @@ class SplitPreparation:
                 return F.lit(1.0)
             return F.coalesce(handled(handler), F.lit(0.0)) if handler == STANDARDIZE else handled(handler)
 
-        cells = self._cells_for([handlers])
+        cells = self.cells(self.datasets.rows, [handlers])
         if not handlers.expands:
             cells = cells.withColumns({"slot": F.col("col_no"), "width": F.col("col_no") + 1})
         entries = F.when(has_kind(NUMERIC), entry(handlers.numeric)).otherwise(entry(handlers.categorical))
         return sparse_rows(cells.withColumn("entry", entries), ROW)
 
-    def model_inputs(self, pairs: Sequence[Handlers]) -> DataFrame:
-        """Every row once per handler pair (its `view`), with one of `inputs` per feature.
+    def model_inputs(self, rows: DataFrame, pairs: Sequence[Handlers]) -> DataFrame:
+        """`rows` once per handler pair (their `view`), with `inputs` in place of `cells`, one per feature.
 
         A one-hot feature is represented by its hot slot. All pairs share one pass over the cells.
         """
+        keys = rows.drop("cells").columns
         if any(pair.scales or pair.expands for pair in pairs):
             values = (
                 F.when(has_kind(NUMERIC), handled(pair.numeric)).otherwise(handled(pair.categorical)).alias(pair.name)
                 for pair in pairs
             )
-            rows = self._cells_for(pairs).groupBy(*ROW).agg(collect_sorted(F.col("col_no"), *values).alias("values"))
+            rows = self.cells(rows, pairs).groupBy(*keys).agg(collect_sorted("col_no", *values).alias("values"))
             inputs = {pair.name: F.col("values")[pair.name] for pair in pairs}
         else:
-            rows = self.datasets.rows.withColumn("values", F.transform("cells", number))
+            rows = rows.withColumn("values", F.transform("cells", number))
             inputs = {pair.name: F.col("values") for pair in pairs}
         views = (F.struct(F.lit(name).alias("view"), value.alias("inputs")) for name, value in inputs.items())
-        return rows.select(*ROW, F.inline(F.array(*views)))
+        return rows.select(*keys, F.inline(F.array(*views)))
 
-    @cached_property
-    def _cells(self) -> DataFrame:
-        cells = explode_cells(self.datasets.rows, keep_empty_rows=True).join(self.kinds, FEATURE, "left")
+    def _cells(self, rows: DataFrame) -> DataFrame:
+        cells = explode_cells(rows, keep_empty_rows=True).join(self.kinds, FEATURE, "left")
         value = F.col("number")
         return cells.withColumns(
             {
@@ -155,11 +167,3 @@ class SplitPreparation:
                 "category": F.when(has_kind(CATEGORICAL), F.coalesce("text", F.lit(MISSING_CATEGORY))),
             }
         )
-
-    def _cells_for(self, pairs: Sequence[Handlers]) -> DataFrame:
-        cells = self.cells_with_statistics if any(pair.scales for pair in pairs) else self._cells
-        if not any(pair.expands for pair in pairs):
-            return cells
-        # No category is empty text, so that is free to be the join key of measurements.
-        slots = lookup_table(self.columns.select(*FEATURE, "category", "slot", "width").fillna("", ["category"]))
-        return cells.fillna("", ["category"]).join(slots, [*FEATURE, "category"], "left")

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.functions.arrays import collect_sorted
-from manyfit.functions.cells import BOOLEAN_SPELLINGS, is_whole, number, number_as_category, present
+from manyfit.functions.cells import BOOLEAN_SPELLINGS, is_whole, number, number_as_category, one_of, present
 from manyfit.operators.partitioning import lookup_table
 from manyfit.sources.datasets import FEATURE, ROW, Datasets, explode_cells
 
@@ -12,7 +11,7 @@ NUMERIC, CATEGORICAL, BOOLEAN, EMPTY = "numeric", "categorical", "boolean", "emp
 
 
 def has_kind(*kinds: str) -> Column:
-    return F.col("kind").isin(*kinds)
+    return one_of("kind", kinds)
 
 
 def cell_counts() -> list[Column]:
@@ -75,7 +74,7 @@ def split_blocks(rows: DataFrame, kinds: DataFrame) -> DataFrame:
     """Project each row into a `numeric_block` and a `categorical_block`, without exploding it."""
 
     def columns(kind: str) -> Column:
-        return collect_sorted(F.when(has_kind(kind), F.col("col_no")).alias("col_no"))["col_no"].alias(kind)
+        return F.sort_array(F.collect_list(F.when(has_kind(kind), F.col("col_no")))).alias(kind)
 
     layout = lookup_table(kinds.groupBy("dataset").agg(columns(NUMERIC), columns(CATEGORICAL)))
     numbers = F.transform(NUMERIC, lambda col_no: number(F.get("cells", col_no)))

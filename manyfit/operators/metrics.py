@@ -38,13 +38,13 @@ def auc(scored: DataFrame, keys: Sequence[str], with_hard_auc: bool = False) ->
 
 
 def _merge_runs(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    below = F.sum("n_negative").over(earlier_rows(keys, [order]))
+    below = F.expr(f"sum(n_negative) {earlier_rows(keys, [order])}")
     return (
         runs.withColumn("negatives_below", below)
         .groupBy(*keys)
         .agg(
             F.expr("sum(wins + double(n_positive) * coalesce(negatives_below, 0)) AS wins"),
-            *(F.sum(count).alias(count) for count in ("n_positive", "n_negative", "tp", "tn")),
+            *(F.expr(f"sum({count}) AS {count}") for count in ("n_positive", "n_negative", "tp", "tn")),
         )
     )
 

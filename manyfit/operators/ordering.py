@@ -2,80 +2,79 @@
 
 A window partitioned by a group sends that whole group through one task. Here each group is cut into
 consecutive slices instead. A window runs inside every slice, a second one over the few totals of the slices,
-and the two results are combined.
+and the two results are combined. Orders, values and slices are given as SQL expressions.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.storage import materialize
 
 SLICE = "slice_no"
 
-Order = Sequence[Column | str]
+# Row numbers are positions in a file, so this cuts a split into slices of at most 16,384 rows.
+ROW_SLICES = "shiftright(row_no, 14)"
 
 
-def earlier_rows(keys: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def earlier_rows(keys: Sequence[str], order: Sequence[str], up_to: str = "1 PRECEDING") -> str:
+    """The OVER clause for the rows of a group that come before the current one."""
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    return f"OVER ({partition} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND {up_to})"
 
 
-def with_range_slices(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Number slices of about equal size that follow `order`, however its values are distributed.
+def with_range_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number slices of about equal size that follow the `order` columns, however their values are distributed.
 
     Spark samples the slice borders per execution, so the result must be materialized if it is read twice.
     """
     return df.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def with_running_sums(
-    df: DataFrame, keys: Sequence[str], order: Order, weights: Mapping[str, Column], slice_by: Column | None = None
+def with_running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, str] | None = None,
+    minima: Mapping[str, str] | None = None,
+    slice_by: str | None = None,
 ) -> DataFrame:
-    """Add `<name>_before`, each weight's sum over the group's earlier rows, and `<name>_total`.
+    """Add each named sum or minimum over the group's earlier rows (`<name>_before`) and all rows (`<name>_total`).
 
     `slice_by` saves a shuffle when the caller knows an expression that never falls as `order` rises and that
-    cuts every group into small pieces.
+    cuts every group into small pieces. `df` is then read twice.
     """
-    scanned = _scan(df, keys, order, weights, F.sum, slice_by)
-    sums = {f"{name}_before": F.expr(f"coalesce({name}_carry, 0) + coalesce({name}_local, 0)") for name in weights}
-    return scanned.withColumns(sums).select(*df.columns, *sums, *(f"{name}_total" for name in weights))
-
-
-def with_positions(df: DataFrame, keys: Sequence[str], order: Order, slice_by: Column | None = None) -> DataFrame:
-    """Add each row's `position` in its group, from 0 and without gaps, and the `group_size`."""
-    counted = with_running_sums(df, keys, order, {"rows": F.lit(1)}, slice_by)
-    return counted.withColumnsRenamed({"rows_before": "position", "rows_total": "group_size"})
-
-
-def with_running_minimum(df: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:
-    """Add `name`, the smallest `value` in the group up to and including the row."""
-    scanned = _scan(df, keys, order, {name: value}, F.min, None)
-    return scanned.select(*df.columns, F.least(value, f"{name}_carry", f"{name}_local").alias(name))
-
-
-def _scan(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Order,
-    values: Mapping[str, Column],
-    combine: Callable[[Column | str], Column],
-    slice_by: Column | None,
-) -> DataFrame:
-    """Combine each value over earlier slices (`_carry`), the slice's earlier rows (`_local`) and the group."""
-    sliced = materialize(with_range_slices(df, keys, order)) if slice_by is None else df.withColumn(SLICE, slice_by)
+    sums, minima = sums or {}, minima or {}
+    if slice_by is None:
+        sliced = materialize(with_range_slices(df, keys, order))
+    else:
+        sliced = df.withColumn(SLICE, F.expr(slice_by))
+    values = [("sum", *item) for item in sums.items()] + [("min", *item) for item in minima.items()]
     slice_keys = [*keys, SLICE]
-    earlier_slices = earlier_rows(keys, [SLICE])
-    all_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    earlier_slices, all_slices = earlier_rows(keys, [SLICE]), earlier_rows(keys, [SLICE], "UNBOUNDED FOLLOWING")
     slices = (
         sliced.groupBy(*slice_keys)
-        .agg(*(combine(value).alias(name) for name, value in values.items()))
-        .select(
+        .agg(*(F.expr(f"{combine}({value}) AS {name}") for combine, name, value in values))
+        .selectExpr(
             *slice_keys,
-            *(combine(name).over(earlier_slices).alias(f"{name}_carry") for name in values),
-            *(combine(name).over(all_slices).alias(f"{name}_total") for name in values),
+            *(f"{combine}({name}) {earlier_slices} AS {name}_carry" for combine, name, _ in values),
+            *(f"{combine}({name}) {all_slices} AS {name}_total" for combine, name, _ in values),
         )
     )
     within = earlier_rows(slice_keys, order)
-    local = {f"{name}_local": combine(value).over(within) for name, value in values.items()}
-    return sliced.withColumns(local).join(slices, slice_keys)
+    local = sliced.selectExpr("*", *(f"{combine}({value}) {within} AS {name}_local" for combine, name, value in values))
+    # The rows already lie by slice for their window, so only the totals move for this join.
+    return local.join(slices.hint("merge"), slice_keys).selectExpr(
+        *df.columns,
+        *(f"coalesce({name}_carry, 0) + coalesce({name}_local, 0) AS {name}_before" for name in sums),
+        *(f"least({name}_carry, {name}_local) AS {name}_before" for name in minima),
+        *(f"{name}_total" for _, name, _ in values),
+    )
+
+
+def with_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], slice_by: str | None = None) -> DataFrame:
+    """Add each row's `position` in its group, from 0 and without gaps, and the `group_size`."""
+    counted = with_running(df, keys, order, sums={"n": "1"}, slice_by=slice_by)
+    return counted.withColumnsRenamed({"n_before": "position", "n_total": "group_size"})

@@ -1,13 +1,10 @@
 """Size-checked choices about where rows are processed."""
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from manyfit.storage import materialize
-
-BROADCAST_LIMIT_SETTING = "spark.manyfit.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+from manyfit.session import BROADCAST_BYTES
+from manyfit.storage import materialize_measured
 
 
 def lookup_table(df: DataFrame) -> DataFrame:
@@ -17,11 +14,15 @@ def lookup_table(df: DataFrame) -> DataFrame:
     however unevenly they fall on the keys. Beyond the limit, as with the vocabulary of an identifier column,
     it is joined through a shuffle in which adaptive execution splits the hot keys.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = Observation()
+    return measured_lookup_table(df)[0]
+
+
+def measured_lookup_table(df: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
+    """A `lookup_table`, and named SQL aggregates of it that were taken on the way."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in df.schema)
-    table = materialize(df.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    return table.hint("broadcast" if size.get["bytes"] <= limit else "merge")
+    table, measured = materialize_measured(df, f"coalesce(sum({row_bytes}), 0) AS n_bytes", *measures)
+    fits_in_memory = measured["n_bytes"] <= BROADCAST_BYTES.read(df.sparkSession)
+    return table.hint("broadcast" if fits_in_memory else "merge"), measured
 
 
 def _bytes(value: str, data_type: T.DataType) -> str:
@@ -35,7 +36,7 @@ def _bytes(value: str, data_type: T.DataType) -> str:
     return "8L"
 
 
-def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Larger inputs are left unshuffled."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores, *keys) if df.rdd.getNumPartitions() * 2 <= cores else df

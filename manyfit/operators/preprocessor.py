@@ -85,7 +85,7 @@ class Preprocessor:
     def model_inputs(self, rows: DataFrame) -> DataFrame:
         """Replace `cells` by `inputs`: per used feature its scaled number or its category number."""
         value = F.coalesce("scaled", "category_no").alias("value")
-        inputs = collect_sorted(F.col("input_no"), value)["value"]
+        inputs = collect_sorted("input_no", value)["value"]
         return self.encode_cells(rows).groupBy(*rows.drop("cells").columns).agg(inputs.alias("inputs"))
 
 
@@ -96,7 +96,7 @@ def _fit_numbers(cells: DataFrame, feature: Sequence[str], fill: str, standardiz
         F.expr("count(*) - count(number) AS n_missing"),
     )
     if fill == "median":
-        medians = exact_medians(cells.where(has_kind(NUMERIC)), feature, "number", {"fill_number": F.lit(True)})
+        medians = exact_medians(cells.where(has_kind(NUMERIC)), feature, "number", {"fill_number": "true"})
         fitted = fitted.join(medians, feature, "left")
     else:
         fitted = fitted.withColumn("fill_number", F.col("stats.mean"))

@@ -9,24 +9,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.operators.ordering import with_running_sums
+from manyfit.operators.ordering import with_running
 
 
-def exact_medians(df: DataFrame, keys: Sequence[str], value: str, subsets: Mapping[str, Column]) -> DataFrame:
-    """One row per group, with a column per subset: the median of `value` over the rows that satisfy it.
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, subsets: Mapping[str, str]) -> DataFrame:
+    """Per group and named subset, the median of `value` over the rows that meet its SQL condition.
 
     An even count gives the mean of the two middle values. All subsets share one sort.
     """
     counts = (
-        df.where(F.col(value).isNotNull())
+        df.where(f"{value} IS NOT NULL")
         .groupBy(*keys, value)
-        .agg(*(F.count_if(condition).alias(name) for name, condition in subsets.items()))
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in subsets.items()))
     )
-    ranked = with_running_sums(counts, keys, [value], {name: F.col(name) for name in subsets})
+    ranked = with_running(counts, keys, [value], sums={name: name for name in subsets})
 
-    def median(name: str) -> Column:
-        before, total = F.col(f"{name}_before"), F.col(f"{name}_total")
-        touches_middle = (F.col(name) > 0) & (2 * before <= total) & (2 * (before + F.col(name)) >= total)
-        return F.avg(F.when(touches_middle, F.col(value))).alias(name)
+    def median(n: str) -> Column:
+        touches_middle = f"{n} > 0 AND {n}_total BETWEEN 2 * {n}_before AND 2 * ({n}_before + {n})"
+        return F.expr(f"avg(IF({touches_middle}, {value}, NULL)) AS {n}")
 
     return ranked.groupBy(*keys).agg(*map(median, subsets))

@@ -1,16 +1,16 @@
 """Seeded holdouts and folds with exact sizes.
 
 Rows are lined up by a hash of seed, dataset and row number and then dealt out by position. The result does not
-depend on partitioning or storage order, and a retried task repeats it. The functions take one row per `dataset`
-and `row_no` with a `label` of 0 or 1.
+depend on partitioning or storage order, and a retried task repeats it. Rows need a `dataset`, a `row_no` and a
+`label` of 0 or 1; rows with a null label pass through without being counted.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.operators.ordering import with_positions
+from manyfit.operators.ordering import ROW_SLICES, with_running
 from manyfit.operators.partitioning import lookup_table
 
 FIT, VALIDATION = "fit", "validation"
@@ -22,8 +22,6 @@ SEED, STACKING_SEED = 42, 200
 # Fewer rows of either class leave too little to cross-validate on.
 MIN_CLASS_ROWS = 10
 
-_HASH_SLICE_BITS = 16
-
 
 def class_counts() -> list[Column]:
     """Aggregate rows to `n_positive` and `n_negative`."""
@@ -31,60 +29,80 @@ def class_counts() -> list[Column]:
 
 
 def is_trainable() -> Column:
-    return F.least("n_positive", "n_negative") >= MIN_CLASS_ROWS
+    return F.expr(f"least(n_positive, n_negative) >= {MIN_CLASS_ROWS}")
 
 
 def keep_trainable(rows: DataFrame) -> DataFrame:
-    """All rows, labelled or not, of the datasets with enough labelled rows of both classes."""
+    """The rows of the datasets with enough labelled rows of both classes."""
     trainable = rows.groupBy("dataset").agg(*class_counts()).where(is_trainable()).select("dataset")
     return rows.join(lookup_table(trainable), "dataset", "left_semi")
 
 
+def line_up(rows: DataFrame, seed: int, stratified: bool = True, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """Add a random `position` among the group's labelled rows; if `stratified`, one class follows the other.
+
+    The group's `n_positive`, `n_negative` and `n_unlabelled` come along.
+    """
+    # Enough slices to fill every shuffle partition several times even if one dataset holds all rows.
+    bits = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    draw = f"xxhash64({seed:d}L, dataset, row_no)"
+    order, slice_by = [draw, "row_no"], f"shiftright({draw}, {64 - bits})"
+    if stratified:
+        order, slice_by = ["label", *order], f"shiftleft(coalesce(label, -1), {bits}) + {slice_by}"
+    sums = {"labelled": "int(label IS NOT NULL)", "positive": "coalesce(label, 0)", "unlabelled": "int(label IS NULL)"}
+    return with_running(rows, keys, order, sums, slice_by=slice_by).selectExpr(
+        *rows.columns,
+        "IF(label IS NULL, NULL, labelled_before) AS position",
+        "positive_total AS n_positive",
+        "labelled_total - positive_total AS n_negative",
+        "unlabelled_total AS n_unlabelled",
+    )
+
+
+def n_held_out(n_rows: str, percent: int = HOLDOUT_PERCENT) -> Column:
+    """How many of the first `n_rows` lined-up rows the holdout takes: its share, rounded up."""
+    return F.expr(f"(({n_rows}) * {percent:d} + 99) DIV 100")
+
+
+def in_holdout(percent: int = HOLDOUT_PERCENT) -> Column:
+    """Picks lined-up rows at even intervals, which gives each class its share to within one row."""
+    return n_held_out("position + 1", percent) > n_held_out("position", percent)
+
+
 def with_holdout(rows: DataFrame, seed: int, stratified: bool = True, percent: int = HOLDOUT_PERCENT) -> DataFrame:
     """Add `subset`: 'validation' for `percent` of each dataset, rounded up, and 'fit' for the rest."""
-    held_out = F.pmod(F.col("position") * -percent, 100) < percent
-    lined_up = _line_up(rows, seed, "holdout", stratified)
-    return lined_up.select(*rows.columns, F.when(held_out, VALIDATION).otherwise(FIT).alias("subset"))
+    subset = F.when(in_holdout(percent), VALIDATION).otherwise(FIT)
+    return line_up(rows, seed, stratified).select(*rows.columns, subset.alias("subset"))
 
 
 def with_shuffled_folds(rows: DataFrame, seed: int, folds: Mapping[str, int]) -> DataFrame:
     """Add a fold number per named fold count. Folds differ by at most one row, overall and in each class."""
-    numbers = ((F.col("position") % k).cast("int").alias(name) for name, k in folds.items())
-    return _line_up(rows, seed, "folds", stratified=True).select(*rows.columns, *numbers)
+    numbers = (f"int(position % {k:d}) AS {name}" for name, k in folds.items())
+    return line_up(rows, seed).selectExpr(*rows.columns, *numbers)
 
 
-def with_ordered_folds(rows: DataFrame, folds: Mapping[str, int]) -> DataFrame:
+def with_ordered_folds(rows: DataFrame, folds: Mapping[str, int], label: str = "label") -> DataFrame:
     """Add a fold number per named fold count, keeping each class in file order.
 
     Places are dealt to the folds in turn, starting with the class of the first row and continuing with the
     other. Each class then fills its places in fold 0 with its earliest rows, those in fold 1 with the next, and
-    so on.
+    so on. `label` is the SQL expression for the class.
     """
-    classes = rows.groupBy("dataset", "label").agg(F.count("*").alias("n_rows"), F.min("row_no").alias("first_row"))
-    starts = classes.selectExpr(
-        "dataset", "label", "sum(n_rows) OVER (PARTITION BY dataset ORDER BY first_row) - n_rows AS first_place"
+    sums = {"ones": f"int({label} <=> 1)", "zeros": f"int({label} <=> 0)"}
+    minima = {"leader": f"IF({label} IS NULL, NULL, struct(row_no, {label} AS label))"}
+    placed = with_running(rows, ["dataset"], ["row_no"], sums, minima, ROW_SLICES).selectExpr(
+        *rows.columns,
+        f"CASE {label} WHEN 1 THEN ones_before WHEN 0 THEN zeros_before END AS class_position",
+        f"IF({label} = 1, ones_total, zeros_total) AS class_size",
+        f"CASE {label} WHEN leader_total.label THEN 0 WHEN 1 THEN zeros_total ELSE ones_total END AS first_place",
     )
-    placed = with_positions(rows, ["dataset", "label"], ["row_no"]).join(lookup_table(starts), ["dataset", "label"])
-    return placed.select(*rows.columns, *(_ordered_fold(k).alias(name) for name, k in folds.items()))
+    return placed.selectExpr(*rows.columns, *(f"{_ordered_fold(k)} AS {name}" for name, k in folds.items()))
 
 
-def _ordered_fold(k: int) -> Column:
+def _ordered_fold(k: int) -> str:
     def dealt(places: str, n_folds: int) -> str:
         """How many of the first `places` places go to the first `n_folds` folds."""
         return f"(({places}) DIV {k} * {n_folds} + least(({places}) % {k}, {n_folds}))"
 
-    quotas = (f"{dealt('first_place + group_size', n)} - {dealt('first_place', n)}" for n in range(1, k + 1))
-    return F.expr(" + ".join(f"int(position >= {quota})" for quota in quotas))
-
-
-def _line_up(rows: DataFrame, seed: int, purpose: str, stratified: bool) -> DataFrame:
-    """Number each dataset's rows in random order; if `stratified`, one class after the other.
-
-    Where rows come in several views, every view gets the same order.
-    """
-    draw = F.xxhash64(F.lit(purpose), F.lit(seed), "dataset", "row_no")
-    order, slice_by = [draw, "row_no"], F.shiftright(draw, 64 - _HASH_SLICE_BITS)
-    if stratified:
-        order, slice_by = ["label", *order], F.shiftleft("label", _HASH_SLICE_BITS) + slice_by
-    keys = [key for key in ("dataset", "view") if key in rows.columns]
-    return with_positions(rows, keys, order, slice_by)
+    quotas = (f"{dealt('first_place + class_size', n)} - {dealt('first_place', n)}" for n in range(1, k + 1))
+    return " + ".join(f"int(class_position >= {quota})" for quota in quotas)

@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from manyfit.functions.arrays import collect_sorted
 
@@ -13,10 +16,21 @@ def sparse_rows(cells: DataFrame, keys: Sequence[str], *extras: Column) -> DataF
 
     A cell without a slot sets nothing. Its `width` is the number of slots of the whole row.
     """
-    pairs = collect_sorted(F.col("slot"), F.col("entry"))
+    pairs = collect_sorted("slot", "entry")
     return cells.groupBy(*keys).agg(
         F.coalesce(F.max("width"), F.lit(0)).alias("n_slots"),
         pairs["slot"].alias("slots"),
         pairs["entry"].alias("entries"),
         *extras,
     )
+
+
+def as_ml_vectors(rows: DataFrame, dense: bool = False) -> DataFrame:
+    """Replace `n_slots`, `slots` and `entries` by a `features` vector for Spark ML. Null entries become NaN."""
+    others = rows.drop("n_slots", "slots", "entries").schema
+    values = "transform(entries, entry -> coalesce(entry, double('NaN')))"
+    stored = f"struct(0Y AS type, n_slots AS size, slots AS indices, {values} AS values) AS features"
+    # The struct already has the layout of a sparse vector; passing it through Arrow only changes its declared type.
+    schema = StructType([*others, StructField("features", VectorUDT())])
+    vectors = rows.selectExpr(*others.names, stored).mapInArrow(lambda batches: batches, schema)
+    return vectors.withColumn("features", array_to_vector(vector_to_array("features"))) if dense else vectors

@@ -19,7 +19,7 @@ from manyfit.sources.datasets import ROW, Datasets
 
 def numeric_handlers_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of a measurement under each of the three numeric handlers."""
-    cells = SplitPreparation(Datasets.read(spark, data_dir)).cells_with_statistics
+    cells = _cells_with_statistics(spark, data_dir)
     return cells.where(has_kind(NUMERIC)).select(
         *ROW,
         "col_no",
@@ -31,7 +31,7 @@ def numeric_handlers_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_coded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer-coded categories as single-precision numbers, scaled like measurements."""
-    cells = SplitPreparation(Datasets.read(spark, data_dir)).cells_with_statistics
+    cells = _cells_with_statistics(spark, data_dir)
     return cells.where(is_whole(number(F.col("first_cell")))).select(
         *ROW,
         "col_no",
@@ -49,3 +49,8 @@ def align_onehot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_all_datasets(spark: SparkSession, data_dir: str, handlers: Handlers = STANDARDIZED_ONEHOT) -> DataFrame:
     """Every row as a sparse vector under one handler pair, with the same columns for training and test rows."""
     return SplitPreparation(Datasets.read(spark, data_dir)).sparse_rows(handlers)
+
+
+def _cells_with_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    datasets = Datasets.read(spark, data_dir)
+    return SplitPreparation(datasets).cells(datasets.rows, [Handlers(STANDARDIZE, STANDARDIZE)])

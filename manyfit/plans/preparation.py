@@ -25,7 +25,7 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric cells, with gaps filled by the feature's exact training median."""
     datasets = Datasets.read(spark, data_dir)
     numbers = datasets.training_cells.join(_features_of_kind(datasets, NUMERIC), FEATURE)
-    medians = lookup_table(exact_medians(numbers, FEATURE, "number", {"median": F.lit(True)}))
+    medians = lookup_table(exact_medians(numbers, FEATURE, "number", {"median": "true"}))
     return _filled(datasets.cells.join(medians, FEATURE), "number", "median")
 
 
@@ -69,7 +69,7 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's mode-filled categories as the slots that are 1. Unseen categories set none and are counted."""
     datasets = Datasets.read(spark, data_dir)
-    unseen = F.count_if(has_kind(CATEGORICAL) & F.col("slot").isNull()).alias("n_unseen")
+    unseen = F.count_if(has_kind(CATEGORICAL) & F.col("slot").isNull()).cast("int").alias("n_unseen")
     rows = sparse_rows(_fit_onehot(datasets).encode_cells(datasets.rows), ROW, unseen)
     return rows.drop("entries").withColumnRenamed("slots", "hot_slots")
 
@@ -131,11 +131,11 @@ def fold_fit_statistics(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
     numeric = _features_of_kind(datasets, NUMERIC)
     folds = with_ordered_folds(training_labels(datasets.label_rows), {"fold": n_folds})
     cells = explode_cells(datasets.training_rows.join(folds, ["dataset", "row_no"])).join(numeric, FEATURE)
-    outside = [F.col("fold") != fold for fold in range(n_folds)]
+    outside = [f"fold <> {fold}" for fold in range(n_folds)]
 
     medians = exact_medians(cells, FEATURE, "number", {f"median_{fold}": rest for fold, rest in enumerate(outside)})
     medians = medians.select(*FEATURE, F.array(*medians.drop(*FEATURE).columns).alias("medians"))
-    per_fold = (moments(F.when(rest, F.col("number"))) for rest in outside)
+    per_fold = (moments(F.expr(f"IF({rest}, number, NULL)")) for rest in outside)
     stats = cells.groupBy(*FEATURE).agg(F.array(*per_fold).alias("stats"))
     return (
         numeric.join(stats, FEATURE, "left")

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.learning import models
-from manyfit.learning.levels import PROBLEM
 from manyfit.learning.models import QUICK, SWEEP, Budget
+from manyfit.learning.packing import PROBLEM
 from manyfit.learning.problems import HandledPreparation
 from manyfit.learning.results import report_aucs, report_study
 from manyfit.learning.stacking import meta_features, stack

@@ -1,6 +1,7 @@
 """A Spark session set up for this library. Every function also works with a session built elsewhere."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -11,9 +12,31 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression multiplies the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+class Limit(NamedTuple):
+    """A size limit that a session setting can change."""
+
+    setting: str
+    default: int
+
+    def read(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# The largest table of fitted values that is broadcast instead of shuffled.
+BROADCAST_BYTES = Limit("spark.manyfit.broadcastBytes", 64 * 2**20)
+
+# The cells in one block of training or test rows.
+BLOCK_CELLS = Limit("spark.manyfit.blockCells", 2**19)
+
+# The most blocks of one dataset that a task may hold. Larger datasets are trained across tasks.
+BLOCKS_PER_TASK = Limit("spark.manyfit.blocksPerTask", 32)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("manyfit").config(map={**DEFAULTS, **(settings or {})})

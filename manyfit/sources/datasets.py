@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manyfit.functions.cells import fit_to_width, number, present
+from manyfit.functions.cells import fit_to_width, number, one_of, present
 from manyfit.operators.partitioning import spread
 from manyfit.sources.tables import read_table
 
@@ -60,7 +60,7 @@ class Datasets:
 
 
 def in_split(*splits: str) -> Column:
-    return F.col("split").isin(*splits)
+    return one_of("split", splits)
 
 
 def conform_rows(feature_rows: DataFrame, headers: DataFrame) -> DataFrame:

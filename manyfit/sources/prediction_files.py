@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.functions.scores import valid
-from manyfit.operators.ordering import with_positions
+from manyfit.operators.ordering import ROW_SLICES, with_positions
 from manyfit.sources.stored_tables import empty_table
 from manyfit.sources.text_lines import read_numbered_lines
 from manyfit.storage import Folder
@@ -26,7 +26,7 @@ def write_predictions(predictions: DataFrame, path: str, lines_per_file: int = L
     folders named `<dataset>@<first line>`. A dataset name that is unsafe in a path is written as `~<hex>`.
     """
     spark = predictions.sparkSession
-    numbered = with_positions(predictions.select("dataset", "row_no", PROBABILITY), ["dataset"], ["row_no"])
+    numbered = with_positions(predictions.select("dataset", "row_no", PROBABILITY), ["dataset"], ["row_no"], ROW_SLICES)
     line_in_file = F.col("position") % lines_per_file
     field = F.coalesce(valid(F.col(PROBABILITY)).cast("string"), F.lit('""'))
     lines = numbered.select(

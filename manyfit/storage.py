@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import json
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +32,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measured(df: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
+    """Materialize `df` and take named SQL aggregates of it on the way, without a second pass."""
+    observed = df.observe("measures", *map(F.expr, measures))
+    table = materialize(observed)
+    # Not through `Observation`: in Spark 4.1 that leaves the session unserializable, which breaks Spark ML in it.
+    return table, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
+
+
 class Folder:
     """Metadata operations below one folder of any file system that Spark can write to."""
 
@@ -38,6 +48,11 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def depth(self) -> int:
+        """How many steps the folder lies below the root of its file system."""
+        return self._files.makeQualified(self._root).depth()
+
     def has(self, pattern: str) -> bool:
         """Whether anything below the folder matches the glob `pattern`."""
         return bool(self._files.globStatus(self._below(pattern)))
