@@ -52,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(plan=plan)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--result", help="write the returned table to this new Parquet folder instead of showing it")
+        command.add_argument("--result", help="a new Parquet folder for the returned table, which is else shown")
         for option in list(inspect.signature(plan).parameters.values())[2:]:
             reader = readers.get(option.name)
             command.add_argument(

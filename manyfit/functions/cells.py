@@ -71,6 +71,11 @@ def number_as_category(value: Column) -> Column:
     return (value + 0.0).cast("string")
 
 
+def category_code(category: Column) -> Column:
+    """A number that stands for a category in every split and batch: 53 bits of its hash, all that a double holds."""
+    return F.shiftright(F.xxhash64(category), 11).cast("double")
+
+
 def binary_label(cell: Column) -> Column:
     """0 or 1 if the cell is such a number, else null."""
     value = number(cell)

@@ -8,38 +8,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def moments(value: Column) -> Column:
-    """Aggregate numbers to a struct of `n`, `mean`, `std` (population), `low` and `high`; nulls are skipped."""
-    low, high = F.min(value), F.max(value)
+def moments(value: str) -> Column:
+    """Aggregate an SQL expression to a struct of `n`, `n_missing`, `mean`, `std`, `low`, `high` and `divisor`.
+
+    `std` is the population deviation of the present values. `divisor` is that of the mean-filled column, or 1
+    for a constant one.
+    """
+    constant = f"min({value}) = max({value})"
     # Whole parts add up exactly, which keeps the mean accurate for large values with little spread.
-    whole = F.rint(value)
-    mean = F.when(low == high, low).otherwise(F.avg(whole) + F.avg(value - whole))
-    return F.struct(
-        F.count(value).alias("n"),
-        mean.alias("mean"),
-        F.stddev_pop(value).alias("std"),
-        low.alias("low"),
-        high.alias("high"),
+    mean = f"avg(rint({value})) + avg({value} - rint({value}))"
+    std = f"stddev_pop({value})"
+    return F.expr(
+        f"""struct(
+            count({value}) AS n,
+            count(*) - count({value}) AS n_missing,
+            IF({constant}, min({value}), {mean}) AS mean,
+            {std} AS std,
+            min({value}) AS low,
+            max({value}) AS high,
+            IF({constant} OR {std} = 0, 1, {std} * sqrt(count({value}) / count(*))) AS divisor
+        )"""
     )
 
 
-def after_filling(stats: Column, n_missing: Column, fill: Column) -> Column:
-    """The moments that a column has once its missing cells take `fill`, derived without another pass."""
-    share = F.try_divide(n_missing, stats["n"] + n_missing)
+def after_filling(stats: Column, fill: Column) -> tuple[Column, Column]:
+    """The mean and divisor that a column has once its missing cells take `fill`, derived without another pass."""
+    share = stats["n_missing"] / (stats["n"] + stats["n_missing"])
     gap = fill - stats["mean"]
-    std = F.sqrt(1 - share) * F.hypot(stats["std"], F.sqrt(share) * gap)
-    return stats.withField("mean", stats["mean"] + share * gap).withField("std", std)
-
-
-def divisor(stats: Column) -> Column:
-    """The standard deviation, or 1 for a constant column."""
-    return F.when((stats["low"] == stats["high"]) | (stats["std"] == 0), 1.0).otherwise(stats["std"])
+    return stats["mean"] + share * gap, F.hypot(stats["divisor"], F.sqrt(share * (1 - share)) * gap)
 
 
-def standardize(value: Column, stats: Column, n_missing: Column) -> Column:
+def standardize(value: Column, stats: Column) -> Column:
     """Fill with the mean, then centre and divide by the deviation of the filled column."""
-    mean = stats["mean"]
-    return (F.coalesce(value, mean) - mean) / divisor(after_filling(stats, n_missing, mean))
+    return (F.coalesce(value, stats["mean"]) - stats["mean"]) / stats["divisor"]
 
 
 def minmax(value: Column, stats: Column) -> Column:

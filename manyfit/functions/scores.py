@@ -18,8 +18,9 @@ def valid(score: Column) -> Column:
     return F.when(is_valid(score), score)
 
 
-def comparable(value: Column | str) -> Column:
-    return F.round(value, TIE_DECIMALS)
+def comparable(value: Column) -> Column:
+    """A value in [0, 1], rounded half up. Spark's `round` goes through decimal text, which is slow on every row."""
+    return F.floor(value * 10**TIE_DECIMALS + 0.5) / 10**TIE_DECIMALS
 
 
 def soft_vote(weights: Mapping[str, Column | float]) -> Column:

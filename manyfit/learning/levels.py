@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import collect_sorted
@@ -63,6 +63,12 @@ def fit_levels(gathered: Blocks, encodings: DataFrame | None, n_borders: int) ->
     return lookup_table(inputs.groupBy(*PROBLEM).agg(collect_sorted("input_no", "encoding", "values").alias("levels")))
 
 
+def probability_levels(n_inputs: int) -> Column:
+    """Levels with mean 0.5 and deviation 1, under which a network reads probabilities centred but unscaled."""
+    level = f"struct(i AS input_no, {AS_NUMBER} AS encoding, array(-0.5D, 1.5D) AS values)"
+    return F.expr(f"transform(sequence(0, {n_inputs - 1}), i -> {level})")
+
+
 def _report_blocks(n_borders: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     quantile_nos = np.arange(n_borders + 1)
     for batch in batches:

@@ -1,7 +1,7 @@
 """Ridge-penalised logistic regression for every dataset at once, by Newton's method.
 
 Each iteration is one aggregation that sums loss, gradient and curvature per dataset. Only the resulting small
-linear systems are solved in Python. Datasets leave the loop as they converge.
+linear systems are solved in Python.
 """
 
 from collections.abc import Sequence
@@ -12,36 +12,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.operators.partitioning import lookup_table, measured_lookup_table
+from manyfit.operators.splits import class_counts, is_trainable
 
 MAX_ITERATIONS = 100
 
 
 def fit_logistic(rows: DataFrame, inputs: Sequence[str], penalty: float = 1.0, tolerance: float = 1e-8) -> DataFrame:
-    """`coefficients` (the intercept first), `n_rows` and the mean `log_loss` per dataset.
+    """`coefficients` (the intercept first), `n_rows` and the mean `log_loss` per trainable dataset.
 
     They minimise the summed log loss plus `penalty` times half the sum of the squared weights; the intercept is
     not penalised. `rows` is read once per iteration and should be materialized.
     """
     advance = _newton_step(np.array([0.0] + [penalty] * len(inputs)), tolerance)
+    next_state = advance("state", "loss", "gradient", "curvature").alias("state")
     zeros = F.array_repeat(F.lit(0.0), len(inputs) + 1)
     start = F.struct(
         zeros.alias("trial"), zeros.alias("best"), F.lit(float("inf")).alias("objective"), F.lit(False).alias("done")
     )
-    fits = rows.groupBy("dataset").agg(F.count("*").alias("n_rows"), start.alias("state"), F.lit(0.0).alias("loss"))
-    fits = lookup_table(fits)
+    trainable = rows.groupBy("dataset").agg(*class_counts()).where(is_trainable())
+    fits = lookup_table(trainable.select("dataset", start.alias("state")))
     sums = _newton_sums(inputs)
-    margin = F.expr(" + ".join(f"state.trial[{i}] * {x}" for i, x in enumerate(["1", *inputs])))
+    margin = " + ".join(f"state.trial[{i}] * {x}" for i, x in enumerate(["1", *inputs]))
 
     for _ in range(MAX_ITERATIONS):
-        unfinished = fits.where("NOT state.done")
-        predicted = rows.join(unfinished, "dataset").withColumn("z", margin)
-        totals = predicted.withColumn("p", F.expr("1 / (1 + exp(-z))")).groupBy("dataset").agg(*sums)
-        advanced = totals.join(unfinished.drop("loss"), "dataset").select(
-            "dataset", "n_rows", advance("state", "loss", "gradient", "curvature").alias("state"), "loss"
-        )
-        fits, measured = measured_lookup_table(
-            advanced.unionByName(fits.where("state.done")), "count_if(NOT state.done) AS n_unfinished"
-        )
+        predicted = rows.join(fits, "dataset").selectExpr("*", f"{margin} AS z", "1 / (1 + exp(-z)) AS p")
+        totals = predicted.groupBy("dataset").agg(*sums).join(fits.select("dataset", "state"), "dataset")
+        advanced = totals.select("dataset", "n_rows", "loss", next_state)
+        fits, measured = measured_lookup_table(advanced, "count_if(NOT state.done) AS n_unfinished")
         if not measured["n_unfinished"]:
             return fits.selectExpr("dataset", "n_rows", "state.trial AS coefficients", "loss / n_rows AS log_loss")
     raise RuntimeError(f"logistic regression did not converge in {MAX_ITERATIONS} iterations")
@@ -53,6 +50,7 @@ def _newton_sums(inputs: Sequence[str]) -> list[Column]:
     # Mirrored entries are spelled alike, so Spark computes each of them once.
     curvature = (f"sum(p * (1 - p) * {min(x, y)} * {max(x, y)})" for x in terms for y in terms)
     return [
+        F.expr("count(*) AS n_rows"),
         F.expr("sum(greatest(z, 0) + log1p(exp(-abs(z))) - label * z) AS loss"),
         F.expr(f"array({', '.join(gradient)}) AS gradient"),
         F.expr(f"array({', '.join(curvature)}) AS curvature"),

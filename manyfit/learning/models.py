@@ -47,8 +47,11 @@ class Budget:
 
 
 FULL = Budget()
+
+# The defaults of the plans: for one job, for a trial of many variants, and for scoring all of the grid.
 QUICK = Budget(candidates=3, trees=30, borders=32)
 SWEEP = Budget(candidates=2, trees=10, borders=32)
+WHOLE_GRID = Budget(trees=5)
 
 
 class Folds(NamedTuple):

@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,17 +55,18 @@ def gather(examples: DataFrame) -> Blocks:
             f"split_size * (size(inputs) + {_ROW_OVERHEAD_CELLS}) AS n_cells",
             f"ceil(n_cells / {BLOCK_CELLS.read(examples.sparkSession)}) AS n_blocks",
             "pmod(xxhash64(row_no), n_blocks) AS block_no",
+            "struct(row_no, label, holdout, folds, inputs) AS example",
         )
         .repartition(*block)
         .groupBy(*block, "n_blocks", "n_cells")
-        .agg(F.expr("collect_list(struct(row_no, label, holdout, folds, inputs)) AS rows"))
+        .agg(F.expr("collect_list(example) AS rows"))
     )
     frame, measured = materialize_measured(gathered, "coalesce(max(n_blocks), 0) AS most_blocks")
     return Blocks(frame, measured["most_blocks"])
 
 
-def pack(gathered: Blocks, levels: DataFrame, with_numbers: bool) -> Blocks:
-    """Replace `rows` by a packed `block`.
+def pack(gathered: Blocks, levels: DataFrame | Column, with_numbers: bool) -> Blocks:
+    """Replace `rows` by a packed `block`, given the `levels` per problem or the same ones for all.
 
     Trees need one byte per input, its bin. `with_numbers` adds the rescaled values that networks read.
     """
@@ -77,8 +78,9 @@ def pack(gathered: Blocks, levels: DataFrame, with_numbers: bool) -> Blocks:
                 block = {"block_no": head["block_no"], **_pack_rows(rows.values, head["levels"], with_numbers)}
                 yield pa.RecordBatch.from_pylist([head | {"block": block}], schema)
 
-    with_levels = spread(gathered.frame).join(levels, PROBLEM, "left")
-    return replace(gathered, frame=materialize(with_levels.mapInArrow(pack_batches, _BLOCK_SCHEMA)))
+    frame = spread(gathered.frame)
+    frame = frame.withColumn("levels", levels) if isinstance(levels, Column) else frame.join(levels, PROBLEM, "left")
+    return replace(gathered, frame=materialize(frame.mapInArrow(pack_batches, _BLOCK_SCHEMA)))
 
 
 def map_records(df: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:

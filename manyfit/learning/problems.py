@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import literal_rows
@@ -28,10 +28,11 @@ _ENCODING_OF = {ONEHOT: AS_ONEHOT, NATIVE: AS_CATEGORY}
 
 @dataclass(frozen=True)
 class Examples:
-    """`rows` as `gather` takes them, and the `encoding` of each categorical `input_no`, if there can be any."""
+    """`rows` as `gather` takes them, with the `encodings` of any categorical inputs, or with known `levels`."""
 
     rows: DataFrame
     encodings: DataFrame | None = None
+    levels: Column | None = None
 
 
 def labelled_rows(datasets: Datasets) -> DataFrame:

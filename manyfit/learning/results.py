@@ -51,4 +51,5 @@ def report_study(output: Output, study: Study, winners: DataFrame | None = None)
         log.warning("%s %s: requested %s, used %s", *adjustment)
     schema = ", ".join(f"{name} string" for name in Adjustment._fields)
     rows = literal_rows([adjustment._asdict() for adjustment in adjustments], schema)
-    output.report("adjusted_settings", study.examples.rows.sparkSession.range(1, numPartitions=1).select(F.inline(rows)))
+    one_row = study.examples.rows.sparkSession.range(1, numPartitions=1)
+    output.report("adjusted_settings", one_row.select(F.inline(rows)))

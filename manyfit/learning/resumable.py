@@ -18,9 +18,6 @@ from manyfit.sources.datasets import TEST, Datasets, in_split
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty
 
-# Datasets that are trained side by side and saved together; a stop loses at most this many.
-DATASETS_PER_SAVE = 24
-
 
 @dataclass(frozen=True)
 class ResumableRun:
@@ -48,15 +45,19 @@ class ResumableRun:
         preparation: FittedPreparation,
         spec: ModelSpec,
         seed: int,
+        datasets_per_save: int = 16,
         stop_after_saves: int | None = None,
     ) -> None:
-        """Train, score and save the unfinished datasets, in at least two saves unless only one is left."""
+        """Train, score and save the unfinished datasets, in at least two saves unless only one is left.
+
+        Up to `datasets_per_save` datasets train in the same Spark job, so they finish and are saved together.
+        """
         finished, earlier = measured_lookup_table(self.finished(), "coalesce(max(attempt), 0) AS n_attempts")
         pending = replace(datasets, headers=datasets.headers.join(finished, "dataset", "left_anti"))
         study = Study.prepare(pending, preparation, [spec], seed)
 
         with_test_rows = study.blocks.frame.where(in_split(TEST)).select(*PROBLEM).distinct()
-        save_no = F.expr(f"position DIV least(ceil(group_size / 2), {DATASETS_PER_SAVE})")
+        save_no = F.expr(f"position DIV least(ceil(group_size / 2), {datasets_per_save:d})")
         queue = with_positions(with_test_rows, [], ["dataset"]).withColumn("save_no", save_no)
         queue, measured = measured_lookup_table(queue, "coalesce(max(save_no) + 1, 0) AS n_saves")
         for number in range(measured["n_saves"])[:stop_after_saves]:

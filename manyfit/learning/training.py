@@ -57,6 +57,8 @@ def train(blocks: Blocks, fits: DataFrame, recipes: Recipes) -> DataFrame:
     training = blocks.frame.where(in_split(TRAIN)).selectExpr(
         "*", "size(block.n_levels) * (array_max(block.n_levels) + 1L) AS n_bins"
     )
+    if all(isinstance(recipe.settings, TreeSettings) for recipe in recipes.values()):
+        training = training.withColumn("block", F.col("block").withField("numbers", F.lit(b"")))
     models = _train_within_tasks(training.where(f"n_blocks <= {limit}"), wanted, recipes)
     if blocks.most_blocks > limit:
         large = training.where(f"n_blocks > {limit}")
@@ -80,7 +82,8 @@ def score(blocks: DataFrame, models: DataFrame, in_sample: bool = False) -> Data
     )
     pairs = blocks.join(models.drop("fit_loss", "holdout_loss"), PROBLEM)
     scored = map_records(pairs, partial(teams.score_blocks, in_sample), schema)
-    rows = scored.selectExpr(*PROBLEM, "model", "split", "inline(arrays_zip(candidate, held_fold, row_no, label, score))")
+    per_row = F.arrays_zip("candidate", "held_fold", "row_no", "label", "score")
+    rows = scored.select(*PROBLEM, "model", "split", F.inline(per_row))
     return rows.withColumn("label", F.expr("nullif(label, -1)"))
 
 

@@ -113,7 +113,8 @@ def best_splits(
         left[:, :, np.flatnonzero(onehot)] = sums[:, :, onehot]
     if unordered.any():
         categories = sums[:, :, unordered]
-        order = np.argsort(pooled(categories[0]) / (pooled(categories[1]) + _CATEGORY_SMOOTHING), kind="stable")[chooser]
+        effects = pooled(categories[0]) / (pooled(categories[1]) + _CATEGORY_SMOOTHING)
+        order = np.argsort(effects, kind="stable")[chooser]
         left[:, :, np.flatnonzero(unordered)] = np.take_along_axis(categories, order[None], axis=3).cumsum(axis=3)
 
     left = left.reshape(2, n_nodes, -1)

@@ -63,7 +63,9 @@ class Study:
         }
 
     @cached_property
-    def levels(self) -> DataFrame:
+    def levels(self) -> DataFrame | Column:
+        if self.examples.levels is not None:
+            return self.examples.levels
         return fit_levels(self._gathered, self.examples.encodings, self._n_borders)
 
     @cached_property
@@ -99,7 +101,8 @@ class Study:
     def search(self, problems: DataFrame) -> DataFrame:
         """Cross-validate all candidates on `problems`. The best mean score wins, the lowest number on a tie."""
         searched = [spec for spec in self.specs if spec.folds]
-        models = train(self.blocks, self._fits(problems, searched), self.recipes)
+        recipes = {key: recipe for key, recipe in self.recipes.items() if key[0] in {spec.name for spec in searched}}
+        models = train(self.blocks, self._fits(problems, searched), recipes)
         folds = auc(score(self.blocks.frame.where(in_split(TRAIN)), models), FIT, with_hard_auc=True)
         # Folds are summed in their own order, so equal candidates get exactly equal means.
         means = (

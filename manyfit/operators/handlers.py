@@ -5,7 +5,7 @@ therefore move when the test range differs from the training range; `Preprocesso
 `fit_scope_gap` measures it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import collect_sorted
-from manyfit.functions.cells import MISSING_CATEGORY, number, single_precision
+from manyfit.functions.cells import MISSING_CATEGORY, category_code, number, present, single_precision
 from manyfit.functions.scaling import minmax, moments, standardize
 from manyfit.operators.kinds import CATEGORICAL, NUMERIC, first_row_kinds, has_kind
 from manyfit.operators.ordering import with_positions
@@ -62,13 +62,16 @@ STANDARDIZED_ONEHOT = Handlers(STANDARDIZE, ONEHOT)
 HANDLER_SWEEP = tuple(Handlers(numeric, coded) for numeric in NUMERIC_HANDLERS for coded in (NONE, MINMAX, ONEHOT))
 
 
-def handled(handler: str) -> Column:
-    """A cell's value under one handler, on cells that carry their split's statistics and one-hot slot."""
+def handled(handler: str, field: Callable[[str], Column] = F.col) -> Column:
+    """A cell's value under a numeric handler. `field` gives the cell's `number`, `kind` and `stats`."""
     if handler == STANDARDIZE:
-        return standardize(F.col("scalable"), F.col("stats"), F.col("n_missing"))
-    if handler == MINMAX:
-        return minmax(F.col("scalable"), F.col("stats"))
-    return F.col("slot" if handler == ONEHOT else "number")
+        return standardize(scalable(field), field("stats"))
+    return minmax(scalable(field), field("stats")) if handler == MINMAX else field("number")
+
+
+def scalable(field: Callable[[str], Column] = F.col) -> Column:
+    """The value that is scaled: a measurement as it is, a category code in single precision."""
+    return F.when(field("kind") == NUMERIC, field("number")).otherwise(single_precision(field("number")))
 
 
 @dataclass(frozen=True)
@@ -81,15 +84,24 @@ class SplitPreparation:
     def kinds(self) -> DataFrame:
         return lookup_table(first_row_kinds(self.datasets))
 
+    @cached_property
+    def statistics(self) -> DataFrame:
+        """The `stats` of the scalable values per split and feature."""
+        cells = self.datasets.cells.join(self.kinds, FEATURE).withColumn("scalable", scalable())
+        return lookup_table(cells.groupBy(*_SPLIT_FEATURE, "kind").agg(moments("scalable").alias("stats")))
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        """All cells with their `kind` and their split's `stats`. A row without features has one null cell."""
+        return explode_cells(self.datasets.rows, keep_empty_rows=True).join(self.statistics, _SPLIT_FEATURE, "left")
+
     @cached_property
     def columns(self) -> DataFrame:
         """The one-hot layout: a `slot` per measurement and per category of either split, sorted by name."""
         categories = (
-            self._cells(self.datasets.rows)
-            .where(has_kind(CATEGORICAL))
-            .groupBy(*FEATURE, "category")
+            self.datasets.cells.join(self.kinds.where(has_kind(CATEGORICAL)), FEATURE)
+            .groupBy(*FEATURE, "feature", _category(F.col("text")).alias("category"))
             .agg(F.bool_or(in_split(TRAIN)).alias("in_train"), F.bool_or(in_split(TEST)).alias("in_test"))
-            .join(self.kinds.select(*FEATURE, "feature"), FEATURE)
         )
         measurements = self.kinds.where(has_kind(NUMERIC)).selectExpr(
             *FEATURE, "feature", "string(NULL) AS category", "true AS in_train", "true AS in_test"
@@ -106,25 +118,6 @@ class SplitPreparation:
             "int(group_size) AS width",
         )
 
-    @cached_property
-    def statistics(self) -> DataFrame:
-        """The `stats` and `n_missing` of the scalable values per split and feature."""
-        statistics = self._cells(self.datasets.rows).groupBy(*_SPLIT_FEATURE).agg(
-            moments(F.col("scalable")).alias("stats"), F.expr("count(*) - count(scalable) AS n_missing")
-        )
-        return lookup_table(statistics)
-
-    def cells(self, rows: DataFrame, pairs: Sequence[Handlers]) -> DataFrame:
-        """The cells of `rows` with whatever `handled` needs for these handler pairs."""
-        cells = self._cells(rows)
-        if any(pair.scales for pair in pairs):
-            cells = cells.join(self.statistics, _SPLIT_FEATURE, "left")
-        if any(pair.expands for pair in pairs):
-            # No category is empty text, so that is free to be the join key of measurements.
-            slots = lookup_table(self.columns.select(*FEATURE, "category", "slot", "width").fillna("", ["category"]))
-            cells = cells.fillna("", ["category"]).join(slots, [*FEATURE, "category"], "left")
-        return cells
-
     def sparse_rows(self, handlers: Handlers) -> DataFrame:
         """Every row with one slot and entry per feature, in a layout that both splits share."""
 
@@ -133,37 +126,42 @@ class SplitPreparation:
                 return F.lit(1.0)
             return F.coalesce(handled(handler), F.lit(0.0)) if handler == STANDARDIZE else handled(handler)
 
-        cells = self.cells(self.datasets.rows, [handlers])
-        if not handlers.expands:
-            cells = cells.withColumns({"slot": F.col("col_no"), "width": F.col("col_no") + 1})
+        if handlers.expands:
+            # No category is empty text, so that is free to be the join key of measurements.
+            slots = lookup_table(self.columns.select(*FEATURE, "category", "slot", "width").fillna("", ["category"]))
+            category = F.when(has_kind(CATEGORICAL), _category(F.col("text"))).otherwise("")
+            cells = self.cells.withColumn("category", category).join(slots, [*FEATURE, "category"], "left")
+        else:
+            cells = self.cells.withColumns({"slot": F.col("col_no"), "width": F.col("col_no") + 1})
         entries = F.when(has_kind(NUMERIC), entry(handlers.numeric)).otherwise(entry(handlers.categorical))
         return sparse_rows(cells.withColumn("entry", entries), ROW)
 
     def model_inputs(self, rows: DataFrame, pairs: Sequence[Handlers]) -> DataFrame:
         """`rows` once per handler pair (their `view`), with `inputs` in place of `cells`, one per feature.
 
-        A one-hot feature is represented by its hot slot. All pairs share one pass over the cells.
+        A one-hot feature is represented by the code of its hot column. A category has the same code in both
+        splits, which is what aligns their columns. Cells are parsed once for all pairs, and stay in their rows.
         """
         keys = rows.drop("cells").columns
-        if any(pair.scales or pair.expands for pair in pairs):
-            values = (
-                F.when(has_kind(NUMERIC), handled(pair.numeric)).otherwise(handled(pair.categorical)).alias(pair.name)
-                for pair in pairs
-            )
-            rows = self.cells(rows, pairs).groupBy(*keys).agg(collect_sorted("col_no", *values).alias("values"))
-            inputs = {pair.name: F.col("values")[pair.name] for pair in pairs}
-        else:
-            rows = rows.withColumn("values", F.transform("cells", number))
-            inputs = {pair.name: F.col("values") for pair in pairs}
-        views = (F.struct(F.lit(name).alias("view"), value.alias("inputs")) for name, value in inputs.items())
-        return rows.select(*keys, F.inline(F.array(*views)))
-
-    def _cells(self, rows: DataFrame) -> DataFrame:
-        cells = explode_cells(rows, keep_empty_rows=True).join(self.kinds, FEATURE, "left")
-        value = F.col("number")
-        return cells.withColumns(
-            {
-                "scalable": F.when(has_kind(NUMERIC), value).otherwise(single_precision(value)),
-                "category": F.when(has_kind(CATEGORICAL), F.coalesce("text", F.lit(MISSING_CATEGORY))),
-            }
-        )
+        if not any(pair.scales or pair.expands for pair in pairs):
+            numbers = rows.select(*keys, F.transform("cells", number).alias("inputs"))
+            return numbers.withColumn("view", F.explode(F.lit([pair.name for pair in pairs])))
+
+        def parse(cell: Column, feature: Column) -> Column:
+            return feature.withField("number", number(cell)).withField("code", category_code(_category(present(cell))))
+
+        def view(pair: Handlers) -> Column:
+            def convert(cell: Column) -> Column:
+                coded = cell["code"] if pair.expands else handled(pair.categorical, cell.getField)
+                return F.when(cell["kind"] == NUMERIC, handled(pair.numeric, cell.getField)).otherwise(coded)
+
+            return F.struct(F.lit(pair.name).alias("view"), F.transform("parsed", convert).alias("inputs"))
+
+        plans = self.statistics.groupBy("dataset", "split").agg(collect_sorted("col_no", "kind", "stats").alias("plan"))
+        parsed = F.coalesce(F.zip_with("cells", "plan", parse), F.array())
+        rows = rows.join(plans, ["dataset", "split"], "left").withColumn("parsed", parsed)
+        return rows.select(*keys, F.inline(F.array(*map(view, pairs))))
+
+
+def _category(text: Column) -> Column:
+    return F.coalesce(text, F.lit(MISSING_CATEGORY))

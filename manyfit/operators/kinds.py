@@ -47,9 +47,14 @@ def declared_kinds(datasets: Datasets) -> DataFrame:
     return inferred_kinds(datasets).withColumn("kind", F.when(overruled, CATEGORICAL).otherwise(F.col("kind")))
 
 
-def category_text() -> Column:
+def category_of(cell: Column, inferred_kind: Column) -> Column:
     """A cell's category: its exact text, or its number in a numeric feature that was declared categorical."""
-    return F.when(F.col("inferred_kind") == NUMERIC, number_as_category(F.col("number"))).otherwise(F.col("text"))
+    return F.when(inferred_kind == NUMERIC, number_as_category(number(cell))).otherwise(present(cell))
+
+
+def category_text() -> Column:
+    """The same for exploded cells that are joined with their feature's kinds."""
+    return category_of(F.col("text"), F.col("inferred_kind"))
 
 
 def first_row_kinds(datasets: Datasets) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import types as T
 from manyfit.session import BROADCAST_BYTES
 from manyfit.storage import materialize_measured
 
+_FEW_SPLITS = 4
+
 
 def lookup_table(df: DataFrame) -> DataFrame:
     """Materialize a table of fitted values and prepare it for joining onto many rows.
@@ -37,6 +39,9 @@ def _bytes(value: str, data_type: T.DataType) -> str:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger inputs are left unshuffled."""
+    """Give every core a share of a scan that is so small that it has only a few splits.
+
+    Any larger input is left where it is, so that aggregations shrink it before it is first shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() * 2 <= cores else df
+    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() <= min(cores // 2, _FEW_SPLITS) else df

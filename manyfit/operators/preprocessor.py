@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import collect_sorted
-from manyfit.functions.scaling import after_filling, divisor, moments
+from manyfit.functions.cells import category_code, number
+from manyfit.functions.scaling import after_filling, moments
 from manyfit.operators.categories import count_categories, number_categories, summarize_categories
-from manyfit.operators.kinds import CATEGORICAL, NUMERIC, category_text, has_kind
+from manyfit.operators.kinds import CATEGORICAL, NUMERIC, category_of, category_text, has_kind
 from manyfit.operators.partitioning import lookup_table
 from manyfit.operators.quantiles import exact_medians
 from manyfit.sources.datasets import FEATURE, explode_cells
+from manyfit.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,7 @@ class Preprocessor:
 
     `features` has a row per used feature: its `kind`; `fill_number`, `centre` and `divisor`, or `fill_text`; and
     its place in the prepared row, as `input_no` and as `n_slots` one-hot slots from `first_slot`. Numeric features
-    come first, then categorical ones, each in header order. `categories` numbers each feature's categories.
+    come first, then categorical ones, each in header order. `categories` lists each feature's categories.
     """
 
     keys: tuple[str, ...]
@@ -45,8 +48,8 @@ class Preprocessor:
         used = kinds.where(has_kind(NUMERIC, CATEGORICAL)).select(*FEATURE, "kind", "inferred_kind")
         cells = explode_cells(rows).join(lookup_table(used), FEATURE)
 
-        counts = count_categories(cells.where(has_kind(CATEGORICAL)).withColumn("category", category_text()), feature)
-        categories = lookup_table(number_categories(counts, feature))
+        texts = cells.where(has_kind(CATEGORICAL)).withColumn("category", category_text())
+        categories = materialize(count_categories(texts, feature))
         features = _fit_numbers(cells, feature, fill, standardize)
         features = features.join(summarize_categories(categories, feature), feature, "left")
         return cls(tuple(keys), lookup_table(_lay_out(features, keys)), categories)
@@ -59,10 +62,15 @@ class Preprocessor:
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
         features, categories = (spark.read.parquet(f"{path}/{name}") for name in ("features", "categories"))
         keys = features.columns[: features.columns.index("col_no")]
-        return cls(tuple(keys), lookup_table(features), lookup_table(categories))
+        return cls(tuple(keys), lookup_table(features), categories)
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """The categories with their `category_no`."""
+        return lookup_table(number_categories(self.categories, [*self.keys, "col_no"]))
 
     def encode_cells(self, rows: DataFrame) -> DataFrame:
-        """The cells of `rows`, filled and then `scaled` or given a `category_no`, with their `slot` and `entry`.
+        """The cells of `rows`, filled and scaled or given a `category_no`, with their `slot` and `entry`.
 
         A category that fitting never saw has neither number nor slot. Cells of unused features stay, with a null
         `kind`, so that no row is lost for lack of usable features.
@@ -72,55 +80,58 @@ class Preprocessor:
             explode_cells(rows, keep_empty_rows=True)
             .join(self.features, feature, "left")
             .withColumn("category", F.when(has_kind(CATEGORICAL), F.coalesce(category_text(), "fill_text")))
-            .join(self.categories, [*feature, "category"], "left")
-            .withColumn("scaled", F.expr("(coalesce(number, fill_number) - centre) / divisor"))
-            .withColumns(
-                {
-                    "slot": F.col("first_slot") + F.when(has_kind(NUMERIC), 0).otherwise(F.col("category_no")),
-                    "entry": F.when(has_kind(NUMERIC), F.col("scaled")).otherwise(1.0),
-                }
+            .join(self.vocabulary, [*feature, "category"], "left")
+            .selectExpr(
+                "*",
+                f"first_slot + IF(kind = '{NUMERIC}', 0, category_no) AS slot",
+                f"IF(kind = '{NUMERIC}', (coalesce(number, fill_number) - centre) / divisor, 1) AS entry",
             )
         )
 
     def model_inputs(self, rows: DataFrame) -> DataFrame:
-        """Replace `cells` by `inputs`: per used feature its scaled number or its category number."""
-        value = F.coalesce("scaled", "category_no").alias("value")
-        inputs = collect_sorted("input_no", value)["value"]
-        return self.encode_cells(rows).groupBy(*rows.drop("cells").columns).agg(inputs.alias("inputs"))
+        """Replace `cells` by `inputs`: per used feature its filled and scaled number, or its category's code.
+
+        Rows are converted in place, with no need for the vocabulary, which can be as large as the data.
+        """
+
+        def convert(feature: Column) -> Column:
+            cell = F.get("cells", feature["col_no"])
+            scaled = (F.coalesce(number(cell), feature["fill_number"]) - feature["centre"]) / feature["divisor"]
+            category = F.coalesce(category_of(cell, feature["inferred_kind"]), feature["fill_text"])
+            return F.when(feature["kind"] == NUMERIC, scaled).otherwise(category_code(category))
+
+        fitted = ("col_no", "kind", "inferred_kind", "fill_number", "centre", "divisor", "fill_text")
+        plans = self.features.groupBy(*self.keys).agg(collect_sorted("input_no", *fitted).alias("plan"))
+        inputs = F.coalesce(F.transform("plan", convert), F.array())
+        return rows.join(plans, list(self.keys), "left").withColumn("inputs", inputs).drop("cells", "plan")
 
 
 def _fit_numbers(cells: DataFrame, feature: Sequence[str], fill: str, standardize: bool) -> DataFrame:
     """A row for every used feature; the fitted values are null for categorical ones."""
-    fitted = cells.groupBy(*feature, "kind", "inferred_kind").agg(
-        moments(F.when(has_kind(NUMERIC), F.col("number"))).alias("stats"),
-        F.expr("count(*) - count(number) AS n_missing"),
-    )
+    numbers = cells.withColumn("number", F.when(has_kind(NUMERIC), F.col("number")))
+    fitted = numbers.groupBy(*feature, "kind", "inferred_kind").agg(moments("number").alias("stats"))
     if fill == "median":
-        medians = exact_medians(cells.where(has_kind(NUMERIC)), feature, "number", {"fill_number": "true"})
-        fitted = fitted.join(medians, feature, "left")
+        fitted = fitted.join(exact_medians(numbers, feature, "number", {"fill_number": "true"}), feature, "left")
     else:
         fitted = fitted.withColumn("fill_number", F.col("stats.mean"))
-    filled = after_filling(F.col("stats"), F.col("n_missing"), F.col("fill_number"))
-    centre, spread = (filled["mean"], divisor(filled)) if standardize else (0.0, 1.0)
+    centre, divisor = after_filling(F.col("stats"), F.col("fill_number")) if standardize else (0.0, 1.0)
     return fitted.select(
         *feature,
         "kind",
         "inferred_kind",
         "fill_number",
         F.when(has_kind(NUMERIC), centre).alias("centre"),
-        F.when(has_kind(NUMERIC), spread).alias("divisor"),
+        F.when(has_kind(NUMERIC), divisor).alias("divisor"),
     )
 
 
 def _lay_out(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    header = Window.partitionBy(*keys)
-    in_order = header.orderBy(has_kind(CATEGORICAL), "col_no")
-    n_slots = F.when(has_kind(NUMERIC), 1).otherwise(F.coalesce("arity", F.lit(0)))
-    return features.withColumns(
-        {
-            "input_no": F.row_number().over(in_order) - 1,
-            "n_slots": n_slots,
-            "first_slot": (F.sum(n_slots).over(in_order) - n_slots).cast("int"),
-            "width": F.sum(n_slots).over(header).cast("int"),
-        }
-    ).drop("arity")
+    header = f"PARTITION BY {', '.join(keys)}"
+    in_order = f"{header} ORDER BY kind = '{CATEGORICAL}', col_no"
+    sized = features.withColumn("n_slots", F.expr(f"IF(kind = '{NUMERIC}', 1, coalesce(arity, 0))")).drop("arity")
+    return sized.selectExpr(
+        "*",
+        f"row_number() OVER ({in_order}) - 1 AS input_no",
+        f"int(sum(n_slots) OVER ({in_order}) - n_slots) AS first_slot",
+        f"int(sum(n_slots) OVER ({header})) AS width",
+    )

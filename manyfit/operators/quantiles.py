@@ -17,10 +17,9 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str, subsets: Mappi
 
     An even count gives the mean of the two middle values. All subsets share one sort.
     """
-    counts = (
-        df.where(f"{value} IS NOT NULL")
-        .groupBy(*keys, value)
-        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in subsets.items()))
+    # Nulls are left in with a count of 0: a filter would be pushed down and compute `value` a second time.
+    counts = df.groupBy(*keys, value).agg(
+        *(F.expr(f"count_if({value} IS NOT NULL AND ({condition})) AS {name}") for name, condition in subsets.items())
     )
     ranked = with_running(counts, keys, [value], sums={name: name for name in subsets})
 

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.operators.ordering import ROW_SLICES, with_running
-from manyfit.operators.partitioning import lookup_table
 
 FIT, VALIDATION = "fit", "validation"
 HOLDOUT_PERCENT = 20
@@ -32,12 +31,6 @@ def is_trainable() -> Column:
     return F.expr(f"least(n_positive, n_negative) >= {MIN_CLASS_ROWS}")
 
 
-def keep_trainable(rows: DataFrame) -> DataFrame:
-    """The rows of the datasets with enough labelled rows of both classes."""
-    trainable = rows.groupBy("dataset").agg(*class_counts()).where(is_trainable()).select("dataset")
-    return rows.join(lookup_table(trainable), "dataset", "left_semi")
-
-
 def line_up(rows: DataFrame, seed: int, stratified: bool = True, keys: Sequence[str] = ("dataset",)) -> DataFrame:
     """Add a random `position` among the group's labelled rows; if `stratified`, one class follows the other.
 

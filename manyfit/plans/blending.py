@@ -7,7 +7,6 @@ from manyfit.functions.scores import comparable, soft_vote
 from manyfit.learning.logistic import fit_logistic
 from manyfit.operators.ensembles import BASE_MODELS, VOTING_MODELS, SavedScores, score_columns, side_by_side
 from manyfit.operators.metrics import auc
-from manyfit.operators.splits import keep_trainable
 from manyfit.sources.datasets import ROW, TEST, TRAIN
 from manyfit.storage import materialize
 
@@ -41,7 +40,7 @@ def vote_weight_search(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("tenths", F.expr("explode(sequence(0, 10))"))
         .withColumn("score", comparable(soft_vote({first: tenths, second: 10 - tenths})))
     )
-    best_first = Window.partitionBy("dataset").orderBy(comparable("auc").desc(), "tenths")
+    best_first = Window.partitionBy("dataset").orderBy(comparable(F.col("auc")).desc(), "tenths")
     is_best = F.col("auc").isNotNull() & (F.row_number().over(best_first) == 1)
     return auc(votes, ["dataset", "tenths"]).select("dataset", "tenths", "auc", is_best.alias("is_best"))
 
@@ -63,7 +62,7 @@ def logistic_stacker_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A logistic blend of the four base probabilities per dataset: a cheap stacker whose weights can be read."""
     inputs = score_columns(BASE_MODELS)
     rows = SavedScores.read(spark, data_dir).graded_together(BASE_MODELS, TRAIN).select("dataset", "label", *inputs)
-    blends = fit_logistic(keep_trainable(materialize(rows)), inputs)
+    blends = fit_logistic(materialize(rows), inputs)
     names = ["intercept", *(f"w_{model}" for model in BASE_MODELS)]
     coefficients = (F.col("coefficients")[position].alias(name) for position, name in enumerate(names))
     return blends.select("dataset", "n_rows", *coefficients, "log_loss")

@@ -29,7 +29,7 @@ def validation_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_average_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's unweighted mean AUC over the datasets, and the dataset on which it does worst."""
-    worst = F.min(F.when(F.col("auc").isNotNull(), F.struct(comparable("auc"), "dataset", "auc")))
+    worst = F.min(F.when(F.col("auc").isNotNull(), F.struct(comparable(F.col("auc")), "dataset", "auc")))
     extras = (worst["dataset"].alias("worst_dataset"), worst["auc"].alias("worst_auc"))
     return metrics.macro_average(validation_auc(spark, data_dir), ["model"], *extras)
 
@@ -55,7 +55,7 @@ def best_model_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(in_split(TRAIN), F.col("auc"))).alias("validation_auc"),
         F.max(F.when(in_split(TEST), F.col("auc"))).alias("test_auc"),
     )
-    entry = F.struct(-comparable("validation_auc"), "model", "validation_auc", "test_auc")
+    entry = F.struct(-comparable(F.col("validation_auc")), "model", "validation_auc", "test_auc")
     choices = models.groupBy("dataset").agg(
         F.min(F.when(F.col("validation_auc").isNotNull(), entry)).alias("best"),
         F.max("test_auc").alias("best_test_auc"),

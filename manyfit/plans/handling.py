@@ -12,14 +12,15 @@ from manyfit.operators.handlers import (
     Handlers,
     SplitPreparation,
     handled,
+    scalable,
 )
 from manyfit.operators.kinds import NUMERIC, has_kind
-from manyfit.sources.datasets import ROW, Datasets
+from manyfit.sources.datasets import FEATURE, ROW, Datasets
 
 
 def numeric_handlers_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of a measurement under each of the three numeric handlers."""
-    cells = _cells_with_statistics(spark, data_dir)
+    cells = SplitPreparation(Datasets.read(spark, data_dir)).cells
     return cells.where(has_kind(NUMERIC)).select(
         *ROW,
         "col_no",
@@ -31,11 +32,12 @@ def numeric_handlers_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_coded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer-coded categories as single-precision numbers, scaled like measurements."""
-    cells = _cells_with_statistics(spark, data_dir)
-    return cells.where(is_whole(number(F.col("first_cell")))).select(
+    preparation = SplitPreparation(Datasets.read(spark, data_dir))
+    coded = preparation.kinds.where(is_whole(number(F.col("first_cell"))))
+    return preparation.cells.join(coded, FEATURE, "left_semi").select(
         *ROW,
         "col_no",
-        F.col("scalable").cast("float").alias("code"),
+        scalable().cast("float").alias("code"),
         handled(MINMAX).alias("minmax"),
         handled(STANDARDIZE).alias("standardized"),
     )
@@ -49,8 +51,3 @@ def align_onehot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_all_datasets(spark: SparkSession, data_dir: str, handlers: Handlers = STANDARDIZED_ONEHOT) -> DataFrame:
     """Every row as a sparse vector under one handler pair, with the same columns for training and test rows."""
     return SplitPreparation(Datasets.read(spark, data_dir)).sparse_rows(handlers)
-
-
-def _cells_with_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    datasets = Datasets.read(spark, data_dir)
-    return SplitPreparation(datasets).cells(datasets.rows, [Handlers(STANDARDIZE, STANDARDIZE)])

@@ -11,7 +11,8 @@ aucs AS {auc_of("matched", "submission_id, dataset, board")},
 boards AS (
     SELECT submission_id, board, team, count(auc) AS n_datasets, avg(auc) AS mean_auc,
            CASE WHEN avg(auc) IS NOT NULL
-                THEN rank() OVER (PARTITION BY board ORDER BY round(avg(auc), 6) DESC NULLS LAST)::INT END AS board_rank,
+                THEN rank() OVER (PARTITION BY board ORDER BY round(avg(auc), 6) DESC NULLS LAST)::INT END
+               AS board_rank,
            coalesce(sum(n_rows), 0)::BIGINT AS n_rows
     FROM (SELECT *, unnest(['public', 'private']) AS board FROM submissions) LEFT JOIN aucs USING (submission_id, board)
     GROUP BY submission_id, board, team

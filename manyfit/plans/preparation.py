@@ -40,7 +40,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric cells, mean-filled, centred and divided by the training standard deviation."""
     datasets = Datasets.read(spark, data_dir)
-    scaled = standardize(F.col("number"), F.col("stats"), F.col("n_missing"))
+    scaled = standardize(F.col("number"), F.col("stats"))
     return datasets.cells.join(_numeric_moments(datasets), FEATURE).select(*ROW, "col_no", scaled.alias("scaled"))
 
 
@@ -55,7 +55,7 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training category with its number, its one-hot column and that column's name."""
     datasets = Datasets.read(spark, data_dir)
     encoder = _fit_onehot(datasets)
-    categories = encoder.categories.join(encoder.features, FEATURE).join(datasets.features, FEATURE)
+    categories = encoder.vocabulary.join(encoder.features, FEATURE).join(datasets.features, FEATURE)
     return categories.selectExpr(
         *FEATURE,
         "category",
@@ -106,7 +106,7 @@ def fit_scope_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     datasets = Datasets.read(spark, data_dir)
     value = F.col("number")
     test_cells = datasets.cells.where(in_split(TEST))
-    own = test_cells.groupBy(*FEATURE).agg(moments(value).alias("own")).where("own.n > 0")
+    own = test_cells.groupBy(*FEATURE).agg(moments("number").alias("own")).where("own.n > 0")
     ranges = lookup_table(own.join(_numeric_moments(datasets), FEATURE))
     gap = F.abs(minmax(value, F.col("stats")) - minmax(value, F.col("own")))
     extremes = {"train_min": "stats.low", "train_max": "stats.high", "test_min": "own.low", "test_max": "own.high"}
@@ -135,7 +135,7 @@ def fold_fit_statistics(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
 
     medians = exact_medians(cells, FEATURE, "number", {f"median_{fold}": rest for fold, rest in enumerate(outside)})
     medians = medians.select(*FEATURE, F.array(*medians.drop(*FEATURE).columns).alias("medians"))
-    per_fold = (moments(F.expr(f"IF({rest}, number, NULL)")) for rest in outside)
+    per_fold = (moments(f"IF({rest}, number, NULL)") for rest in outside)
     stats = cells.groupBy(*FEATURE).agg(F.array(*per_fold).alias("stats"))
     return (
         numeric.join(stats, FEATURE, "left")
@@ -157,8 +157,8 @@ def _features_of_kind(datasets: Datasets, kind: str) -> DataFrame:
 
 
 def _numeric_moments(datasets: Datasets) -> DataFrame:
-    profile = inferred_kinds(datasets, moments(F.col("number")).alias("stats"))
-    return lookup_table(profile.where(has_kind(NUMERIC)).select(*FEATURE, "stats", "n_missing"))
+    profile = inferred_kinds(datasets, moments("number").alias("stats"))
+    return lookup_table(profile.where(has_kind(NUMERIC)).select(*FEATURE, "stats"))
 
 
 def _fit_onehot(datasets: Datasets) -> Preprocessor:

@@ -4,8 +4,6 @@ Each variant is a view of the same datasets, so all of them share the same Spark
 are stored first; test labels are read only to grade what was stored.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

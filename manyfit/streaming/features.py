@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from manyfit.functions.scaling import moments
@@ -33,7 +32,7 @@ class FeatureStatistics:
 
     def follow(self, feature_rows: DataFrame, every: str | None = None) -> StreamingQuery:
         cells = explode_cells(conform_rows(feature_rows, self.headers))
-        totals = cells.groupBy("dataset", "split", "col_no").agg(*cell_counts(), moments(F.col("number")).alias("stats"))
+        totals = cells.groupBy("dataset", "split", "col_no").agg(*cell_counts(), moments("number").alias("stats"))
         statistics = totals.selectExpr(
             "* EXCEPT (stats)",
             "stats.mean AS mean_value",

@@ -52,9 +52,9 @@ class PredictionTable:
             uploads = uploads.withColumn("bucket", F.expr(f"int(pmod(submission_id, {self.n_buckets}))"))
             touched = uploads.agg(F.collect_set("bucket")).first()[0]
             rows = uploads.unionByName(self._stored().where(F.col("bucket").isin(touched)))
-            merged = standing_values(spread(rows, "dataset", "row_no"), "bucket").withColumn("batch_no", F.lit(batch_no))
-            writer = merged.write.option("partitionOverwriteMode", "static").partitionBy("batch_no")
-            writer.mode("overwrite").parquet(f"{self.path}/staged")
+            merged = standing_values(spread(rows, "dataset", "row_no"), "bucket")
+            writer = merged.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
+            writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{self.path}/staged")
         content = read_or_empty(self.spark, f"{self.path}/{staged}", f"{_UPLOAD_SCHEMA}, bucket int")
         replace_partitions(content, f"{self.path}/current", "bucket")
         return content

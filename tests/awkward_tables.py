@@ -167,5 +167,5 @@ def _logs(rng: random.Random) -> dict[str, list[tuple]]:
         for metric in ("logloss", "auc", "AUC")
         for step in range(rng.choice([1, 8, 70]))
     ]
-    improving = [(50, "mixed", "logloss", step, abs(4090 - step) / 5000) for step in range(0, 9000, 5)]
-    return {"search_runs": runs, "search_trials": trials + trials[::7], "boost_rounds": curves + curves[::5] + improving}
+    curves += [(50, "mixed", "logloss", step, abs(4090 - step) / 5000) for step in range(0, 9000, 5)]
+    return {"search_runs": runs, "search_trials": trials + trials[::7], "boost_rounds": curves + curves[::5]}

@@ -28,8 +28,9 @@ def data_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def numbers(data_dir) -> dict[tuple, np.ndarray]:
-    sql = f"WITH {KINDS} SELECT dataset, col_no, list(train_x) FROM typed WHERE kind = 'numeric' AND train_x IS NOT NULL"
-    return {(dataset, col_no): np.array(x) for dataset, col_no, x in as_tuples(run_sql(data_dir, f"{sql} GROUP BY ALL"))}
+    sql = f"""WITH {KINDS}
+        SELECT dataset, col_no, list(train_x) FROM typed WHERE kind = 'numeric' AND train_x IS NOT NULL GROUP BY ALL"""
+    return {(dataset, col_no): np.array(x) for dataset, col_no, x in as_tuples(run_sql(data_dir, sql))}
 
 
 def test_median_is_close_in_rank(spark, data_dir, numbers):

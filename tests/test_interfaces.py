@@ -49,7 +49,8 @@ def test_command_line_runs_a_plan_with_its_options(spark, tmp_path):
     scores = [("d", "test", 0, "net", 0.2), ("d", "test", 0, "leafwise", 0.6), ("d", "test", 1, "net", 0.3)]
     data_dir = write_tables(tmp_path / "input", {"member_scores": scores})
     main(["soft_vote_scores", data_dir, "--weights", "net=3,leafwise=1", "--result", str(tmp_path / "votes")])
-    assert_same_rows(as_tuples(pq.read_table(tmp_path / "votes")), [("d", "test", 0, 2, 0.3), ("d", "test", 1, 1, None)])
+    votes = as_tuples(pq.read_table(tmp_path / "votes"))
+    assert_same_rows(votes, [("d", "test", 0, 2, 0.3), ("d", "test", 1, 1, None)])
 
 
 def test_command_line_reads_budgets_and_handlers():

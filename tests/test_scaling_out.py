@@ -48,13 +48,14 @@ def test_auc_over_slices_equals_the_share_of_won_pairs(spark, skewed):
 
 def test_medians_over_slices_are_exact(spark, skewed):
     result = exact_medians(spark.createDataFrame(skewed), ["key"], "id", {"every": "true", "ones": "label = 1"})
-    expected = [(key, rows["id"].median(), rows.query("label == 1")["id"].median()) for key, rows in skewed.groupby("key")]
+    groups = skewed.groupby("key")
+    expected = [(key, rows["id"].median(), rows.query("label == 1")["id"].median()) for key, rows in groups]
     assert sorted(result.collect()) == expected
 
 
 def test_a_lookup_table_is_broadcast_only_within_the_limit_and_else_split(spark, settings, capsys):
     table = spark.range(100).selectExpr("id AS key", "array(repeat('x', 1000)) AS texts")
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id % 100, 0) AS key", "md5(string(id)) AS cell")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, id % 100, 0) AS key", "md5(string(id)) AS cell")
 
     def executed_plan() -> str:
         joined = rows.join(lookup_table(table), "key", "left").agg(F.max("cell"), F.count("texts"))
