@@ -4,7 +4,7 @@ Each iteration is one aggregation that sums loss, gradient and curvature per dat
 linear systems are solved in Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,57 +23,58 @@ def fit_logistic(rows: DataFrame, inputs: Sequence[str], penalty: float = 1.0, t
     They minimise the summed log loss plus `penalty` times half the sum of the squared weights; the intercept is
     not penalised. `rows` is read once per iteration and should be materialized.
     """
-    advance = _newton_step(np.array([0.0] + [penalty] * len(inputs)), tolerance)
-    next_state = advance("state", "loss", "gradient", "curvature").alias("state")
-    zeros = F.array_repeat(F.lit(0.0), len(inputs) + 1)
-    start = F.struct(
-        zeros.alias("trial"), zeros.alias("best"), F.lit(float("inf")).alias("objective"), F.lit(False).alias("done")
-    )
+    terms = ["1", *inputs]
     trainable = rows.groupBy("dataset").agg(*class_counts()).where(is_trainable())
-    fits = lookup_table(trainable.select("dataset", start.alias("state")))
-    sums = _newton_sums(inputs)
-    margin = " + ".join(f"state.trial[{i}] * {x}" for i, x in enumerate(["1", *inputs]))
+    # `trial` is evaluated next. `best` is the best point so far, and `objective` its value.
+    start = (f"array_repeat(0D, {len(terms)}) AS trial", "trial AS best", "double('inf') AS objective")
+    fits = lookup_table(trainable.selectExpr("dataset", *start))
 
+    margin = " + ".join(f"trial[{position}] * {term}" for position, term in enumerate(terms))
+    sums = _newton_sums(terms)
+    advance = _newton_step(np.array([0.0] + [penalty] * len(inputs)), tolerance)
+    moved = advance(F.struct("trial", "best", "objective", "loss", "gradient", "curvature"))
     for _ in range(MAX_ITERATIONS):
         predicted = rows.join(fits, "dataset").selectExpr("*", f"{margin} AS z", "1 / (1 + exp(-z)) AS p")
-        totals = predicted.groupBy("dataset").agg(*sums).join(fits.select("dataset", "state"), "dataset")
-        advanced = totals.select("dataset", "n_rows", "loss", next_state)
-        fits, measured = measured_lookup_table(advanced, "count_if(NOT state.done) AS n_unfinished")
+        totals = predicted.groupBy("dataset").agg(*sums).withColumn("moved", moved)
+        fits, measured = measured_lookup_table(
+            totals.select("dataset", "n_rows", "loss", "moved.*"), "count_if(NOT converged) AS n_unfinished"
+        )
         if not measured["n_unfinished"]:
-            return fits.selectExpr("dataset", "n_rows", "state.trial AS coefficients", "loss / n_rows AS log_loss")
+            return fits.selectExpr("dataset", "n_rows", "trial AS coefficients", "loss / n_rows AS log_loss")
     raise RuntimeError(f"logistic regression did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _newton_sums(inputs: Sequence[str]) -> list[Column]:
-    terms = ["1", *inputs]
-    gradient = (f"sum((p - label) * {x})" for x in terms)
-    # Mirrored entries are spelled alike, so Spark computes each of them once.
-    curvature = (f"sum(p * (1 - p) * {min(x, y)} * {max(x, y)})" for x in terms for y in terms)
+def _newton_sums(terms: Sequence[str]) -> list[Column]:
+    arrays = {
+        "gradient": [f"sum((p - label) * {x})" for x in terms],
+        # Mirrored entries are spelled alike, so Spark computes each of them once.
+        "curvature": [f"sum(p * (1 - p) * {min(x, y)} * {max(x, y)})" for x in terms for y in terms],
+        # Carried number by number, since an array in the buffer would turn the aggregation into a sort.
+        **{name: [f"first({name}[{position}])" for position in range(len(terms))] for name in ("trial", "best")},
+    }
     return [
         F.expr("count(*) AS n_rows"),
+        F.expr("first(objective) AS objective"),
         F.expr("sum(greatest(z, 0) + log1p(exp(-abs(z))) - label * z) AS loss"),
-        F.expr(f"array({', '.join(gradient)}) AS gradient"),
-        F.expr(f"array({', '.join(curvature)}) AS curvature"),
+        *(F.expr(f"array({', '.join(entries)}) AS {name}") for name, entries in arrays.items()),
     ]
 
 
-def _newton_step(ridge: np.ndarray, tolerance: float):
-    """A function from a fit's state and its sums at `trial` to the next state."""
-
-    @F.pandas_udf("trial array<double>, best array<double>, objective double, done boolean")
-    def advance(state: pd.DataFrame, loss: pd.Series, gradient: pd.Series, curvature: pd.Series) -> pd.DataFrame:
-        trial, best = np.stack(state["trial"]), np.stack(state["best"])
-        objective = loss.to_numpy() + (ridge * trial**2).sum(axis=1) / 2
-        hessian = np.stack(curvature).reshape(-1, len(ridge), len(ridge)) + np.diag(ridge)
-        step = (np.linalg.pinv(hessian) @ (np.stack(gradient) + ridge * trial)[..., None])[..., 0]
+def _newton_step(ridge: np.ndarray, tolerance: float) -> Callable[[Column], Column]:
+    @F.pandas_udf("trial array<double>, best array<double>, objective double, converged boolean")
+    def advance(fits: pd.DataFrame) -> pd.DataFrame:
+        trial, best = np.stack(fits["trial"]), np.stack(fits["best"])
+        objective = fits["loss"].to_numpy() + (ridge * trial**2).sum(axis=1) / 2
+        hessian = np.stack(fits["curvature"]).reshape(-1, len(ridge), len(ridge)) + np.diag(ridge)
+        step = (np.linalg.pinv(hessian) @ (np.stack(fits["gradient"]) + ridge * trial)[..., None])[..., 0]
         # A step that made things worse by more than summation noise is halved instead of built on.
-        improved = objective <= state["objective"].to_numpy() * (1 + 1e-9)
+        improved = objective <= fits["objective"].to_numpy() * (1 + 1e-9)
         return pd.DataFrame(
             {
                 "trial": list(np.where(improved[:, None], trial - step, (trial + best) / 2)),
                 "best": list(np.where(improved[:, None], trial, best)),
-                "objective": np.where(improved, objective, state["objective"]),
-                "done": improved & (np.abs(step).max(axis=1) < tolerance),
+                "objective": np.where(improved, objective, fits["objective"]),
+                "converged": improved & (np.abs(step).max(axis=1) < tolerance),
             }
         )
 

@@ -22,11 +22,12 @@ from manyfit.storage import materialize, materialize_measured
 
 PROBLEM = ["dataset", "view"]
 
-_BLOCK_SCHEMA = (
-    "dataset string, view string, split string, n_blocks bigint, n_cells bigint, "
-    "block struct<block_no bigint, row_nos binary, labels binary, holdout binary, folds binary, "
+# The stored form of a `Block`.
+BLOCK_TYPE = (
+    "struct<block_no bigint, row_nos binary, labels binary, holdout binary, folds binary, "
     "encodings array<int>, n_levels array<int>, bins binary, numbers binary>"
 )
+_BLOCK_SCHEMA = f"dataset string, view string, split string, n_blocks bigint, n_cells bigint, block {BLOCK_TYPE}"
 
 # Bookkeeping per row costs about as much as this many inputs.
 _ROW_OVERHEAD_CELLS = 8

@@ -6,7 +6,7 @@ learns from the training rows, except those in the holdout or in its held fold.
 
 import itertools
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import itemgetter
@@ -49,9 +49,8 @@ class _Team:
         if stored:
             self.learner.state, self.learner.parts = state, list(record["parts"])
 
-    def open(self, block: Block, carries: Iterable[tuple[str, bytes]] = ()):
-        in_fit = ~block.holdout & ~_in_held_fold(self.record, block)
-        return self.learner.open(block, in_fit, dict(carries).get(self.record["model"]))
+    def open(self, block: Block, carry: bytes | None = None):
+        return self.learner.open(block, ~block.holdout & ~_in_held_fold(self.record, block), carry)
 
     def to_record(self) -> dict:
         state = self.learner.state
@@ -62,7 +61,7 @@ class _Team:
 def run_to_end(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
     """Take all steps of teams that come with all `blocks` of their problem."""
     for record in records:
-        blocks = [Block.from_record(block) for block in sorted(record["blocks"], key=itemgetter("block_no"))]
+        blocks = [Block.from_record(block) for block in record["blocks"]]
         team = _Team(recipes, record, blocks[0])
         opened = [team.open(block) for block in blocks]
         while not team.learner.state.done:
@@ -71,13 +70,11 @@ def run_to_end(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
 
 
 def summarize(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
-    """For each `block` and each of its `teams`, the team with the block's `summary`."""
+    """For each pair of running team and `block`, the team with the block's `summary`."""
     for record in records:
-        block = Block.from_record(record["block"])
-        for entry in record["teams"]:
-            team = _Team(recipes, entry, block)
-            summary = team.learner.summarize(team.open(block, record["carries"]))
-            yield team.to_record() | {"summary": summary}
+        block = Block.from_record(record.pop("block"))
+        team = _Team(recipes, record, block)
+        yield team.to_record() | {"summary": team.learner.summarize(team.open(block, record["carry"]))}
 
 
 def add_up(records: Iterator[dict], sorted_by: Sequence[str]) -> Iterator[dict]:
@@ -102,10 +99,11 @@ def absorb(recipes: Recipes, totals: Iterator[dict]) -> Iterator[dict]:
 def refresh_carries(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
     """Bring each block's `carries` up to date with the finished parts of its `teams`."""
     for record in records:
-        block = Block.from_record(record["block"])
-        teams = (_Team(recipes, entry) for entry in record["teams"])
-        carries = [(team.record["model"], team.learner.carry(team.open(block, record["carries"]))) for team in teams]
-        yield record | {"carries": carries}
+        block, old, new = Block.from_record(record["block"]), dict(record["carries"]), []
+        for entry in record["teams"]:
+            team = _Team(recipes, entry)
+            new.append((entry["model"], team.learner.carry(team.open(block, old.get(entry["model"])))))
+        yield record | {"carries": new}
 
 
 def score_blocks(in_sample: bool, records: Iterator[dict]) -> Iterator[dict]:

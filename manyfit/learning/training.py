@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from manyfit.functions.arrays import collect_sorted, literal_map
 from manyfit.learning import teams
 from manyfit.learning.boosting import TreeSettings
-from manyfit.learning.packing import PROBLEM, Blocks, map_records
+from manyfit.learning.packing import BLOCK_TYPE, PROBLEM, Blocks, map_records
 from manyfit.learning.teams import Recipes
 from manyfit.operators.partitioning import lookup_table, measured_lookup_table
 from manyfit.session import BLOCKS_PER_TASK
 from manyfit.sources.datasets import TRAIN, in_split
-from manyfit.storage import new_folder
+from manyfit.storage import Folder, materialize, shared_folder
 
 TEAM = [*PROBLEM, "model", "team_no"]
 FIT = [*PROBLEM, "model", "candidate", "held_fold"]
@@ -36,6 +36,8 @@ _MODEL_SCHEMA = (
 )
 _PROGRESS_SCHEMA = f"{_MODEL_SCHEMA}, done boolean, state binary"
 _SUMMARY_SCHEMA = f"{_PROGRESS_SCHEMA}, summary binary"
+_WORK_SCHEMA = f"dataset string, view string, block {BLOCK_TYPE}, carries map<string, binary>"
+_RUNNING = [*TEAM, "members", "state", "parts"]
 
 # A team has at most this many members, and their histograms take at most about this many bytes.
 _TEAM_MEMBERS, _TEAM_BYTES = 48, 2**26
@@ -103,7 +105,7 @@ def _form_teams(wanted: DataFrame, recipes: Recipes, *size_limits: str) -> DataF
 
 
 def _train_within_tasks(blocks: DataFrame, wanted: DataFrame, recipes: Recipes) -> DataFrame:
-    problems = blocks.groupBy(*PROBLEM, "n_cells", "n_bins").agg(F.expr("collect_list(block) AS blocks"))
+    problems = blocks.groupBy(*PROBLEM, "n_cells", "n_bins").agg(F.expr("sort_array(collect_list(block)) AS blocks"))
     work = _form_teams(problems.join(wanted.hint("merge"), PROBLEM), recipes, f"{_TEAM_CELLS} DIV n_cells")
     # The rows are small for the work they stand for, so the task count is fixed instead of left to their size.
     n_tasks = 3 * blocks.sparkSession.sparkContext.defaultParallelism
@@ -111,49 +113,66 @@ def _train_within_tasks(blocks: DataFrame, wanted: DataFrame, recipes: Recipes)
 
 
 def _train_across_tasks(blocks: DataFrame, wave: DataFrame, recipes: Recipes) -> DataFrame:
-    """Run one team per problem and model to its end."""
+    """Run one team per problem and model to its end.
+
+    The steps come in laps. After a lap, the trees that it finished move from the teams to a table, and each
+    block is stored anew with its rows' margins. So neither a team's row nor a step's work grows with the model.
+    """
     spark = wave.sparkSession
-    folder = new_folder(spark, "training")
     running = wave.selectExpr(*TEAM, "members", "binary(NULL) AS state", "CAST(array() AS array<binary>) AS parts")
-    work = blocks.join(wave, PROBLEM, "left_semi")
-    work = work.selectExpr(*PROBLEM, "block", "CAST(map() AS map<string, binary>) AS carries")
-    work_schema = work.schema.toDDL().replace(" NOT NULL", "")
     # Neighbouring blocks belong to the same problem, so most summaries are added up before any shuffle.
     n_tasks = max(blocks.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    work = work.repartitionByRange(n_tasks, *PROBLEM, "block.block_no").sortWithinPartitions(*PROBLEM)
-
-    for lap in itertools.count():
-        # Two tables take turns, so the one being read is never the one being written.
-        path = f"{folder}/work-{lap % 2}"
-        work.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
-        work = spark.read.schema(work_schema).parquet(path)
-        n_tasks, ended = work.rdd.getNumPartitions(), []
-        for _ in range(_STEPS_PER_LAP):
-            step = _step(_with_teams(work, running), recipes, n_tasks)
-            advanced, measured = measured_lookup_table(step, "count_if(NOT done) AS n_running")
-            ended.append(advanced.where("done"))
-            running = advanced.where("NOT done")
-            if not measured["n_running"]:
-                break
-        reduce(DataFrame.unionByName, ended, running).hint("rebalance").write.parquet(f"{folder}/teams/lap={lap}")
+    work = (
+        blocks.join(wave, PROBLEM, "left_semi")
+        .selectExpr(*PROBLEM, "block", "CAST(map() AS map<string, binary>) AS carries")
+        .repartitionByRange(n_tasks, *PROBLEM, "block.block_no")
+        .sortWithinPartitions(*PROBLEM)
+    )
+    root = shared_folder(spark)
+    with Folder(spark, root).scratch("training") as scratch:
+        for lap in itertools.count():
+            # Two tables take turns, so the one being read is never the one being written.
+            work = _store_blocks(work, f"{root}/{scratch}/blocks-{lap % 2}")
+            advanced, n_running = _run_lap(work, running, recipes)
+            advanced.hint("rebalance").write.parquet(f"{root}/{scratch}/teams/lap={lap}")
+            if not n_running:
+                return materialize(_join_laps(spark.read.parquet(f"{root}/{scratch}/teams")))
+            # Reading the lap back also resets Spark's size estimate, which grows with every join in the loop.
+            running = spark.read.parquet(f"{root}/{scratch}/teams/lap={lap}").where("NOT done")
+            together = running.groupBy(*PROBLEM).agg(F.collect_list(F.struct(*_RUNNING)).alias("teams"))
+            refresh = partial(teams.refresh_carries, recipes)
+            work = map_records(work.join(lookup_table(together), PROBLEM), refresh, _WORK_SCHEMA)
+            running = lookup_table(running.withColumn("parts", F.slice("parts", 1, 0)))
+
+
+def _store_blocks(work: DataFrame, path: str) -> DataFrame:
+    # Rows are large, so the size of a row group is checked after every one.
+    work.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
+    return work.sparkSession.read.schema(_WORK_SCHEMA).parquet(path)
+
+
+def _run_lap(work: DataFrame, running: DataFrame, recipes: Recipes) -> tuple[DataFrame, int]:
+    """All teams after a lap of steps, and how many of them are still running."""
+    n_tasks, ended = work.rdd.getNumPartitions(), []
+    for _ in range(_STEPS_PER_LAP):
+        pairs = work.join(running, PROBLEM).selectExpr(*_RUNNING, "block", "carries[model] AS carry")
+        advanced, measured = measured_lookup_table(_step(pairs, recipes, n_tasks), "count_if(NOT done) AS n_running")
+        ended.append(advanced.where("done"))
+        running = advanced.where("NOT done")
         if not measured["n_running"]:
             break
-        work = map_records(_with_teams(work, running), partial(teams.refresh_carries, recipes), work_schema)
-        running = running.withColumn("parts", F.slice("parts", 1, 0))
-
-    laps = spark.read.parquet(f"{folder}/teams").drop("done", "state")
-    last = (F.max_by(name, "lap").alias(name) for name in laps.drop(*TEAM, "lap", "parts").columns)
-    return laps.groupBy(*TEAM).agg(F.flatten(collect_sorted("lap", "parts")["parts"]).alias("parts"), *last)
+    return reduce(DataFrame.unionByName, ended, running), measured["n_running"]
 
 
-def _with_teams(work: DataFrame, running: DataFrame) -> DataFrame:
-    entry = F.struct(*TEAM, "members", "state", "parts")
-    return work.join(running.groupBy(*PROBLEM).agg(F.collect_list(entry).alias("teams")), PROBLEM)
+def _join_laps(laps: DataFrame) -> DataFrame:
+    """Each team as of its last lap, with the parts of all its laps."""
+    last = (F.max_by(name, "lap").alias(name) for name in laps.drop(*TEAM, "lap", "parts", "done", "state").columns)
+    return laps.groupBy(*TEAM).agg(F.flatten(collect_sorted("lap", "parts")["parts"]).alias("parts"), *last)
 
 
-def _step(work: DataFrame, recipes: Recipes, n_tasks: int) -> DataFrame:
+def _step(pairs: DataFrame, recipes: Recipes, n_tasks: int) -> DataFrame:
     """Advance every running team once: summarize, add up along a tree of shuffles, and absorb."""
-    sums = map_records(work, lambda blocks: teams.add_up(teams.summarize(recipes, blocks), PROBLEM), _SUMMARY_SCHEMA)
+    sums = map_records(pairs, lambda rows: teams.add_up(teams.summarize(recipes, rows), PROBLEM), _SUMMARY_SCHEMA)
     while n_tasks > _FAN_IN:
         n_tasks = -(-n_tasks // _FAN_IN)
         salted = sums.withColumn("salt", F.spark_partition_id() % n_tasks).repartition(n_tasks, *TEAM, "salt")

@@ -1,5 +1,7 @@
 """One `y_predict.csv` per dataset: a header, then one probability per test row, in the order of the test rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,19 @@ PREDICTION_FILE = "y_predict.csv"
 # One task writes a file, so its length is bounded (about 1 GB). Longer outputs continue in further files.
 LINES_PER_FILE = 50_000_000
 
+_PARALLEL_RENAMES = 8
 _PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 _.-]*\z"
 
 
 def write_predictions(predictions: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write `dataset`, `row_no` and the probability as `<path>/<dataset>/y_predict.csv`.
 
-    The result takes the place of whatever an earlier call wrote to `path`. A row without a valid probability
-    becomes an empty quoted field, so later lines keep their place. Lines beyond `lines_per_file` go to
-    folders named `<dataset>@<first line>`. A dataset name that is unsafe in a path is written as `~<hex>`.
+    A row without a valid probability becomes an empty quoted field, so later lines keep their place. Lines beyond
+    `lines_per_file` go to folders named `<dataset>@<first line>`, and a dataset name that is unsafe in a path is
+    written as `~<hex>`.
+
+    No earlier prediction outlives the call: each file is replaced once its successor is complete, and one without
+    a successor is cut back to its header. Other files are left alone, so `path` may be the tree of input folders.
     """
     spark = predictions.sparkSession
     numbered = with_positions(predictions.select("dataset", "row_no", PROBABILITY), ["dataset"], ["row_no"], ROW_SLICES)
@@ -34,20 +40,18 @@ def write_predictions(predictions: DataFrame, path: str, lines_per_file: int = L
         "position",
         F.concat_ws("\n", F.when(line_in_file == 0, PROBABILITY), field).alias("line"),
     )
-    (
-        lines.repartition(spark.sparkContext.defaultParallelism, "folder")
-        .sortWithinPartitions("folder", "position")
-        .drop("position")
-        .write.options(partitionOverwriteMode="static", maxRecordsPerFile=0, compression="none")
-        .partitionBy("folder")
-        .mode("overwrite")
-        .text(path)
-    )
+    n_tasks = spark.sparkContext.defaultParallelism
+    in_order = lines.repartition(n_tasks, "folder").sortWithinPartitions("folder", "position").drop("position")
+
     output = Folder(spark, path)
-    for part in output.find("folder=*/part-*"):
-        partition = part.split("/")[0]
-        output.rename(part, f"{partition}/{PREDICTION_FILE}")
-        output.rename(partition, partition.removeprefix("folder="))
+    earlier = set(output.find(f"*/{PREDICTION_FILE}"))
+    with output.scratch("_staging") as staging, ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        in_order.write.options(maxRecordsPerFile=0, compression="none").partitionBy("folder").text(f"{path}/{staging}")
+        parts = output.find(f"{staging}/folder=*/part-*")
+        targets = [f"{part.split('/')[1].removeprefix('folder=')}/{PREDICTION_FILE}" for part in parts]
+        list(pool.map(output.publish, parts, targets))
+    for outdated in earlier.difference(targets):
+        output.write_text(outdated, f"{PROBABILITY}\n")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +43,12 @@ def materialize_measured(df: DataFrame, *measures: str) -> tuple[DataFrame, dict
 
 
 class Folder:
-    """Metadata operations below one folder of any file system that Spark can write to."""
+    """File operations below one folder of any file system that Spark can write to. Paths are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._context = spark.sparkContext
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -54,21 +58,40 @@ class Folder:
         return self._files.makeQualified(self._root).depth()
 
     def has(self, pattern: str) -> bool:
-        """Whether anything below the folder matches the glob `pattern`."""
+        """Whether anything matches the glob `pattern`."""
         return bool(self._files.globStatus(self._below(pattern)))
 
-    def has_file(self, relative: str) -> bool:
-        return self._files.isFile(self._below(relative))
+    def has_file(self, path: str) -> bool:
+        return self._files.isFile(self._below(path))
 
     def find(self, pattern: str) -> list[str]:
-        """Relative paths that match the glob `pattern`."""
+        """The paths that match the glob `pattern`."""
         depth = pattern.count("/") + 1
         matches = self._files.globStatus(self._below(pattern)) or []
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
-    def rename(self, source: str, target: str) -> None:
-        if not self._files.rename(self._below(source), self._below(target)):
-            raise OSError(f"cannot rename {source} to {target} in {self._root}")
-
-    def _below(self, relative: str):
-        return self._new_path(self._root, relative)
+    def write_text(self, path: str, text: str) -> None:
+        self._hadoop.FileUtil.write(self._files, self._below(path), text.encode())
+
+    def publish(self, source: str, target: str) -> None:
+        """Give a finished file its final name, in place of any earlier version."""
+        source, target = self._below(source), self._below(target)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            # Unlike a local disk, HDFS renames onto an existing file only when told to.
+            options = self._context._gateway.new_array(self._hadoop.Options.Rename, 1)
+            options[0] = self._hadoop.Options.Rename.OVERWRITE
+            files = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            files.rename(source, target, options)
+
+    @contextmanager
+    def scratch(self, purpose: str) -> Iterator[str]:
+        """The name of a new subfolder that is removed on leaving. Nothing else is ever removed."""
+        name = f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._files.delete(self._below(name), True)
+
+    def _below(self, path: str):
+        return self._new_path(self._root, path)

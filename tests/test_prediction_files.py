@@ -16,11 +16,18 @@ def visible_files(folder) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
-def test_files_follow_row_order_and_replace_earlier_ones(spark, tmp_path):
+def test_files_follow_row_order_and_replace_only_earlier_predictions(spark, tmp_path):
+    (tmp_path / "Set 1").mkdir()
+    (tmp_path / "Set 1/X_test.csv").write_text("a")
     write_predictions(spark.createDataFrame([("old", 0, 0.1), ("Set 1", 9, 0.9)], SCHEMA), str(tmp_path))
     rows = [("Set 1", 2**40, 0.25), ("Set 1", 7, float("nan")), ("Set 1", 3, 1.0), ("Set 1", 70_000, None)]
     write_predictions(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
-    assert visible_files(tmp_path) == {"Set 1/y_predict.csv": b'y_predict_proba\n1.0\n""\n""\n0.25\n'}
+    assert visible_files(tmp_path) == {
+        "Set 1/X_test.csv": b"a",
+        "Set 1/y_predict.csv": b'y_predict_proba\n1.0\n""\n""\n0.25\n',
+        "old/y_predict.csv": b"y_predict_proba\n",
+    }
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["Set 1", "old"]
 
 
 def test_any_name_and_any_length_survive_the_round_trip(spark, settings, tmp_path):
