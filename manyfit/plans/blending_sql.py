@@ -1,6 +1,6 @@
 """What the voting plans return, in DuckDB SQL."""
 
-from manyfit.plans.shared_sql import LABELS, SCORES, auc_of
+from manyfit.plans.shared_sql import LABELS, SCORES, VALID_SCORE, auc_of
 
 _PAIRS = f"""{SCORES},
 pairs AS (
@@ -9,8 +9,8 @@ pairs AS (
     WHERE a.model = 'depthwise' AND b.model = 'symmetric'
 )"""
 
-SOFT_VOTE_SCORES = """
-SELECT dataset, split, row_no, (count(*) FILTER (score BETWEEN 0 AND 1))::INT AS n_members,
+SOFT_VOTE_SCORES = f"""
+SELECT dataset, split, row_no, (count(*) FILTER ({VALID_SCORE}))::INT AS n_members,
        CASE WHEN n_members = 2 THEN sum(score) / 2 END AS y_predict_proba
 FROM (SELECT DISTINCT * FROM member_scores)
 WHERE model IN ('depthwise', 'symmetric') AND split IN ('train', 'test')
@@ -23,7 +23,7 @@ wide AS (
            max(p) FILTER (model = 'net') AS p_net, max(p) FILTER (model = 'depthwise') AS p_depthwise,
            max(p) FILTER (model = 'leafwise') AS p_leafwise, max(p) FILTER (model = 'symmetric') AS p_symmetric,
            count(DISTINCT model) FILTER (p IS NOT NULL) = 4 AS complete
-    FROM (SELECT *, CASE WHEN score BETWEEN 0 AND 1 THEN score END AS p FROM member_scores)
+    FROM (SELECT *, CASE WHEN {VALID_SCORE} THEN score END AS p FROM member_scores)
     WHERE model IN ('net', 'depthwise', 'leafwise', 'symmetric') AND split IN ('train', 'test')
     GROUP BY dataset, split, row_no
 )

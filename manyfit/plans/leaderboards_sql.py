@@ -1,6 +1,6 @@
 """What the leaderboard plans return, in DuckDB SQL."""
 
-from manyfit.plans.shared_sql import LABELS, STANDING, auc_of
+from manyfit.plans.shared_sql import LABELS, STANDING, VALID_UPLOAD, auc_of
 
 BOARD_SCORES = f"""{LABELS}, {STANDING},
 matched AS (
@@ -23,9 +23,9 @@ _LATEST = "first(submission_id ORDER BY submitted_at DESC, submission_id DESC) A
 
 LEADERBOARD_JOB = f"WITH {BOARD_SCORES} SELECT * EXCLUDE (n_rows) FROM boards"
 
-VALIDATE_SUBMISSIONS = """
+VALIDATE_SUBMISSIONS = f"""
 WITH expected AS (SELECT dataset, row_no FROM label_rows WHERE split = 'test'),
-uploads AS (SELECT *, CASE WHEN y_predict_proba BETWEEN 0 AND 1 THEN y_predict_proba END AS p FROM submission_scores),
+uploads AS (SELECT *, CASE WHEN {VALID_UPLOAD} THEN y_predict_proba END AS p FROM submission_scores),
 pairs AS (
     SELECT submission_id, unnest((SELECT list(DISTINCT dataset) FROM expected)) AS dataset FROM submissions
     UNION SELECT submission_id, dataset FROM uploads

@@ -4,6 +4,10 @@ Those modules state, in plain DuckDB SQL over views named like the input tables,
 They use the simplest formulation, with no regard for scale, and the tests compare the plans with them.
 """
 
+# NaN is ruled out by name: DuckDB skips a range test that a file's statistics satisfy, and those leave NaN out.
+VALID_SCORE = "score BETWEEN 0 AND 1 AND NOT isnan(score)"
+VALID_UPLOAD = "y_predict_proba BETWEEN 0 AND 1 AND NOT isnan(y_predict_proba)"
+
 ROWS = """
 records AS (
     SELECT dataset, split, row_no, cells
@@ -65,12 +69,12 @@ LABELS = """
 answers AS (FROM label_rows WHERE label IN (0, 1) AND split IN ('train', 'test'))"""
 
 SCORES = f"""{LABELS},
-scores AS (SELECT DISTINCT * FROM member_scores WHERE score BETWEEN 0 AND 1),
+scores AS (SELECT DISTINCT * FROM member_scores WHERE {VALID_SCORE}),
 graded AS (FROM scores JOIN answers USING (dataset, split, row_no))"""
 
-STANDING = """
+STANDING = f"""
 standing AS (
-    FROM submission_scores WHERE y_predict_proba BETWEEN 0 AND 1
+    FROM submission_scores WHERE {VALID_UPLOAD}
     QUALIFY row_number() OVER (
         PARTITION BY submission_id, dataset, row_no ORDER BY sent_at DESC, y_predict_proba DESC
     ) = 1
