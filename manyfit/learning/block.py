@@ -52,7 +52,7 @@ class Learner(Protocol):
     parts: list[bytes]
 
     def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> Any:
-        """Working data for a block, given each member's rows. `carry` stands in for parts no longer in `parts`."""
+        """Working data around a `block`, given each member's rows. `carry` stands in for parts that have left."""
 
     def summarize(self, rows: Any) -> np.ndarray: ...
 
@@ -61,6 +61,9 @@ class Learner(Protocol):
     def carry(self, rows: Any) -> bytes:
         """What the rows need to remember of all parts so far."""
 
+    def scores(self, rows: Any) -> np.ndarray:
+        """Once done, every member's probability for every row."""
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margin, 60)))

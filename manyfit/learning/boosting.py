@@ -68,11 +68,14 @@ class TreeSettings:
 
 @dataclass
 class _Rows:
-    """A block's rows, as far as they have followed the team. Matrices have one line per member."""
+    """A block's rows, as far as they have followed the team. Matrices have one line per member.
+
+    Under early stopping, `margins` has a second layer after the current margins: those of the best model so far.
+    """
 
     block: Block
     in_fit: np.ndarray
-    margin: np.ndarray
+    margins: np.ndarray
     node: np.ndarray
     depth: int = 0
     n_parts: int = 0
@@ -103,12 +106,19 @@ class TreeLearner:
         self._start_grove()
 
     def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> _Rows:
-        margin = np.frombuffer(carry, "<f4").copy() if carry else np.zeros(in_fit.size, np.float32)
-        return _Rows(block, in_fit, margin.reshape(in_fit.shape), self.roots)
+        shape = (2 if self.style.stop_on else 1, *in_fit.shape)
+        margins = np.frombuffer(carry, "<f4").reshape(shape).copy() if carry else np.zeros(shape, np.float32)
+        return _Rows(block, in_fit, margins, self.roots)
 
     def carry(self, rows: _Rows) -> bytes:
         self._catch_up(rows)
-        return rows.margin.tobytes()
+        return rows.margins.tobytes()
+
+    def scores(self, rows: _Rows) -> np.ndarray:
+        self._catch_up(rows)
+        self._remember_best(rows)
+        total = rows.margins[-1].astype(float)
+        return total / self.state.n_kept[:, None] if self.style.bagged else sigmoid(total)
 
     def summarize(self, rows: _Rows) -> np.ndarray:
         if self._needs_prior:
@@ -160,11 +170,17 @@ class TreeLearner:
         bins, row = rows.block.bins, np.arange(len(rows.block.labels))
         for part in self.parts[rows.n_parts :]:
             grove = np.frombuffer(part, self.no_nodes.dtype)
-            rows.margin += grove["value"].take(descend(grove, bins, row, rows.node, rows.depth))
+            self._remember_best(rows)
+            rows.margins[0] += grove["value"].take(descend(grove, bins, row, rows.node, rows.depth))
             rows.n_parts, rows.node, rows.depth, rows.sample = rows.n_parts + 1, self.roots, 0, None
         rows.node = descend(self.state.grove, bins, row, rows.node, rows.depth)
         rows.depth = depth_of(self.state.grove)
 
+    def _remember_best(self, rows: _Rows) -> None:
+        n_applied = self.state.n_parts - len(self.parts) + rows.n_parts
+        is_best = self.state.n_kept == n_applied
+        rows.margins[-1, is_best] = rows.margins[0, is_best]
+
     def _draw_sample(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of member and row that the current trees see, with their bins and weighted gradients."""
         each, block, n_rows = self.each, rows.block, len(rows.block.labels)
@@ -182,7 +198,7 @@ class TreeLearner:
         if self.style.bagged:
             gradients = np.array([-label, np.ones(len(label))])
         else:
-            probability = sigmoid(rows.margin.take(chosen).astype(float))
+            probability = sigmoid(rows.margins[0].take(chosen).astype(float))
             gradients = np.array([probability - label, probability * (1 - probability)])
         return chosen, block.bins.take(row, axis=1), _exact(gradients * weight.take(chosen))
 
@@ -248,7 +264,7 @@ class TreeLearner:
 
     def _measure(self, rows: _Rows) -> np.ndarray:
         """Per member: loss and count of its own rows and of the holdout, then any class counts by margin."""
-        label, holdout, margin = rows.block.labels, rows.block.holdout, rows.margin.astype(float)
+        label, holdout, margin = rows.block.labels, rows.block.holdout, rows.margins[0].astype(float)
         loss = _exact(np.logaddexp(0, np.where(label == 1, -margin, margin)))
         subsets = np.broadcast_arrays(rows.in_fit, holdout)
         measures = [(weight * subset).sum(axis=1, keepdims=True) for subset in subsets for weight in (loss, 1.0)]
@@ -273,27 +289,24 @@ class TreeLearner:
         state.done = not state.active.any()
 
 
-def predict_boosted(model: dict, block: Block, member: np.ndarray, row: np.ndarray) -> np.ndarray:
-    margin, n_kept = np.zeros(len(row)), np.take(model["n_kept"], member)
-    for part_no, grove in enumerate(_groves(model, block)):
-        margin += grove["value"].take(descend(grove, block.bins, row, member)) * (part_no < n_kept)
-    return sigmoid(margin)
+def predict_boosted(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
+    return sigmoid(_sum_of_trees(parts, block, rows)[0])
 
 
-def predict_bagged(model: dict, block: Block, member: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The mean over all trees of all groves, whichever member grew them."""
-    total, n_trees = np.zeros(len(row)), 0
-    for grove in _groves(model, block):
-        roots = np.flatnonzero(grove["depth"] == 0)
-        for values in grove["value"].take(descend(grove, block.bins, row, roots[:, None])):
-            total += values
-        n_trees += len(roots)
+def predict_bagged(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
+    total, n_trees = _sum_of_trees(parts, block, rows)
     return np.clip(total / n_trees, 0, 1)
 
 
-def _groves(model: dict, block: Block) -> list[np.ndarray]:
-    dtype = node_type(int(block.n_levels.max()) + 1)
-    return [np.frombuffer(part, dtype) for part in model["parts"]]
+def _sum_of_trees(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> tuple[np.ndarray, int]:
+    """Added up in single precision, as in training."""
+    total, n_trees, dtype = np.zeros(len(rows), np.float32), 0, node_type(int(block.n_levels.max()) + 1)
+    for grove in (np.frombuffer(part, dtype) for part in parts):
+        roots = np.flatnonzero(grove["depth"] == 0)
+        for values in grove["value"].take(descend(grove, block.bins, rows, roots[:, None])):
+            total += values
+        n_trees += len(roots)
+    return total.astype(float), n_trees
 
 
 def _exact(values: np.ndarray) -> np.ndarray:

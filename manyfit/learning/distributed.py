@@ -1,0 +1,118 @@
+"""Training on problems whose blocks stay spread over the cluster.
+
+Each step is one Spark job. It joins the running teams to the blocks, summarizes every block in a single scan,
+adds the summaries up within tasks and then along a tree of shuffles, and stores the advanced teams.
+
+Steps come in laps. After a lap, the trees that it finished move from the teams to a table, and each block is
+stored anew with its rows' margins as `carries`. So neither a team's row nor a step's work grows with the model,
+and a lost executor repeats at most its part of one step.
+"""
+
+import itertools
+from collections.abc import Iterator
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from manyfit.functions.arrays import collect_sorted
+from manyfit.learning import teams
+from manyfit.learning.packing import BLOCK_TYPE, PROBLEM, map_records
+from manyfit.learning.teams import SCORES_SCHEMA, TEAM_SCHEMA, Recipes
+from manyfit.operators.partitioning import lookup_table, measured_lookup_table
+from manyfit.storage import materialize, scratch_folder
+
+_TEAM = [*PROBLEM, "model", "team_no"]
+_RUNNING = [*_TEAM, "members", "state", "parts"]
+_PROGRESS_SCHEMA = f"{TEAM_SCHEMA}, members array<struct<candidate int, held_fold int>>, done boolean, state binary"
+_SUMMARY_SCHEMA = f"{_PROGRESS_SCHEMA}, summary binary"
+_WORK_SCHEMA = f"dataset string, view string, block {BLOCK_TYPE}, carries map<string, binary>"
+
+# Within a lap, tasks replay the levels grown since its start. Longer laps mean more of that and fewer writes.
+_STEPS_PER_LAP = 16
+
+# The most partial sums of one team that meet in one task.
+_FAN_IN = 64
+
+
+def train(blocks: DataFrame, wave: DataFrame, recipes: Recipes) -> DataFrame:
+    """The teams of `wave`, at most one per problem and model, as they end, with all their parts."""
+    spark = wave.sparkSession
+    with scratch_folder(spark, "training") as folder:
+        for lap, (_, advanced) in enumerate(_laps(blocks, wave, recipes, folder)):
+            advanced.drop("members", "done", "state").write.parquet(f"{folder}/parts/lap={lap}")
+        last = (F.max_by(name, "lap").alias(name) for name in ("kind", "n_kept", "fit_loss", "holdout_loss"))
+        parts = F.flatten(collect_sorted("lap", "parts")["parts"]).alias("parts")
+        return materialize(spark.read.parquet(f"{folder}/parts").groupBy(*_TEAM).agg(parts, *last))
+
+
+def cross_validate(blocks: DataFrame, wave: DataFrame, recipes: Recipes) -> DataFrame:
+    """The scores that the members of the teams end up giving their held folds, block by block."""
+    spark = wave.sparkSession
+    with scratch_folder(spark, "training") as folder:
+        for work, advanced in _laps(blocks, wave, recipes, folder):
+            if not (ended := advanced.where("done")).isEmpty():
+                scores = map_records(_pairs(work, ended), partial(teams.validate, recipes), SCORES_SCHEMA)
+                _write_large_rows(scores, f"{folder}/scores", "append")
+        return materialize(spark.read.schema(SCORES_SCHEMA).parquet(f"{folder}/scores"))
+
+
+def _laps(blocks: DataFrame, wave: DataFrame, recipes: Recipes, folder: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each lap, the blocks as it found them and the teams that ran in it as it left them."""
+    spark = wave.sparkSession
+    running = wave.selectExpr(*_TEAM, "members", "binary(NULL) AS state", "CAST(array() AS array<binary>) AS parts")
+    # Neighbouring blocks belong to the same problem, so most summaries are added up before any shuffle.
+    n_tasks = max(blocks.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    work = (
+        blocks.join(wave, PROBLEM, "left_semi")
+        .selectExpr(*PROBLEM, "block", "CAST(map() AS map<string, binary>) AS carries")
+        .repartitionByRange(n_tasks, *PROBLEM, "block.block_no")
+        .sortWithinPartitions(*PROBLEM)
+    )
+    # Two sets of tables take turns, so the one being read is never the one being written.
+    for turn in itertools.cycle("ab"):
+        _write_large_rows(work, f"{folder}/blocks-{turn}", "overwrite")
+        work = spark.read.schema(_WORK_SCHEMA).parquet(f"{folder}/blocks-{turn}")
+        advanced, n_running = _run_lap(work, running, recipes)
+        # A table, unlike a checkpoint, resets Spark's size estimate, which grows with every join in the loop.
+        _write_large_rows(advanced.hint("rebalance"), f"{folder}/teams-{turn}", "overwrite")
+        advanced = lookup_table(spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{folder}/teams-{turn}"))
+        yield work, advanced
+        if not n_running:
+            return
+        running = advanced.where("NOT done")
+        together = running.groupBy(*PROBLEM).agg(F.collect_list(F.struct(*_RUNNING)).alias("teams"))
+        work = map_records(work.join(together, PROBLEM), partial(teams.refresh_carries, recipes), _WORK_SCHEMA)
+        running = running.withColumn("parts", F.slice("parts", 1, 0))
+
+
+def _run_lap(work: DataFrame, running: DataFrame, recipes: Recipes) -> tuple[DataFrame, int]:
+    """All teams after a lap of steps, and how many of them are still running."""
+    n_tasks, ended = work.rdd.getNumPartitions(), []
+    for _ in range(_STEPS_PER_LAP):
+        step = _step(_pairs(work, running), recipes, n_tasks)
+        advanced, measured = measured_lookup_table(step, "count_if(NOT done) AS n_running")
+        ended.append(advanced.where("done"))
+        running = advanced.where("NOT done")
+        if not measured["n_running"]:
+            break
+    return reduce(DataFrame.unionByName, ended, running), measured["n_running"]
+
+
+def _step(pairs: DataFrame, recipes: Recipes, n_tasks: int) -> DataFrame:
+    sums = map_records(pairs, lambda rows: teams.add_up(teams.summarize(recipes, rows), PROBLEM), _SUMMARY_SCHEMA)
+    while n_tasks > _FAN_IN:
+        n_tasks = -(-n_tasks // _FAN_IN)
+        salted = sums.withColumn("salt", F.spark_partition_id() % n_tasks).repartition(n_tasks, *_TEAM, "salt")
+        sums = map_records(salted.sortWithinPartitions(*_TEAM), partial(teams.add_up, sorted_by=_TEAM), _SUMMARY_SCHEMA)
+    gathered = sums.repartition(*_TEAM).sortWithinPartitions(*_TEAM)
+    return map_records(gathered, lambda parts: teams.absorb(recipes, teams.add_up(parts, _TEAM)), _PROGRESS_SCHEMA)
+
+
+def _pairs(work: DataFrame, team_rows: DataFrame) -> DataFrame:
+    return work.join(team_rows, PROBLEM).selectExpr(*_RUNNING, "block", "carries[model] AS carry")
+
+
+def _write_large_rows(rows: DataFrame, path: str, mode: str) -> None:
+    """Parquet checks the size of a row group only every hundred rows unless told otherwise."""
+    rows.write.mode(mode).option("parquet.page.size.row.check.min", 1).parquet(path)

@@ -85,6 +85,10 @@ class ModelSpec:
     scoring: Literal["mean_auc", "hard_auc"] = "mean_auc"
     is_grid: bool = False
 
+    def __post_init__(self):
+        if len(self.candidates) > 1 and not self.folds and self.base.kind != "bagged":
+            raise ValueError(f"{self.name} needs folds to choose among its candidates")
+
     def tried(self, budget: Budget) -> Mapping[int, Params]:
         """The candidates within the budget, by number: the first random draws, or an even spread of a grid."""
         count = len(self.candidates)

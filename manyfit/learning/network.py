@@ -62,6 +62,9 @@ class NetLearner:
     def carry(self, rows: _Rows) -> bytes:
         return b""
 
+    def scores(self, rows: _Rows) -> np.ndarray:
+        return predict_network(self.parts, rows.block, np.arange(len(rows.block.labels)))[None]
+
     def summarize(self, rows: _Rows) -> np.ndarray:
         settings, n_rows = self.settings, len(rows.chosen)
         random = np.random.default_rng([settings.seed % 2**64, self.state.n_passes, rows.block.block_no, 1])
@@ -97,9 +100,9 @@ class NetLearner:
             self.parts += [np.array(self.sizes, "<i4").tobytes(), state.values[0].tobytes()]
 
 
-def predict_network(model: dict, block: Block, member: np.ndarray, row: np.ndarray) -> np.ndarray:
-    sizes, weights = model["parts"]
-    activation = _design_matrix(block, row).astype(float)
+def predict_network(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
+    sizes, weights = parts
+    activation = _design_matrix(block, rows).astype(float)
     for matrix, bias in _layers(np.frombuffer(weights, "<f4").astype(float), np.frombuffer(sizes, "<i4")):
         # Unlike a BLAS product, einsum rounds a row the same way wherever it stands, so equal rows score equally.
         margin = np.einsum("ij,kj->ik", activation, np.ascontiguousarray(matrix.T)) + bias

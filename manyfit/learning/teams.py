@@ -9,18 +9,31 @@ import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import itemgetter
+from operator import iadd, itemgetter
+from typing import Any
 
 import numpy as np
 
 from manyfit.learning.block import Block, Learner
 from manyfit.learning.boosting import TreeLearner, TreeSettings, predict_bagged, predict_boosted
 from manyfit.learning.network import NetLearner, NetSettings, predict_network
-from manyfit.sources.datasets import TEST
+from manyfit.sources.datasets import TEST, TRAIN
 
 # The `held_fold` of a member that uses all folds, and the fold of a row that lies in none.
 NO_FOLD = -1
 
+# A finished team, with the part count and the loss curves of its first member.
+TEAM_SCHEMA = (
+    "dataset string, view string, model string, team_no int, kind string, parts array<binary>, n_kept int, "
+    "fit_loss array<double>, holdout_loss array<double>"
+)
+
+# The scores of one fit on one block, as parallel arrays.
+SCORES_SCHEMA = (
+    "dataset string, view string, model string, candidate int, held_fold int, split string, "
+    "row_no array<bigint>, label array<int>, score array<double>"
+)
+
 _LEARNERS = {"boosted": TreeLearner, "bagged": TreeLearner, "network": NetLearner}
 _PREDICTORS = {"boosted": predict_boosted, "bagged": predict_bagged, "network": predict_network}
 
@@ -37,44 +50,26 @@ class Recipe:
 Recipes = Mapping[tuple[str, int], Recipe]
 
 
-class _Team:
-    """A team row, revived from its stored `state` or started on its first block."""
-
-    def __init__(self, recipes: Recipes, record: dict, block: Block | None = None):
-        own = [recipes[record["model"], member["candidate"]] for member in record["members"]]
-        self.record = record | {"kind": own[0].settings.kind, "scheme": own[0].scheme}
-        stored = record.get("state")
-        self.layout, state = pickle.loads(stored) if stored else ((block.encodings, block.n_levels), None)
-        self.learner: Learner = _LEARNERS[self.record["kind"]]([recipe.settings for recipe in own], *self.layout)
-        if stored:
-            self.learner.state, self.learner.parts = state, list(record["parts"])
-
-    def open(self, block: Block, carry: bytes | None = None):
-        return self.learner.open(block, ~block.holdout & ~_in_held_fold(self.record, block), carry)
-
-    def to_record(self) -> dict:
-        state = self.learner.state
-        outcome = {name: getattr(state, name) for name in ("done", "n_kept", "fit_loss", "holdout_loss")}
-        return self.record | outcome | {"state": pickle.dumps((self.layout, state)), "parts": self.learner.parts}
+def train_in_place(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
+    """Finish teams that come with all `blocks` of their problem."""
+    for record in records:
+        team, _ = _run_to_end(recipes, record)
+        yield team.to_record()
 
 
-def run_to_end(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
-    """Take all steps of teams that come with all `blocks` of their problem."""
+def validate_in_place(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
+    """Finish such teams, and give their members' scores on the held folds."""
     for record in records:
-        blocks = [Block.from_record(block) for block in record["blocks"]]
-        team = _Team(recipes, record, blocks[0])
-        opened = [team.open(block) for block in blocks]
-        while not team.learner.state.done:
-            team.learner.absorb(reduce(np.add, map(team.learner.summarize, opened)))
-        yield team.to_record()
+        team, opened = _run_to_end(recipes, record)
+        for rows in opened:
+            yield from team.held_out_scores(rows)
 
 
-def summarize(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]:
+def summarize(recipes: Recipes, pairs: Iterator[dict]) -> Iterator[dict]:
     """For each pair of running team and `block`, the team with the block's `summary`."""
-    for record in records:
-        block = Block.from_record(record.pop("block"))
-        team = _Team(recipes, record, block)
-        yield team.to_record() | {"summary": team.learner.summarize(team.open(block, record["carry"]))}
+    for pair in pairs:
+        team, rows = _open_pair(recipes, pair)
+        yield team.to_record() | {"summary": team.learner.summarize(rows)}
 
 
 def add_up(records: Iterator[dict], sorted_by: Sequence[str]) -> Iterator[dict]:
@@ -83,7 +78,7 @@ def add_up(records: Iterator[dict], sorted_by: Sequence[str]) -> Iterator[dict]:
         heads, totals = {}, {}
         for record in run:
             model = record["model"]
-            totals[model] = totals.get(model, 0) + np.frombuffer(record.pop("summary"))
+            totals[model] = iadd(totals.get(model, 0), np.frombuffer(record.pop("summary")))
             heads[model] = record
         for model, head in heads.items():
             yield head | {"summary": totals[model].tobytes()}
@@ -106,25 +101,66 @@ def refresh_carries(recipes: Recipes, records: Iterator[dict]) -> Iterator[dict]
         yield record | {"carries": new}
 
 
-def score_blocks(in_sample: bool, records: Iterator[dict]) -> Iterator[dict]:
-    """For each pair of finished team and `block`, parallel arrays of members, rows and scores."""
-    for record in records:
-        block = Block.from_record(record["block"])
-        candidate, held_fold = np.int32([(member["candidate"], member["held_fold"]) for member in record["members"]]).T
-        unseen = block.holdout | (in_sample or record["split"] == TEST)
-        member, row = np.nonzero(np.where(held_fold[:, None] == NO_FOLD, unseen, _in_held_fold(record, block)))
-        if len(row):
-            yield record | {
-                "candidate": candidate[member],
-                "held_fold": held_fold[member],
-                "row_no": block.row_nos[row],
-                "label": block.labels[row].astype(np.int32),
-                "score": _PREDICTORS[record["kind"]](record, block, member, row),
-            }
-
-
-def _in_held_fold(team: dict, block: Block) -> np.ndarray:
-    """Per member and row, whether the row lies in the member's held fold."""
-    held = np.array([[member["held_fold"]] for member in team["members"]])
-    folds = block.folds[team["scheme"]] if len(block.folds) else np.full(len(block.labels), NO_FOLD)
-    return (held != NO_FOLD) & (held == folds)
+def validate(recipes: Recipes, pairs: Iterator[dict]) -> Iterator[dict]:
+    """For each pair of finished team and `block`, the members' scores on their held folds."""
+    for pair in pairs:
+        team, rows = _open_pair(recipes, pair)
+        yield from team.held_out_scores(rows)
+
+
+def score_blocks(in_sample: bool, pairs: Iterator[dict]) -> Iterator[dict]:
+    """For each pair of model and `block`, the scores on the rows that the model has not seen, or on all."""
+    for pair in pairs:
+        block = Block.from_record(pair["block"])
+        if len(chosen := np.flatnonzero(block.holdout | (in_sample or pair["split"] == TEST))):
+            yield pair | _scores(block, chosen, _PREDICTORS[pair["kind"]](pair["parts"], block, chosen))
+
+
+class _Team:
+    """A team row, revived from its stored `state` or started on its first block."""
+
+    def __init__(self, recipes: Recipes, record: dict, block: Block | None = None):
+        own = [recipes[record["model"], member["candidate"]] for member in record["members"]]
+        self.record, self.kind, self.scheme = record, own[0].settings.kind, own[0].scheme
+        stored = record.get("state")
+        self.layout, state = pickle.loads(stored) if stored else ((block.encodings, block.n_levels), None)
+        self.learner: Learner = _LEARNERS[self.kind]([recipe.settings for recipe in own], *self.layout)
+        if stored:
+            self.learner.state, self.learner.parts = state, list(record["parts"])
+
+    def open(self, block: Block, carry: bytes | None = None) -> Any:
+        in_fit = [~block.holdout & ~self._in_held_fold(member, block) for member in self.record["members"]]
+        return self.learner.open(block, np.array(in_fit), carry)
+
+    def held_out_scores(self, rows: Any) -> Iterator[dict]:
+        for member, scores in zip(self.record["members"], self.learner.scores(rows)):
+            held = np.flatnonzero(self._in_held_fold(member, rows.block))
+            yield self.record | member | {"split": TRAIN} | _scores(rows.block, held, scores[held])
+
+    def to_record(self) -> dict:
+        state = self.learner.state
+        outcome = {name: getattr(state, name)[0] for name in ("n_kept", "fit_loss", "holdout_loss")}
+        progress = {"done": state.done, "state": pickle.dumps((self.layout, state)), "parts": self.learner.parts}
+        return self.record | {"kind": self.kind} | outcome | progress
+
+    def _in_held_fold(self, member: dict, block: Block) -> np.ndarray:
+        return np.False_ if member["held_fold"] == NO_FOLD else block.folds[self.scheme] == member["held_fold"]
+
+
+def _run_to_end(recipes: Recipes, record: dict) -> tuple[_Team, list]:
+    blocks = [Block.from_record(block) for block in record["blocks"]]
+    team = _Team(recipes, record, blocks[0])
+    opened = [team.open(block) for block in blocks]
+    while not team.learner.state.done:
+        team.learner.absorb(reduce(iadd, map(team.learner.summarize, opened)))
+    return team, opened
+
+
+def _open_pair(recipes: Recipes, pair: dict) -> tuple[_Team, Any]:
+    block = Block.from_record(pair["block"])
+    team = _Team(recipes, pair, block)
+    return team, team.open(block, pair["carry"])
+
+
+def _scores(block: Block, chosen: np.ndarray, scores: np.ndarray) -> dict:
+    return {"row_no": block.row_nos[chosen], "label": block.labels[chosen].astype(np.int32), "score": scores}

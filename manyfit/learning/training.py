@@ -2,180 +2,130 @@
 
 Fits advance in teams, by sums over their problem's blocks. Where those sums are taken depends on size:
 
-- A problem with more blocks than a task may hold stays spread over the cluster. Each step is a Spark job that
-  summarizes the blocks for all running teams in one scan, adds the summaries up within tasks and then through
-  shuffles, and stores the advanced teams.
+- A problem with more blocks than a task may hold stays spread over the cluster, and each step is a Spark job (see
+  `distributed`).
 - A problem within that bound has nothing to exchange. Its teams are dealt to tasks that each take all steps.
 
 The sums are the same either way, and so are the models. Teams and models are rows of DataFrames throughout.
 """
 
-import itertools
+from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import collect_sorted, literal_map
-from manyfit.learning import teams
+from manyfit.learning import distributed, teams
 from manyfit.learning.boosting import TreeSettings
-from manyfit.learning.packing import BLOCK_TYPE, PROBLEM, Blocks, map_records
-from manyfit.learning.teams import Recipes
+from manyfit.learning.packing import PROBLEM, Blocks, map_records
+from manyfit.learning.teams import SCORES_SCHEMA, TEAM_SCHEMA, Recipes
 from manyfit.operators.partitioning import lookup_table, measured_lookup_table
-from manyfit.session import BLOCKS_PER_TASK
+from manyfit.session import BLOCKS_PER_TASK, BROADCAST_BYTES
 from manyfit.sources.datasets import TRAIN, in_split
-from manyfit.storage import Folder, materialize, shared_folder
 
-TEAM = [*PROBLEM, "model", "team_no"]
 FIT = [*PROBLEM, "model", "candidate", "held_fold"]
 
-_MODEL_SCHEMA = (
-    "dataset string, view string, model string, team_no int, members array<struct<candidate int, held_fold int>>, "
-    "kind string, scheme int, parts array<binary>, n_kept array<int>, "
-    "fit_loss array<array<double>>, holdout_loss array<array<double>>"
-)
-_PROGRESS_SCHEMA = f"{_MODEL_SCHEMA}, done boolean, state binary"
-_SUMMARY_SCHEMA = f"{_PROGRESS_SCHEMA}, summary binary"
-_WORK_SCHEMA = f"dataset string, view string, block {BLOCK_TYPE}, carries map<string, binary>"
-_RUNNING = [*TEAM, "members", "state", "parts"]
-
 # A team has at most this many members, and their histograms take at most about this many bytes.
 _TEAM_MEMBERS, _TEAM_BYTES = 48, 2**26
 
 # A small problem's fits are split into teams of about this many cells, so that they run in parallel.
 _TEAM_CELLS = 2**19
 
-# Steps between two writes of the per-row margins. In between, tasks replay the few trees finished since.
-_STEPS_PER_LAP = 24
-
-# The most partial sums of one team that meet in one task.
-_FAN_IN = 64
-
 
 def train(blocks: Blocks, fits: DataFrame, recipes: Recipes) -> DataFrame:
-    """Run every row of `fits` (the columns of `FIT`) by its recipe, and return one materialized row per team."""
-    limit = BLOCKS_PER_TASK.read(fits.sparkSession)
-    wanted = fits.groupBy(*PROBLEM, "model").agg(collect_sorted("candidate", "held_fold").alias("members"))
-    training = blocks.frame.where(in_split(TRAIN)).selectExpr(
-        "*", "size(block.n_levels) * (array_max(block.n_levels) + 1L) AS n_bins"
+    """Run every row of `fits` (the columns of `FIT`) by its recipe.
+
+    Returns one materialized row per problem and model, with its `kind`, its `parts` and its loss curves. Several
+    fits of one model are the trees of a forest, and are joined.
+    """
+    workload = _Workload(blocks, fits, recipes)
+    small = map_records(workload.small_teams(), partial(teams.train_in_place, recipes), TEAM_SCHEMA)
+    large = (distributed.train(*wave, recipes) for wave in workload.waves())
+    ended = reduce(DataFrame.unionByName, large, small).withColumn("parts", F.expr("slice(parts, 1, n_kept)"))
+    models = ended.groupBy(*PROBLEM, "model", "kind").agg(
+        F.flatten(collect_sorted("team_no", "parts")["parts"]).alias("parts"),
+        *(F.first(curve).alias(curve) for curve in ("fit_loss", "holdout_loss")),
     )
-    if all(isinstance(recipe.settings, TreeSettings) for recipe in recipes.values()):
-        training = training.withColumn("block", F.col("block").withField("numbers", F.lit(b"")))
-    models = _train_within_tasks(training.where(f"n_blocks <= {limit}"), wanted, recipes)
-    if blocks.most_blocks > limit:
-        large = training.where(f"n_blocks > {limit}")
-        problems = large.select(*PROBLEM, "n_bins").distinct()
-        queue, measured = measured_lookup_table(
-            _form_teams(problems.join(wanted, PROBLEM), recipes), "coalesce(max(team_no) + 1, 0) AS n_waves"
-        )
-        for wave in range(measured["n_waves"]):
-            models = models.unionByName(_train_across_tasks(large, queue.where(f"team_no = {wave}"), recipes))
-    return lookup_table(models.withColumn("parts", F.expr("slice(parts, 1, array_max(n_kept))")))
+    return lookup_table(models)
 
 
-def score(blocks: DataFrame, models: DataFrame, in_sample: bool = False) -> DataFrame:
-    """Each fit's `score` for its held fold or, if it has none, for the holdout and test rows.
+def cross_validate(blocks: Blocks, fits: DataFrame, recipes: Recipes) -> DataFrame:
+    """Run the fits like `train`, and return each one's `score` on the rows of its held fold.
 
-    With `in_sample`, the latter also scores the rows that it learned from.
+    Training already tracks those rows, so the many models of a search are never stored or sent anywhere.
     """
-    schema = (
-        "dataset string, view string, model string, split string, candidate array<int>, held_fold array<int>, "
-        "row_no array<bigint>, label array<int>, score array<double>"
-    )
-    pairs = blocks.join(models.drop("fit_loss", "holdout_loss"), PROBLEM)
-    scored = map_records(pairs, partial(teams.score_blocks, in_sample), schema)
-    per_row = F.arrays_zip("candidate", "held_fold", "row_no", "label", "score")
-    rows = scored.select(*PROBLEM, "model", "split", F.inline(per_row))
-    return rows.withColumn("label", F.expr("nullif(label, -1)"))
+    workload = _Workload(blocks, fits, recipes)
+    small = map_records(workload.small_teams(), partial(teams.validate_in_place, recipes), SCORES_SCHEMA)
+    large = (distributed.cross_validate(*wave, recipes) for wave in workload.waves())
+    return _one_row_per_score(reduce(DataFrame.unionByName, large, small))
 
 
-def _form_teams(wanted: DataFrame, recipes: Recipes, *size_limits: str) -> DataFrame:
-    """Cut each row's `members` into teams within all limits. A network is a team by itself."""
-    widest = {}
-    for (model, _), recipe in recipes.items():
-        if isinstance(recipe.settings, TreeSettings):
-            widest[model] = max(widest.get(model, 1), recipe.settings.widest_level)
-    limits = [str(_TEAM_MEMBERS), f"coalesce({_TEAM_BYTES} DIV (16 * n_bins * widest), 1)", *size_limits]
-    return (
-        wanted.withColumn("widest", literal_map(widest, "bigint")[F.col("model")])
-        .selectExpr("*", f"int(ceil(size(members) / greatest(1, least({', '.join(limits)})))) AS n_teams")
-        .selectExpr("*", "explode(sequence(0, n_teams - 1)) AS team_no")
-        .withColumn("members", F.expr("filter(members, (member, i) -> i * n_teams DIV size(members) = team_no)"))
-    )
-
+def score(blocks: DataFrame, models: DataFrame, in_sample: bool = False) -> DataFrame:
+    """Each model's `score` on the holdout and test rows of its problem or, with `in_sample`, on all rows."""
+    pairs = blocks.join(models.drop("fit_loss", "holdout_loss"), PROBLEM)
+    scores = map_records(pairs, partial(teams.score_blocks, in_sample), SCORES_SCHEMA)
+    return _one_row_per_score(scores).drop("candidate", "held_fold")
 
-def _train_within_tasks(blocks: DataFrame, wanted: DataFrame, recipes: Recipes) -> DataFrame:
-    problems = blocks.groupBy(*PROBLEM, "n_cells", "n_bins").agg(F.expr("sort_array(collect_list(block)) AS blocks"))
-    work = _form_teams(problems.join(wanted.hint("merge"), PROBLEM), recipes, f"{_TEAM_CELLS} DIV n_cells")
-    # The rows are small for the work they stand for, so the task count is fixed instead of left to their size.
-    n_tasks = 3 * blocks.sparkSession.sparkContext.defaultParallelism
-    return map_records(work.repartition(n_tasks), partial(teams.run_to_end, recipes), _MODEL_SCHEMA)
 
+def _one_row_per_score(scores: DataFrame) -> DataFrame:
+    rows = scores.select(*FIT, "split", F.inline(F.arrays_zip("row_no", "label", "score")))
+    return rows.withColumn("label", F.expr("nullif(label, -1)"))
 
-def _train_across_tasks(blocks: DataFrame, wave: DataFrame, recipes: Recipes) -> DataFrame:
-    """Run one team per problem and model to its end.
 
-    The steps come in laps. After a lap, the trees that it finished move from the teams to a table, and each
-    block is stored anew with its rows' margins. So neither a team's row nor a step's work grows with the model.
-    """
-    spark = wave.sparkSession
-    running = wave.selectExpr(*TEAM, "members", "binary(NULL) AS state", "CAST(array() AS array<binary>) AS parts")
-    # Neighbouring blocks belong to the same problem, so most summaries are added up before any shuffle.
-    n_tasks = max(blocks.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    work = (
-        blocks.join(wave, PROBLEM, "left_semi")
-        .selectExpr(*PROBLEM, "block", "CAST(map() AS map<string, binary>) AS carries")
-        .repartitionByRange(n_tasks, *PROBLEM, "block.block_no")
-        .sortWithinPartitions(*PROBLEM)
-    )
-    root = shared_folder(spark)
-    with Folder(spark, root).scratch("training") as scratch:
-        for lap in itertools.count():
-            # Two tables take turns, so the one being read is never the one being written.
-            work = _store_blocks(work, f"{root}/{scratch}/blocks-{lap % 2}")
-            advanced, n_running = _run_lap(work, running, recipes)
-            advanced.hint("rebalance").write.parquet(f"{root}/{scratch}/teams/lap={lap}")
-            if not n_running:
-                return materialize(_join_laps(spark.read.parquet(f"{root}/{scratch}/teams")))
-            # Reading the lap back also resets Spark's size estimate, which grows with every join in the loop.
-            running = spark.read.parquet(f"{root}/{scratch}/teams/lap={lap}").where("NOT done")
-            together = running.groupBy(*PROBLEM).agg(F.collect_list(F.struct(*_RUNNING)).alias("teams"))
-            refresh = partial(teams.refresh_carries, recipes)
-            work = map_records(work.join(lookup_table(together), PROBLEM), refresh, _WORK_SCHEMA)
-            running = lookup_table(running.withColumn("parts", F.slice("parts", 1, 0)))
-
-
-def _store_blocks(work: DataFrame, path: str) -> DataFrame:
-    # Rows are large, so the size of a row group is checked after every one.
-    work.write.mode("overwrite").option("parquet.page.size.row.check.min", 1).parquet(path)
-    return work.sparkSession.read.schema(_WORK_SCHEMA).parquet(path)
-
-
-def _run_lap(work: DataFrame, running: DataFrame, recipes: Recipes) -> tuple[DataFrame, int]:
-    """All teams after a lap of steps, and how many of them are still running."""
-    n_tasks, ended = work.rdd.getNumPartitions(), []
-    for _ in range(_STEPS_PER_LAP):
-        pairs = work.join(running, PROBLEM).selectExpr(*_RUNNING, "block", "carries[model] AS carry")
-        advanced, measured = measured_lookup_table(_step(pairs, recipes, n_tasks), "count_if(NOT done) AS n_running")
-        ended.append(advanced.where("done"))
-        running = advanced.where("NOT done")
-        if not measured["n_running"]:
-            break
-    return reduce(DataFrame.unionByName, ended, running), measured["n_running"]
-
-
-def _join_laps(laps: DataFrame) -> DataFrame:
-    """Each team as of its last lap, with the parts of all its laps."""
-    last = (F.max_by(name, "lap").alias(name) for name in laps.drop(*TEAM, "lap", "parts", "done", "state").columns)
-    return laps.groupBy(*TEAM).agg(F.flatten(collect_sorted("lap", "parts")["parts"]).alias("parts"), *last)
-
-
-def _step(pairs: DataFrame, recipes: Recipes, n_tasks: int) -> DataFrame:
-    """Advance every running team once: summarize, add up along a tree of shuffles, and absorb."""
-    sums = map_records(pairs, lambda rows: teams.add_up(teams.summarize(recipes, rows), PROBLEM), _SUMMARY_SCHEMA)
-    while n_tasks > _FAN_IN:
-        n_tasks = -(-n_tasks // _FAN_IN)
-        salted = sums.withColumn("salt", F.spark_partition_id() % n_tasks).repartition(n_tasks, *TEAM, "salt")
-        sums = map_records(salted.sortWithinPartitions(*TEAM), partial(teams.add_up, sorted_by=TEAM), _SUMMARY_SCHEMA)
-    gathered = sums.repartition(*TEAM).sortWithinPartitions(*TEAM)
-    return map_records(gathered, lambda parts: teams.absorb(recipes, teams.add_up(parts, TEAM)), _PROGRESS_SCHEMA)
+class _Workload:
+    """Groups fits into teams, and tells small problems from large ones."""
+
+    def __init__(self, blocks: Blocks, fits: DataFrame, recipes: Recipes):
+        self._spark = fits.sparkSession
+        self._wanted = fits.groupBy(*PROBLEM, "model").agg(collect_sorted("candidate", "held_fold").alias("members"))
+        self._widest = {}
+        for (model, _), recipe in recipes.items():
+            if isinstance(recipe.settings, TreeSettings):
+                self._widest[model] = max(self._widest.get(model, 1), recipe.settings.widest_level)
+
+        n_bins = "size(block.n_levels) * (array_max(block.n_levels) + 1L) AS n_bins"
+        training = blocks.frame.where(in_split(TRAIN)).selectExpr("*", n_bins)
+        if all(model in self._widest for model, _ in recipes):
+            training = training.withColumn("block", F.col("block").withField("numbers", F.lit(b"")))
+        limit = BLOCKS_PER_TASK.read(self._spark)
+        self._small = training.where(f"n_blocks <= {limit}")
+        self._large = training.where(f"n_blocks > {limit}") if blocks.most_blocks > limit else None
+
+    def small_teams(self) -> DataFrame:
+        """The teams of small problems, each with all `blocks` of its problem."""
+        blocks = F.expr("sort_array(collect_list(block)) AS blocks")
+        problems = self._small.groupBy(*PROBLEM, "n_cells", "n_bins").agg(blocks)
+        # The rows are small for the work they stand for, so the task count is fixed instead of left to their size.
+        n_tasks = 3 * self._spark.sparkContext.defaultParallelism
+        return self._teams(problems, f"{_TEAM_CELLS} DIV n_cells").repartition(n_tasks)
+
+    def waves(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The blocks of large problems, together with one set of their teams after another.
+
+        A wave has at most one team per problem and model, and only as many teams as can be broadcast at each step.
+        """
+        if self._large is None:
+            return
+        # A few full trees per member, or the weights of a network with a column per bin.
+        n_bytes = "coalesce(320 * widest * size(members), 1024 * n_bins)"
+        limit = max(1, BROADCAST_BYTES.read(self._spark))
+        queue = (
+            self._teams(self._large.select(*PROBLEM, "n_bins").distinct())
+            .selectExpr("*", f"sum({n_bytes}) OVER (PARTITION BY team_no ORDER BY dataset, view, model) AS load")
+            .selectExpr("*", f"dense_rank() OVER (ORDER BY team_no, load DIV {limit}) AS wave")
+        )
+        queue, measured = measured_lookup_table(queue, "coalesce(max(wave), 0) AS n_waves")
+        for wave in range(1, measured["n_waves"] + 1):
+            yield self._large, queue.where(f"wave = {wave}")
+
+    def _teams(self, problems: DataFrame, *size_limits: str) -> DataFrame:
+        """Cut each model's `members` into teams within all limits. A network is a team by itself."""
+        limits = [str(_TEAM_MEMBERS), f"coalesce({_TEAM_BYTES} DIV (16 * n_bins * widest), 1)", *size_limits]
+        return (
+            problems.join(self._wanted.hint("merge"), PROBLEM)
+            .withColumn("widest", literal_map(self._widest, "bigint")[F.col("model")])
+            .selectExpr("*", f"int(ceil(size(members) / greatest(1, least({', '.join(limits)})))) AS n_teams")
+            .selectExpr("*", "explode(sequence(0, n_teams - 1)) AS team_no")
+            .withColumn("members", F.expr("filter(members, (member, i) -> i * n_teams DIV size(members) = team_no)"))
+        )

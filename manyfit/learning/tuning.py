@@ -16,9 +16,9 @@ from manyfit.learning.network import NetSettings
 from manyfit.learning.packing import PROBLEM, Blocks, gather, pack
 from manyfit.learning.problems import Examples, FittedPreparation, HandledPreparation, assign_roles, labelled_rows
 from manyfit.learning.teams import NO_FOLD, Recipe, Recipes
-from manyfit.learning.training import FIT, score, train
+from manyfit.learning.training import FIT, cross_validate, score, train
 from manyfit.operators.metrics import auc
-from manyfit.sources.datasets import TRAIN, Datasets, in_split
+from manyfit.sources.datasets import Datasets
 from manyfit.storage import materialize
 
 _CANDIDATE = [*PROBLEM, "model", "candidate"]
@@ -92,7 +92,7 @@ class Study:
 
     def scores(self, in_sample: bool = False) -> DataFrame:
         """The final models' `score` on holdout and test rows or, with `in_sample`, on every row."""
-        return score(self.blocks.frame, self.models, in_sample=in_sample).drop("candidate", "held_fold")
+        return score(self.blocks.frame, self.models, in_sample)
 
     def fit(self, problems: DataFrame) -> DataFrame:
         """The final models of just these problems."""
@@ -102,8 +102,7 @@ class Study:
         """Cross-validate all candidates on `problems`. The best mean score wins, the lowest number on a tie."""
         searched = [spec for spec in self.specs if spec.folds]
         recipes = {key: recipe for key, recipe in self.recipes.items() if key[0] in {spec.name for spec in searched}}
-        models = train(self.blocks, self._fits(problems, searched), recipes)
-        folds = auc(score(self.blocks.frame.where(in_split(TRAIN)), models), FIT, with_hard_auc=True)
+        folds = auc(cross_validate(self.blocks, self._fits(problems, searched), recipes), FIT, with_hard_auc=True)
         # Folds are summed in their own order, so equal candidates get exactly equal means.
         means = (
             folds.groupBy(*_CANDIDATE)
@@ -142,8 +141,7 @@ class Study:
         fits = self._fits(problems, fixed)
         if candidates is not None:
             fits = fits.unionByName(candidates.where("is_best").select(*_CANDIDATE, F.lit(NO_FOLD).alias("held_fold")))
-        models = train(self.blocks, fits, self.recipes)
-        return _join_teams(models) if any(len(spec.candidates) > 1 for spec in fixed) else models
+        return train(self.blocks, fits, self.recipes)
 
     def _fits(self, problems: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
         fits = [
@@ -165,10 +163,3 @@ class Study:
             for number, params in spec.tried(self.budget).items()
         }
         return literal_map(descriptions, "struct<params string, unapplied array<string>, scoring string>")
-
-
-def _join_teams(models: DataFrame) -> DataFrame:
-    """Join the separately grown trees of each forest into one model. Other models pass through."""
-    first = (F.expr(f"slice(min_by({name}, team_no), 1, 1) AS {name}") for name in ("members", "n_kept"))
-    parts = F.flatten(collect_sorted("team_no", "parts")["parts"]).alias("parts")
-    return models.groupBy(*PROBLEM, "model", "kind", "scheme").agg(parts, *first)

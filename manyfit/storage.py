@@ -28,6 +28,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed on leaving."""
+    root = shared_folder(spark)
+    with Folder(spark, root).scratch(purpose) as name:
+        yield f"{root}/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and cut its lineage, for results that several later steps read."""
     shared_folder(df.sparkSession)

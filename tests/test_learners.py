@@ -43,12 +43,11 @@ def fit(members: list, *blocks: Block) -> dict:
     opened = [learner.open(block, np.tile(~block.holdout, (len(members), 1))) for block in blocks]
     while not learner.state.done:
         learner.absorb(sum(map(learner.summarize, opened)))
-    return vars(learner.state) | {"parts": learner.parts}
+    return vars(learner.state) | {"parts": learner.parts, "scores": learner.scores(opened[0])}
 
 
-def predict(model: dict, block: Block, member: int = 0, predictor=predict_boosted) -> np.ndarray:
-    rows = np.arange(len(block.labels))
-    return predictor(model, block, np.full(len(rows), member), rows)
+def predict(model: dict, block: Block, predictor=predict_boosted) -> np.ndarray:
+    return predictor(model["parts"][: model["n_kept"][0]], block, np.arange(len(block.labels)))
 
 
 def holdout_auc(scores: np.ndarray, block: Block) -> float:
@@ -113,7 +112,7 @@ def test_a_member_grows_the_same_trees_alone_and_in_a_team(base):
     members = [replace(base, **change) for change in changes]
     team = fit(members, block)
     for position, member in enumerate(members):
-        assert np.array_equal(predict(team, block, position), predict(fit([member], block), block))
+        assert np.array_equal(team["scores"][position], predict(fit([member], block), block))
 
 
 def test_trees_keep_to_their_shape():
@@ -165,7 +164,7 @@ def test_network_gradient_matches_finite_differences():
     weights, gradient, _ = model["values"]
 
     def loss(change: np.ndarray) -> float:
-        moved = {"parts": [model["parts"][0], (weights + change).astype("<f4").tobytes()]}
+        moved = model | {"parts": [model["parts"][0], (weights + change).astype("<f4").tobytes()]}
         return log_loss(predict(moved, block, predictor=predict_network), block, ~block.holdout)
 
     # Biases start at zero, where a unit without active inputs sits on the kink of its rectifier.

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from manyfit.learning import levels, models, training
+from manyfit.learning import distributed, levels, models, training
 from manyfit.learning.models import Folds, ModelSpec
 from manyfit.learning.packing import gather
 from manyfit.learning.problems import FittedPreparation, assign_roles, labelled_rows
@@ -33,7 +33,7 @@ def test_large_datasets_are_trained_across_tasks_with_the_same_result(datasets,
     trees = models.boosted_trees(SEED, trees=2, depth=2, row_share=0.8).base
     specs = [
         ModelSpec("searched", trees, [{"max_depth": 1}, {"max_depth": 2}], Folds(2)),
-        ModelSpec("stopped", replace(trees, trees=3, symmetric=True, stop_on="auc", patience=1)),
+        ModelSpec("stopped", replace(trees, trees=4, symmetric=True, stop_on="auc", patience=2), folds=Folds(2)),
         models.forest(SEED, trees=3, depth=2),
         models.network(SEED, passes=5),
     ]
@@ -43,8 +43,9 @@ def test_large_datasets_are_trained_across_tasks_with_the_same_result(datasets,
     assert within.blocks.most_blocks > 4
 
     settings({BLOCKS_PER_TASK.setting: 1})
-    for name, value in {"_STEPS_PER_LAP": 3, "_FAN_IN": 4, "_TEAM_MEMBERS": 3}.items():
-        monkeypatch.setattr(training, name, value)
+    monkeypatch.setattr(training, "_TEAM_MEMBERS", 3)
+    monkeypatch.setattr(distributed, "_STEPS_PER_LAP", 3)
+    monkeypatch.setattr(distributed, "_FAN_IN", 4)
     across = replace(within)
     pd.testing.assert_frame_equal(ordered(across.candidates), expected[0], check_exact=True)
     pd.testing.assert_frame_equal(ordered(across.scores()), expected[1], check_exact=True)
@@ -88,8 +89,7 @@ def test_fold_scores_are_the_aucs_of_each_fold_held_out(datasets):
     reported = study.candidates.where("dataset = 'numbers'").first()["fold_aucs"]
 
     fits = study.problems.selectExpr("*", "'searched' AS model", "0 AS candidate", "1 AS held_fold")
-    scores = training.score(study.blocks.frame, training.train(study.blocks, fits, study.recipes))
-    scores = scores.where("dataset = 'numbers'").toPandas()
-    in_fold = study.examples.rows.where("dataset = 'numbers' AND folds[0] = 1").toPandas()
-    assert sorted(scores["row_no"]) == sorted(in_fold["row_no"])
+    scores = training.score(study.blocks.frame, training.train(study.blocks, fits, study.recipes), in_sample=True)
+    in_fold = study.examples.rows.where("dataset = 'numbers' AND folds[0] = 1")
+    scores = scores.join(in_fold, ["dataset", "split", "row_no"], "left_semi").toPandas()
     assert reported[1] == pytest.approx(pairwise_auc(scores["label"], scores["score"]))
