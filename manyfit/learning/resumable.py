@@ -13,7 +13,7 @@ from manyfit.learning.results import on_test_rows
 from manyfit.learning.training import score
 from manyfit.learning.tuning import Study
 from manyfit.operators.ordering import with_positions
-from manyfit.operators.partitioning import measured_lookup_table
+from manyfit.operators.partitioning import lookup_table, measured_lookup_table
 from manyfit.sources.datasets import TEST, Datasets, in_split
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty
@@ -37,7 +37,7 @@ class ResumableRun:
         """The saved probabilities of the finished datasets, with the `attempt` that saved them."""
         schema = f"dataset string, row_no bigint, {PROBABILITY} double, save_id string"
         saved = read_or_empty(self.spark, f"{self.path}/predictions", schema)
-        return saved.join(self.finished(), ["dataset", "save_id"]).drop("save_id")
+        return saved.join(lookup_table(self.finished()), ["dataset", "save_id"]).drop("save_id")
 
     def attempt(
         self,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from manyfit.functions.scores import is_valid, valid
 from manyfit.operators.metrics import auc, macro_average
-from manyfit.operators.partitioning import spread
+from manyfit.operators.partitioning import lookup_table, spread
 from manyfit.sources.datasets import TEST, in_split, labelled
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.tables import read_table
@@ -78,7 +78,8 @@ class Competition:
 
     def graded(self, submissions: DataFrame) -> DataFrame:
         """The graded standing values of these submissions. Other uploads are dropped before any shuffle."""
-        return grade(standing_values(self.uploads.join(submissions, "submission_id", "left_semi")), self.label_rows)
+        wanted = lookup_table(submissions.select("submission_id"))
+        return grade(standing_values(self.uploads.join(wanted, "submission_id", "left_semi")), self.label_rows)
 
     def dataset_aucs(self, submissions: DataFrame, *boards: str) -> DataFrame:
         on_board = self.graded(submissions).where(F.col("board").isin(*boards))

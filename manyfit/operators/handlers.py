@@ -159,7 +159,7 @@ class SplitPreparation:
 
         plans = self.statistics.groupBy("dataset", "split").agg(collect_sorted("col_no", "kind", "stats").alias("plan"))
         parsed = F.coalesce(F.zip_with("cells", "plan", parse), F.array())
-        rows = rows.join(plans, ["dataset", "split"], "left").withColumn("parsed", parsed)
+        rows = rows.join(lookup_table(plans), ["dataset", "split"], "left").withColumn("parsed", parsed)
         return rows.select(*keys, F.inline(F.array(*map(view, pairs))))
 
 

@@ -44,15 +44,17 @@ class Preprocessor:
         """Fit on exactly `rows`, using the features that `kinds` calls numeric or categorical."""
         if fill not in ("median", "mean"):
             raise ValueError(f"unknown fill {fill!r}")
-        feature = [*keys, "col_no"]
         used = kinds.where(has_kind(NUMERIC, CATEGORICAL)).select(*FEATURE, "kind", "inferred_kind")
         cells = explode_cells(rows).join(lookup_table(used), FEATURE)
 
+        # Each kind has its own passes. Spark skips those of a kind that has no features.
+        feature = [*keys, "col_no"]
+        typed = [*feature, "kind", "inferred_kind"]
         texts = cells.where(has_kind(CATEGORICAL)).withColumn("category", category_text())
-        categories = materialize(count_categories(texts, feature))
-        features = _fit_numbers(cells, feature, fill, standardize)
-        features = features.join(summarize_categories(categories, feature), feature, "left")
-        return cls(tuple(keys), lookup_table(_lay_out(features, keys)), categories)
+        categories = materialize(count_categories(texts, typed))
+        numeric = _fit_numbers(cells.where(has_kind(NUMERIC)), feature, fill, standardize)
+        features = numeric.unionByName(summarize_categories(categories, typed), allowMissingColumns=True)
+        return cls(tuple(keys), lookup_table(_lay_out(features, keys)), categories.drop("kind", "inferred_kind"))
 
     def save(self, path: str) -> None:
         self.features.write.mode("overwrite").parquet(f"{path}/features")
@@ -103,32 +105,25 @@ class Preprocessor:
         fitted = ("col_no", "kind", "inferred_kind", "fill_number", "centre", "divisor", "fill_text")
         plans = self.features.groupBy(*self.keys).agg(collect_sorted("input_no", *fitted).alias("plan"))
         inputs = F.coalesce(F.transform("plan", convert), F.array())
-        return rows.join(plans, list(self.keys), "left").withColumn("inputs", inputs).drop("cells", "plan")
+        planned = rows.join(lookup_table(plans), list(self.keys), "left")
+        return planned.withColumn("inputs", inputs).drop("cells", "plan")
 
 
 def _fit_numbers(cells: DataFrame, feature: Sequence[str], fill: str, standardize: bool) -> DataFrame:
-    """A row for every used feature; the fitted values are null for categorical ones."""
-    numbers = cells.withColumn("number", F.when(has_kind(NUMERIC), F.col("number")))
-    fitted = numbers.groupBy(*feature, "kind", "inferred_kind").agg(moments("number").alias("stats"))
+    fitted = cells.groupBy(*feature).agg(moments("number").alias("stats"))
     if fill == "median":
-        fitted = fitted.join(exact_medians(numbers, feature, "number", {"fill_number": "true"}), feature, "left")
+        fitted = fitted.join(exact_medians(cells, feature, "number", {"fill_number": "true"}), feature)
     else:
         fitted = fitted.withColumn("fill_number", F.col("stats.mean"))
-    centre, divisor = after_filling(F.col("stats"), F.col("fill_number")) if standardize else (0.0, 1.0)
-    return fitted.select(
-        *feature,
-        "kind",
-        "inferred_kind",
-        "fill_number",
-        F.when(has_kind(NUMERIC), centre).alias("centre"),
-        F.when(has_kind(NUMERIC), divisor).alias("divisor"),
-    )
+    centre, divisor = after_filling(F.col("stats"), F.col("fill_number")) if standardize else (F.lit(0.0), F.lit(1.0))
+    kinds = (F.lit(NUMERIC).alias(name) for name in ("kind", "inferred_kind"))
+    return fitted.select(*feature, *kinds, "fill_number", centre.alias("centre"), divisor.alias("divisor"))
 
 
 def _lay_out(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     header = f"PARTITION BY {', '.join(keys)}"
     in_order = f"{header} ORDER BY kind = '{CATEGORICAL}', col_no"
-    sized = features.withColumn("n_slots", F.expr(f"IF(kind = '{NUMERIC}', 1, coalesce(arity, 0))")).drop("arity")
+    sized = features.withColumn("n_slots", F.expr("coalesce(arity, 1)")).drop("arity")
     return sized.selectExpr(
         "*",
         f"row_number() OVER ({in_order}) - 1 AS input_no",

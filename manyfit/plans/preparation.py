@@ -55,8 +55,8 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training category with its number, its one-hot column and that column's name."""
     datasets = Datasets.read(spark, data_dir)
     encoder = _fit_onehot(datasets)
-    categories = encoder.vocabulary.join(encoder.features, FEATURE).join(datasets.features, FEATURE)
-    return categories.selectExpr(
+    named = lookup_table(encoder.features.join(datasets.features, FEATURE))
+    return encoder.vocabulary.join(named, FEATURE).selectExpr(
         *FEATURE,
         "category",
         "category_no",

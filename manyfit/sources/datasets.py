@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.functions.cells import fit_to_width, number, one_of, present
-from manyfit.operators.partitioning import spread
+from manyfit.operators.partitioning import lookup_table, spread
 from manyfit.sources.tables import read_table
 
 TRAIN, TEST = "train", "test"
@@ -65,7 +65,7 @@ def in_split(*splits: str) -> Column:
 
 def conform_rows(feature_rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Keep the training and test rows of listed datasets and fit their cells to the header. Works on streams."""
-    widths = headers.select("dataset", F.size("column_names").alias("width"))
+    widths = lookup_table(headers.select("dataset", F.size("column_names").alias("width")))
     listed = feature_rows.where(in_split(TRAIN, TEST)).join(widths, "dataset")
     return listed.select(*ROW, fit_to_width(F.col("cells"), F.col("width")).alias("cells"))
 

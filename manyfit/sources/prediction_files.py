@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from manyfit.functions.scores import valid
 from manyfit.operators.ordering import ROW_SLICES, with_positions
-from manyfit.sources.stored_tables import empty_table
 from manyfit.sources.text_lines import read_numbered_lines
 from manyfit.storage import Folder
 
@@ -56,9 +55,7 @@ def write_predictions(predictions: DataFrame, path: str, lines_per_file: int = L
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read written files back as `dataset`, `line_no` from 0 after the header, and the probability."""
-    if not Folder(spark, path).has(f"*/{PREDICTION_FILE}"):
-        return empty_table(spark, f"dataset string, line_no bigint, {PROBABILITY} double")
-    lines = read_numbered_lines(spark, f"{path}/*/{PREDICTION_FILE}").where("line_no > 0")
+    lines = read_numbered_lines(spark, path, [PREDICTION_FILE]).where("line_no > 0")
     name = F.substring_index("folder", "@", 1)
     first_line = F.coalesce(F.get(F.split("folder", "@"), 1).cast("bigint"), F.lit(0))
     dataset = F.when(name.startswith("~"), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)

@@ -9,10 +9,6 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at `path`, or no rows if nothing has been written there yet."""
     if Folder(spark, path).has("*"):
         return spark.read.schema(schema).parquet(path)
-    return empty_table(spark, schema)
-
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 

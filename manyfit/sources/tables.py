@@ -39,5 +39,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, data_dir).has_file(f"{name}.parquet"):
         # A file stream watches folders, so a single-file table is picked out of the folder that holds it.
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(str(data_dir))
     return reader.parquet(table_path(data_dir, name))

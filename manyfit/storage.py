@@ -57,7 +57,7 @@ class Folder:
         self._context = spark.sparkContext
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
-        self._root = self._new_path(path)
+        self._root = self._new_path(str(path))
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property

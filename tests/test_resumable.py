@@ -5,7 +5,19 @@ from manyfit.learning.problems import FittedPreparation
 from manyfit.learning.results import on_test_rows
 from manyfit.learning.resumable import ResumableRun
 from manyfit.learning.tuning import Study
+from manyfit.plans.modelling import resume_training_run
 from manyfit.sources.datasets import Datasets
+from tests import learnable_tables
+from tests.support import mean_auc
+
+
+def test_the_drill_saves_each_dataset_in_one_of_two_attempts(spark, learnable_dir):
+    labels = learnable_tables.frame("label_rows").query("split == 'test'")
+    rows = resume_training_run(spark, learnable_dir).toPandas().merge(labels, validate="one_to_one")
+    assert len(rows) == len(labels)
+    assert (rows["attempt"].isna() == rows["dataset"].isin(learnable_tables.UNTRAINABLE)).all()
+    assert set(rows["attempt"].dropna()) == {1, 2} and rows.groupby("dataset")["attempt"].nunique().max() == 1
+    assert mean_auc(rows[rows["dataset"].isin(learnable_tables.LEARNABLE)], "y_predict_proba") > 0.8
 
 
 def test_a_stopped_run_finishes_like_an_uninterrupted_one(spark, learnable_dir, tmp_path):
