@@ -18,7 +18,6 @@ from manyfit.functions.scaling import minmax, moments, standardize
 from manyfit.operators.kinds import CATEGORICAL, NUMERIC, first_row_kinds, has_kind
 from manyfit.operators.ordering import with_positions
 from manyfit.operators.partitioning import lookup_table
-from manyfit.operators.vectors import sparse_rows
 from manyfit.sources.datasets import FEATURE, ROW, TEST, TRAIN, Datasets, explode_cells, in_split
 
 NONE, STANDARDIZE, MINMAX, ONEHOT, NATIVE = "none", "standardize", "minmax", "onehot", "native"
@@ -134,7 +133,12 @@ class SplitPreparation:
         else:
             cells = self.cells.withColumns({"slot": F.col("col_no"), "width": F.col("col_no") + 1})
         entries = F.when(has_kind(NUMERIC), entry(handlers.numeric)).otherwise(entry(handlers.categorical))
-        return sparse_rows(cells.withColumn("entry", entries), ROW)
+        return (
+            cells.withColumn("pair", F.when(F.isnotnull("slot"), F.struct("slot", entries.alias("entry"))))
+            .groupBy(*ROW)
+            .agg(F.expr("coalesce(max(width), 0) AS n_slots"), F.expr("sort_array(collect_list(pair)) AS pairs"))
+            .selectExpr(*ROW, "n_slots", "pairs.slot AS slots", "pairs.entry AS entries")
+        )
 
     def model_inputs(self, rows: DataFrame, pairs: Sequence[Handlers]) -> DataFrame:
         """`rows` once per handler pair (their `view`), with `inputs` in place of `cells`, one per feature.

@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manyfit.functions.arrays import collect_sorted
+from manyfit.functions.arrays import collect_sorted, positions
 from manyfit.functions.cells import category_code, number
 from manyfit.functions.scaling import after_filling, moments
 from manyfit.operators.categories import count_categories, number_categories, summarize_categories
@@ -71,31 +71,55 @@ class Preprocessor:
         """The categories with their `category_no`."""
         return lookup_table(number_categories(self.categories, [*self.keys, "col_no"]))
 
-    def encode_cells(self, rows: DataFrame) -> DataFrame:
-        """The cells of `rows`, filled and scaled or given a `category_no`, with their `slot` and `entry`.
+    def index_categories(self, rows: DataFrame) -> DataFrame:
+        """The categorical cells of `rows`, filled, with their feature's layout and a `category_no`, null if unseen."""
+        return self._indexed(explode_cells(rows)).where(has_kind(CATEGORICAL))
 
-        A category that fitting never saw has neither number nor slot. Cells of unused features stay, with a null
-        `kind`, so that no row is lost for lack of usable features.
+    def sparse_rows(self, rows: DataFrame) -> DataFrame:
+        """Replace `cells` by ascending `slots` and their `entries`, out of `n_slots`.
+
+        A category that fitting never saw sets no slot and counts in `n_unseen`. Only categorical cells leave their
+        row to be looked up. The first cell always stays, and carries the numbers and any row without categories.
         """
-        feature = [*self.keys, "col_no"]
-        return (
-            explode_cells(rows, keep_empty_rows=True)
-            .join(self.features, feature, "left")
-            .withColumn("category", F.when(has_kind(CATEGORICAL), F.coalesce(category_text(), "fill_text")))
-            .join(self.vocabulary, [*feature, "category"], "left")
-            .selectExpr(
-                "*",
-                f"first_slot + IF(kind = '{NUMERIC}', 0, category_no) AS slot",
-                f"IF(kind = '{NUMERIC}', (coalesce(number, fill_number) - centre) / divisor, 1) AS entry",
+        first_cell = "coalesce(col_no, 0) = 0"
+        with_numbers = self._with_inputs(rows, self.features.where(has_kind(NUMERIC)))
+        keys = rows.drop("cells").columns
+        gathered = (
+            self._indexed(explode_cells(with_numbers, keep_empty_rows=True))
+            .where(has_kind(CATEGORICAL) | F.expr(first_cell))
+            .withColumn("inputs", F.expr(f"IF({first_cell}, inputs, NULL)"))
+            .groupBy(*keys)
+            .agg(
+                F.expr("flatten(collect_list(inputs)) AS numbers"),
+                F.expr("sort_array(collect_list(first_slot + category_no)) AS hot_slots"),
+                F.expr("coalesce(sum(n_slots), 0) AS n_categories"),
+                F.expr("int(count(kind) - count(category_no)) AS n_unseen"),
             )
         )
+        return gathered.select(
+            *keys,
+            F.expr("int(size(numbers) + n_categories) AS n_slots"),
+            F.concat(positions(F.size("numbers")), "hot_slots").alias("slots"),
+            F.expr("concat(numbers, array_repeat(1D, size(hot_slots))) AS entries"),
+            "n_unseen",
+        )
 
     def model_inputs(self, rows: DataFrame) -> DataFrame:
         """Replace `cells` by `inputs`: per used feature its filled and scaled number, or its category's code.
 
         Rows are converted in place, with no need for the vocabulary, which can be as large as the data.
         """
+        return self._with_inputs(rows, self.features).drop("cells")
+
+    def _indexed(self, cells: DataFrame) -> DataFrame:
+        feature = [*self.keys, "col_no"]
+        return (
+            cells.join(self.features.where(has_kind(CATEGORICAL)), feature, "left")
+            .withColumn("category", F.when(has_kind(CATEGORICAL), F.coalesce(category_text(), "fill_text")))
+            .join(self.vocabulary, [*feature, "category"], "left")
+        )
 
+    def _with_inputs(self, rows: DataFrame, features: DataFrame) -> DataFrame:
         def convert(feature: Column) -> Column:
             cell = F.get("cells", feature["col_no"])
             scaled = (F.coalesce(number(cell), feature["fill_number"]) - feature["centre"]) / feature["divisor"]
@@ -103,10 +127,9 @@ class Preprocessor:
             return F.when(feature["kind"] == NUMERIC, scaled).otherwise(category_code(category))
 
         fitted = ("col_no", "kind", "inferred_kind", "fill_number", "centre", "divisor", "fill_text")
-        plans = self.features.groupBy(*self.keys).agg(collect_sorted("input_no", *fitted).alias("plan"))
+        plans = features.groupBy(*self.keys).agg(collect_sorted("input_no", *fitted).alias("plan"))
         inputs = F.coalesce(F.transform("plan", convert), F.array())
-        planned = rows.join(lookup_table(plans), list(self.keys), "left")
-        return planned.withColumn("inputs", inputs).drop("cells", "plan")
+        return rows.join(lookup_table(plans), list(self.keys), "left").withColumn("inputs", inputs).drop("plan")
 
 
 def _fit_numbers(cells: DataFrame, feature: Sequence[str], fill: str, standardize: bool) -> DataFrame:

@@ -1,28 +1,11 @@
-"""Prepared cells gathered back into one vector per row."""
-
-from collections.abc import Sequence
+"""Prepared rows in the form that Spark ML estimators take."""
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
-def sparse_rows(cells: DataFrame, keys: Sequence[str], *extras: Column) -> DataFrame:
-    """Gather the `slot` and `entry` of cells into ascending `slots` and their `entries`, out of `n_slots`.
-
-    A cell without a slot sets nothing. Its `width` is the number of slots of the whole row.
-    """
-    # The pair is built before the aggregation, where generated code does it several times faster.
-    paired = cells.withColumn("pair", F.expr("IF(slot IS NULL, NULL, struct(slot, entry))"))
-    rows = paired.groupBy(*keys).agg(
-        F.expr("coalesce(max(width), 0) AS n_slots"), F.expr("sort_array(collect_list(pair)) AS pairs"), *extras
-    )
-    added = rows.drop(*keys, "n_slots", "pairs").columns
-    return rows.selectExpr(*keys, "n_slots", "pairs.slot AS slots", "pairs.entry AS entries", *added)
-
-
 def as_ml_vectors(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Replace `n_slots`, `slots` and `entries` by a `features` vector for Spark ML. Null entries become NaN."""
     others = rows.drop("n_slots", "slots", "entries").schema

@@ -10,9 +10,9 @@ from manyfit.operators.partitioning import lookup_table
 from manyfit.operators.preprocessor import Preprocessor
 from manyfit.operators.quantiles import exact_medians
 from manyfit.operators.splits import with_ordered_folds
-from manyfit.operators.vectors import sparse_rows
 from manyfit.sources.datasets import FEATURE, ROW, TEST, Datasets, explode_cells, in_split, training_labels
 from manyfit.sources.outputs import Output
+from manyfit.storage import materialize
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,7 @@ def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's mode-filled categories as the slots that are 1. Unseen categories set none and are counted."""
     datasets = Datasets.read(spark, data_dir)
-    unseen = F.count_if(has_kind(CATEGORICAL) & F.col("slot").isNull()).cast("int").alias("n_unseen")
-    rows = sparse_rows(_fit_onehot(datasets).encode_cells(datasets.rows), ROW, unseen)
+    rows = _fit_onehot(datasets).sparse_rows(datasets.rows)
     return rows.drop("entries").withColumnRenamed("slots", "hot_slots")
 
 
@@ -78,8 +77,7 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mode-filled categories as stable codes below the feature's arity; unseen ones get the arity itself."""
     datasets = Datasets.read(spark, data_dir)
     preprocessor = Preprocessor.fit(datasets.training_rows, inferred_kinds(datasets), fill="mean")
-    cells = preprocessor.encode_cells(datasets.rows).where(has_kind(CATEGORICAL))
-    return cells.selectExpr(
+    return preprocessor.index_categories(datasets.rows).selectExpr(
         *ROW, "col_no", "input_no", "coalesce(category_no, n_slots) AS category_no", "n_slots AS arity"
     )
 
@@ -88,7 +86,7 @@ def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as one sparse vector: median-filled, standardised numbers, then one-hot categories."""
     datasets = Datasets.read(spark, data_dir)
     preprocessor = Preprocessor.fit(datasets.training_rows, inferred_kinds(datasets))
-    return sparse_rows(preprocessor.encode_cells(datasets.rows), ROW)
+    return preprocessor.sparse_rows(datasets.rows).drop("n_unseen")
 
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -129,7 +127,7 @@ def fold_fit_statistics(spark: SparkSession, data_dir: str, n_folds: int = 5) ->
     """
     datasets = Datasets.read(spark, data_dir)
     numeric = _features_of_kind(datasets, NUMERIC)
-    folds = with_ordered_folds(training_labels(datasets.label_rows), {"fold": n_folds})
+    folds = materialize(with_ordered_folds(training_labels(datasets.label_rows), {"fold": n_folds}))
     cells = explode_cells(datasets.training_rows.join(folds, ["dataset", "row_no"])).join(numeric, FEATURE)
     outside = [f"fold <> {fold}" for fold in range(n_folds)]
 
