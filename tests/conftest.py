@@ -22,11 +22,6 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables.build())
@@ -38,8 +33,12 @@ def learnable_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def data_dirs(awkward_dir, tmp_path_factory) -> dict[str, str]:
+    return {
+        "awkward": awkward_dir,
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+    }
 
 
 @pytest.fixture

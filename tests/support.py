@@ -1,6 +1,10 @@
 """Helpers to build input tables and to compare results."""
 
 import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -22,6 +26,23 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def computed_ahead(compute: Callable, calls: Iterable[tuple]) -> Iterator[Callable]:
+    """`compute` with each of `calls` made only once, and started early in the background.
+
+    On small tables a plan mostly waits for planning, so running several at a time shortens the suite.
+    """
+    with ThreadPoolExecutor(5) as pool:
+        futures = {arguments: pool.submit(compute, *arguments) for arguments in calls}
+
+        @cache
+        def result(*arguments):
+            return compute(*arguments) if futures[arguments].cancel() else futures[arguments].result()
+
+        yield result
+        pool.shutdown(cancel_futures=True)
+
+
 def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])

@@ -13,7 +13,7 @@ import pytest
 from manyfit.functions.cells import BOOLEAN_SPELLINGS, MISSING_SPELLINGS
 from manyfit.plans import files
 from tests import awkward_tables
-from tests.support import as_tuples, assert_same_rows, write_tables
+from tests.support import as_tuples, assert_same_rows, computed_ahead, write_tables
 
 SPLITS = {"X_train.csv": "train", "X_test.csv": "test"}
 INPUTS = ("X_train.csv", "y_train.csv", "X_test.csv")
@@ -148,10 +148,10 @@ def expected_rows(plan, data_dir: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("plan", EXPECTED)
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir", "sample_dir"])
-def test_plan_matches_plain_reading(spark, request, tables, plan):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(as_tuples(plan(spark, data_dir).toArrow()), expected_rows(plan, data_dir))
+def test_plan_matches_plain_reading(spark, data_dirs, plan):
+    with computed_ahead(lambda data_dir: plan(spark, data_dir).toArrow(), zip(data_dirs.values())) as run:
+        for data_dir in data_dirs.values():
+            assert_same_rows(as_tuples(run(data_dir)), expected_rows(plan, data_dir))
 
 
 def test_tree_on_disk_reads_like_the_archived_tree(spark, settings, tmp_path):

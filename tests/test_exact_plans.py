@@ -2,24 +2,30 @@
 
 import importlib
 import importlib.util
+from itertools import product
 
 import pytest
 
 from manyfit.__main__ import find_plans
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, computed_ahead, run_sql
 
 
-def stated_plans():
-    for name, plan in find_plans().items():
-        module = f"{plan.__module__}_sql"
-        if importlib.util.find_spec(module) and (sql := getattr(importlib.import_module(module), name.upper(), None)):
-            yield pytest.param(plan, sql, id=name)
+def statement_of(plan) -> str | None:
+    module = f"{plan.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), plan.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("plan, sql", list(stated_plans()))
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir", "sample_dir"])
-def test_plan_matches_sql(spark, request, tables, plan, sql):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(data_dir, sql)
-    assert expected.num_rows or tables == "empty_dir"
-    assert_same_table(plan(spark, data_dir).toArrow(), expected)
+CASES = list(product(["awkward", "empty", "sample"], filter(statement_of, find_plans().values())))
+
+
+@pytest.fixture(scope="module")
+def run(spark, data_dirs):
+    with computed_ahead(lambda tables, plan: plan(spark, data_dirs[tables]).toArrow(), CASES) as result:
+        yield result
+
+
+@pytest.mark.parametrize("tables, plan", CASES)
+def test_plan_matches_sql(run, data_dirs, tables, plan):
+    expected = run_sql(data_dirs[tables], statement_of(plan))
+    assert expected.num_rows or tables == "empty"
+    assert_same_table(run(tables, plan), expected)

@@ -17,9 +17,9 @@ def assert_is_minimum(inputs: np.ndarray, labels: np.ndarray, coefficients: np.n
     assert log_loss == pytest.approx(-np.log(np.where(labels == 1, p, 1 - p)).mean())
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir", "sample_dir"])
-def test_blend_weights_minimise_the_penalised_loss(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
+def test_blend_weights_minimise_the_penalised_loss(spark, data_dirs, tables):
+    data_dir = data_dirs[tables]
     meta = run_sql(data_dir, META_FEATURE_TABLE).to_pandas().query("complete and label in (0, 1)")
     usable = {name: rows for name, rows in meta.groupby("dataset") if 10 <= rows["label"].sum() <= len(rows) - 10}
     blends = blending.logistic_stacker_weights(spark, data_dir).collect()
