@@ -21,6 +21,7 @@ _GRAIN = 2.0**-20
 # Holdout AUC for early stopping is read from class counts over this many bins of the margin range [-8, 8].
 _MARGIN_BINS = 4096
 
+# Each kind of random draw has a generator of its own.
 _ROW_DRAW, _WEIGHT_DRAW, _COLUMN_DRAW, _LEVEL_DRAW = range(4)
 
 
@@ -30,6 +31,7 @@ class TreeSettings:
 
     With `bagged`, trees fit the labels of a bootstrap sample instead of correcting each other, as in a forest.
     With `stop_on`, the fit ends `patience` trees after its best holdout value and keeps the trees up to that one.
+    `stream` tells apart fits that share a `seed` but need different random draws.
     Members of a team must agree in `symmetric`, `bagged` and `stop_on`.
     """
 
@@ -83,7 +85,12 @@ class _Rows:
 
 
 class TreeLearner:
-    """Each part is a grove. The first one of a boosted team has only roots, which hold the prior log-odds."""
+    """Each part is a grove. The first one of a boosted team has only roots, which hold the prior log-odds.
+
+    Besides what every `Learner` stores, `state` holds the `grove` being grown with its `open` nodes and their
+    `owner`; per member whether it is `active`, its `best` holdout value, the `columns` that its current tree may
+    use and the `room` left for splits; and `n_parts`, which also counts parts that have left `parts`.
+    """
 
     def __init__(self, members: Sequence[TreeSettings], encodings: np.ndarray, n_levels: np.ndarray):
         self.members, self.style, self.encodings, self.n_levels = members, members[0], encodings, n_levels
@@ -190,6 +197,7 @@ class TreeLearner:
         if self.style.bagged:
             weight *= self._draw(lambda rng: rng.poisson(size=n_rows), _WEIGHT_DRAW, block.block_no)
         elif each.bagging_temperature.any():
+            # A Bayesian bootstrap: exponential weights, raised to the temperature.
             log_draws = self._draw(lambda rng: -rng.gumbel(size=n_rows), _WEIGHT_DRAW, block.block_no)
             weight *= np.exp(log_draws * each.bagging_temperature[:, None])
         chosen = np.flatnonzero(weight)

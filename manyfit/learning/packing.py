@@ -131,6 +131,7 @@ def _bin(column: np.ndarray, values: np.ndarray, ordered: bool) -> np.ndarray:
 
 
 def _rescale(column: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Centre and scale by the input's quantiles; missing values land on the centre."""
+    """Centre and scale by the input's levels, without the extremes if there are many. Gaps land on the centre."""
+    values = values[1:-1] if len(values) > 8 else values
     with np.errstate(all="ignore"):
         return np.clip(np.nan_to_num((column - values.mean()) / (values.std() or 1.0)), -_CLIP, _CLIP)

@@ -19,6 +19,8 @@ from manyfit.storage import Folder
 
 @dataclass(frozen=True)
 class Scorer:
+    """The fills and scaling, the `levels` that inputs are binned by, and the `models`, each a table by dataset."""
+
     preprocessor: Preprocessor
     levels: DataFrame
     models: DataFrame

@@ -57,12 +57,9 @@ def approx_auc(scored: DataFrame, keys: Sequence[str], error: float = 0.005) ->
     """
     n_points = round(2 / error)
     shares = f"array({', '.join(f'{(point + 0.5) / n_points}D' for point in range(n_points))})"
-    sketches = scored.groupBy(*keys).agg(
-        *class_counts(),
-        F.array(
-            *(F.expr(f"percentile_approx(IF(label = {y}, score, NULL), {shares}, {round(10 / error)})") for y in (0, 1))
-        ).alias("quantiles"),
-    )
+    accuracy = round(10 / error)
+    quantiles = (F.expr(f"percentile_approx(IF(label = {y}, score, NULL), {shares}, {accuracy})") for y in (0, 1))
+    sketches = scored.groupBy(*keys).agg(*class_counts(), F.array(*quantiles).alias("quantiles"))
     sizes = F.struct("n_positive", "n_negative").alias("sizes")
     classes = sketches.select(*keys, sizes, F.posexplode("quantiles").alias("label", "scores"))
     points = classes.select(*keys, "sizes", "label", F.explode("scores").alias("score"))

@@ -144,12 +144,10 @@ def _fit_numbers(cells: DataFrame, feature: Sequence[str], fill: str, standardiz
 
 
 def _lay_out(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    header = f"PARTITION BY {', '.join(keys)}"
-    in_order = f"{header} ORDER BY kind = '{CATEGORICAL}', col_no"
+    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY kind = '{CATEGORICAL}', col_no"
     sized = features.withColumn("n_slots", F.expr("coalesce(arity, 1)")).drop("arity")
     return sized.selectExpr(
         "*",
         f"row_number() OVER ({in_order}) - 1 AS input_no",
         f"int(sum(n_slots) OVER ({in_order}) - n_slots) AS first_slot",
-        f"int(sum(n_slots) OVER ({header})) AS width",
     )

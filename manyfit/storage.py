@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +79,8 @@ class Folder:
         return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
     def write_text(self, path: str, text: str) -> None:
-        self._hadoop.FileUtil.write(self._files, self._below(path), text.encode())
+        with closing(self._files.create(self._below(path))) as stream:
+            stream.write(text.encode())
 
     def publish(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of any earlier version."""

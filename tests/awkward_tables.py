@@ -8,7 +8,7 @@ ODD_CELLS = [
     *(None, "", "NA", "n/a", "nan", "None", "#N/A N/A", "-1.#IND", "na", " NA", " "),
     *("1", "1.0", "01", " 2 ", "+3.", ".5", "-0", "0", "1e3", "1E-3", "16777217", "1e39"),
     *("1e999", "Infinity", "1d", "0x1", "1\n", "\t1", "1,5", "٣"),
-    *("True", "false", "a", "A", "a ", "é", "é", "￿", "😀", "10", "9"),
+    *("True", "false", "a", "A", "a ", "é", "e\u0301", "\uffff", "😀", "10", "9"),
 ]
 ODD_SCORES = [None, nan, inf, -0.1, 1.5, 0.0, 1.0, 0.5, 0.5, 1e-20]
 
@@ -91,7 +91,7 @@ def _features(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 def csv_files(rng: random.Random) -> list[tuple]:
     """Sound folders, folders with one defect each, and files of random CSV punctuation."""
     sound = {
-        "X_train.csv": '﻿"a,b",a,a\r\n1,"x""y",True\r\n\r\n"",NA\n2.5,"two\n\nlines\r\n",false',
+        "X_train.csv": '\ufeff"a,b",a,a\r\n1,"x""y",True\r\n\r\n"",NA\n2.5,"two\n\nlines\r\n",false',
         "y_train.csv": "y\n1.0\n\n 0\n1\n",
         "X_test.csv": '"a,b",a,a\n9223372036854775808,5"6,\r\r\n7,z,TRUE\n',
         "y_predict.csv": 'y_predict_proba\n0\n"1e-1"\n',

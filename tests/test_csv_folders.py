@@ -24,7 +24,7 @@ def parse(text: str | None) -> tuple[list, list] | None:
     if text is None:
         return None
     records, fields, field, state = [], [], "", "start"
-    for token in [*re.findall(r"\r\n|.", text.removeprefix("﻿"), re.DOTALL), "\n"]:
+    for token in [*re.findall(r"\r\n|.", text.removeprefix("\ufeff"), re.DOTALL), "\n"]:
         if state == "quoted":
             field, state = (field, "closed") if token == '"' else (field + token, state)
         elif token == '"' and state != "plain":
