@@ -1,6 +1,6 @@
 """From raw datasets to training examples: choosing rows, dealing holdouts and folds, and preparing inputs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -74,16 +74,20 @@ def assign_roles(
 class FittedPreparation:
     """Inputs from a `Preprocessor` that sees only the training rows of each problem outside its holdout.
 
-    `declared` lets the owner's list of categorical features overrule the inferred kinds.
+    `declared` lets the owner's list of categorical features overrule the inferred kinds. `to_views` repeats rows
+    under several views, each with a holdout and a preparation of its own; the rows are still stored only once.
     """
 
     fill: Literal["median", "mean"] = "median"
     standardize: bool = True
     categories: Literal["onehot", "native"] = ONEHOT
     declared: bool = False
+    to_views: Callable[[DataFrame], DataFrame] | None = None
 
     def fit(self, datasets: Datasets, rows: DataFrame) -> tuple[Preprocessor, Examples]:
         rows = spread(materialize(rows), "row_no")
+        if self.to_views:
+            rows = self.to_views(rows)
         kinds = declared_kinds(datasets) if self.declared else inferred_kinds(datasets)
         fitting = rows.where(f"split = '{TRAIN}' AND NOT holdout")
         preprocessor = Preprocessor.fit(fitting, kinds, PROBLEM, self.fill, self.standardize)
