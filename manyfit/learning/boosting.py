@@ -29,6 +29,7 @@ _ROW_DRAW, _WEIGHT_DRAW, _COLUMN_DRAW, _LEVEL_DRAW = range(4)
 class TreeSettings:
     """Trees grow level by level. `leaves` limits their size, best gains first; `symmetric` gives a level one split.
 
+    A node that weighs less than two leaves of `min_leaf_weight` is not split, even in a symmetric tree.
     With `bagged`, trees fit the labels of a bootstrap sample instead of correcting each other, as in a forest.
     With `stop_on`, the fit ends `patience` trees after its best holdout value and keeps the trees up to that one.
     `stream` tells apart fits that share a `seed` but need different random draws.
@@ -230,7 +231,7 @@ class TreeLearner:
 
         state.room -= np.bincount(owner[accepted], minlength=len(self.members))
         growing = (state.active & (state.room > 0) & (each.depth > depth_of(grove)))[owner, None]
-        heavy = splits.children[1] >= (_GRAIN if self.style.symmetric else 2 * rule.min_leaf_weight)
+        heavy = splits.children[1] >= 2 * rule.min_leaf_weight
         opened = np.flatnonzero((growing & heavy)[accepted])
         state.open, state.owner = first_child + opened, owner[accepted][opened // 2]
         if not len(opened):
