@@ -129,7 +129,8 @@ def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     symbols = _PairIndex(symbols, offsets, vocabulary.merges).merge_all()
 
     remains = symbols != _NONE
-    ids, id_offsets = from_lists(to_lists(symbols[remains], offsets_of(sums(remains, offsets))).take(pre_tokens.indices))
+    encodings = to_lists(symbols[remains], offsets_of(sums(remains, offsets)))
+    ids, id_offsets = from_lists(encodings.take(pre_tokens.indices))
     return to_lists(ids, id_offsets[np.searchsorted(starts, text_offsets)])
 
 
@@ -151,7 +152,7 @@ class _PairIndex:
         # Links across the ends of a pre-token lead to one extra position that holds no symbol.
         self.outside = len(symbols)
         self.symbols = np.append(symbols, np.int32(_NONE))
-        positions = np.arange(len(self.symbols), dtype=np.int32)
+        positions = np.arange(len(self.symbols))
         self.following, self.preceding = positions + 1, positions - 1
         self.following[offsets - 1] = self.preceding[offsets] = self.outside
 
@@ -171,10 +172,11 @@ class _PairIndex:
             positions = np.concatenate(self.occurrences.pop(rank))
             positions = positions[self.rank_at[positions] == rank]
             if len(positions):
-                self._merge(positions, *self.merges[rank])
+                self._merge(positions, rank)
         return self.symbols[: self.outside]
 
-    def _merge(self, positions: np.ndarray, left: int, right: int, merged: int) -> None:
+    def _merge(self, positions: np.ndarray, rank: int) -> None:
+        left, right, merged = self.merges[rank]
         if left == right:
             # Pairs overlap in a run of one symbol. Every other one merges, from the left.
             positions = np.sort(positions)
@@ -187,8 +189,7 @@ class _PairIndex:
         self.following[positions] = self.following[absorbed]
         self.preceding[self.following[positions]] = positions
         before = self.preceding[positions]
-        twice = self.symbols[before] == merged
-        self._index(np.union1d(before, positions) if twice.any() else np.concatenate([before, positions]))
+        self._index(np.concatenate([before[self.rank_at[before] != rank], positions]))
 
     def _index(self, positions: np.ndarray) -> None:
         keys = self._keys(self.symbols[positions], self.symbols[self.following[positions]])
@@ -197,7 +198,7 @@ class _PairIndex:
         self.rank_at[positions] = ranks
 
         mergeable = np.flatnonzero(ranks != _NONE)
-        by_rank = mergeable[np.argsort(ranks[mergeable])]
+        by_rank = mergeable[np.argsort(ranks[mergeable].astype(np.min_scalar_type(len(self.merges))), kind="stable")]
         ranks, positions = ranks[by_rank], positions[by_rank]
         starts = np.flatnonzero(run_starts(ranks)).tolist()
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):

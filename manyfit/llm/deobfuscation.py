@@ -43,7 +43,7 @@ _BACKOFF_COST = 1.5
 # A stretch without a point where all paths meet is decoded in parts of this length.
 _MAX_STRETCH = 64
 
-_BITS = 7
+_BITS = 8
 _SPACE = 0x20
 _DELETED = -1
 _PIECE_BYTES = 2**20
@@ -117,7 +117,7 @@ def _mask(order: int) -> int:
 def _spell(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lower-case characters of the texts, the model's symbols for them, and the texts' offsets.
 
-    Spaces follow each text. They are the history of the next one, and those of the last wrap around to the first.
+    Spaces follow each text, so that no text is part of the history of the next one.
     """
     codes, offsets = code_points(followed_by(pc.utf8_lower(texts), _PADDING))
     return codes, map_characters(codes, _symbol_of, np.uint8), offsets
@@ -132,17 +132,14 @@ def _symbol_of(character: str) -> int:
     return ord(character) % 32 if character.isalpha() else 0x7F
 
 
-def _grams_ending_at(symbols: np.ndarray, positions: np.ndarray, order: int) -> np.ndarray:
-    return sum(symbols[positions - back].astype(np.int64) << _BITS * back for back in range(order))
+def _grams(symbols: np.ndarray) -> np.ndarray:
+    """A view whose low bytes at every position are the symbols that end there."""
+    padded = np.concatenate([np.full(7, _SPACE, np.uint8), symbols])
+    return np.ndarray(len(symbols), ">i8", padded, strides=(1,))
 
 
 def _count_grams(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    symbols = _spell(texts)[1]
-    grams = np.zeros(len(symbols), np.int64)
-    for back in reversed(range(ORDER)):
-        grams <<= _BITS
-        grams |= np.roll(symbols, back)
-    return pc.value_counts(grams).flatten()
+    return np.unique(_grams(_spell(texts)[1]) & _mask(ORDER), return_counts=True)
 
 
 def _flags(symbols: np.ndarray, members: bytes) -> np.ndarray:
@@ -172,7 +169,7 @@ def _lattice(codes: np.ndarray, symbols: np.ndarray, model: CharacterModel) -> t
     in_long_run = repeat & (shifted(repeat, 1) | shifted(repeat, -1))
     # A double letter is in question only where the corpus does not know it in its surroundings.
     doubles = np.flatnonzero(repeat & ~in_long_run & is_letter)
-    repeat[doubles] = model.grams[-1].get_indexer(_grams_ending_at(symbols, doubles + 1, ORDER)) < 0
+    repeat[doubles] = model.grams[-1].get_indexer(_grams(symbols)[doubles + 1] & _mask(ORDER)) < 0
 
     positions = np.flatnonzero(is_leet | gap | repeat)
     table = np.full((1 << _BITS, 4), _DELETED)
@@ -209,7 +206,7 @@ def _viterbi(
 
     # A path is its stretch, its last characters, its score, and its number among the paths of the step before.
     stretch = source = np.arange(len(starts))
-    state, score = _grams_ending_at(symbols, starts - 1, ORDER - 1), np.zeros(len(starts))
+    state, score = _grams(symbols)[starts] >> _BITS & _mask(ORDER - 1), np.zeros(len(starts))
     steps = []
     for step in range(lengths.max(initial=0)):
         position = starts[stretch] + step

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.llm.arrays import ODD_MULTIPLIER, offsets_of, owners_of, scramble, sums, to_lists
+from manyfit.llm.arrays import offsets_of, scramble, shifted, sums, to_lists
 from manyfit.llm.frames import Carried, map_texts, scratch_tables, text_pieces, whole_text
 from manyfit.llm.text import split_words
 from manyfit.storage import materialize
@@ -38,9 +38,11 @@ _N_SINGLES = _N_POOLS = _WIDTH * _WIDTH // 2
 
 # In a history, only this many of the most frequent words stand for themselves. The others stand for their ending.
 _N_CONTEXT_WORDS = 2_048
-_HISTORY = 3
 
-_BATCH_TOKENS = 2_048
+# This keeps every probability above zero, even after a text that repeats one word a million times.
+_MAX_LOGIT = 30.0
+
+_BATCH_TOKENS = 1_024
 _ROWS_PER_SLAB = 512
 
 
@@ -54,11 +56,11 @@ class Training:
     token is learned from once per epoch. The head holds the tokens with a share of `1 / max_head` or more.
     """
 
-    hash_bits: int = 16
+    hash_bits: int = 15
     epochs: int = 1
     steps: int = 3
     shard_tokens: int = 3_000_000
-    learning_rate: float = 0.15
+    learning_rate: float = 0.5
     max_head: int = 2**21
     seed: int = 0
 
@@ -80,21 +82,27 @@ class _Predictor:
     weights: np.ndarray
 
     def examples(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: its place in the head or -1, its outcome, and a column of the weight rows for its class."""
+        """Per token its place in the head or -1, its outcome, and its weight row for each softmax and feature."""
         places = self.head.get_indexer(tokens.hashes)
         outcomes = np.where((places >= 0) & (places < _N_SINGLES), places, _N_SINGLES + tokens.pools)
-        symbols = np.where((places >= 0) & (places < _N_CONTEXT_WORDS), 2**16 + places, tokens.endings)
-
-        positions = np.arange(len(places)) + _HISTORY * (owners_of(tokens.offsets) + 1)
-        history = np.zeros(len(places) + _HISTORY * len(tokens.offsets), np.int64)
-        history[positions] = symbols + 1
-        first, second, third = (history[positions - back] for back in range(1, _HISTORY + 1))
-        history[positions] = tokens.endings + 1
-        last_byte = history[positions - 1] & 0xFF
-        # A bigram, a trigram, two skips, and how the previous word ends.
-        features = np.stack([first, first << 20 | second, second, third, last_byte])
-        features |= np.arange(1, len(features) + 1)[:, None] << 40
-        return places, outcomes, scramble(features.view(np.uint64)).view(np.int64) & len(self.weights) - 1
+        symbols = np.where((places >= 0) & (places < _N_CONTEXT_WORDS), 2**16 + places, tokens.endings) + 1
+
+        def previous(values: np.ndarray) -> np.ndarray:
+            earlier = shifted(values, 1)
+            earlier[tokens.offsets[:-1]] = 0
+            return earlier
+
+        first = previous(symbols)
+        second = previous(first)
+        # A bigram, a trigram, a skip over one word, and the last byte of the previous word.
+        features = (first, first << 20 | second, second, previous(tokens.endings & 0xFF))
+        class_shifts = scramble(np.arange(1, _WIDTH + 1, dtype=np.uint64)).view(np.int64)[outcomes // _WIDTH]
+        rows = np.empty((2, len(features), len(places)), np.int32)
+        for number, feature in enumerate(features):
+            hashes = scramble((feature | number + 1 << 40).view(np.uint64)).view(np.int64)
+            rows[0, number] = hashes & len(self.weights) - 1
+            rows[1, number] = hashes + class_shifts & len(self.weights) - 1
+        return places, outcomes, rows
 
     def factors(self, outcomes: np.ndarray, rows: np.ndarray) -> Iterator[tuple]:
         """For each mini-batch and softmax: the batch, its weight rows, unnormalized probabilities and true choices."""
@@ -102,13 +110,12 @@ class _Predictor:
         for start in range(0, len(outcomes), _BATCH_TOKENS):
             batch = slice(start, start + _BATCH_TOKENS)
             classes, members = np.divmod(outcomes[batch], _WIDTH)
-            shift = ((classes + 1).view(np.uint64) * ODD_MULTIPLIER >> 32).view(np.int64)
-            member_rows = rows[:, batch] + shift & len(self.weights) - 1
-            for own_rows, prior, truth in (
-                (rows[:, batch], masses.sum(axis=1), classes),
-                (member_rows, masses.take(classes, axis=0), members),
-            ):
-                scores = np.exp(self.weights.take(own_rows, axis=0).sum(axis=0))
+            priors = masses.sum(axis=1), masses.take(classes, axis=0)
+            for own_rows, prior, truth in zip(rows[..., batch].astype(np.intp), priors, (classes, members)):
+                scores = self.weights.take(own_rows[0], axis=0)
+                for feature_rows in own_rows[1:]:
+                    scores += self.weights.take(feature_rows, axis=0)
+                np.exp(scores.clip(-_MAX_LOGIT, _MAX_LOGIT, out=scores), out=scores)
                 scores *= prior
                 yield batch, own_rows, scores, truth
 
@@ -250,13 +257,13 @@ def _train_shard(
     random, running_sum = np.random.default_rng(training.seed), np.triu(np.ones((_WIDTH, _WIDTH), np.float32))
     for piece in text_pieces(batches):
         _, outcomes, rows = predictor.examples(_tokenize(piece["text"]))
+        visits += np.bincount(rows.ravel(), minlength=len(visits))
+        row_rates = (training.learning_rate / np.sqrt(visits + earlier_visits + _WIDTH)).astype(np.float32)
         order = random.permutation(len(outcomes))
-        for _, own_rows, scores, truth in predictor.factors(outcomes[order], rows.take(order, axis=1)):
+        for _, own_rows, scores, truth in predictor.factors(outcomes[order], rows.take(order, axis=2)):
             cumulative = scores @ running_sum
             drawn = (cumulative >= cumulative[:, -1:] * random.random((len(truth), 1), np.float32)).argmax(axis=1)
-            met = own_rows.ravel()
-            np.add.at(visits, met, 1.0)
-            rates = training.learning_rate / np.sqrt(visits[met].astype(np.float32) + earlier_visits[met] + _WIDTH)
+            rates = row_rates.take(own_rows.ravel())
             np.add.at(flat_weights, (own_rows * _WIDTH + truth).ravel(), rates)
             np.subtract.at(flat_weights, (own_rows * _WIDTH + drawn).ravel(), rates)
     if visits.any():
