@@ -73,7 +73,7 @@ def filter_urls(
             return placed.withColumn("component", F.coalesce("component", "node"))
 
         blocked = with_class(ruled.where("action = 'block'")).groupBy("component").agg(F.min("url").alias("alias"))
-        judged = with_class(rows).join(blocked, "component", "left").join(ruled, "url", "left")
+        judged = with_class(rows).join(store(blocked), "component", "left").join(ruled, "url", "left")
         results = {
             "host": _host("url"),
             "path": _path("url"),
