@@ -76,7 +76,7 @@ def similar_documents(
 
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
         rows = store(map_texts(texts, lambda t: [_fingerprints(*shingle_sets(t, shingle_words))], _FINGERPRINT, ["id"]))
-        copies = store(copy_classes(rows))
+        copies = store(copy_classes(rows.where("fingerprint.n_shingles > 0")))
         sets = store(_sets_of(texts, _screen(texts, copies, similarity), shingle_words))
         prefixed = store(_choose_prefixes(sets, similarity, max_matches))
         members = store(_assign_blocks(prefixed, block_shingles))
