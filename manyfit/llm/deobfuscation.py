@@ -159,11 +159,13 @@ def _lattice(codes: np.ndarray, symbols: np.ndarray, model: CharacterModel) -> t
     gap = _flags(symbols, SPACERS.encode()) & shifted(alone, 1) & shifted(alone, -1)
     gap &= shifted(gap, 2) | shifted(gap, -2)
 
-    # Signs count as leet only near a letter of their own word, so plain numbers are left alone.
+    # Signs count as leet only near a letter of their own word, so plain numbers are left alone, and so are
+    # exclamation marks at the end of a word.
     near_letter, joins = is_letter, in_word | gap
     for _ in range(4):
         near_letter = joins & (near_letter | shifted(near_letter, 1) | shifted(near_letter, -1))
-    is_leet = is_leet & near_letter
+    exclaims = symbols == ord("!")
+    is_leet = is_leet & near_letter & (~exclaims | shifted(joins & ~exclaims, -1))
 
     repeat = near_letter & (codes == shifted(codes, 1))
     in_long_run = repeat & (shifted(repeat, 1) | shifted(repeat, -1))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from manyfit.llm.arrays import from_lists, sums, to_lists
 from manyfit.llm.frames import map_texts
 from manyfit.llm.text import code_points, followed_by, map_characters
-from manyfit.operators.partitioning import lookup_table
 
 UNDETERMINED = "und"
 

@@ -78,7 +78,7 @@ HARD_FAILURE = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 # What is assumed before any vote is seen: most documents are good, and a rule rarely objects to a good document but
 # notices only some kinds of bad ones. The assumption weighs as much as this share of the corpus, plus a few documents.
 _ASSUMED_GOOD_SHARE, _ASSUMED_ON_GOOD, _ASSUMED_ON_BAD = 0.85, 0.995, 0.25
-_ASSUMPTION_SHARE, _ASSUMPTION_DOCUMENTS = 0.05, 5
+_ASSUMPTION_SHARE, _ASSUMPTION_DOCUMENTS = 0.02, 5
 
 
 @dataclass(frozen=True)
