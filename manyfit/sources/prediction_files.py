@@ -2,70 +2,69 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.functions.scores import valid
-from manyfit.operators.ordering import ROW_SLICES, with_positions
 from manyfit.sources.text_lines import read_numbered_lines
-from manyfit.storage import Folder
+from manyfit.storage import Folder, materialize
 
 PROBABILITY = "y_predict_proba"
 PREDICTION_FILE = "y_predict.csv"
 
-# One task writes a file, so its length is bounded (about 1 GB). Longer outputs continue in further files.
-LINES_PER_FILE = 50_000_000
+_PARALLEL_FILES = 8
 
-_PARALLEL_RENAMES = 8
-_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9 _.-]*\z"
+# Names that cannot be a folder's, or that could be taken for an escaped one.
+_UNSAFE_NAME = r"\A\.{0,2}\z|\A~|[/:\x00-\x1F]"
 
 
-def write_predictions(predictions: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Write `dataset`, `row_no` and the probability as `<path>/<dataset>/y_predict.csv`.
+def publish_predictions(predictions: DataFrame, tree: str) -> set[str]:
+    """Write `row_no` and the probability as `<tree>/<dataset>/y_predict.csv`, and return the folders written to.
 
-    A row without a valid probability becomes an empty quoted field, so later lines keep their place. Lines beyond
-    `lines_per_file` go to folders named `<dataset>@<first line>`, and a dataset name that is unsafe in a path is
-    written as `~<hex>`.
-
-    No earlier prediction outlives the call: each file is replaced once its successor is complete, and one without
-    a successor is cut back to its header. Other files are left alone, so `path` may be the tree of input folders.
+    A row without a valid probability becomes an empty quoted field, so later lines keep their place. Tasks sort and
+    render stretches of the lines side by side. A file's stretches are then joined, and it replaces its predecessor
+    only when it is complete. Nothing else in the tree is touched.
     """
-    spark = predictions.sparkSession
-    numbered = with_positions(predictions.select("dataset", "row_no", PROBABILITY), ["dataset"], ["row_no"], ROW_SLICES)
-    line_in_file = F.col("position") % lines_per_file
     field = F.coalesce(valid(F.col(PROBABILITY)).cast("string"), F.lit('""'))
-    lines = numbered.select(
-        _folder_name(F.col("dataset"), F.col("position") - line_in_file).alias("folder"),
-        "position",
-        F.concat_ws("\n", F.when(line_in_file == 0, PROBABILITY), field).alias("line"),
-    )
-    n_tasks = spark.sparkContext.defaultParallelism
-    in_order = lines.repartition(n_tasks, "folder").sortWithinPartitions("folder", "position").drop("position")
+    lines = materialize(predictions.select("dataset", "row_no", field.alias("line")))
+    datasets = lines.select("dataset").distinct()
+    # A header has no row number, which sorts it first.
+    lines = lines.unionByName(datasets.withColumn("line", F.lit(PROBABILITY)), allowMissingColumns=True)
+    lines = lines.select(F.md5("dataset").alias("key"), "row_no", "line")
+    in_order = lines.repartitionByRange("key", "row_no").sortWithinPartitions("key", "row_no").drop("row_no")
+
+    folder = Folder(predictions.sparkSession, tree)
+    with folder.scratch("_staging") as staging, ThreadPoolExecutor(_PARALLEL_FILES) as pool:
+        in_order.write.options(maxRecordsPerFile=0, compression="none").partitionBy("key").text(f"{tree}/{staging}")
+
+        def finish(dataset: str, key: str) -> str:
+            parts = [file.path for file in folder.files(f"{staging}/key={key}")]
+            whole = folder.concatenate(sorted(parts, key=lambda path: int(path.rpartition("/part-")[2].split("-")[0])))
+            folder.publish(whole, f"{dataset}/{PREDICTION_FILE}")
+            return dataset
+
+        return set(pool.map(lambda row: finish(*row), datasets.select("dataset", F.md5("dataset")).toLocalIterator()))
 
-    output = Folder(spark, path)
-    earlier = set(output.find(f"*/{PREDICTION_FILE}"))
-    with output.scratch("_staging") as staging, ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        in_order.write.options(maxRecordsPerFile=0, compression="none").partitionBy("folder").text(f"{path}/{staging}")
-        parts = output.find(f"{staging}/folder=*/part-*")
-        targets = [f"{part.split('/')[1].removeprefix('folder=')}/{PREDICTION_FILE}" for part in parts]
-        list(pool.map(output.publish, parts, targets))
-    for outdated in earlier.difference(targets):
-        output.write_text(outdated, f"{PROBABILITY}\n")
+
+def write_predictions(predictions: DataFrame, path: str) -> None:
+    """Publish into a folder that holds nothing but one job's predictions, so that none of an earlier run survive.
+
+    An earlier file without a successor is cut back to its header. A dataset name that no folder can have is written
+    as `~<hex>`.
+    """
+    dataset, output = F.col("dataset"), Folder(predictions.sparkSession, path)
+    name = F.when(dataset.rlike(_UNSAFE_NAME), F.concat(F.lit("~"), F.hex(dataset))).otherwise(dataset)
+    earlier = set(output.subfolders())
+    for outdated in earlier - publish_predictions(predictions.withColumn("dataset", name), path):
+        if output.has_file(f"{outdated}/{PREDICTION_FILE}"):
+            output.write_text(f"{outdated}/{PREDICTION_FILE}", f"{PROBABILITY}\n")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read written files back as `dataset`, `line_no` from 0 after the header, and the probability."""
     lines = read_numbered_lines(spark, path, [PREDICTION_FILE]).where("line_no > 0")
-    name = F.substring_index("folder", "@", 1)
-    first_line = F.coalesce(F.get(F.split("folder", "@"), 1).cast("bigint"), F.lit(0))
-    dataset = F.when(name.startswith("~"), F.unhex(F.substr(name, F.lit(2))).cast("string")).otherwise(name)
-    return lines.select(
-        dataset.alias("dataset"),
-        (first_line + F.col("line_no") - 1).alias("line_no"),
-        F.col("line").try_cast("double").alias(PROBABILITY),
+    return lines.selectExpr(
+        "IF(startswith(folder, '~'), string(unhex(substr(folder, 2))), folder) AS dataset",
+        "line_no - 1 AS line_no",
+        f"try_cast(line AS double) AS {PROBABILITY}",
     )
-
-
-def _folder_name(dataset: Column, first_line: Column) -> Column:
-    name = F.when(dataset.rlike(_PLAIN_NAME), dataset).otherwise(F.concat(F.lit("~"), F.hex(dataset)))
-    return F.concat_ws("@", name, F.when(first_line > 0, first_line.cast("string")))

@@ -9,6 +9,8 @@ SCHEMAS = {
     "feature_rows": "dataset string, split string, row_no bigint, cells array<string>",
     "label_rows": "dataset string, split string, row_no bigint, label int, board string",
     "csv_files": "file_path string, file_text string, modified_at timestamp",
+    "contest_files": "file_path string, file_text string, modified_at timestamp",
+    "contest_labels": "dataset string, line_no bigint, label int, board string",
     "member_scores": "dataset string, split string, row_no bigint, model string, score double",
     "submissions": (
         "submission_id bigint, team string, model string, num_handler string, cat_handler string, "

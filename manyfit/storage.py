@@ -1,10 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,11 +43,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, *measures: str) -> tuple[DataFrame, dict]:
-    """Materialize `df` and take named SQL aggregates of it on the way, without a second pass."""
-    observed = df.observe("measures", *map(F.expr, measures))
-    table = materialize(observed)
-    # Not through `Observation`: in Spark 4.1 that leaves the session unserializable, which breaks Spark ML in it.
-    return table, json.loads(observed._jdf.queryExecution().observedMetrics().apply("measures").json())
+    """Materialize `df`, and take named SQL aggregates of the stored rows."""
+    table = materialize(df)
+    return table, table.agg(*map(F.expr, measures)).collect()[0].asDict()
+
+
+class File(NamedTuple):
+    """A file's `path` below a folder, its size, the time of its last change, and the URL that Spark knows it by."""
+
+    path: str
+    n_bytes: int
+    modified_ms: int
+    url: str
 
 
 class Folder:
@@ -57,14 +64,10 @@ class Folder:
         self._context = spark.sparkContext
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._new_path = self._hadoop.Path
-        self._root = self._new_path(str(path))
+        self._path = str(path)
+        self._root = self._new_path(self._path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
-    def depth(self) -> int:
-        """How many steps the folder lies below the root of its file system."""
-        return self._files.makeQualified(self._root).depth()
-
     def has(self, pattern: str) -> bool:
         """Whether anything matches the glob `pattern`."""
         return bool(self._files.globStatus(self._below(pattern)))
@@ -72,15 +75,47 @@ class Folder:
     def has_file(self, path: str) -> bool:
         return self._files.isFile(self._below(path))
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths that match the glob `pattern`."""
-        depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._below(pattern)) or []
-        return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
+    def subfolders(self) -> list[str]:
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def files(self, path: str) -> Iterator[File]:
+        """Every file at any depth below `path`, including the empty and the hidden ones that Spark's sources skip."""
+        for entry in self._files.listStatus(self._below(path)):
+            location = entry.getPath()
+            below = f"{path}/{location.getName()}"
+            if entry.isDirectory():
+                yield from self.files(below)
+            else:
+                url = self._new_path(location.toString()).toUri().toString()
+                yield File(below, entry.getLen(), entry.getModificationTime(), url)
+
+    def concatenate(self, parts: Sequence[str]) -> str:
+        """Join files of one scratch folder, and return the path of the whole.
+
+        HDFS only relinks their blocks. Elsewhere the bytes are streamed into a new file.
+        """
+        whole, *rest = parts
+        if rest and self._files.hasPathCapability(self._root, "fs.capability.paths.concat"):
+            sources = self._context._gateway.new_array(self._new_path, len(rest))
+            sources[:] = [self._below(part) for part in rest]
+            self._files.concat(self._below(whole), sources)
+        elif rest:
+            whole = f"{whole}-whole"
+            with closing(self._files.create(self._below(whole))) as target:
+                for part in parts:
+                    with closing(self._files.open(self._below(part))) as source:
+                        source.transferTo(target)
+        self._drop_checksum(whole)
+        return whole
 
     def write_text(self, path: str, text: str) -> None:
         with closing(self._files.create(self._below(path))) as stream:
             stream.write(text.encode())
+        self._drop_checksum(path)
 
     def publish(self, source: str, target: str) -> None:
         """Give a finished file its final name, in place of any earlier version."""
@@ -95,12 +130,17 @@ class Folder:
 
     @contextmanager
     def scratch(self, purpose: str) -> Iterator[str]:
-        """The name of a new subfolder that is removed on leaving. Nothing else is ever removed."""
+        """The name of a new subfolder that is removed on leaving."""
         name = f"{purpose}-{uuid.uuid4().hex}"
         try:
             yield name
         finally:
             self._files.delete(self._below(name), True)
 
+    def _drop_checksum(self, path: str) -> None:
+        """Remove the checksum file that a local file system has just put beside a file written here."""
+        folder, _, name = path.rpartition("/")
+        self._files.delete(self._below(f"{folder}/.{name}.crc"), False)
+
     def _below(self, path: str):
-        return self._new_path(self._root, path)
+        return self._new_path(f"{self._path}/{path}")

@@ -157,17 +157,19 @@ def test_plan_matches_plain_reading(spark, data_dirs, plan):
 def test_tree_on_disk_reads_like_the_archived_tree(spark, settings, tmp_path):
     rng = random.Random(3)
     long_file = "a,b\r\n" + "".join(rng.choice([f"{n},x\n", f'{n},"x\n"",\n"\r\n', "\n"]) for n in range(3000))
-    entries = [entry for entry in awkward_tables.csv_files(rng) if entry[1]]
+    entries = awkward_tables.csv_files(rng)
+    for folder, labels in (("_hidden", "y\n1"), (".dot [1]", "y\n0"), ("é=1 5%", "y\n1"), ("empty labels", "")):
+        entries += [(f"{folder}/{name}", text, entries[0][2]) for name, text in zip(INPUTS, ("a\n1", labels, "a\n2"))]
     entries.append(("long/X_train.csv", long_file, awkward_tables.at(0)))
     root = tmp_path / "raw tree"
     for path, text, modified_at in entries:
         (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(text.encode())
+        (root / path).write_bytes((text or "").encode())
         os.utime(root / path, (modified_at.timestamp(),) * 2)
     archive = write_tables(tmp_path / "archive", {"csv_files": entries})
 
     settings({"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0})
-    for plan in (files.read_csv_cells, files.find_unfinished_folders):
+    for plan in (files.read_csv_cells, files.ingest_folders_job, files.find_unfinished_folders):
         assert_same_rows(as_tuples(plan(spark, str(root)).toArrow()), expected_rows(plan, archive))
     assert_same_rows(*(files.discover_dataset_folders(spark, source).collect() for source in (str(root), archive)))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from manyfit.operators.boards import Competition
 from manyfit.operators.team_store import merge_submissions, read_team_predictions
 from manyfit.plans.files_sql import REPLACE_TEAM_PREDICTIONS
-from manyfit.sources.prediction_files import read_predictions, write_predictions
+from manyfit.sources.prediction_files import publish_predictions, read_predictions, write_predictions
 from tests.support import assert_same_table, run_sql
 
 SCHEMA = "dataset string, row_no bigint, y_predict_proba double"
@@ -30,17 +30,30 @@ def test_files_follow_row_order_and_replace_only_earlier_predictions(spark, tmp_
     assert sorted(path.name for path in tmp_path.iterdir()) == ["Set 1", "old"]
 
 
-def test_any_name_and_any_length_survive_the_round_trip(spark, settings, tmp_path):
+def test_any_name_gets_one_complete_file(spark, settings, tmp_path):
     rng = random.Random(1)
-    names = ["", "..", "_hidden", "a/b", "é*", "~61", "x@3", "%20", "plain-1.0"]
+    names = ["", "..", "_hidden", "a/b", "é*", "~61", "x@3", "%20", "plain-1.0", "a:b", ".[x]"]
     rows = [(name, row_no, rng.random() ** 20) for name in names for row_no in range(250)]
-    write_predictions(spark.createDataFrame(rows, SCHEMA).repartition(5), str(tmp_path / "out"), lines_per_file=100)
+    # With this many tasks, every file is joined from several stretches.
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 25})
+    write_predictions(spark.createDataFrame(rows, SCHEMA).repartition(5), str(tmp_path / "out"))
 
-    assert len(visible_files(tmp_path / "out")) == len(visible_files(tmp_path)) == 3 * len(names)
+    assert len(visible_files(tmp_path / "out")) == len(visible_files(tmp_path)) == len(names)
     settings({"spark.sql.files.maxPartitionBytes": 1500})
     assert sorted(read_predictions(spark, str(tmp_path / "out")).collect()) == sorted(rows)
 
 
+def test_publishing_writes_beside_the_inputs_and_touches_nothing_else(spark, tmp_path):
+    trained, others = ["données", "sales(2024)", "_hidden", "~x"], ["rejected", ".unrelated"]
+    for name in trained + others:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "y_predict.csv").write_text("old")
+    publish_predictions(spark.createDataFrame([(name, 0, 0.5) for name in trained], SCHEMA), str(tmp_path))
+    files = {path.parent.name: path.read_text() for path in tmp_path.glob("*/y_predict.csv")}
+    assert files == dict.fromkeys(trained, "y_predict_proba\n0.5\n") | dict.fromkeys(others, "old")
+    assert len(list(tmp_path.rglob("*"))) == 2 * len(files)
+
+
 def test_team_merges_commute_repeat_and_leave_other_partitions_alone(spark, awkward_dir, tmp_path):
     competition, path = Competition.read(spark, awkward_dir), str(tmp_path / "store")
     for part in (1, 0):
