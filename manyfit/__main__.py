@@ -8,8 +8,9 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from manyfit import plans
-from manyfit.learning.models import FULL, QUICK, Budget
+from manyfit.learning.models import FULL, Budget
 from manyfit.operators.handlers import Handlers
+from manyfit.previews import QUICK
 from manyfit.session import build_session
 
 
@@ -26,7 +27,7 @@ def find_plans() -> dict[str, Callable]:
 
 
 def budget(text: str) -> Budget:
-    """'full', 'quick', or limits such as 'candidates=10,trees=200'."""
+    """'full', 'quick', or limits such as 'candidates=10,trees=200,overlap=1'."""
     if text in ("full", "quick"):
         return FULL if text == "full" else QUICK
     return Budget(**{name: int(limit) for name, limit in (item.split("=") for item in text.split(","))})

@@ -1,322 +1,224 @@
-"""Tree ensembles that grow by one level per step, from histograms that are added up over all blocks.
+"""Boosted trees and random forests for every problem, candidate and fold at once.
 
-Boosting follows the second-order, regularised method of Chen and Guestrin (2016) with logistic loss. The members
-of a team, such as the candidates and folds of a search, grow their trees in lockstep and share every pass over
-the rows. A member's trees do not depend on who else is in the team.
+One Spark pass adds a level to every growing tree: the shards report gradient sums per bin, Spark adds them up and
+picks the splits, and these are appended to the table of trees. Rows never move or get copied per fit, and the same
+passes serve a dataset of a hundred rows and one of billions. Every few trees, the finished ones are added to the rows'
+margins and leave the table that travels.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
-from types import SimpleNamespace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Literal
 
 import numpy as np
-
-from manyfit.learning.block import AS_NUMBER, Block, sigmoid
-from manyfit.learning.trees import SplitRule, best_splits, depth_of, descend, histogram, node_type, with_leaves
-
-# Summands are multiples of this, which makes sums exact: the order in which blocks are merged changes no tree.
-_GRAIN = 2.0**-20
-
-# Holdout AUC for early stopping is read from class counts over this many bins of the margin range [-8, 8].
-_MARGIN_BINS = 4096
-
-# Each kind of random draw has a generator of its own.
-_ROW_DRAW, _WEIGHT_DRAW, _COLUMN_DRAW, _LEVEL_DRAW = range(4)
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from manyfit.functions.arrays import literal_rows
+from manyfit.learning.settings import N_QUANTILES, Fit, TreeSettings
+from manyfit.learning.shards import AS_CATEGORY, IS_FITTING, PROBLEM, SHARD, Shards, as_matrix, meet, sigmoid
+from manyfit.learning.splitting import RULE_SCHEMA, add_level, best_splits
+from manyfit.learning.trees import MISSING, PRIOR, SUMS_SCHEMA, Routing, in_held_fold, settled_margins, sum_gradients
+from manyfit.operators.metrics import auc, log_loss
+from manyfit.operators.ordering import earlier_rows, with_running
+from manyfit.sources.datasets import TRAIN, in_split
+from manyfit.storage import materialize
+
+_FIT = ["problem", "fit"]
+_INPUT = ["problem", "input_no"]
+_ROWS_SCHEMA = (
+    "problem long, shard long, row_no long, label int, holdout boolean, folds array<int>, inputs array<double>, "
+    "quantiles array<short>"
+)
+_SCORES_SCHEMA = (
+    "dataset string, view string, split string, row_no long, label int, "
+    "model string, candidate int, held_fold int, score double"
+)
+
+# This many trees start between two updates of the margins; a forest starts as many in every pass.
+_TREES_PER_LAP = 20
 
 
 @dataclass(frozen=True)
-class TreeSettings:
-    """Trees grow level by level. `leaves` limits their size, best gains first; `symmetric` gives a level one split.
-
-    A node that weighs less than two leaves of `min_leaf_weight` is not split, even in a symmetric tree.
-    With `bagged`, trees fit the labels of a bootstrap sample instead of correcting each other, as in a forest.
-    With `stop_on`, the fit ends `patience` trees after its best holdout value and keeps the trees up to that one.
-    `stream` tells apart fits that share a `seed` but need different random draws.
-    Members of a team must agree in `symmetric`, `bagged` and `stop_on`.
-    """
+class Ensembles:
+    """The table of `trees`, and with early stopping the `curves` of every fit up to its last tree."""
 
-    trees: int = 100
-    depth: int = 6
-    leaves: int | None = None
-    symmetric: bool = False
-    bagged: bool = False
-    rate: float = 0.1
-    row_share: float = 1.0
-    column_share: float = 1.0
-    split_penalty: float = 0.0
-    min_leaf_weight: float = 1.0
-    l1: float = 0.0
-    l2: float = 1.0
-    bagging_temperature: float = 0.0
-    split_noise: float = 0.0
-    borders: int = 32
-    stop_on: Literal["logloss", "auc"] | None = None
-    patience: int = 10
-    seed: int = 0
-    stream: int = 0
-
-    def __post_init__(self):
-        if min(self.trees, self.depth) < 1 or not 1 <= self.borders <= 254:
-            raise ValueError(f"trees and depth must be at least 1, and borders from 1 to 254: {self}")
+    trees: DataFrame
+    curves: DataFrame | None
 
-    @property
-    def kind(self) -> str:
-        return "bagged" if self.bagged else "boosted"
-
-    @property
-    def widest_level(self) -> int:
-        return min(2 ** (self.depth - 1), self.leaves or 2**self.depth)
 
+def grow(shards: Shards, encodings: DataFrame | None, fits: Sequence[Fit], wanted: DataFrame) -> Ensembles:
+    """Grow the `wanted` pairs of `problem` and `fit`, a position in `fits`. All fits must share their schedule.
 
-@dataclass
-class _Rows:
-    """A block's rows, as far as they have followed the team. Matrices have one line per member.
-
-    Under early stopping, `margins` has a second layer after the current margins: those of the best model so far.
+    `encodings` names the categorical inputs by `problem`, `input_no` and `encoding`; all others are numbers.
     """
-
-    block: Block
-    in_fit: np.ndarray
-    margins: np.ndarray
-    node: np.ndarray
-    depth: int = 0
-    n_parts: int = 0
-    sample: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
-
-
-class TreeLearner:
-    """Each part is a grove. The first one of a boosted team has only roots, which hold the prior log-odds.
-
-    Besides what every `Learner` stores, `state` holds the `grove` being grown with its `open` nodes and their
-    `owner`; per member whether it is `active`, its `best` holdout value, the `columns` that its current tree may
-    use and the `room` left for splits; and `n_parts`, which also counts parts that have left `parts`.
-    """
-
-    def __init__(self, members: Sequence[TreeSettings], encodings: np.ndarray, n_levels: np.ndarray):
-        self.members, self.style, self.encodings, self.n_levels = members, members[0], encodings, n_levels
-        names = [field.name for field in fields(TreeSettings)]
-        self.each = SimpleNamespace(**{name: np.array([getattr(member, name) for member in members]) for name in names})
-        self.most_leaves = np.array([member.leaves or 2**member.depth for member in members])
-        self.rule = np.float32([self.each.l1, self.each.l2 + 1e-9, np.maximum(self.each.min_leaf_weight, _GRAIN)])
-        self.roots = np.arange(len(members))[:, None]
-        self.n_bins = int(n_levels.max()) + 1
-        self.no_nodes = np.zeros(0, node_type(self.n_bins))
-        self.parts: list[bytes] = []
-        self.state = SimpleNamespace(
-            n_parts=0,
-            n_kept=np.zeros(len(members), np.int32),
-            fit_loss=[[] for _ in members],
-            holdout_loss=[[] for _ in members],
-            best=np.full(len(members), np.inf),
-            active=np.ones(len(members), bool),
-        )
-        self._start_grove()
-
-    def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> _Rows:
-        shape = (2 if self.style.stop_on else 1, *in_fit.shape)
-        margins = np.frombuffer(carry, "<f4").reshape(shape).copy() if carry else np.zeros(shape, np.float32)
-        return _Rows(block, in_fit, margins, self.roots)
-
-    def carry(self, rows: _Rows) -> bytes:
-        self._catch_up(rows)
-        return rows.margins.tobytes()
-
-    def scores(self, rows: _Rows) -> np.ndarray:
-        self._catch_up(rows)
-        self._remember_best(rows)
-        total = rows.margins[-1].astype(float)
-        return total / self.state.n_kept[:, None] if self.style.bagged else sigmoid(total)
-
-    def summarize(self, rows: _Rows) -> np.ndarray:
-        if self._needs_prior:
-            return np.concatenate([(rows.in_fit & (rows.block.labels == y)).sum(axis=1, dtype=float) for y in (0, 1)])
-        self._catch_up(rows)
-        chosen, bins, gradients = rows.sample or self._draw_sample(rows)
-        slot_of = np.full(len(self.state.grove), -1)
-        slot_of[self.state.open] = np.arange(len(self.state.open))
-        slot = slot_of.take(rows.node.take(chosen))
-        if len(still_open := np.flatnonzero(slot >= 0)) < len(slot):
-            chosen, bins, gradients, slot = (a.take(still_open, axis=-1) for a in (chosen, bins, gradients, slot))
-        rows.sample = chosen, bins, gradients
-        sums = histogram(bins, slot, gradients, len(self.state.open), self.n_bins).ravel()
-        return np.concatenate([sums, self._measure(rows).ravel()]) if self._needs_review else sums
-
-    def absorb(self, total: np.ndarray) -> None:
-        state = self.state
-        if self._needs_prior:
-            negatives, positives = total.reshape(2, -1) + 0.5
-            state.grove["value"] = np.log(positives / negatives)
-            self._finish_grove()
-            return
-        size = 2 * len(state.open) * len(self.encodings) * self.n_bins
-        if self._needs_review:
-            self._review(total[size:].reshape(len(self.members), -1))
-        if not state.done:
-            self._grow(total[:size].reshape(2, len(state.open), -1, self.n_bins))
-
-    @property
-    def _needs_prior(self) -> bool:
-        return self.state.n_parts == 0 and not self.style.bagged
-
-    @property
-    def _n_trees(self) -> int:
-        return self.state.n_parts - (not self.style.bagged)
+    style = fits[0].settings
+    with_categories = encodings is not None and not encodings.where(f"encoding = {AS_CATEGORY}").isEmpty()
+    rows = _with_quantiles(shards, encodings).withColumn("margins", F.array_repeat(F.lit(0.0), len(fits)))
+    passes = shards.for_passes()
+    growth = _Growth(passes, fits, with_categories, passes.adopt(materialize(_priors(shards, wanted, style))))
+    parts, curves, n_settled = [growth.splits], None, 0
+    while growth.goes_on:
+        rows = passes.adopt(materialize(rows))
+        with passes.pinned(rows) as pinned:
+            growth.run_lap(pinned)
+        lap, n_settled = range(n_settled, growth.n_finished), growth.n_finished
+        finished = growth.splits.where(f"tree < {n_settled}")
+        parts.append(finished.where(f"tree > {PRIOR}"))
+        growth.splits = growth.splits.where(f"tree = {PRIOR} OR tree >= {n_settled}")
+        if style.stop_on:
+            curves = _extend_curves(curves, _losses(rows, passes.to_all(finished), fits, lap), style.patience)
+            growth.stop(curves.where(f"tree - best_tree = {style.patience}"))
+        add_lap = partial(_add_to_margins, trees=lap)
+        rows = meet(rows, passes.to_all(finished), add_lap, f"{_ROWS_SCHEMA}, margins array<double>")
+
+    trees = shards.adopt(reduce(DataFrame.unionByName, parts).drop("left_open", "right_open"))
+    if curves is not None:
+        curves = shards.adopt(curves)
+        best = curves.groupBy(*_FIT).agg(F.expr("max(best_tree) AS best_tree"))
+        trees = trees.join(best, _FIT).where("tree <= best_tree").drop("best_tree")
+    names = [fit._asdict() | {"settings": None, "bagged": style.bagged} for fit in fits]
+    names = literal_rows(names, "model string, candidate int, scheme int, held_fold int, bagged boolean")
+    return Ensembles(trees.withColumn("names", names[F.col("fit")]).select(*trees.columns, "names.*"), curves)
+
+
+def score_trees(shards: Shards, trees: DataFrame, rows: Literal["held_fold", "unseen", "all"]) -> DataFrame:
+    """Every fit's `score` on the fold that it left out, on the holdout and test rows, or on all rows."""
+    condition = {"held_fold": IS_FITTING, "unseen": f"NOT ({IS_FITTING})", "all": "true"}[rows]
+    compute = partial(_score, only_held=rows == "held_fold")
+    return meet(shards.rows.where(condition), shards.to_all(trees), compute, _SCORES_SCHEMA)
+
+
+class _Growth:
+    """The table of the trees that are not yet part of the margins, and how far all fits have come."""
+
+    def __init__(self, shards: Shards, fits: Sequence[Fit], with_categories: bool, priors: DataFrame):
+        self.shards, self.fits, self.with_categories, self.splits = shards, fits, with_categories, priors
+        self.rules = literal_rows([vars(fit.settings) for fit in fits], RULE_SCHEMA)
+        self.n_wanted = 0 if priors.isEmpty() else max(fit.settings.trees for fit in fits)
+        self.n_started = self.n_finished = self.n_passes = 0
 
     @property
-    def _needs_review(self) -> bool:
-        """Losses after a tree ride along with the root histogram of the next one, which saves a pass."""
-        return self.style.stop_on is not None and self._n_trees > 0 and depth_of(self.state.grove) == 0
-
-    def _draw(self, draw: Callable[[np.random.Generator], np.ndarray], *purpose: int) -> np.ndarray:
-        """One draw per member for the current tree. Members with the same seed see the same random numbers."""
-        seeds = [(member.seed % 2**64, member.stream) for member in self.members]
-        draws = {seed: draw(np.random.default_rng([*seed, self.state.n_parts, *purpose, 1])) for seed in set(seeds)}
-        return np.array([draws[seed] for seed in seeds])
-
-    def _catch_up(self, rows: _Rows) -> None:
-        bins, row = rows.block.bins, np.arange(len(rows.block.labels))
-        for part in self.parts[rows.n_parts :]:
-            grove = np.frombuffer(part, self.no_nodes.dtype)
-            self._remember_best(rows)
-            rows.margins[0] += grove["value"].take(descend(grove, bins, row, rows.node, rows.depth))
-            rows.n_parts, rows.node, rows.depth, rows.sample = rows.n_parts + 1, self.roots, 0, None
-        rows.node = descend(self.state.grove, bins, row, rows.node, rows.depth)
-        rows.depth = depth_of(self.state.grove)
-
-    def _remember_best(self, rows: _Rows) -> None:
-        n_applied = self.state.n_parts - len(self.parts) + rows.n_parts
-        is_best = self.state.n_kept == n_applied
-        rows.margins[-1, is_best] = rows.margins[0, is_best]
-
-    def _draw_sample(self, rows: _Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of member and row that the current trees see, with their bins and weighted gradients."""
-        each, block, n_rows = self.each, rows.block, len(rows.block.labels)
-        weight = (rows.in_fit & self.state.active[:, None]).astype(float)
-        if (each.row_share < 1).any():
-            weight *= self._draw(lambda rng: rng.random(n_rows), _ROW_DRAW, block.block_no) < each.row_share[:, None]
-        if self.style.bagged:
-            weight *= self._draw(lambda rng: rng.poisson(size=n_rows), _WEIGHT_DRAW, block.block_no)
-        elif each.bagging_temperature.any():
-            # A Bayesian bootstrap: exponential weights, raised to the temperature.
-            log_draws = self._draw(lambda rng: -rng.gumbel(size=n_rows), _WEIGHT_DRAW, block.block_no)
-            weight *= np.exp(log_draws * each.bagging_temperature[:, None])
-        chosen = np.flatnonzero(weight)
-        row = chosen % n_rows
-        label = block.labels.take(row)
-        if self.style.bagged:
-            gradients = np.array([-label, np.ones(len(label))])
-        else:
-            probability = sigmoid(rows.margins[0].take(chosen).astype(float))
-            gradients = np.array([probability - label, probability * (1 - probability)])
-        return chosen, block.bins.take(row, axis=1), _exact(gradients * weight.take(chosen))
-
-    def _grow(self, sums: np.ndarray) -> None:
-        each, state, owner = self.each, self.state, self.state.owner
-        rule = SplitRule(*self.rule[:, owner, None])
-        choosers, group = np.unique(owner, return_inverse=True) if self.style.symmetric else (owner, None)
-        splits = best_splits(sums, self.encodings, rule, group, self._bias(choosers))
-        if depth_of(state.grove) == 0:
-            unsplit = rule.leaf_value(splits.children.sum(axis=2, keepdims=True))
-            state.grove["value"][owner] = each.rate[owner] * unsplit[:, 0]
-
-        rank_by_gain = np.argsort(np.lexsort((-splits.gain, owner))) - np.searchsorted(owner, owner)
-        accepted = (splits.gain > each.split_penalty[owner]) & (rank_by_gain < state.room[owner])
-        first_child, parents = len(state.grove), state.open[accepted]
-        values = each.rate[owner, None] * rule.leaf_value(splits.children)
-        state.grove = grove = with_leaves(state.grove, values[accepted].ravel())
-        grove["feature"][parents] = splits.feature[accepted]
-        grove["child"][parents] = np.arange(first_child, len(grove), 2)
-        grove["right"][parents] = np.packbits(splits.goes_right[accepted], axis=1)
-
-        state.room -= np.bincount(owner[accepted], minlength=len(self.members))
-        growing = (state.active & (state.room > 0) & (each.depth > depth_of(grove)))[owner, None]
-        heavy = splits.children[1] >= 2 * rule.min_leaf_weight
-        opened = np.flatnonzero((growing & heavy)[accepted])
-        state.open, state.owner = first_child + opened, owner[accepted][opened // 2]
-        if not len(opened):
-            self._finish_grove()
-
-    def _bias(self, owner: np.ndarray) -> np.ndarray | None:
-        """What steers the choice of splits besides their gain: column draws, noise and skipped borders."""
-        each, depth, n_inputs = self.each, depth_of(self.state.grove), len(self.encodings)
-        allowed = self.state.columns[owner, :, None]
-        if self.style.bagged:
-            place = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            draws = self._draw(lambda rng: rng.random((place.max() + 1, n_inputs)), _LEVEL_DRAW, depth)
-            allowed = allowed & (draws[owner, place].argsort() < np.sqrt(n_inputs))[:, :, None]
-        if (each.borders < self.n_bins - 2).any():
-            coarse = np.arange(self.n_bins + 1) * (each.borders[owner, None, None] + 1) // self.n_levels[:, None]
-            allowed = allowed & ((np.diff(coarse) > 0) | (self.encodings != AS_NUMBER)[:, None])
-        if each.split_noise.any():
-            noise = self._draw(lambda rng: rng.standard_normal((n_inputs, self.n_bins)), _LEVEL_DRAW, depth)
-            return np.where(allowed, (noise * each.split_noise[:, None, None])[owner], -np.inf).astype(np.float32)
-        return None if allowed.all() else np.where(allowed, 0, -np.inf).astype(np.float32)
-
-    def _finish_grove(self) -> None:
-        state = self.state
-        self.parts.append(state.grove.tobytes())
-        state.n_parts += 1
-        if self.style.stop_on is None:
-            state.n_kept[state.active] = state.n_parts
-            state.active &= self._n_trees < self.each.trees
-        self._start_grove()
-
-    def _start_grove(self) -> None:
-        state, n_inputs = self.state, len(self.encodings)
-        state.done = not state.active.any()
-        state.grove = with_leaves(self.no_nodes, np.zeros(len(self.members)))
-        state.open = state.owner = np.flatnonzero(state.active)
-        state.room = self.most_leaves - 1
-        n_columns = np.maximum(1, np.rint(self.each.column_share * n_inputs))
-        state.columns = self._draw(lambda rng: rng.permutation(n_inputs), _COLUMN_DRAW) < n_columns[:, None]
-
-    def _measure(self, rows: _Rows) -> np.ndarray:
-        """Per member: loss and count of its own rows and of the holdout, then any class counts by margin."""
-        label, holdout, margin = rows.block.labels, rows.block.holdout, rows.margins[0].astype(float)
-        loss = _exact(np.logaddexp(0, np.where(label == 1, -margin, margin)))
-        subsets = np.broadcast_arrays(rows.in_fit, holdout)
-        measures = [(weight * subset).sum(axis=1, keepdims=True) for subset in subsets for weight in (loss, 1.0)]
-        if self.style.stop_on == "auc":
-            margin_bin = np.clip((margin[:, holdout] / 16 + 0.5) * _MARGIN_BINS, 0, _MARGIN_BINS - 1).astype(int)
-            measures.append([np.bincount(2 * line + label[holdout], minlength=2 * _MARGIN_BINS) for line in margin_bin])
-        return np.hstack(measures)
-
-    def _review(self, measured: np.ndarray) -> None:
-        state = self.state
-        fit_loss, holdout_loss = (measured[:, [0, 2]] / np.maximum(measured[:, [1, 3]], 1)).T
-        for member in np.flatnonzero(state.active):
-            state.fit_loss[member].append(float(fit_loss[member]))
-            state.holdout_loss[member].append(float(holdout_loss[member]))
-        badness = holdout_loss
-        if self.style.stop_on == "auc":
-            negatives, positives = measured[:, 4::2], measured[:, 5::2]
-            badness = -(positives * (np.cumsum(negatives, axis=1) - negatives / 2)).sum(axis=1)
-        improved = state.active & (badness < state.best)
-        state.best[improved], state.n_kept[improved] = badness[improved], state.n_parts
-        state.active &= (self._n_trees < self.each.trees) & (state.n_parts - state.n_kept < self.each.patience)
-        state.done = not state.active.any()
-
-
-def predict_boosted(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    return sigmoid(_sum_of_trees(parts, block, rows)[0])
-
-
-def predict_bagged(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    total, n_trees = _sum_of_trees(parts, block, rows)
-    return np.clip(total / n_trees, 0, 1)
-
-
-def _sum_of_trees(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> tuple[np.ndarray, int]:
-    """Added up in single precision, as in training."""
-    total, n_trees, dtype = np.zeros(len(rows), np.float32), 0, node_type(int(block.n_levels.max()) + 1)
-    for grove in (np.frombuffer(part, dtype) for part in parts):
-        roots = np.flatnonzero(grove["depth"] == 0)
-        for values in grove["value"].take(descend(grove, block.bins, rows, roots[:, None])):
-            total += values
-        n_trees += len(roots)
-    return total.astype(float), n_trees
-
-
-def _exact(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRAIN) * _GRAIN
+    def goes_on(self) -> bool:
+        # Even without any fit there is one lap, which gives the results their columns.
+        return self.n_finished < self.n_wanted or not self.n_passes
+
+    def run_lap(self, rows: DataFrame) -> None:
+        """Add levels until a lap's trees have started or, if those are the last, until they are finished."""
+        style = self.fits[0].settings
+        lap_end = self.n_wanted if style.bagged else min(self.n_started + _TREES_PER_LAP, self.n_wanted)
+        while self.goes_on and (self.n_started < lap_end or lap_end == self.n_wanted):
+            n_new = _TREES_PER_LAP if style.bagged else int(style.overlap or self.n_finished == self.n_started)
+            starting = range(self.n_started, min(self.n_started + n_new, lap_end))
+            summarize = partial(sum_gradients, fits=self.fits, starting=starting, step=self.n_passes)
+            sums = meet(rows, self.shards.to_all(self.splits), summarize, SUMS_SCHEMA)
+            level = best_splits(sums, self.rules, self.with_categories)
+            self.splits = materialize(add_level(self.splits, level, self.rules))
+            self.n_started, self.n_passes = starting.stop, self.n_passes + 1
+            if self.n_started == lap_end or not style.overlap:
+                first_open = self.splits.where("left_open OR right_open").agg(F.min("tree")).first()[0]
+                self.n_finished = self.n_started if first_open is None else first_open
+
+    def stop(self, fits: DataFrame) -> None:
+        self.splits = materialize(self.splits.join(fits, _FIT, "left_anti"))
+        if self.splits.isEmpty():
+            self.n_wanted = 0
+
+
+def _priors(shards: Shards, wanted: DataFrame, style: TreeSettings) -> DataFrame:
+    prior = "positive_share" if style.bagged else "ln(positive_share / (1 - positive_share))"
+    return wanted.join(shards.problems, "problem").selectExpr(
+        *_FIT,
+        f"{PRIOR} AS tree",
+        "1L AS node",
+        "0 AS input_no",
+        "0D AS border",
+        "true AS missing_left",
+        "CAST(NULL AS array<double>) AS categories",
+        "0D AS gain",
+        *(f"rint({prior} * {2**30}) / {2**30} AS {side}_value" for side in ("left", "right")),
+        *(f"false AS {side}_open" for side in ("left", "right")),
+    )
+
+
+def _with_quantiles(shards: Shards, encodings: DataFrame | None) -> DataFrame:
+    """The training rows with each number's exact quantile among the fitting rows, and each category's encoding."""
+    cells = shards.rows.where(IS_FITTING).selectExpr("problem", "posexplode(inputs) AS (input_no, value)").dropna()
+    if encodings is not None:
+        cells = cells.join(encodings, _INPUT, "left_anti")
+    ranked = with_running(cells.groupBy(*_INPUT, "value").count(), _INPUT, ["value"], sums={"n": "count"})
+    quantile = F.expr(f"int((2 * n_before + count) * {N_QUANTILES} DIV (2 * n_total)) AS quantile")
+    starts = ranked.groupBy(*_INPUT, quantile).agg(F.expr("min(value) AS start"))
+    marks = [] if encodings is None else [encodings.selectExpr(*_INPUT, "encoding", "double('-inf')")]
+    # The last part makes sure that a problem without any value still meets its rows.
+    marks.append(shards.problems.selectExpr("problem", "-1", f"{MISSING}", "0D"))
+    rows = shards.rows.where(in_split(TRAIN)).select(*SHARD, "row_no", "label", "holdout", "folds", "inputs")
+    return meet(rows, shards.to_all(reduce(DataFrame.union, marks, starts)), _look_up_quantiles, _ROWS_SCHEMA)
+
+
+def _look_up_quantiles(rows: pa.Table, starts: pa.Table) -> dict:
+    inputs = as_matrix(rows["inputs"])
+    quantiles = np.full(inputs.shape, MISSING, np.int16)
+    starts = starts.to_pandas().query("input_no >= 0").sort_values("start")
+    for input_no, own in starts.groupby("input_no"):
+        found = own["quantile"].to_numpy()[np.searchsorted(own["start"].to_numpy()[1:], inputs[:, input_no], "right")]
+        quantiles[:, input_no] = np.where(np.isnan(inputs[:, input_no]), np.minimum(found, MISSING), found)
+    return dict(zip(rows.column_names, rows.columns)) | {"quantiles": list(quantiles)}
+
+
+def _add_to_margins(rows: pa.Table, splits: pa.Table, trees: range) -> dict:
+    routing, margins = Routing(rows, splits, trees), as_matrix(rows["margins"]).copy()
+    margins[:, routing.fits] += routing.values().sum(axis=1).T
+    return dict(zip(rows.column_names, rows.columns)) | {"margins": list(margins)}
+
+
+def _losses(rows: DataFrame, splits: DataFrame, fits: Sequence[Fit], trees: range) -> DataFrame:
+    """Per fit and tree the `fit_loss` and `holdout_loss` after it. For AUC, the latter is its negative."""
+    n_trees = np.array([fit.settings.trees for fit in fits])
+
+    def staged_scores(shard: pa.Table, own: pa.Table) -> dict:
+        routing = Routing(shard, own, trees)
+        scores = sigmoid(settled_margins(shard, routing)[:, None] + routing.values().cumsum(axis=1))
+        exists = routing.trees < n_trees[routing.fits, None]
+        chosen = fit, tree, row = np.nonzero(np.broadcast_to(exists[..., None], scores.shape))
+        of_rows = {name: shard[name].take(row) for name in ("problem", "holdout", "label")}
+        return of_rows | {"fit": routing.fits[fit], "tree": routing.trees[tree], "score": scores[chosen]}
+
+    keys, schema = [*_FIT, "tree"], "problem long, fit int, tree int, holdout boolean, label int, score double"
+    if fits[0].settings.stop_on == "auc":
+        aucs = auc(meet(rows.where("holdout"), splits, staged_scores, schema), keys)
+        return aucs.selectExpr(*keys, "double(NULL) AS fit_loss", "-auc AS holdout_loss")
+    sides = ("max(IF(holdout, NULL, log_loss)) AS fit_loss", "max(IF(holdout, log_loss, NULL)) AS holdout_loss")
+    losses = log_loss(meet(rows, splits, staged_scores, schema), [*keys, "holdout"])
+    return losses.groupBy(*keys).agg(*map(F.expr, sides))
+
+
+def _extend_curves(curves: DataFrame | None, losses: DataFrame, patience: int) -> DataFrame:
+    """All losses so far with the `best_tree` up to each, ending where `patience` trees have brought no better one."""
+    if curves is not None:
+        losses = losses.unionByName(curves.drop("best_tree"))
+    so_far, before = (earlier_rows(_FIT, ["tree"], end) for end in ("CURRENT ROW", "1 PRECEDING"))
+    return materialize(
+        losses.selectExpr("*", f"(min(struct(holdout_loss, tree)) {so_far}).tree AS best_tree")
+        .selectExpr("*", f"max(tree - best_tree) {before} >= {patience} AS is_late")
+        .where("is_late IS NOT TRUE")
+        .drop("is_late")
+    )
+
+
+def _score(rows: pa.Table, splits: pa.Table, only_held: bool) -> dict:
+    trees, totals = np.unique(splits["tree"]), 0
+    for start in range(0, len(trees), _TREES_PER_LAP):
+        lap = trees[start : start + _TREES_PER_LAP]
+        routing = Routing(rows, splits.filter(np.isin(splits["tree"], [PRIOR, *lap])), lap)
+        totals = totals + routing.values().sum(axis=1)
+    fits = routing.heads
+    scores = np.where(fits["bagged"].to_numpy()[:, None], totals.clip(0, 1), sigmoid(totals))
+    fit, row = np.nonzero(in_held_fold(rows, fits["scheme"].to_numpy(), fits["held_fold"].to_numpy()) | (not only_held))
+    return (
+        {name: rows[name].take(row) for name in (*PROBLEM, "split", "row_no", "label")}
+        | {name: fits[name].take(fit) for name in ("model", "candidate", "held_fold")}
+        | {"score": scores[fit, row]}
+    )

@@ -4,9 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Literal, NamedTuple
 
-from manyfit.learning.boosting import TreeSettings
-from manyfit.learning.network import NetSettings
+from manyfit.learning.network import MAX_STEP
 from manyfit.learning.search_spaces import GRID_FOLDS, Params, grid_candidates, random_candidates
+from manyfit.learning.settings import MAX_DEPTH, NetSettings, TreeSettings
 from manyfit.operators.ensembles import DEPTHWISE, FOREST, LEAFWISE, NET, STACK, SYMMETRIC
 
 # The tree setting behind each searched parameter.
@@ -29,30 +29,29 @@ SETTING_OF = {
     "bagging_temperature": "bagging_temperature",
     "random_strength": "split_noise",
     "border_count": "borders",
-    "tree_no": "stream",
 }
 
 
 @dataclass(frozen=True)
 class Budget:
-    """Upper limits on the effort per dataset; None means no limit. Rows are never limited."""
+    """Savings that a caller may ask for, each of which is reported. Rows, inputs and categories are never limited.
+
+    `candidates`, `trees` and network `passes` are upper limits per dataset. `overlap` lets boosted trees grow
+    side by side, as described in `TreeSettings`.
+    """
 
     candidates: int | None = None
     trees: int | None = None
-    borders: int | None = None
+    passes: int | None = None
+    overlap: bool = False
 
     def __post_init__(self):
-        if any(limit is not None and limit < 1 for limit in (self.candidates, self.trees, self.borders)):
+        if any(limit is not None and limit < 1 for limit in (self.candidates, self.trees, self.passes)):
             raise ValueError(f"limits must be at least 1: {self}")
 
 
 FULL = Budget()
 
-# The defaults of the plans: for one job, for a trial of many variants, and for scoring all of the grid.
-QUICK = Budget(candidates=3, trees=30, borders=32)
-SWEEP = Budget(candidates=2, trees=10, borders=32)
-WHOLE_GRID = Budget(trees=5)
-
 
 class Folds(NamedTuple):
     """A stratified cross-validation scheme."""
@@ -74,8 +73,7 @@ class Adjustment(NamedTuple):
 class ModelSpec:
     """One model per problem, named `name`.
 
-    With `folds`, the `candidates` are cross-validated and the best by `scoring` is refitted. Without, all of
-    them are fitted and together form the model, which is how the trees of a forest grow side by side.
+    With `folds`, the `candidates` of a tree model are cross-validated, and the best by `scoring` is the model.
     """
 
     name: str
@@ -86,13 +84,15 @@ class ModelSpec:
     is_grid: bool = False
 
     def __post_init__(self):
-        if len(self.candidates) > 1 and not self.folds and self.base.kind != "bagged":
+        if len(self.candidates) > 1 and not self.folds:
             raise ValueError(f"{self.name} needs folds to choose among its candidates")
+        if self.folds and isinstance(self.base, NetSettings):
+            raise ValueError(f"{self.name} is a network, and only trees can be searched")
 
     def tried(self, budget: Budget) -> Mapping[int, Params]:
         """The candidates within the budget, by number: the first random draws, or an even spread of a grid."""
         count = len(self.candidates)
-        numbers = range(min(count, budget.candidates or count) if self.folds else count)
+        numbers = range(min(count, budget.candidates or count))
         if self.is_grid:
             numbers = [position * (count - 1) // max(len(numbers) - 1, 1) for position in numbers]
         return {number: self.candidates[number] for number in numbers}
@@ -100,9 +100,10 @@ class ModelSpec:
     def settings(self, params: Params, budget: Budget) -> TreeSettings | NetSettings:
         requested = replace(self.base, **{SETTING_OF[name]: value for name, value in params.items()})
         if isinstance(requested, NetSettings):
-            return requested
-        trees, borders = budget.trees or requested.trees, budget.borders or requested.borders
-        return replace(requested, trees=min(requested.trees, trees), borders=min(requested.borders, borders))
+            return replace(requested, passes=min(requested.passes, budget.passes or requested.passes))
+        trees = min(requested.trees, budget.trees or requested.trees)
+        rate = 1 / trees if requested.bagged else requested.rate
+        return replace(requested, trees=trees, rate=rate, overlap=requested.overlap or bool(budget.overlap))
 
     def unapplied(self, params: Params, budget: Budget) -> list[str]:
         """The sorted names of the parameters that the budget lowers."""
@@ -110,20 +111,25 @@ class ModelSpec:
         return sorted(name for name, value in params.items() if getattr(used, SETTING_OF[name]) != value)
 
     def adjustments(self, budget: Budget) -> list[Adjustment]:
-        tried = self.tried(budget).values()
-        found = []
+        tried, base, found = self.tried(budget).values(), self.base, []
         if len(tried) < len(self.candidates):
-            found.append(Adjustment(self.name, "candidates", str(len(self.candidates)), str(len(tried))))
-        if isinstance(self.base, NetSettings):
-            return found
-        for setting, limit in (("trees", budget.trees), ("borders", budget.borders)):
-            requested = max(getattr(self.settings(params, FULL), setting) for params in tried)
-            if limit and limit < requested:
-                found.append(Adjustment(self.name, setting, f"up to {requested}", f"at most {limit}"))
-        if self.base.leaves:
-            used = f"level by level, best gains first, to depth {self.base.depth}"
-            found.append(Adjustment(self.name, "growth", "best leaf first", used))
-        return found
+            found.append(("candidates", len(self.candidates), len(tried)))
+        if isinstance(base, NetSettings):
+            found.append(("batch", base.batch, "all rows, with one update per pass"))
+            found.append(("step", base.step, f"that times the number of batches in a pass, up to {MAX_STEP}"))
+            if budget.passes and budget.passes < base.passes:
+                found.append(("passes", base.passes, budget.passes))
+        else:
+            most_trees = max(self.settings(params, FULL).trees for params in tried)
+            if budget.trees and budget.trees < most_trees:
+                found.append(("trees", f"up to {most_trees}", f"at most {budget.trees}"))
+            if budget.overlap and not (base.overlap or base.bagged):
+                found.append(("overlap", "one tree after another", "each tree starts one level after the last"))
+            if base.leaves:
+                found.append(("growth", "best leaf first", "level by level, best gains first"))
+            if self.name == SYMMETRIC:
+                found.append(("growth", "one split for a whole level", "a split for each node"))
+        return [Adjustment(self.name, *map(str, adjustment)) for adjustment in found]
 
 
 def depthwise_search(seed: int, space: str = "c", folds: Folds = Folds(3), **settings) -> ModelSpec:
@@ -132,14 +138,13 @@ def depthwise_search(seed: int, space: str = "c", folds: Folds = Folds(3), **set
 
 
 def symmetric_search(seed: int, space: str = "d", folds: Folds = Folds(3), **settings) -> ModelSpec:
-    """Random search over boosted trees that use one split for a whole level."""
-    base = TreeSettings(symmetric=True, seed=seed, **settings)
-    return ModelSpec(SYMMETRIC, base, random_candidates(space, seed), folds)
+    """Random search over the settings of symmetric boosting: strong L2, weighted bagging and noisy splits."""
+    return ModelSpec(SYMMETRIC, TreeSettings(seed=seed, **settings), random_candidates(space, seed), folds)
 
 
 def leafwise_search(seed: int) -> ModelSpec:
     """Grid search over boosted trees with a limited number of leaves, judged by their hard labels."""
-    base = TreeSettings(leaves=31, depth=10, min_leaf_weight=2.0, seed=seed)
+    base = TreeSettings(leaves=31, depth=MAX_DEPTH, min_leaf_weight=2.0, seed=seed)
     return ModelSpec(LEAFWISE, base, grid_candidates(), Folds(GRID_FOLDS, shuffled=False), "hard_auc", is_grid=True)
 
 
@@ -151,14 +156,14 @@ def stacker(seed: int) -> ModelSpec:
     return ModelSpec(STACK, NetSettings(hidden=(64,), dropout=0.0, seed=seed))
 
 
-def forest(seed: int, trees: int = 64, depth: int = 8) -> ModelSpec:
-    base = TreeSettings(trees=1, depth=depth, bagged=True, rate=1.0, l2=0.0, min_leaf_weight=3.0, seed=seed)
-    return ModelSpec(FOREST, base, [{"tree_no": tree_no} for tree_no in range(trees)])
+def forest(seed: int, trees: int = 60, depth: int = 8) -> ModelSpec:
+    base = TreeSettings(trees, depth, bagged=True, column_share=0.5, l2=0.0, min_leaf_weight=3.0, seed=seed)
+    return ModelSpec(FOREST, base)
 
 
 def boosted_trees(seed: int, name: str = DEPTHWISE, **settings) -> ModelSpec:
     """Boosted trees with fixed settings that suit most datasets."""
-    defaults = {"trees": 40, "depth": 4, "rate": 0.1, "l2": 3.0}
+    defaults = {"trees": 20, "depth": 4, "rate": 0.2, "l2": 3.0, "overlap": True}
     return ModelSpec(name, TreeSettings(seed=seed, **(defaults | settings)))
 
 
@@ -168,10 +173,9 @@ def tuned_base_models(seed: int) -> list[ModelSpec]:
 
 def fixed_base_models(seed: int) -> list[ModelSpec]:
     """The four base models without a search, for stacks that refit them once per fold."""
-    shared = {"trees": 25, "rate": 0.15}
     return [
-        network(seed, passes=20, step=0.004, batch=128),
-        boosted_trees(seed, DEPTHWISE, row_share=0.8, column_share=0.8, **shared),
-        boosted_trees(seed, LEAFWISE, leaves=7, min_leaf_weight=2.0, **shared),
-        boosted_trees(seed, SYMMETRIC, symmetric=True, bagging_temperature=0.5, split_noise=0.5, **shared),
+        network(seed, passes=20, step=0.002),
+        boosted_trees(seed, DEPTHWISE, row_share=0.8, column_share=0.8),
+        boosted_trees(seed, LEAFWISE, leaves=7, min_leaf_weight=2.0),
+        boosted_trees(seed, SYMMETRIC, bagging_temperature=0.5, split_noise=0.5),
     ]

@@ -1,150 +1,191 @@
-"""Feed-forward networks, trained by local passes and averaging (McDonald, Hall and Mann, 2010).
+"""Feed-forward networks for every problem at once, with their weights as a table.
 
-In each step every block runs one pass of mini-batch Adam from the shared weights, and the results are averaged
-by row count. With a single block that is ordinary mini-batch training.
+A problem has one row for the weights of its numbers and hidden layers, and one for each category of an input. In each
+pass the shards report their gradients for the rows that they use, Spark adds these up, and Adam's update is a column
+expression. A shard receives only the categories that occur in it, so a vocabulary may be of any size. Every update
+sees all rows, so the network does not depend on how they are sharded.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
-from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from manyfit.functions.arrays import collect_sorted
+from manyfit.learning.settings import NetSettings
+from manyfit.learning.shards import IS_FITTING, PROBLEM, SHARD, Shards, as_matrix, meet, sigmoid, uniform
+from manyfit.operators.partitioning import lookup_table
+from manyfit.storage import materialize
+
+# The longest update of a pass.
+MAX_STEP = 0.02
+
+# An L2 penalty on the weights of categories, which keeps the network from memorizing rows by rare ones.
+_CATEGORY_PENALTY = 3.0
+
+# The part of a network that is not a category's.
+_DENSE = 0
+
+_PART = ["problem", "part"]
+_GRADIENT_SCHEMA = "problem long, part long, gradient array<double>"
+_SCORES_SCHEMA = "dataset string, view string, split string, row_no long, label int, score double"
+
+
+def fit_network(shards: Shards, encodings: DataFrame | None, settings: NetSettings) -> DataFrame:
+    """The table of weights after all passes over the fitting rows."""
+    fitting = shards.rows.where(IS_FITTING).select(*SHARD, "row_no", "label", "inputs")
+    passes = shards.for_passes()
+    needs = passes.adopt(_needs(fitting, encodings))
+    parts = passes.adopt(materialize(_initial_parts(shards, _cells(fitting, encodings), settings)))
+    total = vector_to_array(Summarizer.sum(array_to_vector("gradient"))).alias("gradient")
+    with passes.pinned(passes.adopt(fitting)) as rows:
+        for pass_no in range(1, 1 if parts.isEmpty() else settings.passes + 1):
+            differentiate = partial(_gradients, settings=settings, pass_no=pass_no)
+            gradients = meet(rows, _sent(parts, needs), differentiate, _GRADIENT_SCHEMA)
+            penalty = f"transform(state.weights, w -> {_CATEGORY_PENALTY}D * w)"
+            penalty = f"IF(part = {_DENSE}, array_repeat(0D, size(state.weights)), {penalty}) AS gradient"
+            terms = parts.selectExpr("*", penalty).unionByName(gradients, allowMissingColumns=True)
+            summed = terms.groupBy(*_PART).agg(F.first("state", ignorenulls=True).alias("state"), total)
+            parts = materialize(_updated(summed, settings, pass_no))
+    return shards.adopt(parts)
+
+
+def score_network(
+    shards: Shards, encodings: DataFrame | None, parts: DataFrame, settings: NetSettings, in_sample: bool
+) -> DataFrame:
+    """The `score` of the holdout and test rows or, with `in_sample`, of all rows."""
+
+    def score(rows: pa.Table, own: pa.Table) -> dict:
+        # Matrix products may round equal lines differently, so each distinct one is computed once.
+        inputs = as_matrix(rows["inputs"])
+        _, first, same = np.unique(inputs.view(np.int64), axis=0, return_index=True, return_inverse=True)
+        scores = _Network(own, inputs[first], settings).forward([1.0] * len(settings.hidden))[1][same.ravel()]
+        return {name: rows[name] for name in (*PROBLEM, "split", "row_no", "label")} | {"score": scores}
+
+    rows = shards.rows if in_sample else shards.rows.where(f"NOT ({IS_FITTING})")
+    return meet(rows, _sent(parts, _needs(rows, encodings)), score, _SCORES_SCHEMA)
+
+
+def _cells(rows: DataFrame, encodings: DataFrame | None) -> DataFrame:
+    """Each row's present inputs as `input_no` and `value`, with the `part` of the network that reads them."""
+    cells = rows.selectExpr(*SHARD, "posexplode(inputs) AS (input_no, value)").dropna()
+    if encodings is None:
+        return cells.selectExpr("*", f"{_DENSE}L AS part")
+    part = f"nvl2(encoding, xxhash64(input_no, value), {_DENSE}) AS part"
+    return cells.join(encodings, ["problem", "input_no"], "left").selectExpr(*cells.columns, part)
+
+
+def _needs(rows: DataFrame, encodings: DataFrame | None) -> DataFrame:
+    needs = rows.selectExpr(*SHARD, f"{_DENSE}L AS part")
+    if encodings is not None:
+        needs = needs.union(_cells(rows, encodings).select(*SHARD, "part"))
+    return lookup_table(needs.distinct())
+
+
+def _sent(parts: DataFrame, needs: DataFrame) -> DataFrame:
+    return parts.select(*_PART, "state.reads", "state.weights").join(needs, _PART)
+
+
+def _initial_parts(shards: Shards, cells: DataFrame, settings: NetSettings) -> DataFrame:
+    """What each part `reads`, and seeded weights within one over the root of their layer's fan-in.
+
+    Numbers are read by their centre and scale; for a category the centre is its code. Categories start at zero, where
+    unseen ones stay.
+    """
+    centre = F.expr(f"IF(part = {_DENSE}, avg(value), min(value)) AS centre")
+    inputs = cells.groupBy(*_PART, "input_no").agg(centre, F.expr("stddev_pop(value) AS scale"))
+    inputs = inputs.unionByName(shards.problems.selectExpr("problem", f"{_DENSE}L AS part"), allowMissingColumns=True)
+    parts = inputs.groupBy(*_PART).agg(collect_sorted("input_no", "centre", "scale").alias("reads"))
+
+    def drawn(layer: int, fan_in: int | str, width: int) -> str:
+        draw = f"xxhash64({settings.seed}L, {layer}, i) / {2.0**63:e} / sqrt({fan_in} + 1)"
+        return f"transform(sequence(1, ({fan_in} + 1) * {width}), i -> {draw})"
+
+    layers = (drawn(layer, *shape) for layer, shape in enumerate(pairwise(("size(reads)", *settings.hidden, 1))))
+    weights = f"IF(part = {_DENSE}, concat({', '.join(layers)}), array_repeat(0D, {settings.hidden[0]})) AS weights"
+    return (
+        parts.join(shards.problems, "problem")
+        .selectExpr(*_PART, "reads", "n_fitting", weights, "array_repeat(0D, size(weights)) AS zeros")
+        .selectExpr(*_PART, "struct(reads, n_fitting, weights, zeros AS mean, zeros AS square) AS state")
+    )
 
-from manyfit.learning.block import AS_NUMBER, Block, sigmoid
-
-# Adam's decay rates for the mean and the mean square of the gradients, and its guard against division by zero.
-_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
-
-# Added to every gradient, so that the moments of idle weights never decay to subnormal numbers, which are slow.
-_GRADIENT_FLOOR = 1e-15
-
-
-@dataclass(frozen=True)
-class NetSettings:
-    """Hidden layers of rectified units and one probability as output, fitted to the log loss."""
-
-    hidden: tuple[int, ...] = (64, 32)
-    dropout: float = 0.2
-    passes: int = 50
-    step: float = 0.001
-    batch: int = 32
-    seed: int = 0
-
-    kind = "network"
-
-
-class _Rows(NamedTuple):
-    block: Block
-    chosen: np.ndarray
-
-
-class NetLearner:
-    """Trains a team of one network. Its parts are the layer sizes and the weights."""
 
-    def __init__(self, members: Sequence[NetSettings], encodings: np.ndarray, n_levels: np.ndarray):
-        (self.settings,) = members
-        self.sizes = [int(np.where(encodings == AS_NUMBER, 1, n_levels).sum()), *self.settings.hidden, 1]
-        self.parts: list[bytes] = []
-        # The weights, and Adam's decaying sums of their gradients and of the squared gradients.
-        values = np.zeros((3, sum((n_in + 1) * n_out for n_in, n_out in pairwise(self.sizes))), np.float32)
-        random = np.random.default_rng(self.settings.seed % 2**64)
-        for matrix, _ in _layers(values[0], self.sizes):
-            matrix[:] = random.uniform(-1, 1, matrix.shape) / np.sqrt(len(matrix))
-        self.state = SimpleNamespace(
-            done=False, n_kept=[2], fit_loss=[[]], holdout_loss=[[]], values=values, n_passes=0, n_updates=0
+def _updated(summed: DataFrame, settings: NetSettings, pass_no: int) -> DataFrame:
+    """Adam (Kingma and Ba, 2015) on the summed gradient."""
+    step = f"least({settings.step}D * greatest(n_fitting / {settings.batch}, 1), {max(MAX_STEP, settings.step)}D)"
+    return (
+        summed.select(*_PART, "state.*", "gradient")
+        .withColumns(
+            {
+                "mean": F.expr("zip_with(mean, gradient, (m, g) -> 0.9D * m + 0.1D * g)"),
+                "square": F.expr("zip_with(square, gradient, (s, g) -> 0.999D * s + 0.001D * g * g)"),
+                "step": F.expr(step) * ((1 - 0.999**pass_no) ** 0.5 / (1 - 0.9**pass_no)),
+            }
         )
-
-    def open(self, block: Block, in_fit: np.ndarray, carry: bytes | None = None) -> _Rows:
-        return _Rows(block, np.flatnonzero(in_fit[0]))
-
-    def carry(self, rows: _Rows) -> bytes:
-        return b""
-
-    def scores(self, rows: _Rows) -> np.ndarray:
-        return predict_network(self.parts, rows.block, np.arange(len(rows.block.labels)))[None]
-
-    def summarize(self, rows: _Rows) -> np.ndarray:
-        settings, n_rows = self.settings, len(rows.chosen)
-        random = np.random.default_rng([settings.seed % 2**64, self.state.n_passes, rows.block.block_no, 1])
-        order = random.permutation(rows.chosen)
-        inputs, labels = _design_matrix(rows.block, order), rows.block.labels[order, None].astype(np.float32)
-        kept = [_dropout_mask(random, (n_rows, size), settings.dropout) for size in settings.hidden]
-
-        values = self.state.values.copy()
-        weights, momentum, energy = values
-        gradient = np.empty_like(weights)
-        layers, layer_gradients = _layers(weights, self.sizes), _layers(gradient, self.sizes)
-        n_updates = self.state.n_updates
-        for start in range(0, n_rows, settings.batch):
-            batch = slice(start, start + settings.batch)
-            _backpropagate(layers, layer_gradients, inputs[batch], labels[batch], [mask[batch] for mask in kept])
-            n_updates += 1
-            gradient += _GRADIENT_FLOOR
-            momentum *= _BETA_1
-            momentum += gradient
-            energy *= _BETA_2
-            energy += gradient * gradient
-            to_mean = (1 - _BETA_1) / (1 - _BETA_1**n_updates)
-            to_root_mean = ((1 - _BETA_2) / (1 - _BETA_2**n_updates)) ** 0.5
-            weights -= settings.step * to_mean / to_root_mean * momentum / (np.sqrt(energy) + _EPSILON / to_root_mean)
-        return n_rows * np.concatenate([values.ravel(), [n_updates, 1.0]])
-
-    def absorb(self, total: np.ndarray) -> None:
-        state, average = self.state, total / max(total[-1], 1)
-        state.values, state.n_updates = average[:-2].reshape(3, -1).astype(np.float32), round(average[-2])
-        state.n_passes += 1
-        state.done = state.n_passes >= self.settings.passes
-        if state.done:
-            self.parts += [np.array(self.sizes, "<i4").tobytes(), state.values[0].tobytes()]
-
-
-def predict_network(parts: Sequence[bytes], block: Block, rows: np.ndarray) -> np.ndarray:
-    sizes, weights = parts
-    activation = _design_matrix(block, rows).astype(float)
-    for matrix, bias in _layers(np.frombuffer(weights, "<f4").astype(float), np.frombuffer(sizes, "<i4")):
-        # Unlike a BLAS product, einsum rounds a row the same way wherever it stands, so equal rows score equally.
-        margin = np.einsum("ij,kj->ik", activation, np.ascontiguousarray(matrix.T)) + bias
-        activation = np.maximum(margin, 0)
-    return sigmoid(margin[:, 0])
-
-
-def _backpropagate(layers: list, gradients: list, inputs: np.ndarray, labels: np.ndarray, kept: list) -> None:
-    """Write the gradient of the batch's mean log loss into `gradients`."""
-    activations, gates = [inputs], []
-    for (matrix, bias), mask in zip(layers, kept):
-        margin = activations[-1].dot(matrix) + bias
-        gates.append(mask * (margin > 0))
-        activations.append(margin * gates[-1])
-    error = (sigmoid(activations[-1].dot(layers[-1][0]) + layers[-1][1]) - labels) / len(labels)
-    for depth in reversed(range(len(layers))):
-        activations[depth].T.dot(error, out=gradients[depth][0])
-        np.add.reduce(error, out=gradients[depth][1])
-        if depth:
-            error = error.dot(layers[depth][0].T) * gates[depth - 1]
-
-
-def _dropout_mask(random: np.random.Generator, shape: tuple[int, int], dropout: float) -> np.ndarray:
-    if not dropout:
-        return np.ones((shape[0], 1), np.float32)
-    return (random.random(shape, np.float32) >= dropout) / np.float32(1 - dropout)
-
-
-def _design_matrix(block: Block, rows: np.ndarray) -> np.ndarray:
-    """The rescaled numbers, followed by a 0/1 column for each level of each categorical input."""
-    indicators = (
-        block.bins[input_no, rows] == np.arange(1, block.n_levels[input_no] + 1)[:, None]
-        for input_no in np.flatnonzero(block.encodings != AS_NUMBER)
+        .withColumn("weights", F.expr("transform(weights, (w, i) -> w - step * mean[i] / (sqrt(square[i]) + 1e-6))"))
+        .selectExpr(*_PART, "struct(reads, n_fitting, weights, mean, square) AS state")
     )
-    return np.ascontiguousarray(np.vstack([block.numbers[:, rows], *indicators]).T, np.float32)
 
 
-def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Views of a flat vector as one matrix and one bias per layer."""
-    layers, start = [], 0
-    for n_in, n_out in pairwise(sizes):
-        layer = flat[start : start + (n_in + 1) * n_out].reshape(n_in + 1, n_out)
-        layers.append((layer[:-1], layer[-1]))
-        start += layer.size
-    return layers
+class _Network:
+    """A shard's parts as `layers`, whose first line is the bias, and `categories`, with the inputs that they read."""
+
+    def __init__(self, parts: pa.Table, inputs: np.ndarray, settings: NetSettings):
+        is_dense = parts["part"].to_numpy() == _DENSE
+        dense, self.category_parts = parts.filter(is_dense), parts.filter(~is_dense)
+
+        # Missing numbers land on the centre, and the inverse hyperbolic sine tames outliers without cutting them.
+        input_no, centre, scale = self._reads(dense)
+        with np.errstate(all="ignore"):
+            self.numbers = np.nan_to_num(np.arcsinh((inputs[:, input_no] - centre) / scale), posinf=0, neginf=0)
+        shapes = [(fan_in + 1, width) for fan_in, width in pairwise((len(input_no), *settings.hidden, 1))]
+        pieces = np.split(as_matrix(dense["weights"])[0], np.prod(shapes, axis=1).cumsum())
+        self.layers = [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+
+        input_no, code, _ = self._reads(self.category_parts)
+        self.categories = np.reshape(self.category_parts["weights"].combine_chunks().flatten(), (-1, shapes[0][1]))
+        self.hot = []
+        for column in np.unique(input_no):
+            own = np.flatnonzero(input_no == column)
+            own = own[np.argsort(code[own])]
+            nearest = own.take(np.searchsorted(code[own], inputs[:, column]), mode="clip")
+            known = np.flatnonzero(code[nearest] == inputs[:, column])
+            self.hot.append((known, nearest[known]))
+
+    def forward(self, masks: list) -> tuple[list[np.ndarray], np.ndarray]:
+        """What each layer reads, and the probabilities."""
+        read, values = [self.numbers], self.layers[0][0] + self.numbers @ self.layers[0][1:]
+        for rows, categories in self.hot:
+            values[rows] += self.categories[categories]
+        for layer, mask in zip(self.layers[1:], masks):
+            read.append(np.maximum(values, 0) * mask)
+            values = layer[0] + read[-1] @ layer[1:]
+        return read, sigmoid(values[:, 0])
+
+    @staticmethod
+    def _reads(parts: pa.Table) -> list[np.ndarray]:
+        reads = parts["reads"].combine_chunks().flatten()
+        return [reads.field(name).to_numpy() for name in ("input_no", "centre", "scale")]
+
+
+def _gradients(rows: pa.Table, parts: pa.Table, settings: NetSettings, pass_no: int) -> dict:
+    """The gradient of the shard's summed log loss for each of its parts."""
+    network, kept = _Network(parts, as_matrix(rows["inputs"]), settings), 1 - settings.dropout
+    draws = uniform(settings.seed, pass_no, rows["row_no"].to_numpy()[:, None], np.arange(sum(settings.hidden)))
+    read, predicted = network.forward(np.hsplit((draws < kept) / kept, np.cumsum(settings.hidden)))
+
+    errors, dense = (predicted - rows["label"].to_numpy())[:, None], []
+    for layer, values in zip(network.layers[::-1], read[::-1]):
+        dense[:0] = errors.sum(axis=0), (values.T @ errors).ravel()
+        if values is not network.numbers:
+            errors = errors @ layer[1:].T * (values > 0) / kept
+    of_categories = np.zeros_like(network.categories)
+    for known, categories in network.hot:
+        np.add.at(of_categories, categories, errors[known])
+    names = [_DENSE, *network.category_parts["part"].to_pylist()]
+    return {"problem": parts["problem"], "part": names, "gradient": [np.concatenate(dense), *of_categories]}

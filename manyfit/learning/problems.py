@@ -4,14 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import literal_rows
-from manyfit.learning.block import AS_CATEGORY, AS_ONEHOT
 from manyfit.learning.models import Folds
-from manyfit.learning.packing import PROBLEM
-from manyfit.learning.teams import NO_FOLD
+from manyfit.learning.settings import NO_FOLD
+from manyfit.learning.shards import AS_CATEGORY, AS_ONEHOT, PROBLEM
 from manyfit.operators.handlers import NATIVE, ONEHOT, Handlers, SplitPreparation
 from manyfit.operators.kinds import CATEGORICAL, declared_kinds, has_kind, inferred_kinds
 from manyfit.operators.partitioning import spread
@@ -28,11 +27,10 @@ _ENCODING_OF = {ONEHOT: AS_ONEHOT, NATIVE: AS_CATEGORY}
 
 @dataclass(frozen=True)
 class Examples:
-    """`rows` as `gather` takes them, with the `encodings` of any categorical inputs, or with known `levels`."""
+    """`rows` as `Shards.deal` takes them, with the `encodings` of any categorical inputs."""
 
     rows: DataFrame
     encodings: DataFrame | None = None
-    levels: Column | None = None
 
 
 def labelled_rows(datasets: Datasets) -> DataFrame:

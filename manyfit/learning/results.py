@@ -3,11 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import literal_rows
-from manyfit.learning.models import Adjustment
+from manyfit.learning.models import Adjustment, Budget, ModelSpec
 from manyfit.learning.tuning import Study
 from manyfit.operators.metrics import auc, macro_average
 from manyfit.operators.partitioning import lookup_table
@@ -42,14 +42,18 @@ def report_aucs(output: Output, name: str, aucs: DataFrame, keys: Sequence[str]
     output.report(f"mean_{name}", macro_average(aucs, keys))
 
 
-def report_study(output: Output, study: Study, winners: DataFrame | None = None) -> None:
-    """Report the winners of the study's searches, and every setting that it lowered or replaced."""
+def report_study(output: Output, study: Study, *further: ModelSpec) -> None:
+    """Report the winners of the study's searches, and what it and `further` models did not apply as requested."""
     if any(spec.folds for spec in study.specs):
-        output.report("search_winners", study.winners if winners is None else winners)
-    adjustments = study.adjustments()
+        output.report("search_winners", study.winners)
+    report_adjustments(study.examples.rows.sparkSession, output, [*study.specs, *further], study.budget)
+
+
+def report_adjustments(spark: SparkSession, output: Output, specs: Sequence[ModelSpec], budget: Budget) -> None:
+    """Report every setting that is lowered or replaced."""
+    adjustments = [adjustment for spec in specs for adjustment in spec.adjustments(budget)]
     for adjustment in adjustments:
         log.warning("%s %s: requested %s, used %s", *adjustment)
     schema = ", ".join(f"{name} string" for name in Adjustment._fields)
     rows = literal_rows([adjustment._asdict() for adjustment in adjustments], schema)
-    one_row = study.examples.rows.sparkSession.range(1, numPartitions=1)
-    output.report("adjusted_settings", one_row.select(F.inline(rows)))
+    output.report("adjusted_settings", spark.range(1, numPartitions=1).select(F.inline(rows)))

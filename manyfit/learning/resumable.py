@@ -6,17 +6,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manyfit.learning.models import ModelSpec
-from manyfit.learning.packing import PROBLEM
+from manyfit.learning.models import FULL, Budget, ModelSpec
 from manyfit.learning.problems import FittedPreparation
 from manyfit.learning.results import on_test_rows
-from manyfit.learning.training import score
 from manyfit.learning.tuning import Study
 from manyfit.operators.ordering import with_positions
 from manyfit.operators.partitioning import lookup_table, measured_lookup_table
 from manyfit.sources.datasets import TEST, Datasets, in_split
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty
+from manyfit.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -45,25 +44,27 @@ class ResumableRun:
         preparation: FittedPreparation,
         spec: ModelSpec,
         seed: int,
-        datasets_per_save: int = 16,
+        budget: Budget = FULL,
+        datasets_per_save: int = 32,
         stop_after_saves: int | None = None,
     ) -> None:
         """Train, score and save the unfinished datasets, in at least two saves unless only one is left.
 
-        Up to `datasets_per_save` datasets train in the same Spark job, so they finish and are saved together.
+        Up to `datasets_per_save` datasets share their Spark passes. They finish in the same moment and are saved
+        before any other is begun, so a stop never loses a finished fit.
         """
         finished, earlier = measured_lookup_table(self.finished(), "coalesce(max(attempt), 0) AS n_attempts")
         pending = replace(datasets, headers=datasets.headers.join(finished, "dataset", "left_anti"))
-        study = Study.prepare(pending, preparation, [spec], seed)
+        examples = Study.prepare(pending, preparation, [spec], seed).examples
+        rows = materialize(examples.rows)
 
-        with_test_rows = study.blocks.frame.where(in_split(TEST)).select(*PROBLEM).distinct()
         save_no = F.expr(f"position DIV least(ceil(group_size / 2), {datasets_per_save:d})")
-        queue = with_positions(with_test_rows, [], ["dataset"]).withColumn("save_no", save_no)
-        queue, measured = measured_lookup_table(queue, "coalesce(max(save_no) + 1, 0) AS n_saves")
-        for number in range(measured["n_saves"])[:stop_after_saves]:
-            problems = queue.where(F.col("save_no") == number)
+        queue = with_positions(rows.where(in_split(TEST)).select("dataset").distinct(), [], ["dataset"])
+        queue, measured = measured_lookup_table(queue.withColumn("save_no", save_no), "nvl(max(save_no) + 1, 0) AS n")
+        for number in range(measured["n"])[:stop_after_saves]:
+            names = queue.where(F.col("save_no") == number)
+            study = Study(replace(examples, rows=rows.join(names, "dataset", "left_semi")), [spec], budget)
             save_id = F.lit(uuid.uuid4().hex).alias("save_id")
-            scores = score(study.blocks.frame.where(in_split(TEST)), study.fit(problems))
-            on_test_rows(scores).select("*", save_id).write.mode("append").parquet(f"{self.path}/predictions")
-            entries = problems.select("dataset", save_id, F.lit(earlier["n_attempts"] + 1).alias("attempt"))
+            on_test_rows(study.scores()).select("*", save_id).write.mode("append").parquet(f"{self.path}/predictions")
+            entries = names.select("dataset", save_id, F.lit(earlier["n_attempts"] + 1).alias("attempt"))
             entries.write.mode("append").parquet(f"{self.path}/finished")

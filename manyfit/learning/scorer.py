@@ -1,16 +1,16 @@
-"""Each dataset's preparation and model as one stored unit that can score raw rows later."""
+"""Each dataset's preparation and trees as one stored unit that can score raw rows later."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from manyfit.learning.models import ModelSpec
-from manyfit.learning.packing import PROBLEM, gather, pack
-from manyfit.learning.problems import FittedPreparation, assign_roles, labelled_rows
+from manyfit.learning.boosting import score_trees
+from manyfit.learning.models import FULL, Budget, ModelSpec
+from manyfit.learning.problems import MAIN_VIEW, FittedPreparation, assign_roles, labelled_rows
 from manyfit.learning.results import on_test_rows
-from manyfit.learning.training import score
-from manyfit.learning.tuning import Study
+from manyfit.learning.shards import Shards
+from manyfit.learning.tuning import Study, fold_schemes
 from manyfit.operators.partitioning import lookup_table
 from manyfit.operators.preprocessor import Preprocessor
 from manyfit.sources.datasets import TRAIN, Datasets, in_split
@@ -19,44 +19,45 @@ from manyfit.storage import Folder
 
 @dataclass(frozen=True)
 class Scorer:
-    """The fills and scaling, the `levels` that inputs are binned by, and the `models`, each a table by dataset."""
+    """The fills and scaling of every dataset, and the table of its `trees`."""
 
     preprocessor: Preprocessor
-    levels: DataFrame
-    models: DataFrame
-
-    @classmethod
-    def fit(
-        cls, datasets: Datasets, preparation: FittedPreparation, spec: ModelSpec, seed: int, holdout: bool = False
-    ) -> "Scorer":
-        """Fit on the labelled training rows of each trainable dataset, less a stratified holdout if asked."""
-        rows = labelled_rows(datasets).where(in_split(TRAIN))
-        roles = assign_roles(rows, seed, [spec.folds] if spec.folds else [], "stratified" if holdout else None)
-        preprocessor, examples = preparation.fit(datasets, roles)
-        study = Study(examples, [spec])
-        return cls(preprocessor, study.levels, study.models)
+    trees: DataFrame
 
     def save(self, path: str) -> None:
-        """Store everything as Parquet tables. The models come last, so their presence marks a complete scorer."""
+        """Store everything as Parquet tables. The trees come last, so their presence marks a complete scorer."""
         self.preprocessor.save(f"{path}/preprocessor")
-        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
-        self.models.write.mode("overwrite").parquet(f"{path}/models")
+        self.trees.write.mode("overwrite").parquet(f"{path}/trees")
 
     @staticmethod
     def is_stored(spark: SparkSession, path: str) -> bool:
-        return Folder(spark, path).has("models/_SUCCESS")
+        return Folder(spark, path).has_file("trees/_SUCCESS")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorer":
-        levels, models = (lookup_table(spark.read.parquet(f"{path}/{name}")) for name in ("levels", "models"))
-        return cls(Preprocessor.load(spark, f"{path}/preprocessor"), levels, models)
+        return cls(Preprocessor.load(spark, f"{path}/preprocessor"), spark.read.parquet(f"{path}/trees"))
 
     def predict(self, test_rows: DataFrame) -> DataFrame:
         """The probability for each test row, null where its dataset has no model. Nothing is refitted."""
-        sizes = test_rows.groupBy("dataset").agg(F.expr("count(*) AS split_size"))
-        known = test_rows.join(lookup_table(sizes.join(self.models.select(*PROBLEM), "dataset")), "dataset")
-        examples = self.preprocessor.model_inputs(known).selectExpr(
+        sizes = test_rows.groupBy("dataset").agg(F.expr("count(*) AS split_size"), F.lit(MAIN_VIEW).alias("view"))
+        examples = self.preprocessor.model_inputs(test_rows.join(lookup_table(sizes), "dataset")).selectExpr(
             "*", "int(NULL) AS label", "false AS holdout", "CAST(array() AS array<int>) AS folds"
         )
-        scores = score(pack(gather(examples), self.levels, with_numbers=True).frame, self.models)
+        scores = score_trees(Shards.deal(examples), self.trees, "all")
         return test_rows.select("dataset", "row_no").join(on_test_rows(scores), ["dataset", "row_no"], "left")
+
+
+def fit_scorer(
+    datasets: Datasets,
+    preparation: FittedPreparation,
+    spec: ModelSpec,
+    seed: int,
+    budget: Budget = FULL,
+    holdout: bool = False,
+) -> tuple[Scorer, Study]:
+    """Fit trees on the labelled training rows of each trainable dataset, less a stratified holdout if asked."""
+    rows = labelled_rows(datasets).where(in_split(TRAIN))
+    roles = assign_roles(rows, seed, fold_schemes([spec]), "stratified" if holdout else None)
+    preprocessor, examples = preparation.fit(datasets, roles)
+    study = Study(examples, [spec], budget)
+    return Scorer(preprocessor, study.final_trees), study

@@ -1,139 +1,150 @@
-"""Array operations on a grove: one decision tree per member of a team, stored as one array of nodes.
+"""Trees as a table, and the two things that a shard does with it: route its rows and add up their gradients.
 
-The roots come first, and each level follows the one above. Inputs are binned; bin 0 holds missing values and
-rare categories.
+A row of the table is one split of one `tree` of one `fit`. The root is `node` 1, and the children of node n are 2n and
+2n + 1. A row goes left if its input is at most the `border` or one of the `categories`; a branch without a further
+split is a leaf and gives its value. Every fit also has a row for tree `PRIOR`, whose value all predictions start from.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
-
-from manyfit.learning.block import AS_CATEGORY, AS_NUMBER, AS_ONEHOT
-
-# Pulls thinly populated categories towards the middle when categories are ordered by their effect.
-_CATEGORY_SMOOTHING = 10.0
-
-# Splits are compared in single precision, so a gain below this share of the node's own merit is noise.
-_NOISE = 1e-5
-
-
-class SplitRule(NamedTuple):
-    """Per node, how to value sums of gradients and of weights (second derivatives), given as (2, node, ...)."""
-
-    l1: np.ndarray
-    l2: np.ndarray
-    min_leaf_weight: np.ndarray
-
-    def leaf_value(self, sums: np.ndarray) -> np.ndarray:
-        return -np.sign(sums[0]) * np.maximum(np.abs(sums[0]) - self.l1, 0) / (sums[1] + self.l2)
-
-    def merit(self, sums: np.ndarray) -> np.ndarray:
-        shrunk = np.maximum(np.abs(sums[0]) - self.l1, 0) if self.l1.any() else sums[0]
-        return shrunk * shrunk / (sums[1] + self.l2)
-
-
-class Splits(NamedTuple):
-    """The best split of each open node, with the sums of its two children as (2, node, side)."""
-
-    gain: np.ndarray
-    feature: np.ndarray
-    goes_right: np.ndarray
-    children: np.ndarray
-
-
-def node_type(n_bins: int) -> np.dtype:
-    """A leaf is its own `child`. An inner node has children `child` and `child + 1`, and a bit per bin in `right`."""
-    return np.dtype(
-        [("feature", "<i4"), ("child", "<i4"), ("value", "<f4"), ("depth", "u1"), ("right", "u1", (-(-n_bins // 8),))]
-    )
-
-
-def with_leaves(grove: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The grove with a further level of leaves, which are not linked to parents yet."""
-    grown = np.frombuffer(bytearray(grove.tobytes() + bytes(len(values) * grove.itemsize)), grove.dtype)
-    leaves = grown[len(grove) :]
-    leaves["child"] = np.arange(len(grove), len(grown))
-    leaves["value"] = values
-    leaves["depth"] = depth_of(grove) + 1 if len(grove) else 0
-    return grown
-
-
-def depth_of(grove: np.ndarray) -> int:
-    return int(grove["depth"][-1])
-
-
-def descend(grove: np.ndarray, bins: np.ndarray, row: np.ndarray, node: np.ndarray, depth: int = 0) -> np.ndarray:
-    """The leaf that each `row` ends in, from the `node` that it had reached at `depth`. The two broadcast."""
-    if depth == depth_of(grove):
-        return node + np.zeros_like(row)
-    goes_right = np.unpackbits(grove["right"], axis=1)
-    first_cell, child = grove["feature"] * np.intp(bins.shape[1]), grove["child"].astype(np.intp)
-    for _ in range(depth, depth_of(grove)):
-        node = child.take(node) + goes_right.take(node * goes_right.shape[1] + bins.take(first_cell.take(node) + row))
-    return node
-
-
-def histogram(bins: np.ndarray, slot: np.ndarray, gradients: np.ndarray, n_slots: int, n_bins: int) -> np.ndarray:
-    """Sums of gradients and of weights as a (2, slot, feature, bin) array."""
-    sums = np.empty((2, n_slots, len(bins), n_bins))
-    first_bin = slot * n_bins
-    for feature, column in enumerate(bins):
-        index = first_bin + column
-        for side, values in zip(sums, gradients):
-            side[:, feature] = np.bincount(index, values, n_slots * n_bins).reshape(n_slots, n_bins)
-    return sums
-
-
-def best_splits(
-    sums: np.ndarray, encodings: np.ndarray, rule: SplitRule, group: np.ndarray | None, bias: np.ndarray | None
-) -> Splits:
-    """Search a histogram. With `group`, ascending from 0, all nodes of a group get the split that suits it best.
-
-    Numbers are cut at a border, with missing values tried on either side. A one-hot feature sets one category
-    against the rest. Unordered categories are sorted by their effect and then cut. `bias`, by node or group,
-    feature and bin, is added to the gains when choosing; minus infinity rules a split out.
-    """
-    n_nodes, n_features, n_bins = sums.shape[1:]
-    nodes = np.arange(n_nodes)
-    chooser = nodes if group is None else group
-
-    def pooled(values: np.ndarray) -> np.ndarray:
-        return values if group is None else np.array([run.sum(axis=0) for run in np.split(values, group_starts)])
-
-    group_starts = np.flatnonzero(np.diff(chooser)) + 1
-    onehot, unordered = encodings == AS_ONEHOT, encodings == AS_CATEGORY
-    with_gaps = np.flatnonzero((encodings == AS_NUMBER) & sums[1, :, :, 0].any(axis=0))
-    scanned = np.concatenate([np.arange(n_features), with_gaps])
-
-    left = np.empty((2, n_nodes, len(scanned), n_bins))
-    np.cumsum(sums, axis=3, out=left[:, :, :n_features])
-    total = left[:, :, 0, -1:].copy()
-    left[:, :, n_features:] = left[:, :, with_gaps] - sums[:, :, with_gaps, :1]
-    if onehot.any():
-        left[:, :, np.flatnonzero(onehot)] = sums[:, :, onehot]
-    if unordered.any():
-        categories = sums[:, :, unordered]
-        effects = pooled(categories[0]) / (pooled(categories[1]) + _CATEGORY_SMOOTHING)
-        order = np.argsort(effects, kind="stable")[chooser]
-        left[:, :, np.flatnonzero(unordered)] = np.take_along_axis(categories, order[None], axis=3).cumsum(axis=3)
-
-    left = left.reshape(2, n_nodes, -1)
-    sides = left.astype(np.float32), (total - left).astype(np.float32)
-    merit = pooled(rule.merit(sides[0]) + rule.merit(sides[1]))
-    if group is None:
-        merit *= np.minimum(sides[0][1], sides[1][1]) >= rule.min_leaf_weight
-    preference = merit if bias is None else merit.reshape(len(merit), -1, n_bins) + bias[:, scanned]
-    best = preference.reshape(len(merit), -1).argmax(axis=1)[chooser]
-    gain = merit[chooser, best] - (1 + _NOISE) * pooled(rule.merit(total))[chooser, 0]
-
-    scan, cut = np.divmod(best, n_bins)
-    feature = scanned[scan]
-    goes_right = np.arange(n_bins) > cut[:, None]
-    goes_right[scan >= n_features, 0] = True
-    if (chosen := onehot[feature]).any():
-        goes_right[chosen] = np.arange(n_bins) != cut[chosen, None]
-    if (chosen := unordered[feature]).any():
-        ranks = np.argsort(order[chosen, np.cumsum(unordered)[feature[chosen]] - 1])
-        goes_right[chosen] = ranks > cut[chosen, None]
-    first_child = left[:, nodes, best, None]
-    return Splits(gain, feature, goes_right, np.concatenate([first_child, total - first_child], axis=2))
+import pandas as pd
+import pyarrow as pa
+
+from manyfit.learning.settings import N_QUANTILES, NO_FOLD, Fit
+from manyfit.learning.shards import as_matrix, exactly_summable, sigmoid, uniform
+
+PRIOR = -1
+MISSING = -1
+
+NODE = ["problem", "fit", "tree", "node"]
+SUMS_SCHEMA = (
+    "problem long, fit int, tree int, node long, input_no int, encoding int, bin double, "
+    "gradient double, weight double, border double"
+)
+
+
+class Routing:
+    """The branch at which each row leaves each of the given `trees` of each fit, in arrays of fit, tree and row."""
+
+    def __init__(self, rows: pa.Table, splits: pa.Table, trees: Sequence[int]):
+        splits = splits.sort_by([(name, "ascending") for name in NODE[1:]])
+        fit, tree, node = (splits[name].to_numpy().astype(np.int64) for name in NODE[1:])
+        self.heads, self.fits, self.trees = splits.filter(tree == PRIOR), fit[tree == PRIOR], np.asarray(trees, int)
+        self.inputs, self._splits = as_matrix(rows["inputs"]), splits
+
+        tree_keys = (fit << 32) + tree
+        nodes, ranks = np.unique([node, 2 * node, 2 * node + 1], return_inverse=True)
+        node_keys = np.searchsorted(tree_keys, tree_keys) * len(nodes) + ranks.reshape(3, -1)
+        roots = _find(tree_keys, (self.fits[:, None] << 32) + self.trees)
+        self._branches = self._descend(roots, _find(node_keys[0], node_keys[1:].T.ravel()))
+
+    def values(self) -> np.ndarray:
+        return self._of_branch(self._splits["left_value"], self._splits["right_value"], 0.0)
+
+    def is_open(self) -> np.ndarray:
+        return self._of_branch(self._splits["left_open"], self._splits["right_open"], False)
+
+    def nodes(self) -> np.ndarray:
+        parents = self._splits["node"].to_numpy()
+        return self._of_branch(2 * parents, 2 * parents + 1, 1)
+
+    def _of_branch(self, left, right, at_bare_root) -> np.ndarray:
+        return np.append(np.column_stack([left, right]), at_bare_root)[self._branches]
+
+    def _descend(self, roots: np.ndarray, split_below: np.ndarray) -> np.ndarray:
+        input_no, border, missing_left = (self._splits[c].to_numpy() for c in ("input_no", "border", "missing_left"))
+        categories = self._splits["categories"].combine_chunks()
+        by_category = categories.is_valid().to_numpy(zero_copy_only=False)
+        codes, code_nos = np.unique(categories.flatten().to_numpy(), return_inverse=True)
+        going_left = np.sort(categories.value_parent_indices().to_numpy() * (len(codes) + 1) + code_nos)
+
+        branches = np.full((*roots.shape, len(self.inputs)), -1)
+        split = np.repeat(roots.ravel(), len(self.inputs))
+        pending = np.flatnonzero(split >= 0)
+        while len(pending):
+            split = split[split >= 0]
+            value = self.inputs[pending % len(self.inputs), input_no[split]]
+            left = (value <= border[split]) | (np.isnan(value) & missing_left[split])
+            coded = np.flatnonzero(by_category[split])
+            left[coded] = _find(going_left, split[coded] * (len(codes) + 1) + _find(codes, _code(value[coded]))) >= 0
+            branches.ravel()[pending] = branch = 2 * split + ~left
+            split = split_below[branch]
+            pending = pending[split >= 0]
+        return branches
+
+
+def in_held_fold(rows: pa.Table, schemes: np.ndarray, held_folds: np.ndarray) -> np.ndarray:
+    """Per fit and row, whether the row lies in the fold that the fit leaves out."""
+    held = np.zeros((len(held_folds), len(rows)), bool)
+    folded = held_folds != NO_FOLD
+    held[folded] = as_matrix(rows["folds"]).T[schemes[folded]] == held_folds[folded, None]
+    return held
+
+
+def settled_margins(rows: pa.Table, routing: Routing) -> np.ndarray:
+    """Per fit and row, the prior plus the trees that have already been added to the rows' `margins`."""
+    return routing.heads["left_value"].to_numpy()[:, None] + as_matrix(rows["margins"]).T[routing.fits]
+
+
+def sum_gradients(rows: pa.Table, splits: pa.Table, fits: Sequence[Fit], starting: range, step: int) -> dict:
+    """The shard's gradient and weight per bin of each input, for the open nodes and the roots of `starting` trees."""
+    trees = splits["tree"].to_numpy()
+    routing = Routing(rows, splits, np.union1d(trees[trees != PRIOR], starting))
+    own = [fits[number]._asdict() | vars(fits[number].settings) for number in routing.fits]
+    each = {name: np.array([settings[name] for settings in own]) for name in own[0]}
+
+    is_new = np.isin(routing.trees, starting) & (routing.trees < each["trees"][:, None])
+    in_fit = ~(rows["holdout"].to_numpy() | in_held_fold(rows, each["scheme"], each["held_fold"]))
+    chosen = fit, tree, row = np.nonzero((routing.is_open() | is_new[..., None]) & in_fit[:, None])
+
+    labels, margins = rows["label"].to_numpy()[row], settled_margins(rows, routing)[fit, row]
+    draws = uniform(each["seed"][:, None, None], routing.trees[:, None], rows["row_no"].to_numpy())[chosen]
+    if is_bagged := each["bagged"][0]:
+        # Poisson counts with mean 1 make a bootstrap sample without knowing the other shards.
+        sample = np.searchsorted(np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])), draws)
+        gradients, weights = sample * (margins - labels), sample
+    else:
+        values = routing.values()
+        predicted = sigmoid(margins + (values.cumsum(axis=1) - values)[chosen])
+        draws /= each["row_share"][fit]
+        sample = (draws < 1) * np.abs(np.log(draws)) ** each["bagging_temperature"][fit]
+        gradients, weights = sample * (predicted - labels), sample * predicted * (1 - predicted)
+    gradients, weights = exactly_summable(gradients), exactly_summable(weights)
+
+    node, node_numbers = pd.factorize(routing.nodes()[chosen])
+    shape = len(routing.fits), len(routing.trees), max(len(node_numbers), 1)
+    place = (fit * shape[1] + tree) * shape[2] + node
+    by_rice_rule = min(2 * np.cbrt(splits["n_fitting"][0].as_py()), N_QUANTILES - 1)
+    n_bins = np.array([(fits[number].settings.borders or by_rice_rule) + 1 for number in routing.fits], int)[fit]
+    parts = []
+    for input_no, (inputs, quantiles) in enumerate(zip(routing.inputs.T, as_matrix(rows["quantiles"]).T)):
+        column_draws = uniform(each["seed"][:, None], routing.trees, -1 - input_no, step * is_bagged)
+        used = np.flatnonzero((column_draws < each["column_share"][:, None])[fit, tree] & (sample > 0))
+        if (encoding := min(quantiles[0], MISSING)) == MISSING:
+            bins, bin_no = np.arange(MISSING, N_QUANTILES), quantiles[row[used]] * n_bins[used] // N_QUANTILES + 1
+        else:
+            bins, bin_no = np.unique(_code(inputs), return_inverse=True)
+            bin_no = bin_no[row[used]]
+        cell, cells = pd.factorize(place[used] * len(bins) + bin_no)
+        border = np.full(len(cells), -np.inf)
+        np.fmax.at(border, cell, inputs[row[used]])
+        sums = np.bincount(cell, gradients[used]), np.bincount(cell, weights[used]), border
+        parts.append(np.broadcast_arrays(cells // len(bins), input_no, encoding, bins[cells % len(bins)], *sums))
+
+    places, *columns = map(np.concatenate, zip(*parts))
+    fit, tree, node = places // shape[2] // shape[1], places // shape[2] % shape[1], places % shape[2]
+    keys = np.full(len(fit), rows["problem"][0].as_py()), routing.fits[fit], routing.trees[tree], node_numbers[node]
+    return dict(zip([*NODE, "input_no", "encoding", "bin", "gradient", "weight", "border"], [*keys, *columns]))
+
+
+def _code(values: np.ndarray) -> np.ndarray:
+    """Category codes, with one of its own for a missing value."""
+    return np.where(np.isnan(values), np.inf, values)
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first position of each wanted value in a sorted array, or -1."""
+    positions = np.searchsorted(ordered, wanted)
+    found = ordered.take(positions, mode="clip") == wanted if len(ordered) else False
+    return np.where(found, positions, -1)

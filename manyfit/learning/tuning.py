@@ -2,22 +2,22 @@
 
 import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from manyfit.functions.arrays import collect_sorted, literal_map, literal_rows
-from manyfit.learning.boosting import TreeSettings
-from manyfit.learning.levels import MIN_CATEGORY_ROWS, fit_levels
-from manyfit.learning.models import FULL, Adjustment, Budget, Folds, ModelSpec
-from manyfit.learning.network import NetSettings
-from manyfit.learning.packing import PROBLEM, Blocks, gather, pack
+from manyfit.learning.boosting import Ensembles, grow, score_trees
+from manyfit.learning.models import FULL, Budget, Folds, ModelSpec
+from manyfit.learning.network import fit_network, score_network
 from manyfit.learning.problems import Examples, FittedPreparation, HandledPreparation, assign_roles, labelled_rows
-from manyfit.learning.teams import NO_FOLD, Recipe, Recipes
-from manyfit.learning.training import FIT, cross_validate, score, train
+from manyfit.learning.settings import NO_FOLD, Fit, NetSettings, TreeSettings
+from manyfit.learning.shards import PROBLEM, Shards, problem_id
 from manyfit.operators.metrics import auc
+from manyfit.operators.partitioning import lookup_table
 from manyfit.sources.datasets import Datasets
 from manyfit.storage import materialize
 
@@ -32,12 +32,16 @@ def fold_schemes(specs: Sequence[ModelSpec]) -> list[Folds]:
 class Study:
     """Models to be fitted on prepared examples. Each stage runs when it is first asked for, and only once.
 
-    The `folds` of the examples must follow `fold_schemes(specs)`.
+    The `folds` of the examples must follow `fold_schemes(specs)`. Every candidate is fitted on all fitting rows in the
+    same passes as on its folds, so the winner needs no further ones; `refits=False` leaves that out where only the
+    search matters. With `chosen` rows of `dataset`, `model` and `candidate`, just those are fitted, without a search.
     """
 
     examples: Examples
     specs: Sequence[ModelSpec]
     budget: Budget = FULL
+    refits: bool = True
+    chosen: DataFrame | None = None
 
     @classmethod
     def prepare(
@@ -48,64 +52,28 @@ class Study:
         seed: int,
         budget: Budget = FULL,
         holdout: bool = False,
+        refits: bool = True,
     ) -> "Study":
         """Set up a study of the trainable datasets, optionally keeping a stratified holdout away from it."""
         roles = assign_roles(labelled_rows(datasets), seed, fold_schemes(specs), "stratified" if holdout else None)
-        return cls(preparation.examples(datasets, roles), specs, budget)
+        return cls(preparation.examples(datasets, roles), specs, budget, refits)
 
     @cached_property
-    def recipes(self) -> Recipes:
-        schemes = {folds: position for position, folds in enumerate(fold_schemes(self.specs))}
-        return {
-            (spec.name, number): Recipe(spec.settings(params, self.budget), schemes.get(spec.folds, 0))
-            for spec in self.specs
-            for number, params in spec.tried(self.budget).items()
-        }
-
-    @cached_property
-    def levels(self) -> DataFrame | Column:
-        if self.examples.levels is not None:
-            return self.examples.levels
-        return fit_levels(self._gathered, self.examples.encodings, self._n_borders)
-
-    @cached_property
-    def blocks(self) -> Blocks:
-        return pack(self._gathered, self.levels, any(isinstance(spec.base, NetSettings) for spec in self.specs))
-
-    @cached_property
-    def candidates(self) -> DataFrame:
-        """The search results: every tried candidate with its `params`, fold scores and whether it `is_best`."""
-        return self.search(self.problems)
-
-    @cached_property
-    def winners(self) -> DataFrame:
-        return self.candidates.where("is_best").drop("is_best")
-
-    @cached_property
-    def models(self) -> DataFrame:
-        """One final model per problem and spec, fitted on all fitting rows."""
-        return self._refit(self.problems, self.candidates if fold_schemes(self.specs) else None)
+    def shards(self) -> Shards:
+        return Shards.deal(self.examples.rows, len(self._fits))
 
     @property
     def problems(self) -> DataFrame:
-        return self.blocks.frame.select(*PROBLEM).distinct()
-
-    def scores(self, in_sample: bool = False) -> DataFrame:
-        """The final models' `score` on holdout and test rows or, with `in_sample`, on every row."""
-        return score(self.blocks.frame, self.models, in_sample)
-
-    def fit(self, problems: DataFrame) -> DataFrame:
-        """The final models of just these problems."""
-        return self._refit(problems, self.search(problems) if fold_schemes(self.specs) else None)
+        return self.shards.problems.select(*PROBLEM)
 
-    def search(self, problems: DataFrame) -> DataFrame:
-        """Cross-validate all candidates on `problems`. The best mean score wins, the lowest number on a tie."""
-        searched = [spec for spec in self.specs if spec.folds]
-        recipes = {key: recipe for key, recipe in self.recipes.items() if key[0] in {spec.name for spec in searched}}
-        folds = auc(cross_validate(self.blocks, self._fits(problems, searched), recipes), FIT, with_hard_auc=True)
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """Every tried candidate with its `params` and fold scores. The best mean `is_best`, the first one on a tie."""
+        scores = score_trees(self.shards, self._trees.where(f"held_fold != {NO_FOLD}"), "held_fold")
         # Folds are summed in their own order, so equal candidates get exactly equal means.
         means = (
-            folds.groupBy(*_CANDIDATE)
+            auc(scores, [*_CANDIDATE, "held_fold"], with_hard_auc=True)
+            .groupBy(*_CANDIDATE)
             .agg(collect_sorted("held_fold", "auc", "hard_auc").alias("folds"))
             .selectExpr(
                 *_CANDIDATE,
@@ -114,52 +82,98 @@ class Study:
                 "aggregate(folds, 0D, (total, fold) -> total + fold.hard_auc) / size(folds) AS hard_auc",
             )
         )
-        about = self._descriptions(searched)[F.concat_ws("/", "model", "candidate")]
+        about = self._descriptions()[F.concat_ws("/", "model", "candidate")]
         described = means.withColumn("about", about).select(*means.columns, "about.*")
         merit = F.expr("IF(scoring = 'hard_auc', hard_auc, mean_auc)")
         ranking = Window.partitionBy(*PROBLEM, "model").orderBy(merit.desc(), "candidate")
         return materialize(described.withColumn("is_best", F.row_number().over(ranking) == 1))
 
-    def adjustments(self) -> list[Adjustment]:
-        """Everything that this study does differently from what its specs ask for."""
-        found = [adjustment for spec in self.specs for adjustment in spec.adjustments(self.budget)]
-        if self.examples.encodings is not None:
-            used = f"the {self._n_borders + 1} most frequent with {MIN_CATEGORY_ROWS} or more rows, the rest pooled"
-            found += [Adjustment(spec.name, "categories", "each on its own", used) for spec in self.specs]
-        return found
+    @cached_property
+    def winners(self) -> DataFrame:
+        return self.candidates.where("is_best").drop("is_best")
 
     @cached_property
-    def _gathered(self) -> Blocks:
-        return gather(self.examples.rows)
+    def final_trees(self) -> DataFrame:
+        """The trees of each problem's final models, which are fitted on all fitting rows."""
+        trees = self._trees.where(f"held_fold = {NO_FOLD}")
+        if self.chosen is not None or not fold_schemes(self.specs):
+            return trees
+        losers = self.candidates.where("NOT is_best").select(problem_id(), "model", "candidate")
+        return trees.join(losers, losers.columns, "left_anti")
 
     @property
-    def _n_borders(self) -> int:
-        return max(getattr(recipe.settings, "borders", TreeSettings.borders) for recipe in self.recipes.values())
-
-    def _refit(self, problems: DataFrame, candidates: DataFrame | None) -> DataFrame:
-        fixed = [spec for spec in self.specs if not spec.folds]
-        fits = self._fits(problems, fixed)
-        if candidates is not None:
-            fits = fits.unionByName(candidates.where("is_best").select(*_CANDIDATE, F.lit(NO_FOLD).alias("held_fold")))
-        return train(self.blocks, fits, self.recipes)
-
-    def _fits(self, problems: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-        fits = [
-            {"model": spec.name, "candidate": number, "held_fold": fold}
-            for spec in specs
-            for number in spec.tried(self.budget)
-            for fold in (range(spec.folds.count) if spec.folds else [NO_FOLD])
+    def curves(self) -> DataFrame:
+        """For the fits that stop early, `fit_loss`, `holdout_loss` and the `best_tree` so far after every `tree`."""
+        curves = [ensembles.curves for ensembles in self._trained[0] if ensembles.curves is not None]
+        return reduce(DataFrame.unionByName, curves).join(self.shards.problems.select("problem", *PROBLEM), "problem")
+
+    def scores(self, in_sample: bool = False) -> DataFrame:
+        """The final models' `score` on holdout and test rows or, with `in_sample`, on every row."""
+        parts = [
+            score_network(self.shards, self._encodings, units, spec.base, in_sample)
+            .withColumn("model", F.lit(spec.name))
+            for spec, units in zip(self._networks, self._trained[1])
         ]
-        return problems.select(*PROBLEM, F.inline(literal_rows(fits, "model string, candidate int, held_fold int")))
+        if self._fits:
+            scores = score_trees(self.shards, self.final_trees, "all" if in_sample else "unseen")
+            parts.append(scores.drop("candidate", "held_fold"))
+        return reduce(DataFrame.unionByName, parts)
+
+    @cached_property
+    def _fits(self) -> list[Fit]:
+        schemes = {folds: position for position, folds in enumerate(fold_schemes(self.specs))}
+
+        def held_folds(spec: ModelSpec) -> list[int]:
+            return [NO_FOLD] * self.refits + [*range(spec.folds.count if spec.folds and self.chosen is None else 0)]
 
-    def _descriptions(self, specs: Sequence[ModelSpec]) -> Column:
+        return [
+            Fit(spec.name, number, schemes.get(spec.folds, 0), fold, spec.settings(params, self.budget))
+            for spec in self.specs
+            if isinstance(spec.base, TreeSettings)
+            for number, params in spec.tried(self.budget).items()
+            for fold in held_folds(spec)
+        ]
+
+    @property
+    def _networks(self) -> list[ModelSpec]:
+        return [spec for spec in self.specs if isinstance(spec.base, NetSettings)]
+
+    @cached_property
+    def _encodings(self) -> DataFrame | None:
+        encodings = self.examples.encodings
+        return None if encodings is None else lookup_table(encodings.select(problem_id(), "input_no", "encoding"))
+
+    @cached_property
+    def _trained(self) -> tuple[list[Ensembles], list[DataFrame]]:
+        """The trees of each schedule and the weights of each network. Their passes are submitted side by side."""
+        shards, encodings, schedules = self.shards, self._encodings, {}
+        for fit in self._fits:
+            schedules.setdefault(fit.settings.schedule, []).append(fit)
+        settings = [spec.settings({}, self.budget) for spec in self._networks]
+        with ThreadPoolExecutor() as pool:
+            trees = [pool.submit(grow, shards, encodings, fits, self._wanted(fits)) for fits in schedules.values()]
+            networks = [pool.submit(fit_network, shards, encodings, own) for own in settings]
+        return [future.result() for future in trees], [future.result() for future in networks]
+
+    @property
+    def _trees(self) -> DataFrame:
+        return reduce(DataFrame.unionByName, (ensembles.trees for ensembles in self._trained[0]))
+
+    def _wanted(self, fits: Sequence[Fit]) -> DataFrame:
+        names = [{"fit": number, "model": fit.model, "candidate": fit.candidate} for number, fit in enumerate(fits)]
+        wanted = self.shards.problems.select("*", F.inline(literal_rows(names, "fit int, model string, candidate int")))
+        if self.chosen is not None:
+            wanted = wanted.join(self.chosen, ["dataset", "model", "candidate"], "left_semi")
+        return wanted.select("problem", "fit")
+
+    def _descriptions(self) -> Column:
         descriptions = {
             f"{spec.name}/{number}": {
                 "params": json.dumps(params),
                 "unapplied": spec.unapplied(params, self.budget),
                 "scoring": spec.scoring,
             }
-            for spec in specs
+            for spec in self.specs
             for number, params in spec.tried(self.budget).items()
         }
         return literal_map(descriptions, "struct<params string, unapplied array<string>, scoring string>")

@@ -13,7 +13,7 @@ from manyfit.operators.team_store import merge_submissions, read_team_prediction
 from manyfit.sources.datasets import ROW, TEST, Datasets, in_split
 from manyfit.sources.folders import LABEL_FILE, TEST_FILE, TRAIN_FILE, FolderTree
 from manyfit.sources.outputs import Output
-from manyfit.sources.prediction_files import PROBABILITY, read_predictions
+from manyfit.sources.prediction_files import PREDICTION_FILE, PROBABILITY, read_predictions
 from manyfit.sources.tables import read_table
 
 
@@ -56,7 +56,8 @@ def ingest_folders_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def find_unfinished_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a stopped run: which folders hold usable predictions, and why the others must be scored again."""
-    return ingestion.prediction_states(FolderTree.read(spark, data_dir))
+    tree = FolderTree.read(spark, data_dir)
+    return ingestion.prediction_states(tree, tree.parse(TEST_FILE, PREDICTION_FILE))
 
 
 def write_prediction_files(

@@ -6,8 +6,9 @@ Calling again with the same `output_dir` continues where the last call ended or
 from pyspark.sql import DataFrame, SparkSession
 
 from manyfit.learning import models
+from manyfit.learning.models import FULL, Budget
 from manyfit.learning.problems import FittedPreparation
-from manyfit.learning.scorer import Scorer
+from manyfit.learning.scorer import Scorer, fit_scorer
 from manyfit.operators.splits import SEED
 from manyfit.sources.datasets import Datasets
 from manyfit.sources.outputs import Output
@@ -41,13 +42,14 @@ def stream_feature_statistics(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stream_model_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL, seed: int = SEED
 ) -> DataFrame:
     """Score arriving test rows with each dataset's stored preparation and boosted trees, fitted on the first call."""
     datasets, output = Datasets.read(spark, data_dir), Output.at(spark, output_dir)
     scorer_path = output.path("scorer")
     if not Scorer.is_stored(spark, scorer_path):
-        Scorer.fit(datasets, FittedPreparation(), models.boosted_trees(seed), seed).save(scorer_path)
+        scorer, _ = fit_scorer(datasets, FittedPreparation(), models.boosted_trees(seed), seed, budget)
+        scorer.save(scorer_path)
     scores = ScoreTable(output.path("live_scores"), datasets.headers)
     scores.follow(stream_table(spark, data_dir, "feature_rows"), Scorer.load(spark, scorer_path)).awaitTermination()
     return scores.current()

@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.learning import models
-from manyfit.learning.models import QUICK, SWEEP, Budget
-from manyfit.learning.packing import PROBLEM
+from manyfit.learning.models import FULL, Budget
 from manyfit.learning.problems import HandledPreparation
 from manyfit.learning.results import report_aucs, report_study
+from manyfit.learning.shards import PROBLEM
 from manyfit.learning.stacking import meta_features, stack
 from manyfit.learning.tuning import Study
 from manyfit.operators.boards import PUBLIC, board_rank, grade
-from manyfit.operators.ensembles import SYMMETRIC
 from manyfit.operators.handlers import HANDLER_SWEEP, NATIVE, STANDARDIZED_ONEHOT, UNPREPARED, Handlers
 from manyfit.operators.kinds import CATEGORICAL, first_row_kinds, has_kind
 from manyfit.operators.metrics import auc, macro_average
@@ -27,23 +26,23 @@ from manyfit.storage import materialize
 
 
 def handler_sweep_trial(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = SWEEP, seed: int = STACKING_SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL, seed: int = STACKING_SEED
 ) -> DataFrame:
     """The stacked model's test AUC on every trainable dataset under each of the nine handler pairs."""
     datasets, output = Datasets.read(spark, data_dir), Output.at(spark, output_dir)
     study = Study.prepare(datasets, HandledPreparation(HANDLER_SWEEP), models.tuned_base_models(seed), seed, budget)
-    report_study(output, study)
-    scores = stack(meta_features(study.scores(in_sample=True)), seed)
+    report_study(output, study, models.stacker(seed))
+    scores = stack(meta_features(study.scores(in_sample=True)), seed, budget)
     return _test_aucs(datasets, output, study, scores).select(*_handlers_of_view(), "dataset", "n_test", "test_auc")
 
 
 def native_category_trial(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL, seed: int = SEED
 ) -> DataFrame:
     """The test AUC of the same boosted trees with coded categories as unordered categories and as numbers."""
     datasets, output = Datasets.read(spark, data_dir), Output.at(spark, output_dir)
     native = Handlers(categorical=NATIVE)
-    spec = models.boosted_trees(seed, SYMMETRIC, symmetric=True, trees=100)
+    spec = models.boosted_trees(seed, trees=100, rate=0.1)
     study = Study.prepare(datasets, HandledPreparation([UNPREPARED, native]), [spec], seed, budget)
     report_study(output, study)
 
@@ -63,7 +62,7 @@ def native_category_trial(
 
 
 def model_family_trial(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = SWEEP, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = FULL, seed: int = SEED
 ) -> DataFrame:
     """The public board score and rank of all six model families, unprepared and standardised with one-hot.
 
@@ -72,9 +71,9 @@ def model_family_trial(
     datasets, output = Datasets.read(spark, data_dir), Output.at(spark, output_dir)
     specs = [*models.tuned_base_models(seed), models.forest(seed)]
     study = Study.prepare(datasets, HandledPreparation([UNPREPARED, STANDARDIZED_ONEHOT]), specs, seed, budget)
-    report_study(output, study)
+    report_study(output, study, models.stacker(seed))
     single = materialize(study.scores(in_sample=True))
-    graded = _store_and_grade(datasets, output, single.unionByName(stack(meta_features(single), seed)))
+    graded = _store_and_grade(datasets, output, single.unionByName(stack(meta_features(single), seed, budget)))
 
     variant = ["model", "view", "board"]
     aucs = materialize(auc(graded.where(F.col("board") == PUBLIC), [*variant, "dataset"]))

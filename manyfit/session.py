@@ -1,9 +1,11 @@
 """A Spark session set up for this library. Every function also works with a session built elsewhere."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,14 +32,43 @@ class Limit(NamedTuple):
 # The largest table of fitted values that is broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.manyfit.broadcastBytes", 64 * 2**20)
 
-# The cells in one block of training or test rows.
-BLOCK_CELLS = Limit("spark.manyfit.blockCells", 2**19)
-
-# The most blocks of one dataset that a task may hold. Larger datasets are trained across tasks.
-BLOCKS_PER_TASK = Limit("spark.manyfit.blocksPerTask", 32)
+# The work of one shard of examples: its rows times their inputs times the fits that share them.
+SHARD_CELLS = Limit("spark.manyfit.shardCells", 2**21)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("manyfit").config(map={**DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with other SQL `settings`, which do not affect the queries of `spark`."""
+    sibling = spark.newSession()
+    own = {name: value for name, value in spark.conf.getAll.items() if name.startswith("spark.manyfit.")}
+    for name, value in {**own, **settings}.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def moved_to(session: SparkSession, df: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of a sibling session. Nothing is computed or copied."""
+    name = f"manyfit_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,191 +1,148 @@
-"""The array code inside tasks, against brute force and against itself under other block and team layouts."""
+"""Trees and networks on examples that are made up here, against brute force and on held-out rows."""
 
 from dataclasses import replace
-from itertools import product
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from manyfit.learning.block import AS_CATEGORY, AS_NUMBER, AS_ONEHOT, Block, sigmoid
-from manyfit.learning.boosting import TreeLearner, TreeSettings, predict_bagged, predict_boosted
-from manyfit.learning.network import NetLearner, NetSettings, predict_network
-from manyfit.learning.trees import node_type
+from manyfit.learning import boosting, models, network
+from manyfit.learning.models import Folds, ModelSpec
+from manyfit.learning.problems import Examples
+from manyfit.learning.settings import NetSettings, TreeSettings
+from manyfit.learning.shards import AS_CATEGORY, AS_ONEHOT, sigmoid
+from manyfit.learning.tuning import Study
+from manyfit.session import SHARD_CELLS
 from tests.support import pairwise_auc
 
-N_BINS = 9
-ENCODINGS = np.array([AS_NUMBER, AS_NUMBER, AS_ONEHOT, AS_CATEGORY])
-STYLES = {
-    "depthwise": TreeSettings(trees=15, depth=4, rate=0.3, l1=0.2),
-    "leaf-limited": TreeSettings(trees=15, depth=10, leaves=9, rate=0.3),
-    "symmetric": TreeSettings(trees=15, depth=4, rate=0.3, symmetric=True, split_noise=0.3),
-    "stopped by loss": TreeSettings(trees=99, depth=5, rate=0.5, stop_on="logloss", patience=4),
-    "stopped by auc": TreeSettings(trees=99, depth=5, rate=0.5, stop_on="auc", patience=4),
-}
-
-
-def make_block(n_rows: int = 900, seed: int = 0) -> Block:
-    rng = np.random.default_rng(seed)
-    bins = rng.integers(0, N_BINS, (4, n_rows), np.uint8)
-    margin = 3.0 * ((bins[0] > 4) | (bins[0] == 0)) - 3.0 * (bins[2] == 3) + 3.0 * (bins[3] % 2) - 2.5
-    labels = (rng.random(n_rows) < sigmoid(margin)).astype(np.int8)
-    holdout, numbers = np.arange(n_rows) % 3 == 0, bins[:2].astype(np.float32) / 4 - 1
-    return Block(0, np.arange(n_rows), labels, holdout, bins[:0], ENCODINGS, np.full(4, N_BINS - 1), bins, numbers)
-
-
-def part_of(block: Block, rows: np.ndarray, block_no: int) -> Block:
-    per_row = ("row_nos", "labels", "holdout", "folds", "bins", "numbers")
-    return replace(block, block_no=block_no, **{name: getattr(block, name).take(rows, axis=-1) for name in per_row})
-
-
-def fit(members: list, *blocks: Block) -> dict:
-    learner_type = NetLearner if isinstance(members[0], NetSettings) else TreeLearner
-    learner = learner_type(members, blocks[0].encodings, blocks[0].n_levels)
-    opened = [learner.open(block, np.tile(~block.holdout, (len(members), 1))) for block in blocks]
-    while not learner.state.done:
-        learner.absorb(sum(map(learner.summarize, opened)))
-    return vars(learner.state) | {"parts": learner.parts, "scores": learner.scores(opened[0])}
-
-
-def predict(model: dict, block: Block, predictor=predict_boosted) -> np.ndarray:
-    return predictor(model["parts"][: model["n_kept"][0]], block, np.arange(len(block.labels)))
-
-
-def holdout_auc(scores: np.ndarray, block: Block) -> float:
-    return pairwise_auc(block.labels[block.holdout], scores[block.holdout])
-
+RNG = np.random.default_rng(0)
+INPUTS = np.where(RNG.random((600, 3)) < 0.1, np.nan, RNG.integers(6, size=(600, 3)))
+LABELS = (np.nan_to_num(INPUTS[:, 0], nan=5) * (INPUTS[:, 1] > 1) + RNG.logistic(size=600) > 2).astype(int)
+HOLDOUT, FOLD = np.arange(600) % 5 == 0, np.arange(600) % 3
+
+
+def examples(spark, inputs=INPUTS, labels=LABELS, encodings: dict[str, int] | None = None) -> Examples:
+    """One view per encoding of the first input."""
+    inputs = pa.array(inputs.tolist(), from_pandas=True)
+    columns = {"row_no": np.arange(len(labels)), "label": labels.astype(np.int32), "inputs": inputs}
+    rows = spark.createDataFrame(pa.table(columns)).selectExpr(
+        "*",
+        "'d' AS dataset",
+        f"explode(array({', '.join(map(repr, encodings or ['main']))})) AS view",
+        "'train' AS split",
+        f"{len(labels)} AS split_size",
+        "row_no % 5 = 0 AS holdout",
+        "array(IF(holdout, -1, int(row_no % 3))) AS folds",
+    )
+    coded = [("d", view, 0, encoding) for view, encoding in (encodings or {}).items()]
+    schema = "dataset string, view string, input_no int, encoding int"
+    return Examples(rows, spark.createDataFrame(coded, schema) if coded else None)
 
-def log_loss(scores: np.ndarray, block: Block, rows: np.ndarray) -> float:
-    return -np.log(np.where(block.labels == 1, scores, 1 - scores))[rows].mean()
 
+def scores_of(study: Study, in_sample: bool = True) -> pd.DataFrame:
+    return study.scores(in_sample).toPandas().pivot(index="row_no", columns=["view", "model"], values="score")
 
-def greedy_tree(block: Block, rows: np.ndarray, gradient, weight, settings: TreeSettings, depth: int) -> np.ndarray:
-    """The leaf values of `rows`, by trying every split of every node."""
 
-    def shrunk(part: np.ndarray) -> float:
-        return np.sign(gradient[part].sum()) * max(abs(gradient[part].sum()) - settings.l1, 0)
+def plain_boosting(settings: TreeSettings, fitting: np.ndarray) -> np.ndarray:
+    """Try every threshold and both sides for missing values, one node after another."""
 
-    def merit(part: np.ndarray) -> float:
-        return shrunk(part) ** 2 / (weight[part].sum() + settings.l2)
+    def shrunk(total: float) -> float:
+        return np.sign(total) * max(abs(total) - settings.l1, 0)
 
-    options = []
-    for (bins, encoding), cut in product(zip(block.bins, block.encodings), range(N_BINS)):
-        tests = [bins == cut] if encoding == AS_ONEHOT else [bins <= cut, (bins <= cut) & (bins > 0)]
-        options += [(rows & test, rows & ~test) for test in tests]
-    options = [sides for sides in options if min(weight[side].sum() for side in sides) >= settings.min_leaf_weight]
-    best = max(options, key=lambda sides: sum(map(merit, sides)), default=None)
-    if depth and best and sum(map(merit, best)) - merit(rows) > settings.split_penalty:
-        return sum(greedy_tree(block, side, gradient, weight, settings, depth - 1) for side in best)
-    return rows * -settings.rate * shrunk(rows) / (weight[rows].sum() + settings.l2)
+    def values(node: np.ndarray, depth: int) -> np.ndarray:
+        def worth(rows: np.ndarray) -> float:
+            return shrunk(g[rows].sum()) ** 2 / (h[rows].sum() + settings.l2)
 
+        lefts = [node & (np.nan_to_num(x, nan=gap) <= t) for x in INPUTS.T for t in range(-1, 6) for gap in (-1, 6)]
+        lefts = [left for left in lefts if min(h[left].sum(), h[node & ~left].sum()) >= settings.min_leaf_weight]
+        best = max(lefts, key=lambda left: worth(left) + worth(node & ~left), default=node)
+        if depth and worth(best) + worth(node & ~best) - worth(node) > settings.split_penalty:
+            return values(best, depth - 1) + values(node & ~best, depth - 1)
+        return node * -settings.rate * shrunk(g[node].sum()) / (h[node].sum() + settings.l2)
 
-@pytest.mark.parametrize("seed", range(3))
-def test_boosting_equals_exhaustive_greedy_search(seed):
-    block = make_block(300, seed)
-    block = replace(block, holdout=np.zeros(300, bool), encodings=np.minimum(ENCODINGS, AS_ONEHOT))
-    settings = TreeSettings(trees=4, depth=3, rate=0.4, l1=0.3, l2=2.0, split_penalty=0.8, min_leaf_weight=3.0)
-    margin = np.full(300, np.log((block.labels.sum() + 0.5) / (300.5 - block.labels.sum())))
+    margins = np.full(len(LABELS), np.log(LABELS[fitting].mean() / (1 - LABELS[fitting].mean())))
     for _ in range(settings.trees):
-        p = sigmoid(margin)
-        margin += greedy_tree(block, np.ones(300, bool), p - block.labels, p * (1 - p), settings, settings.depth)
-    assert predict(fit([settings], block), block) == pytest.approx(sigmoid(margin), abs=1e-5)
-
-
-@pytest.mark.parametrize("settings", STYLES.values(), ids=STYLES)
-def test_trees_learn_and_do_not_depend_on_how_rows_are_cut_into_blocks(settings):
-    block = make_block()
-    pieces = np.array_split(np.random.default_rng(1).permutation(900), [1, 300, 450])
-    whole, cut = fit([settings], block), fit([settings], *(part_of(block, rows, i) for i, rows in enumerate(pieces)))
-    assert (whole["parts"], whole["holdout_loss"]) == (cut["parts"], cut["holdout_loss"])
-    assert holdout_auc(predict(whole, block), block) > 0.85
-
-
-@pytest.mark.parametrize("base", STYLES.values(), ids=STYLES)
-def test_a_member_grows_the_same_trees_alone_and_in_a_team(base):
-    block = make_block()
-    changes = [
-        {},
-        {"trees": 3, "depth": 2, "l1": 0.0, "borders": 2},
-        {"row_share": 0.6, "column_share": 0.5, "seed": 5},
-        {"bagging_temperature": 0.7, "split_penalty": 2.0, "min_leaf_weight": 6.0},
-        {"split_penalty": 1e6},
-    ]
-    members = [replace(base, **change) for change in changes]
-    team = fit(members, block)
-    for position, member in enumerate(members):
-        assert np.array_equal(team["scores"][position], predict(fit([member], block), block))
-
-
-def test_trees_keep_to_their_shape():
-    def trees(style: str) -> list[np.ndarray]:
-        return [np.frombuffer(part, node_type(N_BINS)) for part in fit([STYLES[style]], make_block())["parts"][1:]]
+        g, h = fitting * (sigmoid(margins) - LABELS), fitting * sigmoid(margins) * sigmoid(-margins)
+        margins += values(np.ones(len(LABELS), bool), settings.depth)
+    return sigmoid(margins)
 
-    assert len(trees("depthwise")) == 15 and max(tree["depth"].max() for tree in trees("depthwise")) == 4
-    assert max((tree["child"] == np.arange(len(tree))).sum() for tree in trees("leaf-limited")) == 9
-    for tree in trees("symmetric"):
-        inner = tree[tree["child"] != np.arange(len(tree))]
-        assert len({(node["depth"], node["feature"], node["right"].tobytes()) for node in inner}) == tree["depth"].max()
 
+def test_boosting_and_its_fold_scores_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_LAP", 2)
+    settings = TreeSettings(trees=3, depth=2, rate=0.4, l1=0.5, l2=2.0, min_leaf_weight=8.0, split_penalty=1.0)
+    study = Study(examples(spark), [ModelSpec("trees", settings, folds=Folds(3))])
+    found = scores_of(study)["main", "trees"].to_numpy()
+    assert found[~HOLDOUT] == pytest.approx(plain_boosting(settings, ~HOLDOUT)[~HOLDOUT], abs=1e-5)
 
-def test_unordered_categories_are_separated_by_a_single_split():
-    block = make_block()
-    block = replace(block, labels=(block.bins[3] % 2).astype(np.int8))
-    assert holdout_auc(predict(fit([TreeSettings(trees=1, depth=1)], block), block), block) == 1
+    held = [~HOLDOUT & (FOLD == fold) for fold in range(3)]
+    expected = [pairwise_auc(LABELS[rows], plain_boosting(settings, ~HOLDOUT & ~rows)[rows]) for rows in held]
+    assert study.candidates.first().fold_aucs == pytest.approx(expected, abs=0.02)
 
 
-def test_early_stopping_waits_its_patience_and_keeps_the_best_model():
-    block = make_block()
-    model = fit([STYLES["stopped by loss"]], block)
-    (fit_loss,), (holdout_loss,) = model["fit_loss"], model["holdout_loss"]
-    best = int(np.argmin(holdout_loss))
-    assert len(holdout_loss) == best + 1 + 4
-    assert log_loss(predict(model, block), block, block.holdout) == pytest.approx(holdout_loss[best], abs=1e-5)
-    assert log_loss(predict(model, block), block, ~block.holdout) == pytest.approx(fit_loss[best], abs=1e-5)
-
-
-@pytest.mark.parametrize("settings", [STYLES["depthwise"], NetSettings(passes=2)], ids=["trees", "network"])
-def test_held_out_labels_shape_no_model(settings):
-    block = make_block()
-    flipped = replace(block, labels=np.where(block.holdout, 1 - block.labels, block.labels))
-    assert fit([settings], block)["parts"] == fit([settings], flipped)["parts"]
-
-
-def test_a_forest_averages_different_trees():
-    block = make_block()
-    members = [TreeSettings(trees=1, depth=5, bagged=True, rate=1.0, l2=0.0, stream=number) for number in range(30)]
-    scores = predict(fit(members, block), block, predictor=predict_bagged)
-    singles = [predict(fit([member], block), block, predictor=predict_bagged) for member in members]
-    assert scores == pytest.approx(np.mean(singles, axis=0))
-    assert holdout_auc(scores, block) > max(0.85, np.mean([holdout_auc(single, block) for single in singles]))
-
-
-def test_network_gradient_matches_finite_differences():
-    block = make_block(60)
-    model = fit([NetSettings(hidden=(5, 3), dropout=0.0, passes=1, batch=60, step=0.0, seed=1)], block)
-    weights, gradient, _ = model["values"]
-
-    def loss(change: np.ndarray) -> float:
-        moved = model | {"parts": [model["parts"][0], (weights + change).astype("<f4").tobytes()]}
-        return log_loss(predict(moved, block, predictor=predict_network), block, ~block.holdout)
-
-    # Biases start at zero, where a unit without active inputs sits on the kink of its rectifier.
-    smooth = np.flatnonzero(weights)
-    slopes = [(loss(change) - loss(-change)) / 2e-4 for change in 1e-4 * np.eye(len(weights))[smooth]]
-    assert gradient[smooth] == pytest.approx(slopes, abs=1e-4)
-    assert np.abs(slopes).max() > 1e-3
-
-
-def test_the_first_adam_update_moves_each_weight_by_one_step_against_its_gradient():
-    block = make_block(60)
-    still, moved = (fit([NetSettings(passes=1, batch=60, step=step)], block)["values"] for step in (0.0, 0.01))
-    clear = np.abs(still[1]) > 1e-5
-    assert (moved[0] - still[0])[clear] == pytest.approx(-0.01 * np.sign(still[1][clear]), rel=1e-2)
-
-
-def test_averaged_networks_learn_as_well_as_one():
-    block = make_block(3000)
-    pieces = [part_of(block, rows, i) for i, rows in enumerate(np.array_split(np.arange(3000), 4))]
-    whole, averaged = (
-        holdout_auc(predict(fit([NetSettings(passes=30)], *blocks), block, predictor=predict_network), block)
-        for blocks in ([block], pieces)
-    )
-    assert averaged > 0.8 and averaged > whole - 0.05
+def test_sharding_changes_no_model(spark, settings):
+    random_trees = {"trees": 3, "depth": 2, "row_share": 0.7, "column_share": 0.9, "bagging_temperature": 0.5}
+    specs = [
+        models.boosted_trees(1, split_noise=0.5, **random_trees),
+        models.forest(1, trees=10, depth=3),
+        models.network(1, passes=6, step=0.01),
+    ]
+    rows = examples(spark, encodings={"native": AS_CATEGORY})
+    whole = scores_of(Study(rows, specs))
+    settings({SHARD_CELLS.setting: 5_000})
+    study = Study(rows, specs)
+    assert study.shards.problems.first().n_shards > 10
+    pd.testing.assert_frame_equal(scores_of(study), whole, rtol=0, atol=1e-9, check_like=True)
+    assert all(pairwise_auc(LABELS[HOLDOUT], whole[model][HOLDOUT]) > 0.7 for model in whole)
+
+
+def test_hundreds_of_categories_all_reach_the_models(spark):
+    categories = RNG.integers(300, size=12_000)
+    labels = RNG.integers(2, size=300)[categories]
+    rows = examples(spark, categories[:, None] * 1e9, labels, {"native": AS_CATEGORY})
+    scores = scores_of(Study(rows, [models.boosted_trees(1, trees=1, depth=2), models.network(1, passes=5)]), False)
+    assert all(pairwise_auc(labels[::5], scores[model]) > 0.95 for model in scores)
+
+
+def test_a_one_hot_split_can_single_out_the_rarest_of_many_categories(spark):
+    categories = np.append(np.arange(9_000) % 299, [299] * 10)
+    rows = examples(spark, categories[:, None] * 1.0, categories == 299, {"onehot": AS_ONEHOT})
+    trees = Study(rows, [models.boosted_trees(1, trees=1, depth=1, min_leaf_weight=1e-3)]).final_trees
+    assert trees.where("tree = 0").first().categories == [299.0]
+
+
+def test_a_tree_keeps_its_best_splits_up_to_the_leaf_limit(spark):
+    specs = [models.boosted_trees(1, name, trees=1, depth=3, leaves=n) for name, n in (("free", None), ("cut", 4))]
+    splits = Study(examples(spark), specs).final_trees.where("tree = 0").toPandas().set_index(["model", "node"])["gain"]
+    ranked = sorted(splits["free"].index, key=lambda node: (node.bit_length(), -splits["free"][node]))
+    assert set(splits["cut"].index) == set(ranked[:3]) and ranked[2].bit_length() == ranked[3].bit_length()
+
+
+def test_fits_stop_on_the_exact_holdout_auc_and_keep_their_best_trees(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_LAP", 4)
+    spec = models.symmetric_search(1, trees=1_000, depth=2, rate=1.0, overlap=True, stop_on="auc", patience=2)
+    study = Study(examples(spark), [replace(spec, candidates=[{}], folds=None)])
+    aucs = -study.curves.toPandas().set_index("tree").sort_index()["holdout_loss"]
+    assert list(aucs.index) == list(range(aucs.idxmax() + 3))
+    assert pairwise_auc(LABELS[HOLDOUT], scores_of(study, False).squeeze()) == pytest.approx(aucs.max())
+
+
+def test_network_gradients_match_finite_differences():
+    settings = NetSettings(hidden=(3, 2), dropout=0.0)
+    n_dense = 3 * 3 + 4 * 2 + 3
+    weights = RNG.normal(size=n_dense + 5 * 3)
+    reads = [[(1, 2.0), (2, 3.0)], *([(0, float(code))] for code in range(5))]
+    reads = [[{"input_no": input_no, "centre": centre, "scale": 1.0} for input_no, centre in own] for own in reads]
+
+    def parts(values: np.ndarray) -> pa.Table:
+        pieces = [values[:n_dense], *values[n_dense:].reshape(5, 3)]
+        return pa.table({"problem": [1] * 6, "part": range(6), "reads": reads, "weights": pieces})
+
+    def loss(values: np.ndarray) -> float:
+        predicted = network._Network(parts(values), INPUTS, settings).forward([1.0, 1.0])[1]
+        return -np.log(np.where(LABELS, predicted, 1 - predicted)).sum()
+
+    rows = pa.table({"row_no": np.arange(len(LABELS)), "label": LABELS, "inputs": list(INPUTS)})
+    found = np.concatenate(network._gradients(rows, parts(weights), settings, 1)["gradient"])
+    nudges = 1e-6 * np.eye(weights.size)
+    assert found == pytest.approx([(loss(weights + d) - loss(weights - d)) / 2e-6 for d in nudges], abs=1e-3)

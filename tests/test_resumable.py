@@ -13,7 +13,8 @@ from tests.support import mean_auc
 
 def test_the_drill_saves_each_dataset_in_one_of_two_attempts(spark, learnable_dir):
     labels = learnable_tables.frame("label_rows").query("split == 'test'")
-    rows = resume_training_run(spark, learnable_dir).toPandas().merge(labels, validate="one_to_one")
+    rows = resume_training_run(spark, learnable_dir, budget=models.Budget(trees=3)).toPandas()
+    rows = rows.merge(labels, validate="one_to_one")
     assert len(rows) == len(labels)
     assert (rows["attempt"].isna() == rows["dataset"].isin(learnable_tables.UNTRAINABLE)).all()
     assert set(rows["attempt"].dropna()) == {1, 2} and rows.groupby("dataset")["attempt"].nunique().max() == 1
@@ -22,7 +23,7 @@ def test_the_drill_saves_each_dataset_in_one_of_two_attempts(spark, learnable_di
 
 def test_a_stopped_run_finishes_like_an_uninterrupted_one(spark, learnable_dir, tmp_path):
     datasets, preparation = Datasets.read(spark, learnable_dir), FittedPreparation(fill="mean")
-    spec = models.boosted_trees(42, trees=10, row_share=0.7)
+    spec = models.boosted_trees(42, trees=3, depth=2, row_share=0.7)
     uninterrupted = on_test_rows(Study.prepare(datasets, preparation, [spec], 42).scores())
 
     ResumableRun(spark, str(tmp_path)).attempt(datasets, preparation, spec, 42, stop_after_saves=1)

@@ -1,6 +1,9 @@
+import inspect
+
 import numpy as np
 import pytest
 
+from manyfit.__main__ import find_plans
 from manyfit.learning import models
 from manyfit.learning.models import FULL, SETTING_OF, Budget
 from manyfit.learning.search_spaces import RANGES, random_candidates
@@ -29,13 +32,20 @@ def test_every_dataset_gets_the_candidates_that_the_jobs_use(spark, awkward_dir)
 
 def test_the_full_budget_applies_every_parameter():
     for spec in (models.depthwise_search(1), models.symmetric_search(1), models.symmetric_search(1, "e")):
-        assert spec.adjustments(FULL) == [] and len(spec.tried(FULL)) == len(spec.candidates)
+        assert {adjustment.setting for adjustment in spec.adjustments(FULL)} <= {"growth"}
+        assert len(spec.tried(FULL)) == len(spec.candidates)
         for params in spec.candidates:
             assert {name: getattr(spec.settings(params, FULL), SETTING_OF[name]) for name in params} == params
 
 
 def test_a_lower_budget_is_reported():
-    spec, budget = models.symmetric_search(1, "e"), Budget(candidates=4, trees=20, borders=16)
+    spec, budget = models.symmetric_search(1, "e"), Budget(candidates=4, trees=20, overlap=True)
     assert list(spec.tried(budget)) == [0, 1, 2, 3]
-    assert spec.unapplied(spec.candidates[0], budget) == ["border_count", "iterations"]
-    assert [adjustment.setting for adjustment in spec.adjustments(budget)] == ["candidates", "trees", "borders"]
+    assert spec.unapplied(spec.candidates[0], budget) == ["iterations"]
+    assert [change.setting for change in spec.adjustments(budget)] == ["candidates", "trees", "overlap", "growth"]
+    assert [change.setting for change in models.network(1).adjustments(Budget(passes=5))] == ["batch", "step", "passes"]
+
+
+def test_every_plan_searches_in_full_unless_told_otherwise():
+    options = (inspect.signature(plan).parameters for plan in find_plans().values())
+    assert {own["budget"].default for own in options if "budget" in own} == {FULL}

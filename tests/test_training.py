@@ -1,20 +1,14 @@
-"""Training across tasks gives the models of training within one, and preparation stays clear of held-out rows."""
+"""Roles of rows, and preparation and validation that stay clear of held-out rows."""
 
-from dataclasses import replace
-
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from manyfit.learning import distributed, levels, models, training
-from manyfit.learning.models import Folds, ModelSpec
-from manyfit.learning.packing import gather
+from manyfit.learning import models
+from manyfit.learning.models import Folds
 from manyfit.learning.problems import FittedPreparation, assign_roles, labelled_rows
 from manyfit.learning.tuning import Study
-from manyfit.session import BLOCK_CELLS, BLOCKS_PER_TASK
 from manyfit.sources.datasets import Datasets
 from tests import learnable_tables
-from tests.support import pairwise_auc
 
 SEED = 42
 
@@ -24,33 +18,6 @@ def datasets(spark, learnable_dir) -> Datasets:
     return Datasets.read(spark, learnable_dir)
 
 
-def ordered(df) -> pd.DataFrame:
-    keys = [key for key in ("dataset", "model", "candidate", "split", "row_no") if key in df.columns]
-    return df.toPandas().sort_values(keys, ignore_index=True)
-
-
-def test_large_datasets_are_trained_across_tasks_with_the_same_result(datasets, settings, monkeypatch):
-    trees = models.boosted_trees(SEED, trees=2, depth=2, row_share=0.8).base
-    specs = [
-        ModelSpec("searched", trees, [{"max_depth": 1}, {"max_depth": 2}], Folds(2)),
-        ModelSpec("stopped", replace(trees, trees=4, symmetric=True, stop_on="auc", patience=2), folds=Folds(2)),
-        models.forest(SEED, trees=3, depth=2),
-        models.network(SEED, passes=5),
-    ]
-    settings({BLOCK_CELLS.setting: 1000})
-    within = Study.prepare(datasets, FittedPreparation(fill="mean"), specs, SEED, holdout=True)
-    expected = ordered(within.candidates), ordered(within.scores())
-    assert within.blocks.most_blocks > 4
-
-    settings({BLOCKS_PER_TASK.setting: 1})
-    monkeypatch.setattr(training, "_TEAM_MEMBERS", 3)
-    monkeypatch.setattr(distributed, "_STEPS_PER_LAP", 3)
-    monkeypatch.setattr(distributed, "_FAN_IN", 4)
-    across = replace(within)
-    pd.testing.assert_frame_equal(ordered(across.candidates), expected[0], check_exact=True)
-    pd.testing.assert_frame_equal(ordered(across.scores()), expected[1], check_exact=True)
-
-
 def test_roles_keep_holdout_and_folds_apart_and_balanced(datasets):
     schemes = [Folds(5), Folds(3, shuffled=False)]
     roles = assign_roles(labelled_rows(datasets), SEED, schemes, "stratified").toPandas()
@@ -67,29 +34,13 @@ def test_roles_keep_holdout_and_folds_apart_and_balanced(datasets):
                 assert len(counts) == scheme.count and counts.max() - counts.min() <= 1
 
 
-def test_fills_and_levels_ignore_holdout_and_test_rows(datasets, settings, monkeypatch):
-    settings({BLOCK_CELLS.setting: 1000})
+def test_fills_and_trees_ignore_holdout_and_test_rows(datasets):
     roles = assign_roles(labelled_rows(datasets), SEED, holdout="stratified")
     spoiled = roles.withColumn("cells", F.expr("IF(holdout OR split = 'test', transform(cells, c -> '-99'), cells)"))
 
     def fitted(rows) -> list[list]:
         preprocessor, examples = FittedPreparation(standardize=False).fit(datasets, rows)
-        tables = preprocessor.features, levels.fit_levels(gather(examples.rows), examples.encodings, 8)
-        return [sorted(table.collect()) for table in tables]
-
-    expected = fitted(roles)
-    # The second fit also takes the way of merging block quantiles that is meant for very many blocks.
-    monkeypatch.setattr(levels, "_MEDIAN_IN_MEMORY", 1)
-    assert fitted(spoiled) == expected
-
-
-def test_fold_scores_are_the_aucs_of_each_fold_held_out(datasets):
-    spec = ModelSpec("searched", models.boosted_trees(SEED, trees=5).base, [{"max_depth": 2}], Folds(3))
-    study = Study.prepare(datasets, FittedPreparation(fill="mean"), [spec], SEED)
-    reported = study.candidates.where("dataset = 'numbers'").first()["fold_aucs"]
+        trees = Study(examples, [models.boosted_trees(SEED, trees=1, depth=2)]).final_trees
+        return [sorted(table.collect()) for table in (preprocessor.features, trees)]
 
-    fits = study.problems.selectExpr("*", "'searched' AS model", "0 AS candidate", "1 AS held_fold")
-    scores = training.score(study.blocks.frame, training.train(study.blocks, fits, study.recipes), in_sample=True)
-    in_fold = study.examples.rows.where("dataset = 'numbers' AND folds[0] = 1")
-    scores = scores.join(in_fold, ["dataset", "split", "row_no"], "left_semi").toPandas()
-    assert reported[1] == pytest.approx(pairwise_auc(scores["label"], scores["score"]))
+    assert fitted(spoiled) == fitted(roles)
