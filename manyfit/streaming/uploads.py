@@ -1,47 +1,55 @@
 """Arriving predictions: a table of their current values, and a public board that follows it.
 
 No row is ever too late, so there is no watermark. The values live in a table instead of streaming state, and a
-batch rewrites only the partitions of the submissions in it.
+batch rewrites only the partitions that its rows fall in.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from manyfit.functions.scores import valid
 from manyfit.operators.boards import PUBLIC, board_rank, grade, standing_values
 from manyfit.operators.metrics import auc, macro_average
-from manyfit.operators.partitioning import spread
+from manyfit.operators.partitioning import lookup_table, spread
+from manyfit.sources.datasets import TEST, labelled
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty, replace_partitions
 from manyfit.sources.tables import SCHEMAS
-from manyfit.storage import Folder
+from manyfit.storage import Folder, materialize
 from manyfit.streaming import batches
 
 _UPLOAD_SCHEMA = SCHEMAS["submission_scores"]
+_STORED_SCHEMA = f"{_UPLOAD_SCHEMA}, part string"
+_UPLOAD = ["submission_id", "dataset"]
 
 
 @dataclass(frozen=True)
 class PredictionTable:
-    """The standing value of every prediction below `path`, with submissions spread over `n_buckets` partitions."""
+    """The standing value of every prediction below `path`.
+
+    A partition holds one submission's values for one range of `rows_per_part` row numbers in one of `dataset_groups`
+    hashed groups of datasets. More groups make corrections cheaper and files smaller.
+    """
 
     spark: SparkSession
     path: str
-    n_buckets: int = 16
+    dataset_groups: int = 4
+    rows_per_part: int = 2**20
 
     def follow(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
         return batches.start(uploads, self._absorb, self.path, every)
 
     def current(self) -> DataFrame:
-        return self._stored().drop("bucket")
+        return self._stored().drop("part")
 
     def quarantined(self) -> DataFrame:
         return batches.read_appended(self.spark, f"{self.path}/quarantine", _UPLOAD_SCHEMA)
 
-    def merge(self, uploads: DataFrame, batch_no: int) -> DataFrame:
-        """Upsert the valid rows of a batch, and return the new content of the partitions that it touched.
+    def merge(self, uploads: DataFrame, batch_no: int) -> None:
+        """Upsert the valid rows of a batch.
 
         Replacing a partition is not atomic, so the new content is staged first. A replay that finds it complete
         publishes it again instead of merging with a table that may be half replaced.
@@ -49,27 +57,39 @@ class PredictionTable:
         staged = f"staged/batch_no={batch_no}"
         folder = Folder(self.spark, self.path)
         if not (folder.has("staged/_SUCCESS") and folder.has(staged)):
-            uploads = uploads.withColumn("bucket", F.expr(f"int(pmod(submission_id, {self.n_buckets}))"))
-            touched = uploads.agg(F.collect_set("bucket")).first()[0]
-            rows = uploads.unionByName(self._stored().where(F.col("bucket").isin(touched)))
-            merged = standing_values(spread(rows, "dataset", "row_no"), "bucket")
+            row_range = F.expr(f"row_no DIV {self.rows_per_part}")
+            uploads = uploads.withColumn("part", F.concat_ws("_", self._group(), row_range))
+            touched = uploads.agg(F.collect_set("part")).first()[0]
+            rows = uploads.unionByName(self._stored().where(F.col("part").isin(touched)))
+            merged = standing_values(spread(rows, "dataset", "row_no"), "part")
             writer = merged.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
             writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{self.path}/staged")
-        content = read_or_empty(self.spark, f"{self.path}/{staged}", f"{_UPLOAD_SCHEMA}, bucket int")
-        replace_partitions(content, f"{self.path}/current", "bucket")
-        return content
+        content = read_or_empty(self.spark, f"{self.path}/{staged}", _STORED_SCHEMA)
+        replace_partitions(content, f"{self.path}/current", "part")
+
+    def current_of(self, uploads: DataFrame) -> DataFrame:
+        """All standing values of the given pairs of submission and dataset. Other partitions are not read."""
+        groups = uploads.agg(F.collect_set(self._group())).first()[0]
+        nearby = self._stored().where(F.substring_index("part", "_", 2).isin(groups))
+        return nearby.join(uploads, _UPLOAD, "left_semi").drop("part")
+
+    def _group(self) -> Column:
+        return F.expr(f"concat_ws('_', submission_id, pmod(xxhash64(dataset), {self.dataset_groups}))")
 
     def _absorb(self, uploads: DataFrame, batch_no: int) -> None:
         batches.append_batch(f"{self.path}/quarantine", uploads.where(valid(F.col(PROBABILITY)).isNull()), batch_no)
         self.merge(uploads, batch_no)
 
     def _stored(self) -> DataFrame:
-        return read_or_empty(self.spark, f"{self.path}/current", f"{_UPLOAD_SCHEMA}, bucket int")
+        return read_or_empty(self.spark, f"{self.path}/current", _STORED_SCHEMA)
 
 
 @dataclass(frozen=True)
 class PublicBoard:
-    """The public board, stored as `<path>/board` after every batch. Only the submissions near a change are rescored."""
+    """The public board, stored as `<path>/board` after every batch.
+
+    Only values for public rows are kept, and a batch rescores just the pairs of submission and dataset in it.
+    """
 
     path: str
     submissions: DataFrame
@@ -80,16 +100,19 @@ class PublicBoard:
 
     def standings(self) -> DataFrame:
         """Every listed submission with its graded `n_rows`, its `mean_auc` and its `board_rank`."""
-        schema = "submission_id bigint, n_rows bigint, mean_auc double"
-        scores = read_or_empty(self.submissions.sparkSession, f"{self.path}/scores", schema)
+        schema = "submission_id bigint, dataset string, n_rows bigint, auc double, batch_no bigint"
+        history = read_or_empty(self.submissions.sparkSession, f"{self.path}/aucs", schema)
+        aucs = history.groupBy(*_UPLOAD).agg(*(F.max_by(name, "batch_no").alias(name) for name in ("n_rows", "auc")))
+        scores = macro_average(aucs, ["submission_id"], F.sum("n_rows").alias("n_rows"))
         entries = self.submissions.join(scores, "submission_id", "left").fillna(0, ["n_rows"])
         return entries.select("submission_id", "team", "n_rows", "mean_auc", board_rank("mean_auc").alias("board_rank"))
 
     def _absorb(self, uploads: DataFrame, batch_no: int) -> None:
-        changed = PredictionTable(self.submissions.sparkSession, self.path).merge(uploads, batch_no)
-        graded = grade(changed, self.label_rows.where(F.col("board") == PUBLIC))
-        submission = ["bucket", "submission_id"]
-        n_rows = F.expr("sum(n_positive + n_negative) AS n_rows")
-        scores = macro_average(auc(graded, [*submission, "dataset"]), submission, n_rows)
-        replace_partitions(scores, f"{self.path}/scores", "bucket")
+        table = PredictionTable(self.submissions.sparkSession, self.path)
+        public = labelled(self.label_rows, TEST).where(F.col("board") == PUBLIC)
+        uploads = materialize(uploads.join(public, ["dataset", "row_no"], "left_semi"))
+        table.merge(uploads, batch_no)
+        changed = table.current_of(lookup_table(uploads.select(*_UPLOAD).distinct()))
+        aucs = auc(grade(changed, public), _UPLOAD).selectExpr(*_UPLOAD, "n_positive + n_negative AS n_rows", "auc")
+        batches.append_batch(f"{self.path}/aucs", aucs, batch_no)
         self.standings().write.mode("overwrite").parquet(f"{self.path}/board")

@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from manyfit.functions.scores import is_valid, soft_vote
-from manyfit.operators.ensembles import VOTING_MODELS, score_columns, side_by_side
+from manyfit.operators.ensembles import VOTING_MODELS, score_columns
+from manyfit.session import changed_settings
 from manyfit.sources.datasets import TEST, in_split
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.streaming import batches
 
 _MEMBERS = score_columns(VOTING_MODELS)
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 @dataclass(frozen=True)
 class VoteTable:
     """Votes appended below `path`, each in the batch that brings the row's last missing member.
 
-    Members may be any time apart and repeats may come at any time, so the state keeps a few numbers for every
-    row. It is partitioned by row; for large inputs give the session the RocksDB state store.
+    Members may be any time apart and repeats may come at any time, so the state keeps one small record for every
+    row. It is partitioned by row and lives in RocksDB, on disk rather than on the heap.
     """
 
     spark: SparkSession
@@ -29,11 +35,17 @@ class VoteTable:
 
     def follow(self, member_scores: DataFrame, every: str | None = None) -> StreamingQuery:
         usable = member_scores.where(in_split(TEST) & F.col("model").isin(*VOTING_MODELS) & is_valid(F.col("score")))
-        # With repeats gone, a row's aggregate is updated once per member, so it is complete in exactly one update.
-        first_arrivals = usable.dropDuplicates(["dataset", "row_no", "model"])
-        complete = side_by_side(first_arrivals, VOTING_MODELS, ["dataset", "row_no"]).dropna()
-        votes = complete.withColumn(PROBABILITY, soft_vote(dict.fromkeys(_MEMBERS, 1.0)))
-        return batches.start(votes, partial(batches.append_batch, f"{self.path}/votes"), self.path, every, "update")
+        # The current time is that of the batch, also when the batch is replayed.
+        arrivals = usable.withColumn("batch_time", F.current_timestamp())
+        first_seen = ", ".join(f"min(IF(model = '{model}', batch_time, NULL))" for model in VOTING_MODELS)
+        rows = arrivals.groupBy("dataset", "row_no").agg(
+            *(F.expr(f"max(IF(model = '{model}', score, NULL)) AS p_{model}") for model in VOTING_MODELS),
+            F.expr(f"greatest({first_seen}) = max(batch_time) AS has_new_member"),
+        )
+        completed = rows.where("has_new_member").drop("has_new_member").dropna()
+        votes = completed.withColumn(PROBABILITY, soft_vote(dict.fromkeys(_MEMBERS, 1.0)))
+        with changed_settings(self.spark, _STATE_ON_DISK):
+            return batches.start(votes, partial(batches.append_batch, f"{self.path}/votes"), self.path, every, "update")
 
     def current(self) -> DataFrame:
         scores = ", ".join(f"{name} double" for name in (*_MEMBERS, PROBABILITY))

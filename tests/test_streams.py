@@ -1,10 +1,12 @@
 """Streams reach the batch answer across several batches, a stop, and a batch that is replayed after a crash."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from manyfit.learning.models import Budget
 from manyfit.learning.scorer import Scorer
 from manyfit.plans import streams, streams_sql
 from manyfit.sources.datasets import Datasets
@@ -12,7 +14,7 @@ from manyfit.sources.tables import SCHEMAS
 from manyfit.streaming import uploads
 from manyfit.streaming.uploads import PredictionTable
 from tests import awkward_tables, learnable_tables
-from tests.support import arrow_table, assert_same_table, run_sql
+from tests.support import arrow_table, as_tuples, assert_same_table, run_sql
 
 
 def run_with_a_crash(spark, plan, tables: dict, streamed: str, folder: Path):
@@ -46,13 +48,17 @@ def test_stream_survives_a_crash(spark, awkward_dir, tmp_path, plan, streamed):
 
     if plan is streams.stream_public_board:
         assert_same_table(pq.read_table(tmp_path / "output/live_board/board"), expected)
+    if plan is streams.stream_soft_vote:
+        # One stateful operator, whose files are RocksDB's.
+        assert {path.parts[-3] for path in tmp_path.glob("output/*/progress/state/*/*/*.zip")} == {"0"}
     if plan is streams.stream_prediction_upsert:
         invalid = run_sql(awkward_dir, "FROM submission_scores WHERE (y_predict_proba BETWEEN 0 AND 1) IS NOT TRUE")
         assert PredictionTable(spark, f"{tmp_path}/output/live_predictions").quarantined().count() == invalid.num_rows
 
 
 def test_streamed_scores_equal_scoring_all_rows_at_once(spark, learnable_dir, tmp_path):
-    result = run_with_a_crash(spark, streams.stream_model_scoring, learnable_tables.build(), "feature_rows", tmp_path)
+    plan = partial(streams.stream_model_scoring, budget=Budget(trees=2))
+    result = run_with_a_crash(spark, plan, learnable_tables.build(), "feature_rows", tmp_path)
     test_rows = Datasets.read(spark, learnable_dir).rows.where("split = 'test'")
     at_once = Scorer.load(spark, f"{tmp_path}/output/scorer").predict(test_rows)
     assert sorted(result.collect()) == sorted(at_once.collect())
@@ -73,3 +79,24 @@ def test_a_merge_that_dies_while_replacing_partitions_loses_nothing(spark, tmp_p
         table.merge(second, 1)
     table.merge(second, 1)
     assert sorted(row.row_no for row in table.current().collect()) == [1, 2]
+
+
+def test_one_correction_rewrites_one_partition_and_rescores_one_dataset(spark, tmp_path):
+    keys = [(f"set {n}", row_no) for n in range(6) for row_no in (0, 1, 2**30)]
+    tables = {
+        "submissions": [(own, "team", None, None, None, None, awkward_tables.at(0)) for own in (1, 2)],
+        "label_rows": [(dataset, "test", row_no, row_no % 2, "public") for dataset, row_no in keys],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    (tmp_path / "submission_scores.parquet").mkdir()
+    uploads = [(own, *key, float(key[1] % 2), awkward_tables.at(0)) for own in (1, 2) for key in keys]
+    files = []
+    for part, rows in enumerate([uploads, [(2, "set 3", 1, 0.0, awkward_tables.at(1))]]):
+        pq.write_table(arrow_table("submission_scores", rows), tmp_path / f"submission_scores.parquet/{part}.parquet")
+        board = streams.stream_public_board(spark, str(tmp_path), str(tmp_path / "out"))
+        files.append(set(tmp_path.glob("out/live_board/current/*/part-*")))
+
+    assert len({path.parent for path in files[0] ^ files[1]}) == 1 < len({path.parent for path in files[0]}) / 4
+    assert as_tuples(pq.read_table(tmp_path / "out/live_board/aucs/batch_no=1")) == [(2, "set 3", 3, 0.5)]
+    assert dict(board.select("submission_id", "mean_auc").collect()) == {1: 1.0, 2: pytest.approx(5.5 / 6)}
