@@ -17,7 +17,9 @@ def moments(value: str) -> Column:
     constant = f"min({value}) = max({value})"
     # Whole parts add up exactly, which keeps the mean accurate for large values with little spread.
     mean = f"avg(rint({value})) + avg({value} - rint({value}))"
-    std = f"stddev_pop({value})"
+    # Where squares would overflow, the deviation comes from scaled-down values, beside which ordinary ones are zero.
+    huge = f"stddev_pop({value} * IF(abs({value}) > 1e100, 1e-170, 0)) * 1e170"
+    std = f"IF(greatest(max({value}), -min({value})) > 1e140, {huge}, stddev_pop({value}))"
     return F.expr(
         f"""struct(
             count({value}) AS n,

@@ -13,15 +13,15 @@ def count_categories(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.where(F.col("category").isNotNull()).groupBy(*keys, "category").agg(F.count("*").alias("n_rows"))
 
 
-def number_categories(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `category_no`, the position from 0 among the feature's categories in code point order."""
-    numbered = with_positions(counts, keys, ["category"])
+def number_categories(counts: DataFrame, keys: Sequence[str], order: Sequence[str] = ("category",)) -> DataFrame:
+    """Add `category_no`, the position from 0 among the feature's categories in the given `order`."""
+    numbered = with_positions(counts, keys, order)
     return numbered.select(*counts.columns, F.col("position").cast("int").alias("category_no"))
 
 
-def summarize_categories(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each feature's `arity` and `fill_text`: its most frequent category, the lowest of them on a tie."""
+def summarize_categories(counts: DataFrame, keys: Sequence[str], order: Sequence[str] = ("category",)) -> DataFrame:
+    """Each feature's `arity` and `fill_text`: its most frequent category, the first of them in `order` on a tie."""
     return counts.groupBy(*keys).agg(
         F.count("*").cast("int").alias("arity"),
-        F.min(F.struct(-F.col("n_rows"), "category"))["category"].alias("fill_text"),
+        F.min(F.struct(-F.col("n_rows"), *order))["category"].alias("fill_text"),
     )

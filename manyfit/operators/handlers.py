@@ -118,27 +118,37 @@ class SplitPreparation:
         )
 
     def sparse_rows(self, handlers: Handlers) -> DataFrame:
-        """Every row with one slot and entry per feature, in a layout that both splits share."""
+        """Every row with one slot and entry per feature, in a layout that both splits share.
 
-        def entry(handler: str) -> Column:
-            if handler == ONEHOT:
-                return F.lit(1.0)
-            return F.coalesce(handled(handler), F.lit(0.0)) if handler == STANDARDIZE else handled(handler)
+        Numbers are converted inside their row. Only one-hot cells leave it, to be looked up in a layout of any size.
+        """
+
+        def entry(handler: str, cell: Column) -> Column:
+            value = handled(handler, cell.getField)
+            return F.coalesce(value, F.lit(0.0)) if handler == STANDARDIZE else value
+
+        def pair(cell: Column) -> Column:
+            coded = entry(handlers.categorical, cell)
+            value = F.when(cell["kind"] == NUMERIC, entry(handlers.numeric, cell)).otherwise(coded)
+            return F.struct(cell["slot"].alias("slot"), value.alias("entry"))
 
         if handlers.expands:
-            # No category is empty text, so that is free to be the join key of measurements.
-            slots = lookup_table(self.columns.select(*FEATURE, "category", "slot", "width").fillna("", ["category"]))
-            category = F.when(has_kind(CATEGORICAL), _category(F.col("text"))).otherwise("")
-            cells = self.cells.withColumn("category", category).join(slots, [*FEATURE, "category"], "left")
+            slots = lookup_table(self.columns.select(*FEATURE, "category", "slot", "width"))
+            layout = slots.groupBy(*FEATURE, "width").agg(F.min("slot").alias("slot"))
+            features = self.statistics.join(layout, FEATURE).withColumn("is_hot", has_kind(CATEGORICAL))
         else:
-            cells = self.cells.withColumns({"slot": F.col("col_no"), "width": F.col("col_no") + 1})
-        entries = F.when(has_kind(NUMERIC), entry(handlers.numeric)).otherwise(entry(handlers.categorical))
-        return (
-            cells.withColumn("pair", F.when(F.isnotnull("slot"), F.struct("slot", entries.alias("entry"))))
-            .groupBy(*ROW)
-            .agg(F.expr("coalesce(max(width), 0) AS n_slots"), F.expr("sort_array(collect_list(pair)) AS pairs"))
-            .selectExpr(*ROW, "n_slots", "pairs.slot AS slots", "pairs.entry AS entries")
+            features = self.statistics.selectExpr("*", "col_no AS slot", "col_no + 1 AS width", "false AS is_hot")
+        plans = features.withColumn("place", F.expr("IF(is_hot, NULL, col_no)")).groupBy("dataset", "split").agg(
+            collect_sorted("place", "kind", "stats", "slot").alias("plan"),
+            F.expr("collect_list(IF(is_hot, col_no, NULL)) AS hot_features"),
+            F.expr("max(width) AS n_slots"),
         )
+        parsed = F.transform("plan", lambda own: own.withField("number", number(F.get("cells", own["place"]))))
+        rows = self.datasets.rows.join(lookup_table(plans), ["dataset", "split"], "left").withColumns(
+            {"n_slots": F.coalesce("n_slots", F.lit(0)), "pairs": F.coalesce(F.transform(parsed, pair), F.array())}
+        )
+        rows = _with_hot_pairs(rows, slots) if handlers.expands else rows
+        return rows.selectExpr(*ROW, "n_slots", "pairs.slot AS slots", "pairs.entry AS entries")
 
     def model_inputs(self, rows: DataFrame, pairs: Sequence[Handlers]) -> DataFrame:
         """`rows` once per handler pair (their `view`), with `inputs` in place of `cells`, one per feature.
@@ -167,5 +177,20 @@ class SplitPreparation:
         return rows.select(*keys, F.inline(F.array(*map(view, pairs))))
 
 
+def _with_hot_pairs(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add the slots of the `hot_features` to each row's `pairs`, which travel with the first of these cells."""
+    cells = "transform(hot_features, col_no -> struct(col_no, cells[col_no] AS text))"
+    category = _category(present(F.col("cell.text"))).alias("category")
+    hot_pairs = "collect_list(nvl2(slot, struct(slot, 1D AS entry), NULL))"
+    return (
+        rows.selectExpr(*ROW, "n_slots", "pairs", f"{cells} AS cells")
+        .selectExpr("*", "posexplode_outer(cells) AS (turn, cell)")
+        .select(*ROW, "n_slots", F.expr("IF(turn > 0, NULL, pairs) AS pairs"), "cell.col_no", category)
+        .join(slots, [*FEATURE, "category"], "left")
+        .groupBy(*ROW, "n_slots")
+        .agg(F.expr(f"sort_array(concat(flatten(collect_list(pairs)), {hot_pairs})) AS pairs"))
+    )
+
+
 def _category(text: Column) -> Column:
     return F.coalesce(text, F.lit(MISSING_CATEGORY))

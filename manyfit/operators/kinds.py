@@ -41,10 +41,11 @@ def inferred_kinds(datasets: Datasets, *statistics: Column) -> DataFrame:
     return features.withColumns({"inferred_kind": kind, "kind": kind}).drop("n_booleans")
 
 
-def declared_kinds(datasets: Datasets) -> DataFrame:
+def declared_kinds(datasets: Datasets, *statistics: Column) -> DataFrame:
     """Inferred kinds, except that a non-empty feature is categorical if its owner declares it so."""
     overruled = F.col("declared") & ~has_kind(EMPTY)
-    return inferred_kinds(datasets).withColumn("kind", F.when(overruled, CATEGORICAL).otherwise(F.col("kind")))
+    kind = F.when(overruled, CATEGORICAL).otherwise(F.col("kind"))
+    return inferred_kinds(datasets, *statistics).withColumn("kind", kind)
 
 
 def category_of(cell: Column, inferred_kind: Column) -> Column:

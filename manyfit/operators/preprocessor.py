@@ -11,13 +11,24 @@ from pyspark.sql import functions as F
 from manyfit.functions.arrays import collect_sorted, positions
 from manyfit.functions.cells import category_code, number
 from manyfit.functions.scaling import after_filling, moments
-from manyfit.operators.categories import count_categories, number_categories, summarize_categories
-from manyfit.operators.kinds import CATEGORICAL, NUMERIC, category_of, category_text, has_kind
+from manyfit.operators.categories import number_categories, summarize_categories
+from manyfit.operators.kinds import (
+    CATEGORICAL,
+    NUMERIC,
+    category_of,
+    category_text,
+    declared_kinds,
+    has_kind,
+    inferred_kinds,
+)
 from manyfit.operators.partitioning import lookup_table
-from manyfit.operators.quantiles import exact_medians
-from manyfit.sources.datasets import FEATURE, explode_cells
+from manyfit.operators.quantiles import medians_of_counts
+from manyfit.sources.datasets import FEATURE, Datasets, explode_cells
 from manyfit.storage import materialize
 
+# Categories of a feature of numbers are ordered by their value, and all others by their text.
+_ORDER = ("value", "category")
+
 
 @dataclass(frozen=True)
 class Preprocessor:
@@ -41,21 +52,48 @@ class Preprocessor:
         fill: Literal["median", "mean"] = "median",
         standardize: bool = True,
     ) -> "Preprocessor":
-        """Fit on exactly `rows`, using the features that `kinds` calls numeric or categorical."""
+        """Fit on exactly `rows`, using the features that `kinds` calls numeric or categorical.
+
+        One pass counts the categories and, for medians, the numbers. Another takes the numbers' moments, unless
+        `kinds` already has them as `stats` from a pass over the same rows.
+        """
         if fill not in ("median", "mean"):
             raise ValueError(f"unknown fill {fill!r}")
-        used = kinds.where(has_kind(NUMERIC, CATEGORICAL)).select(*FEATURE, "kind", "inferred_kind")
-        cells = explode_cells(rows).join(lookup_table(used), FEATURE)
-
-        # Each kind has its own passes. Spark skips those of a kind that has no features.
+        used = lookup_table(kinds.where(has_kind(NUMERIC, CATEGORICAL)))
+        cells = explode_cells(rows).join(used.select(*FEATURE, "kind", "inferred_kind"), FEATURE)
         feature = [*keys, "col_no"]
         typed = [*feature, "kind", "inferred_kind"]
-        texts = cells.where(has_kind(CATEGORICAL)).withColumn("category", category_text())
-        categories = materialize(count_categories(texts, typed))
-        numeric = _fit_numbers(cells.where(has_kind(NUMERIC)), feature, fill, standardize)
-        features = numeric.unionByName(summarize_categories(categories, typed), allowMissingColumns=True)
+
+        category = F.when(has_kind(CATEGORICAL), category_text()).alias("category")
+        value = F.when(F.col("inferred_kind") == NUMERIC, F.col("number")).alias("value")
+        counted = cells if fill == "median" else cells.where(has_kind(CATEGORICAL))
+        counts = materialize(counted.groupBy(*typed, value, category).agg(F.count("*").alias("n_rows")))
+        categories = counts.where("category IS NOT NULL")
+
+        if "stats" in used.columns:
+            numeric = used.where(has_kind(NUMERIC)).select(*typed, "stats")
+        else:
+            numeric = cells.where(has_kind(NUMERIC)).groupBy(*typed).agg(moments("number").alias("stats"))
+        if fill == "median":
+            numbers = counts.where(has_kind(NUMERIC) & F.isnotnull("value")).withColumnRenamed("n_rows", "fill_number")
+            numbers = numbers.select(*feature, "value", "fill_number")
+            numeric = numeric.join(medians_of_counts(numbers, feature, "value", ["fill_number"]), feature)
+        else:
+            numeric = numeric.withColumn("fill_number", F.col("stats.mean"))
+        scaling = after_filling(F.col("stats"), F.col("fill_number")) if standardize else (F.lit(0.0), F.lit(1.0))
+        numeric = numeric.withColumns(dict(zip(("centre", "divisor"), scaling))).drop("stats")
+
+        features = numeric.unionByName(summarize_categories(categories, typed, _ORDER), allowMissingColumns=True)
         return cls(tuple(keys), lookup_table(_lay_out(features, keys)), categories.drop("kind", "inferred_kind"))
 
+    @classmethod
+    def fit_datasets(
+        cls, datasets: Datasets, fill: Literal["median", "mean"] = "median", declared: bool = False
+    ) -> "Preprocessor":
+        """Fit on all training rows in two passes. With `declared`, the owner's categorical features are such."""
+        kinds = (declared_kinds if declared else inferred_kinds)(datasets, moments("number").alias("stats"))
+        return cls.fit(datasets.training_rows, kinds, fill=fill)
+
     def save(self, path: str) -> None:
         self.features.write.mode("overwrite").parquet(f"{path}/features")
         self.categories.write.mode("overwrite").parquet(f"{path}/categories")
@@ -69,7 +107,7 @@ class Preprocessor:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """The categories with their `category_no`."""
-        return lookup_table(number_categories(self.categories, [*self.keys, "col_no"]))
+        return lookup_table(number_categories(self.categories, [*self.keys, "col_no"], _ORDER))
 
     def index_categories(self, rows: DataFrame) -> DataFrame:
         """The categorical cells of `rows`, filled, with their feature's layout and a `category_no`, null if unseen."""
@@ -132,17 +170,6 @@ class Preprocessor:
         return rows.join(lookup_table(plans), list(self.keys), "left").withColumn("inputs", inputs).drop("plan")
 
 
-def _fit_numbers(cells: DataFrame, feature: Sequence[str], fill: str, standardize: bool) -> DataFrame:
-    fitted = cells.groupBy(*feature).agg(moments("number").alias("stats"))
-    if fill == "median":
-        fitted = fitted.join(exact_medians(cells, feature, "number", {"fill_number": "true"}), feature)
-    else:
-        fitted = fitted.withColumn("fill_number", F.col("stats.mean"))
-    centre, divisor = after_filling(F.col("stats"), F.col("fill_number")) if standardize else (F.lit(0.0), F.lit(1.0))
-    kinds = (F.lit(NUMERIC).alias(name) for name in ("kind", "inferred_kind"))
-    return fitted.select(*feature, *kinds, "fill_number", centre.alias("centre"), divisor.alias("divisor"))
-
-
 def _lay_out(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY kind = '{CATEGORICAL}', col_no"
     sized = features.withColumn("n_slots", F.expr("coalesce(arity, 1)")).drop("arity")

@@ -21,6 +21,11 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str, subsets: Mappi
     counts = df.groupBy(*keys, value).agg(
         *(F.expr(f"count_if({value} IS NOT NULL AND ({condition})) AS {name}") for name, condition in subsets.items())
     )
+    return medians_of_counts(counts, keys, value, list(subsets))
+
+
+def medians_of_counts(counts: DataFrame, keys: Sequence[str], value: str, subsets: Sequence[str]) -> DataFrame:
+    """The same from one row per group and distinct value, with a column of counts for each subset."""
     ranked = with_running(counts, keys, [value], sums={name: name for name in subsets})
 
     def median(n: str) -> Column:

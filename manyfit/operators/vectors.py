@@ -1,17 +1,24 @@
-"""Prepared rows in the form that Spark ML estimators take."""
+"""Sparse prepared rows, which have `n_slots`, ascending `slots` and their `entries`, in other forms."""
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def dense_entries() -> Column:
+    """All `n_slots` entries of a row, zeros included."""
+    zeros_before = "array_repeat(0D, slot - nvl(get(slots, i - 1), -1) - 1)"
+    filled = f"flatten(transform(slots, (slot, i) -> concat({zeros_before}, array(entries[i]))))"
+    return F.expr(f"concat({filled}, array_repeat(0D, n_slots - nvl(array_max(slots), -1) - 1))")
 
 
 def as_ml_vectors(rows: DataFrame, dense: bool = False) -> DataFrame:
-    """Replace `n_slots`, `slots` and `entries` by a `features` vector for Spark ML. Null entries become NaN."""
-    others = rows.drop("n_slots", "slots", "entries").schema
-    values = "transform(entries, entry -> coalesce(entry, double('NaN')))"
-    stored = f"struct(0Y AS type, n_slots AS size, slots AS indices, {values} AS values) AS features"
-    # The struct already has the layout of a sparse vector; passing it through Arrow only changes its declared type.
-    schema = StructType([*others, StructField("features", VectorUDT())])
-    vectors = rows.selectExpr(*others.names, stored).mapInArrow(lambda batches: batches, schema)
-    return vectors.withColumn("features", array_to_vector(vector_to_array("features"))) if dense else vectors
+    """Replace the three columns by a `features` vector for Spark ML. Null entries become NaN."""
+    rows = rows.withColumn("entries", F.expr("transform(entries, entry -> coalesce(entry, double('NaN')))"))
+    # No function builds a sparse vector, but the JSON reader does from its stored layout, without leaving the JVM.
+    stored = F.expr("struct(struct(0Y AS type, n_slots AS size, slots AS indices, entries AS values) AS vector)")
+    sparse = F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
+    features = array_to_vector(dense_entries()) if dense else sparse
+    return rows.withColumn("features", features).drop("n_slots", "slots", "entries")

@@ -10,6 +10,7 @@ from manyfit.operators.partitioning import lookup_table
 from manyfit.operators.preprocessor import Preprocessor
 from manyfit.operators.quantiles import exact_medians
 from manyfit.operators.splits import with_ordered_folds
+from manyfit.operators.vectors import dense_entries
 from manyfit.sources.datasets import FEATURE, ROW, TEST, Datasets, explode_cells, in_split, training_labels
 from manyfit.sources.outputs import Output
 from manyfit.storage import materialize
@@ -76,7 +77,7 @@ def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mode-filled categories as stable codes below the feature's arity; unseen ones get the arity itself."""
     datasets = Datasets.read(spark, data_dir)
-    preprocessor = Preprocessor.fit(datasets.training_rows, inferred_kinds(datasets), fill="mean")
+    preprocessor = Preprocessor.fit_datasets(datasets, fill="mean")
     return preprocessor.index_categories(datasets.rows).selectExpr(
         *ROW, "col_no", "input_no", "coalesce(category_no, n_slots) AS category_no", "n_slots AS arity"
     )
@@ -85,15 +86,21 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as one sparse vector: median-filled, standardised numbers, then one-hot categories."""
     datasets = Datasets.read(spark, data_dir)
-    preprocessor = Preprocessor.fit(datasets.training_rows, inferred_kinds(datasets))
-    return preprocessor.sparse_rows(datasets.rows).drop("n_unseen")
+    return Preprocessor.fit_datasets(datasets).sparse_rows(datasets.rows).drop("n_unseen")
+
+
+def dense_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row as one dense vector: mean-filled, standardised numbers, then inferred and declared categories."""
+    datasets = Datasets.read(spark, data_dir)
+    rows = Preprocessor.fit_datasets(datasets, fill="mean", declared=True).sparse_rows(datasets.rows)
+    return rows.select(*ROW, "n_slots", dense_entries().alias("features"))
 
 
 def fit_preprocessor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store each dataset's fills, scaling, categories and layout, and return the stored statistics."""
     datasets = Datasets.read(spark, data_dir)
     path = Output.at(spark, output_dir).path("preprocessor")
-    Preprocessor.fit(datasets.training_rows, inferred_kinds(datasets)).save(path)
+    Preprocessor.fit_datasets(datasets).save(path)
     return Preprocessor.load(spark, path).features.select(
         *FEATURE, "kind", "fill_number", "centre", "divisor", "fill_text", "n_slots", "first_slot"
     )

@@ -34,11 +34,11 @@ def learnable_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def data_dirs(awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables by kind. The sample tables are there only if TEST_DATA_DIR is set."""
     return {
         "awkward": awkward_dir,
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-        "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-    }
+    } | ({"sample": os.path.join(samples, "sf0.01")} if (samples := os.environ.get("TEST_DATA_DIR")) else {})
 
 
 @pytest.fixture

@@ -26,6 +26,8 @@ def run(spark, data_dirs):
 
 @pytest.mark.parametrize("tables, plan", CASES)
 def test_plan_matches_sql(run, data_dirs, tables, plan):
+    if tables not in data_dirs:
+        pytest.skip("TEST_DATA_DIR is not set")
     expected = run_sql(data_dirs[tables], statement_of(plan))
     assert expected.num_rows or tables == "empty"
     assert_same_table(run(tables, plan), expected)
