@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manyfit.llm.arrays import run_starts
+from manyfit.session import changed_settings
 from manyfit.storage import scratch_folder
 
 # Texts are worked on in pieces of about this size, so that a task's memory does not depend on its partition.
@@ -20,6 +21,9 @@ PIECE_BYTES = 2**19
 # Every row counts as this much more than its text, which bounds the rows of a piece as well.
 _ROW_BYTES = 256
 
+# Nothing reads the shuffle files behind a stored table again, so they need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -88,12 +92,17 @@ def pieces(batch: pa.RecordBatch, row_bytes: np.ndarray, piece_bytes: int) -> It
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function that computes a DataFrame once, into a table in the shared folder. The tables go on leaving."""
+    """A function that computes a DataFrame once, into a table in the shared folder. The tables go on leaving.
+
+    Besides cutting lineage, storing an aggregate lets Spark split hot keys when it is joined back onto its rows;
+    a join that reuses the aggregate's partitioning cannot be split.
+    """
     with scratch_folder(spark, purpose) as folder:
 
         def store(df: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            df.write.parquet(path)
+            with changed_settings(spark, _FREE_SHUFFLES):
+                df.write.parquet(path)
             return spark.read.schema(df.schema).parquet(path)
 
         yield store
