@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
         edges = store(families.mapInArrow(_contract, schema))
         if _are_stars(edges):
             return edges.withColumnRenamed("parent", "component")
-        grandparents = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        grandparents = store(edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent"))
         edges = edges.join(grandparents, "parent", "left").selectExpr("node", "nvl(grandparent, parent) AS parent")
 
 

@@ -65,7 +65,7 @@ def near_duplicate_vectors(
 
     with scratch_tables(vectors.sparkSession, "vector-dedup") as store:
         rows = store(items.select("id", "fingerprint"))
-        copies = store(copy_classes(rows))
+        copies = copy_classes(rows, store)
         leaders = items.join(copies.where("id = leader"), ["id", "fingerprint"]).dropDuplicates(["id", "fingerprint"])
         leaders = store(leaders.select("leader", "n_copies", "label", "vector"))
         described = store(_describe(leaders, _choose_pivots(leaders, threshold, index), index.nearest))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manyfit.llm.arrays import from_lists, offsets_of, owners_of, ranges, scramble, sorted_sets, sums, to_lists
-from manyfit.llm.frames import map_texts, scratch_tables
+from manyfit.llm.frames import Store, map_texts, scratch_tables
 from manyfit.llm.links import TILE_REPORT, copy_classes, report_tile, tile_sides, with_classes
 from manyfit.llm.text import hash_windows, split_words
 from manyfit.operators.partitioning import lookup_table
@@ -76,11 +76,12 @@ def similar_documents(
 
     with scratch_tables(docs.sparkSession, "jaccard-join") as store:
         rows = store(map_texts(texts, lambda t: [_fingerprints(*shingle_sets(t, shingle_words))], _FINGERPRINT, ["id"]))
-        copies = store(copy_classes(rows.where("fingerprint.n_shingles > 0")))
+        copies = copy_classes(rows.where("fingerprint.n_shingles > 0"), store)
         sets = store(_sets_of(texts, _screen(texts, copies, similarity), shingle_words))
-        prefixed = store(_choose_prefixes(sets, similarity, max_matches))
+        prefixed = store(_choose_prefixes(sets, similarity, max_matches, store))
         members = store(_assign_blocks(prefixed, block_shingles))
-        tiles = members.join(_candidate_tiles(members, similarity), "block").groupBy("low", "high")
+        index = store(_index_blocks(members))
+        tiles = members.join(_candidate_tiles(index, similarity), "block").groupBy("low", "high")
         reports = store(tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), TILE_REPORT))
         classes = with_classes(rows, copies, reports, store)
         return materialize(classes.selectExpr("id AS doc_id", "fingerprint.n_shingles", "component_id", "n_links"))
@@ -161,7 +162,7 @@ def _sets_of(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     return sets.dropDuplicates(["leader"])
 
 
-def _choose_prefixes(sets: DataFrame, similarity: _Similarity, max_matches: int) -> DataFrame:
+def _choose_prefixes(sets: DataFrame, similarity: _Similarity, max_matches: int, store: Store) -> DataFrame:
     """Per set: its shared `shingles` from rare to frequent, how many of them its `prefix` holds, and its `matches`.
 
     Shingles that no other set has come first in the order and can match nothing, so only their number is kept.
@@ -169,7 +170,7 @@ def _choose_prefixes(sets: DataFrame, similarity: _Similarity, max_matches: int)
     postings = sets.select("leader", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
     shared = (
-        postings.join(frequencies.hint("merge"), "shingle")
+        postings.join(store(frequencies).hint("merge"), "shingle")
         .groupBy("leader")
         .agg(F.collect_list(F.struct("frequency", "shingle")).alias("entries"))
         .join(sets.drop("shingles"), "leader")
@@ -226,9 +227,9 @@ def _assign_blocks(prefixed: DataFrame, block_shingles: int) -> DataFrame:
     return dealt.withColumn("block", block).drop("anchor", "n_blocks")
 
 
-def _candidate_tiles(members: DataFrame, similarity: _Similarity) -> DataFrame:
-    """The pairs of blocks `low` and `high` whose prefixes match often enough, with one row for each `block`."""
-    index = (
+def _index_blocks(members: DataFrame) -> DataFrame:
+    """The inverted index: per prefix shingle and block, a summary of the block's sets that have it in their prefix."""
+    return (
         members.withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix").cast("int"))))
         .groupBy("shingle", "block")
         .agg(
@@ -238,6 +239,10 @@ def _candidate_tiles(members: DataFrame, similarity: _Similarity) -> DataFrame:
             F.max("n_shingles").alias("largest"),
         )
     )
+
+
+def _candidate_tiles(index: DataFrame, similarity: _Similarity) -> DataFrame:
+    """The pairs of blocks `low` and `high` whose prefixes match often enough, with one row for each `block`."""
     sizes_fit = similarity.reached(F.col("a.largest"), F.col("b.smallest")) & similarity.reached(
         F.col("b.largest"), F.col("a.smallest")
     )

@@ -16,15 +16,15 @@ from manyfit.llm.frames import Store
 TILE_REPORT = "leader long, n_links long, root long"
 
 
-def copy_classes(rows: DataFrame) -> DataFrame:
+def copy_classes(rows: DataFrame, store: Store) -> DataFrame:
     """Per `id` with a `fingerprint`: its `n_rows`, and the `leader` and `n_copies` of the ids with that fingerprint.
 
     An id that comes with several fingerprints stands for the smallest.
     """
     known = rows.where("id IS NOT NULL AND fingerprint IS NOT NULL")
-    ids = known.groupBy("id").agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows"))
+    ids = store(known.groupBy("id").agg(F.min("fingerprint").alias("fingerprint"), F.count("*").alias("n_rows")))
     leaders = ids.groupBy("fingerprint").agg(F.min("id").alias("leader"), F.count("*").alias("n_copies"))
-    return ids.join(leaders, "fingerprint")
+    return store(ids.join(store(leaders), "fingerprint"))
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,7 +49,7 @@ def with_classes(rows: DataFrame, copies: DataFrame, reports: DataFrame, store:
     components = connected_components(reports.select("leader", "root"), store).toDF("leader", "component")
     totals = reports.groupBy("leader").agg(F.sum("n_links").alias("n_others"))
     classes = (
-        copies.join(totals.join(components, "leader", "left"), "leader", "left")
+        copies.join(store(totals.join(components, "leader", "left")), "leader", "left")
         .selectExpr("id", "n_copies - 1 + nvl(n_others, 0) AS n_links", "nvl(component, leader) AS component_id")
         .where("n_links > 0")
     )
