@@ -9,6 +9,8 @@ first of each are removed. Counts and first places are combined within each task
 everywhere.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from manyfit.operators.partitioning import lookup_table
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, max_lines: int = 16, keep: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame, window: int = 2, max_lines: int = 16, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Per row the columns `keep`, its `text` without repeated chunks, `n_lines`, `n_removed_lines` and `removed`.
 
@@ -91,7 +93,7 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
     place = F.struct("key", "start")
     with scratch_tables(chunks.sparkSession, "line-dedup") as store:
         suspects = store(chunks.join(repeated, "hash"))
-        firsts = suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place"))
+        firsts = store(suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place")))
         later = suspects.join(firsts.hint("merge"), ["hash", "content"]).where(place != F.col("first_place"))
         spans = F.array_sort(F.collect_set(F.struct("start", "end")))
         return lookup_table(later.groupBy("key").agg(spans.alias("removed")))
