@@ -41,9 +41,10 @@ def fit_network(shards: Shards, encodings: DataFrame | None, settings: NetSettin
     fitting = shards.rows.where(IS_FITTING).select(*SHARD, "row_no", "label", "inputs")
     passes = shards.for_passes()
     needs = passes.adopt(_needs(fitting, encodings))
-    parts = passes.adopt(materialize(_initial_parts(shards, _cells(fitting, encodings), settings)))
     total = vector_to_array(Summarizer.sum(array_to_vector("gradient"))).alias("gradient")
     with passes.pinned(passes.adopt(fitting)) as rows:
+        cells = _cells(rows, None if encodings is None else passes.adopt(encodings))
+        parts = materialize(_initial_parts(passes, cells, settings))
         for pass_no in range(1, 1 if parts.isEmpty() else settings.passes + 1):
             differentiate = partial(_gradients, settings=settings, pass_no=pass_no)
             gradients = meet(rows, _sent(parts, needs), differentiate, _GRADIENT_SCHEMA)
