@@ -5,6 +5,7 @@ of its number, so a dataset that holds a third of all rows simply has a third of
 row numbers too, and sums are exact, so no model depends on how its rows are sharded.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -31,7 +32,8 @@ AS_ONEHOT, AS_CATEGORY = -2, -3
 # A row's bookkeeping costs about as much as this many inputs, and any model about as much as this many boosted fits.
 _ROW_OVERHEAD_CELLS, _LEAST_FITS = 4, 16
 
-_SHARDS_PER_TASK = 64
+# A pass has one task per core, unless that would give each less or more than this many full shards.
+_SHARDS_PER_TASK = (0.125, 64)
 
 
 def problem_id() -> Column:
@@ -51,19 +53,20 @@ class Shards:
     def deal(cls, examples: DataFrame, n_fits: int = 1) -> "Shards":
         """Deal rows of problem, `split`, `split_size`, `row_no`, `label`, `holdout`, `folds` and `inputs`."""
         spark = examples.sparkSession
-        cells = f"double(split_size) * (size(inputs) + {_ROW_OVERHEAD_CELLS}) * {max(n_fits, _LEAST_FITS)}"
-        shard = F.expr(f"pmod(xxhash64(row_no), ceil({cells} / {SHARD_CELLS.read(spark)}))")
+        row_share = f"(size(inputs) + {_ROW_OVERHEAD_CELLS}) * {max(n_fits, _LEAST_FITS)}D / {SHARD_CELLS.read(spark)}"
+        shard = F.expr(f"pmod(xxhash64(row_no), ceil(split_size * {row_share}))")
         # Without any input, one that is always missing lets every model fall back on the class share.
         inputs = F.expr("IF(size(inputs) = 0, array(double(NULL)), inputs)")
         rows = materialize(examples.withColumns({"problem": problem_id(), "shard": shard, "inputs": inputs}))
         sizes = rows.groupBy("problem", *PROBLEM).agg(
             F.expr("max(shard) + 1 AS n_shards"),
-            F.expr("max(size(inputs)) AS n_inputs"),
+            F.expr(f"sum({row_share}) AS full_shards"),
             F.expr(f"count_if({IS_FITTING}) AS n_fitting"),
             F.expr(f"avg(IF({IS_FITTING}, label, NULL)) AS positive_share"),
         )
-        problems, measured = measured_lookup_table(sizes, "coalesce(sum(n_shards), 0) AS n_shards")
-        return cls(rows, problems, max(spark.sparkContext.defaultParallelism, measured["n_shards"] // _SHARDS_PER_TASK))
+        problems, measured = measured_lookup_table(sizes, "coalesce(sum(full_shards), 0) AS work")
+        most, least = (math.ceil(measured["work"] / load) for load in _SHARDS_PER_TASK)
+        return cls(rows, problems, max(min(spark.sparkContext.defaultParallelism, most), least, 1))
 
     def for_passes(self) -> "Shards":
         """The same shards in a session that suits many passes of one known plan.
