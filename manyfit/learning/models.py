@@ -37,13 +37,15 @@ class Budget:
     """Savings that a caller may ask for, each of which is reported. Rows, inputs and categories are never limited.
 
     `candidates`, `trees` and network `passes` are upper limits per dataset. `overlap` lets boosted trees grow
-    side by side, as described in `TreeSettings`.
+    side by side, as described in `TreeSettings`. `stretch` raises the learning rate of a shortened fit so that its
+    trees get as far as all would have, which hard labels depend on.
     """
 
     candidates: int | None = None
     trees: int | None = None
     passes: int | None = None
     overlap: bool = False
+    stretch: bool = False
 
     def __post_init__(self):
         if any(limit is not None and limit < 1 for limit in (self.candidates, self.trees, self.passes)):
@@ -102,7 +104,11 @@ class ModelSpec:
         if isinstance(requested, NetSettings):
             return replace(requested, passes=min(requested.passes, budget.passes or requested.passes))
         trees = min(requested.trees, budget.trees or requested.trees)
-        rate = 1 / trees if requested.bagged else requested.rate
+        rate = requested.rate
+        if requested.bagged:
+            rate = 1 / trees
+        elif budget.stretch and trees < requested.trees:
+            rate = 1 - (1 - rate) ** (requested.trees / trees)
         return replace(requested, trees=trees, rate=rate, overlap=requested.overlap or bool(budget.overlap))
 
     def unapplied(self, params: Params, budget: Budget) -> list[str]:
@@ -123,6 +129,8 @@ class ModelSpec:
             most_trees = max(self.settings(params, FULL).trees for params in tried)
             if budget.trees and budget.trees < most_trees:
                 found.append(("trees", f"up to {most_trees}", f"at most {budget.trees}"))
+                if budget.stretch and not base.bagged:
+                    found.append(("rate", "as drawn", "raised to make up for the missing trees"))
             if budget.overlap and not (base.overlap or base.bagged):
                 found.append(("overlap", "one tree after another", "each tree starts one level after the last"))
             if base.leaves:
@@ -144,7 +152,8 @@ def symmetric_search(seed: int, space: str = "d", folds: Folds = Folds(3), **set
 
 def leafwise_search(seed: int) -> ModelSpec:
     """Grid search over boosted trees with a limited number of leaves, judged by their hard labels."""
-    base = TreeSettings(leaves=31, depth=MAX_DEPTH, min_leaf_weight=2.0, seed=seed)
+    # This leaf weight amounts to about twenty rows.
+    base = TreeSettings(leaves=31, depth=MAX_DEPTH, min_leaf_weight=4.0, seed=seed)
     return ModelSpec(LEAFWISE, base, grid_candidates(), Folds(GRID_FOLDS, shuffled=False), "hard_auc", is_grid=True)
 
 

@@ -73,8 +73,12 @@ class Shards:
 
         Their keys are even by construction, so adaptive execution would only add a replanning to every stage.
         """
-        settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(self.n_tasks)}
-        session = sibling_session(self.rows.sparkSession, settings | {"spark.sql.ui.explainMode": "simple"})
+        settings = {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(self.n_tasks),
+            "spark.sql.ui.explainMode": "simple",
+        }
+        session = sibling_session(self.rows.sparkSession, settings)
         return Shards(moved_to(session, self.rows), moved_to(session, self.problems), self.n_tasks)
 
     def adopt(self, df: DataFrame) -> DataFrame:

@@ -31,23 +31,25 @@ def best_splits(sums: DataFrame, rules: Column, with_categories: bool) -> DataFr
     bins = (
         sums.groupBy(*_INPUT, "encoding", "bin")
         .agg(*map(F.expr, ("sum(gradient) AS g", "sum(weight) AS h", "max(border) AS border")))
-        .repartition(*NODE)
-        .withColumn("rank", F.expr(f"IF({unordered}, g / (h + 1), bin)"))
+        .withColumns({"key": F.xxhash64(*NODE), "rank": F.expr(f"IF({unordered}, g / (h + 1), bin)")})
+        .repartition("key")
     )
-    so_far, whole = (earlier_rows(_INPUT, ["rank", "bin"], end) for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
+    # The hash comes first because Spark's sort settles most comparisons by the leading column.
+    node, node_input = ["key", *NODE], ["key", *_INPUT]
+    so_far, whole = (earlier_rows(node_input, ["rank", "bin"], end) for end in ("CURRENT ROW", "UNBOUNDED FOLLOWING"))
     running = bins.selectExpr(
         "*",
         *(f"IF(encoding = {AS_ONEHOT}, {x}, sum({x}) {so_far}) AS {x}_with" for x in "gh"),
         *(f"sum(IF(encoding = {MISSING} AND bin > {MISSING}, {x}, 0)) {so_far} AS {x}_without" for x in "gh"),
         *(f"sum({x}) {whole} AS {x}_all" for x in "gh"),
-        f"IF({unordered}, count(*) {whole} - 2, 0) AS charge",
+        f"IF({unordered}, count(*) {whole} - 2, 0) AS charge" if with_categories else "0 AS charge",
     )
     noise = "rule.split_noise * xxhash64(rule.seed, tree, node, input_no, bin) / 5e18"
     candidates = (
         running.withColumn("rule", rules[F.col("fit")])
         .selectExpr("*", *(f"{_gain(f'g_{side}', f'h_{side}')} AS gain_{side}" for side in ("with", "without")))
         .selectExpr(
-            *_INPUT,
+            *node_input,
             "rank",
             "bin",
             "encoding",
@@ -61,9 +63,9 @@ def best_splits(sums: DataFrame, rules: Column, with_categories: bool) -> DataFr
     if with_categories:
         ranking = F.expr(f"collect_list(IF({unordered}, struct(rank, bin), NULL)) AS ranking")
         leading = F.expr("filter(ranking, entry -> entry <= struct(split.rank, split.bin)).bin")
-        candidates = candidates.groupBy(*_INPUT).agg(best, ranking)
-        candidates = candidates.select(*NODE, "split.gain", F.col("split").withField("leading", leading).alias("split"))
-    chosen = candidates.groupBy(*NODE).agg(best).where("split IS NOT NULL")
+        candidates = candidates.groupBy(*node_input).agg(best, ranking)
+        candidates = candidates.select(*node, "split.gain", F.col("split").withField("leading", leading).alias("split"))
+    chosen = candidates.groupBy(*node).agg(best).where("split IS NOT NULL")
 
     sides = {"left": ("g", "h"), "right": ("(g_all - g)", "(h_all - h)")}
     is_shallow = "node < shiftleft(1L, rule.depth - 1)"

@@ -112,10 +112,10 @@ def test_a_one_hot_split_can_single_out_the_rarest_of_many_categories(spark):
 
 
 def test_a_tree_keeps_its_best_splits_up_to_the_leaf_limit(spark):
-    specs = [models.boosted_trees(1, name, trees=1, depth=3, leaves=n) for name, n in (("free", None), ("cut", 4))]
-    splits = Study(examples(spark), specs).final_trees.where("tree = 0").toPandas().set_index(["model", "node"])["gain"]
-    ranked = sorted(splits["free"].index, key=lambda node: (node.bit_length(), -splits["free"][node]))
-    assert set(splits["cut"].index) == set(ranked[:3]) and ranked[2].bit_length() == ranked[3].bit_length()
+    specs = [models.boosted_trees(1, name, trees=1, depth=3, leaves=n) for name, n in (("free", None), ("cut", 3))]
+    trees = Study(examples(spark, labels=np.nansum(INPUTS, axis=1) > 7), specs).final_trees
+    splits = trees.where("tree = 0").toPandas().set_index(["model", "node"])["gain"]
+    assert sorted(splits["cut"].index) == [1, splits["free"][[2, 3]].idxmax()]
 
 
 def test_fits_stop_on_the_exact_holdout_auc_and_keep_their_best_trees(spark, monkeypatch):
