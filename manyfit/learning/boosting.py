@@ -113,12 +113,13 @@ class _Growth:
             n_new = _TREES_PER_LAP if style.bagged else int(style.overlap or self.n_finished == self.n_started)
             starting = range(self.n_started, min(self.n_started + n_new, lap_end))
             summarize = partial(sum_gradients, fits=self.fits, starting=starting, step=self.n_passes)
-            sums = meet(rows, self.shards.to_all(self.splits), summarize, SUMS_SCHEMA)
+            busy = self.splits if starting else self.splits.join(self._open().select(*_FIT), _FIT, "left_semi")
+            sums = meet(rows, self.shards.to_all(busy), summarize, SUMS_SCHEMA)
             level = best_splits(sums, self.rules, self.with_categories)
             self.splits = materialize(add_level(self.splits, level, self.rules))
             self.n_started, self.n_passes = starting.stop, self.n_passes + 1
             if self.n_started == lap_end or not style.overlap:
-                first_open = self.splits.where("left_open OR right_open").agg(F.min("tree")).first()[0]
+                first_open = self._open().agg(F.min("tree")).first()[0]
                 self.n_finished = self.n_started if first_open is None else first_open
 
     def stop(self, fits: DataFrame) -> None:
@@ -126,6 +127,9 @@ class _Growth:
         if self.splits.isEmpty():
             self.n_wanted = 0
 
+    def _open(self) -> DataFrame:
+        return self.splits.where("left_open OR right_open")
+
 
 def _priors(shards: Shards, wanted: DataFrame, style: TreeSettings) -> DataFrame:
     prior = "positive_share" if style.bagged else "ln(positive_share / (1 - positive_share))"
