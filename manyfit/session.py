@@ -7,12 +7,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+# An isolated session starts Python workers of its own and compiles all generated code anew.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Training runs the same few plans many times. Their generated classes must outlast a pass to be worth compiling.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    **_SHARED_WORKERS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the call site of every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -45,7 +51,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster with other SQL `settings`, which do not affect the queries of `spark`."""
     sibling = spark.newSession()
-    for name, value in settings.items():
+    for name, value in {**_SHARED_WORKERS, **settings}.items():
         sibling.conf.set(name, value)
     return sibling
 
