@@ -2,7 +2,8 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local minimum. Whether a line
 ends a chunk thus depends only on the lines around it, so a block is cut alike wherever it stands, and chunks have at
-least two lines and about three on average.
+least two lines and about three on average. A line that is as long as a passage, such as an unwrapped paragraph, is also
+a chunk by itself.
 
 Only hashes are shuffled to find the chunks that may be repeated. Those are then compared byte by byte, and all but the
 first of each are removed. Counts and first places are combined within each task, so a chunk may be anywhere and
@@ -19,34 +20,37 @@ from manyfit.operators.partitioning import lookup_table
 
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, max_lines: int = 16, keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame, window: int = 2, max_lines: int = 16, passage_words: int = 50, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
     """Per row the columns `keep`, its `text` without repeated chunks, `n_lines`, `n_removed_lines` and `removed`.
 
     Lines end at U+000A. `window` is the number of lines under the rolling hash, and a stretch without a boundary,
-    such as a run of equal lines, is cut every `max_lines`. Of equal chunks of two lines or more, that with the
-    smallest id and then the earliest line stays, a null id coming first. `removed` lists the `start` and `end` line
-    of the others, counted from 0 and the end excluded.
+    such as a run of equal lines, is cut every `max_lines`. A single line is a chunk only from `passage_words` words
+    on. Of equal chunks, that with the smallest id and then the earliest line stays, a null id coming first. `removed`
+    lists the `start` and `end` of each run of removed lines, counted from 0 and the end excluded.
 
     Null text stays null and has no lines, and a text that loses all lines becomes empty. Rows equal in id and text
     are one document and get the same result. A kept column named like a result is replaced by it.
     """
     carried = Carried(keep)
-    cleaned = _with_cleaned_text(docs, carried, window, max_lines)
+    cleaned = _with_cleaned_text(docs, carried, window, max_lines, passage_words)
     return carried.restore(cleaned, "text", "n_lines", "n_removed_lines", "removed")
 
 
-def without_repeated_chunks(docs: DataFrame, window: int = 2, max_lines: int = 16) -> DataFrame:
+def without_repeated_chunks(
+    docs: DataFrame, window: int = 2, max_lines: int = 16, passage_words: int = 50
+) -> DataFrame:
     """`docs` with its texts cleaned by `remove_repeated_chunks`, and without the rows in which that leaves no word."""
     carried = Carried(docs.columns)
-    cleaned = _with_cleaned_text(docs, carried, window, max_lines).where(r"size(removed) = 0 OR text RLIKE '\\S'")
+    cleaned = _with_cleaned_text(docs, carried, window, max_lines, passage_words)
+    cleaned = cleaned.where(r"size(removed) = 0 OR text RLIKE '\\S'")
     return carried.restore(cleaned.withColumn(carried.aliases[docs.columns.index("text")], F.col("text")))
 
 
-def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16) -> DataFrame:
-    """For rows of `key` and `text`, each chunk of several lines: `key`, its `start` and `end` line and `content`."""
-    if window < 1 or max_lines < 2:
-        raise ValueError("the window needs at least one line and a chunk at least two")
+def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16, passage_words: int = 50) -> DataFrame:
+    """For rows of `key` and `text`, each chunk: `key`, its `start` and `end` line and `content`."""
+    if window < 1 or max_lines < 2 or passage_words < 1:
+        raise ValueError("window and passage_words must be at least 1, and max_lines at least 2")
     # Neighbours are paired by zipping shifted arrays, which keeps the work linear in the number of lines.
     rolling = "line_hashes"
     for back in range(1, window):
@@ -57,6 +61,9 @@ def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16) -> DataF
     minima = f"transform(arrays_zip({neighbours}), (h, i) -> if(h.`1` < h.`0` AND h.`1` <= h.`2`, i + 2, NULL))"
     parts = f"transform(sequence(a, b - 1, {max_lines}), s -> struct(s AS start, least(s + {max_lines}, b) AS end))"
     spans = f"flatten(zip_with(array_prepend(cuts, 0), array_append(cuts, size(lines)), (a, b) -> {parts}))"
+    is_passage = rf"octet_length(line) >= {2 * passage_words - 1} AND line RLIKE '^(?:\\s*+\\S++){{{passage_words}}}'"
+    passages = f"transform(lines, (line, i) -> if({is_passage}, struct(i AS start, i + 1 AS end), NULL))"
+    spans = f"concat(filter({spans}, s -> s.end - s.start > 1), array_compact({passages}))"
     content = r"array_join(slice(lines, s.start + 1, s.end - s.start), '\n')"
     return (
         texts.selectExpr("key", r"split(text, '\n') AS lines")
@@ -64,13 +71,12 @@ def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16) -> DataF
         .selectExpr("key", "lines", f"{rolling} AS rolling")
         .selectExpr("key", "lines", f"array_compact({minima}) AS cuts")
         .selectExpr("key", f"inline(transform({spans}, s -> struct(s.start, s.end, {content} AS content)))")
-        .where("end - start > 1")
     )
 
 
-def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines: int) -> DataFrame:
+def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines: int, passage_words: int) -> DataFrame:
     keyed = docs.select(*carried.columns(), row_key().alias("key"), "text")
-    removals = _later_copies(line_chunks(keyed, window, max_lines))
+    removals = _later_copies(line_chunks(keyed, window, max_lines, passage_words))
     gaps = "zip_with(array_prepend(removed.end, 0), array_append(removed.start, size(lines)), (a, b) -> {})"
     remaining = rf"array_join(flatten({gaps.format('slice(lines, a + 1, b - a)')}), '\n')"
     return (
@@ -87,7 +93,7 @@ def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines
 
 
 def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Per `key`, the spans of its chunks that also occur at an earlier place, in order."""
+    """Per `key`, the runs of lines that lie in chunks which also occur at an earlier place, in order."""
     chunks = chunks.withColumn("hash", F.xxhash64("content"))
     repeated = lookup_table(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     place = F.struct("key", "start")
@@ -95,5 +101,7 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
         suspects = store(chunks.join(repeated, "hash"))
         firsts = store(suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place")))
         later = suspects.join(firsts.hint("merge"), ["hash", "content"]).where(place != F.col("first_place"))
-        spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-        return lookup_table(later.groupBy("key").agg(spans.alias("removed")))
+        gone = F.expr("sort_array(array_distinct(flatten(collect_set(sequence(start, end - 1))))) AS gone")
+        starts, lasts = (f"filter(gone, (n, i) -> NOT get(gone, i {step}) <=> n {step})" for step in ("- 1", "+ 1"))
+        runs = f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS end)) AS removed"
+        return lookup_table(later.groupBy("key").agg(gone).selectExpr("key", runs))

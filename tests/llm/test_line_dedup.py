@@ -48,6 +48,15 @@ def test_later_copies_of_chunks_go_wherever_they_stand(spark):
     assert [by_id[n].text for n in range(12, 25)] == TEXTS[12:17] + [""] * 8
 
 
+def test_a_passage_on_one_line_goes_whatever_surrounds_it(spark):
+    passage, sentence = prose(RNG, 50), prose(RNG, 49)
+    own = [[*lines(shift), passage, *lines(3), sentence] for shift in range(6)]
+    texts = [*map("\n".join, own), passage, "\n".join(own[3])]
+    rows = remove_repeated_chunks(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], *(text.replace(f"{passage}\n", "") for text in texts[1:6]), "", ""]
+    assert [row.removed for row in rows] == [[], *([(n, n + 1)] for n in range(1, 6)), [(0, 1)], [(0, 8)]]
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(line_dedup.F, "xxhash64", lambda column: F.length(column).cast("long"))
     rows = remove_repeated_chunks(table(spark, enumerate(["a\nb", "c\nd", "a\nb"]))).orderBy("doc_id").collect()
