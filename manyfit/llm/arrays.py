@@ -60,14 +60,27 @@ def shifted(values: np.ndarray, steps: int) -> np.ndarray:
 
 def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every list sorted and without repeats, and the new offsets."""
-    values = values.copy()
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        values[start:end].sort()
+    values = _sorted_lists(values, offsets)
     fresh = run_starts(values)
     fresh[offsets[offsets < len(values)]] = True
     return values[fresh], offsets_of(sums(fresh, offsets))
 
 
+def sorted_bags(values: np.ndarray, offsets: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every list sorted and with each value at `most` so many times, and the new offsets."""
+    values = _sorted_lists(values, offsets)
+    kept = values != shifted(values, most)
+    kept[ranges(offsets[:-1], np.minimum(np.diff(offsets), most))] = True
+    return values[kept], offsets_of(sums(kept, offsets))
+
+
+def _sorted_lists(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    values = values.copy()
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        values[start:end].sort()
+    return values
+
+
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

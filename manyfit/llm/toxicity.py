@@ -1,9 +1,9 @@
 """Toxicity scores for texts that may hide their words behind leetspeak, spacing or repetition.
 
 Texts are first restored by `deobfuscation`. Their cues, which are words and the beginnings of words, then feed a
-noisy-or: every cue has a probability of making a document toxic on its own. A few abusive words thus count as much in
-a long text as in a short one. The probabilities are fitted to document labels by expectation-maximisation, in which
-harmless words that merely accompany abusive ones are explained away.
+noisy-or: every occurrence of a cue has a probability of making a document toxic on its own. A few abusive words thus
+count as much in a long text as in a short one. The probabilities are fitted to document labels by
+expectation-maximisation, in which harmless words that merely accompany abusive ones are explained away.
 """
 
 from collections.abc import Sequence
@@ -15,20 +15,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.llm.arrays import from_lists, offsets_of, owners_of, ranges, sorted_sets, sums, to_lists
+from manyfit.llm.arrays import from_lists, offsets_of, owners_of, ranges, sorted_bags, sorted_sets, sums, to_lists
 from manyfit.llm.deobfuscation import CharacterModel
 from manyfit.llm.frames import map_texts
 from manyfit.llm.text import binary_array, hash_spans, split_words, utf8_bytes
 from manyfit.operators.partitioning import lookup_table
 
-# A word also counts by its first bytes, so that inflected forms share what is learned.
-_STEM_BYTES = (4, 5, 7)
+# A word also counts by each of its beginnings of so many bytes, so that inflected forms share what is learned.
+_STEM_BYTES = range(3, 9)
+
+# Further occurrences of a cue in one text add no evidence, so that a stuttering text cannot make a faint cue decisive.
+_MOST_REPEATS = 8
+
+# A cue must be found in this many toxic examples. Almost any example has rare words that would explain it alone.
+_LEAST_EXAMPLES = 2
+
+# At least this share of a cue's occurrences must lie in toxic examples.
+_LEAST_SHARE = 0.3
 
 # The probability that a document without any cue is toxic.
 _LEAK = 0.005
 
-# Every cue is fitted as if it had also been seen in this many clean documents.
-_CLEAN_PRIOR = 0.5
+# Every cue is fitted as if it had also been seen this many times in clean documents.
+_CLEAN_PRIOR = 2.0
+
+# Every cue forfeits up to this much of the examples that it explains, so one stem prevails over many of its forms.
+# The discount is phased in, because cues that always occur together start with a small share each.
+_DISCOUNT = 0.25
 
 # A toxic example is explained by at most this many of its most telling cues.
 _CUES_PER_EXAMPLE = 48
@@ -52,7 +65,7 @@ class ToxicityModel:
         """Learn characters from all of `docs`, and cues from those that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
         Of the labelled ids, a sample of at most `max_examples` is used; an id labelled both ways counts as toxic. At
-        most `max_cues` cues are fitted. Without toxic examples, every text gets the same low score.
+        most `max_cues` cues are fitted. With fewer than two toxic examples, every text gets the same low score.
         """
         characters = CharacterModel.fit(docs)
         usable = labels.where("doc_id IS NOT NULL AND CAST(toxic AS double) IN (0, 1)")
@@ -61,16 +74,20 @@ class ToxicityModel:
         examples = docs.select("doc_id", "text").join(sample, "doc_id")
         toxic, clean = examples.where("toxic"), examples.where("NOT toxic")
 
-        def cue_lists(texts: pa.StringArray) -> list:
-            return [to_lists(*sorted_sets(*_cues(characters.restore(texts))))]
+        def bags(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+            return sorted_bags(*_cues(characters.restore(texts)), _MOST_REPEATS)
+
+        def count_in_clean(texts: pa.StringArray) -> tuple:
+            return np.unique(bags(texts)[0], return_counts=True)
 
-        def cue_counts(texts: pa.StringArray) -> tuple:
-            return np.unique(cue_lists(texts)[0].values, return_counts=True)
+        def count_in_toxic(texts: pa.StringArray) -> tuple:
+            found, offsets = bags(texts)
+            _, n_examples = np.unique(sorted_sets(found, offsets)[0], return_counts=True)
+            return *np.unique(found, return_counts=True), n_examples
 
-        in_toxic, in_clean = (
-            map_texts(side, cue_counts, f"cue long, {name} long", piece_bytes=4 * _PIECE_BYTES)
-            for side, name in ((toxic, "n_toxic"), (clean, "n_clean"))
-        )
+        piece_bytes = 4 * _PIECE_BYTES
+        in_clean = map_texts(clean, count_in_clean, "cue long, n_clean long", piece_bytes=piece_bytes)
+        in_toxic = map_texts(toxic, count_in_toxic, "cue long, n_toxic long, n_examples long", piece_bytes=piece_bytes)
         sizes = examples.agg(F.count_if("toxic"), F.count("*")).first()
         candidates = _telling_cues(in_toxic, in_clean, (sizes[0] + 1) / (sizes[1] + 2), max_cues)
         cues = pd.Index(candidates["cue"])
@@ -104,27 +121,29 @@ def _cues(restored: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = utf8_bytes(restored)
     plain = np.frombuffer(data.tobytes().translate(_WITHOUT_PUNCTUATION), np.uint8)
     words = split_words(binary_array(plain, offsets).view(pa.string()))
+    n_cues = 1 + np.clip(words.ends - words.starts - _STEM_BYTES.start + 1, 0, len(_STEM_BYTES))
+    word_offsets, ends = offsets_of(n_cues), ranges(words.starts + _STEM_BYTES.start, n_cues)
     # A whole word includes the space after it, which tells it from an equal stem of a longer word.
-    ends = [words.ends + 1, *(np.minimum(words.ends + 1, words.starts + length) for length in _STEM_BYTES)]
-    hashes = np.column_stack([hash_spans(words.data, words.starts, end) for end in ends])
-    return hashes.view(np.int64).ravel(), words.offsets * len(ends)
+    ends[word_offsets[1:] - 1] = words.ends + 1
+    return hash_spans(words.data, np.repeat(words.starts, n_cues), ends).view(np.int64), word_offsets[words.offsets]
 
 
 def _known_cues(restored: pa.StringArray, known: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """For every text the places in `known` of its distinct cues, in order, and the texts' offsets."""
+    """For every text the places in `known` of the cues that count, in order, and the texts' offsets."""
     hashes, offsets = _cues(restored)
     places = known.get_indexer(hashes)
-    return sorted_sets(places[places >= 0], offsets_of(sums(places >= 0, offsets)))
+    return sorted_bags(places[places >= 0], offsets_of(sums(places >= 0, offsets)), _MOST_REPEATS)
 
 
 def _telling_cues(in_toxic: DataFrame, in_clean: DataFrame, toxic_share: float, max_cues: int) -> pd.DataFrame:
-    """The cues that occur mostly in toxic documents, by falling likelihood ratio against the overall share."""
+    """The cues that lean towards toxic documents, by falling likelihood ratio against the overall share."""
     counts = in_toxic.unionByName(in_clean, allowMissingColumns=True).fillna(0)
-    counts = counts.groupBy("cue").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"))
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_examples", "n_clean")))
+    counts = counts.where(F.col("n_examples") >= _LEAST_EXAMPLES)
     n_toxic, n_clean = F.col("n_toxic"), F.col("n_clean")
     share = n_toxic / (n_toxic + n_clean + _CLEAN_PRIOR)
     evidence = n_toxic * F.log(share / toxic_share) + n_clean * F.log((1 - share) / (1 - toxic_share))
-    telling = counts.where(share > max(toxic_share, 0.5)).orderBy(evidence.desc(), "cue").limit(max_cues)
+    telling = counts.where(share > max(toxic_share, _LEAST_SHARE)).orderBy(evidence.desc(), "cue").limit(max_cues)
     return telling.toArrow().to_pandas()
 
 
@@ -138,7 +157,8 @@ def _fit_noisy_or(toxic_cues: pa.ChunkedArray, n_toxic: np.ndarray, n_clean: np.
     places, owners = places.to_numpy(), owners_of(offsets)
     chances = np.bincount(places, n_toxic[owners], len(n_clean)) + n_clean + _CLEAN_PRIOR
     strengths = np.full(len(n_clean), 0.5)
-    for _ in range(steps):
+    for step in range(steps):
         blame = n_toxic / _noisy_or(strengths[places], offsets)
-        strengths = strengths * np.bincount(places, blame[owners], len(n_clean)) / chances
+        fired = strengths * np.bincount(places, blame[owners], len(n_clean))
+        strengths = fired**2 / (fired + _DISCOUNT * (step + 1) / steps) / chances
     return strengths

@@ -75,6 +75,18 @@ def test_held_out_documents_are_caught_even_in_disguise_and_at_the_end_of_long_o
     assert all(0 < row.score <= 1 for row in rows)
 
 
+def test_unseen_forms_of_a_stem_count_and_repeats_add_up_to_a_limit(spark):
+    rng = random.Random(5)
+    # The made-up stem occurs once in some clean documents, and several times in the toxic ones.
+    uses = [3 if n % 5 == 0 else int(n % 5 in (1, 2)) for n in range(300)]
+    docs = [(n, document(rng, *(f"grubbl{prose(rng, 1)}" for _ in range(k)))) for n, k in enumerate(uses)]
+    labels = table(spark, [(n, int(k > 1)) for n, k in enumerate(uses)], "doc_id long, toxic int")
+    unseen = table(spark, [(k, " mi ".join(["grubblest"] * k)) for k in (0, 1, 3, 8, 90)])
+    scores = ToxicityModel.fit(table(spark, docs), labels).score(unseen).orderBy("doc_id")
+    never, once, thrice, eight_times, endlessly = (row.score for row in scores.collect())
+    assert never < once < 0.5 < thrice < eight_times == endlessly
+
+
 def test_without_examples_nothing_is_toxic(spark):
     model = ToxicityModel.fit(table(spark, []), table(spark, [], "doc_id long, toxic int"))
     assert model.score(table(spark, [(1, "1d10t")])).first().score < 0.5
