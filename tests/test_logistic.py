@@ -2,8 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from manyfit.learning.block import sigmoid
 from manyfit.learning.logistic import fit_logistic
+from manyfit.learning.shards import sigmoid
 from manyfit.plans import blending
 from manyfit.plans.blending_sql import META_FEATURE_TABLE
 from tests.support import run_sql
