@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from manyfit.functions.scores import is_valid, valid
 from manyfit.operators.metrics import auc, macro_average
-from manyfit.operators.partitioning import lookup_table, spread
+from manyfit.operators.partitioning import lookup_table, measured_lookup_table, spread
 from manyfit.sources.datasets import TEST, in_split, labelled
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.tables import read_table
@@ -24,6 +24,8 @@ PREDICTION = ["submission_id", "dataset", "row_no"]
 # Boards show, and therefore compare, this many decimals.
 BOARD_DECIMALS = 6
 
+_SUBMISSIONS_PER_BLOCK = 1024
+
 
 def shown(score: Column | str) -> Column:
     return F.round(score, BOARD_DECIMALS)
@@ -112,13 +114,8 @@ class Competition:
             )
         )
         sizes = expected.groupBy("dataset").agg(F.count("*").alias("n_expected"))
-        # Every listed submission owes every dataset; the list of their ids is one number per upload.
-        listed_ids = self.submissions.agg(F.collect_list("submission_id")).scalar()
-        owed = sizes.select("dataset", listed_ids.alias("ids")).selectExpr(
-            "explode(ids) AS submission_id", "dataset", "true AS owed"
-        )
         return (
-            received.join(owed, ["submission_id", "dataset"], "full")
+            received.join(_owed(self.submissions, sizes), ["submission_id", "dataset"], "full")
             .join(sizes, "dataset", "left")
             .join(self.submissions.selectExpr("submission_id", "true AS listed"), "submission_id", "left")
             .fillna(0)
@@ -135,3 +132,14 @@ class Competition:
                 "listed IS TRUE AND n_covered = n_expected AND n_unexpected = 0 AS accepted",
             )
         )
+
+
+def _owed(submissions: DataFrame, datasets: DataFrame) -> DataFrame:
+    """Every listed submission owes every dataset. Submissions meet the datasets in blocks, so none holds them all."""
+    listed = submissions.select("submission_id").dropna()
+    listed, measured = measured_lookup_table(listed, f"count(*) DIV {_SUBMISSIONS_PER_BLOCK} + 1 AS n_blocks")
+    return (
+        datasets.selectExpr("dataset", f"explode(sequence(0L, {measured['n_blocks'] - 1})) AS block")
+        .join(listed.selectExpr("*", f"pmod(xxhash64(submission_id), {measured['n_blocks']}) AS block"), "block")
+        .selectExpr("submission_id", "dataset", "true AS owed")
+    )

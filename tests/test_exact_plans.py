@@ -7,6 +7,8 @@ from itertools import product
 import pytest
 
 from manyfit.__main__ import find_plans
+from manyfit.operators import boards
+from manyfit.plans.leaderboards import validate_submissions
 from tests.support import assert_same_table, computed_ahead, run_sql
 
 
@@ -31,3 +33,9 @@ def test_plan_matches_sql(run, data_dirs, tables, plan):
     expected = run_sql(data_dirs[tables], statement_of(plan))
     assert expected.num_rows or tables == "empty"
     assert_same_table(run(tables, plan), expected)
+
+
+def test_uploads_are_checked_alike_when_submissions_fill_several_blocks(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(boards, "_SUBMISSIONS_PER_BLOCK", 2)
+    expected = run_sql(awkward_dir, statement_of(validate_submissions))
+    assert_same_table(validate_submissions(spark, awkward_dir).toArrow(), expected)
