@@ -8,6 +8,9 @@ a chunk by itself.
 Only hashes are shuffled to find the chunks that may be repeated. Those are then compared byte by byte, and all but the
 first of each are removed. Counts and first places are combined within each task, so a chunk may be anywhere and
 everywhere.
+
+A block rarely starts or ends on a boundary, so its outer lines share a chunk with whatever surrounds it. Each run of
+removed chunks therefore grows outwards for as long as the lines beside it equal those beside the first copy.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from manyfit.llm.frames import Carried, row_key, scratch_tables
+from manyfit.llm.frames import Carried, Store, row_key, scratch_tables
 from manyfit.operators.partitioning import lookup_table
 
 
@@ -26,8 +29,9 @@ def remove_repeated_chunks(
 
     Lines end at U+000A. `window` is the number of lines under the rolling hash, and a stretch without a boundary,
     such as a run of equal lines, is cut every `max_lines`. A single line is a chunk only from `passage_words` words
-    on. Of equal chunks, that with the smallest id and then the earliest line stays, a null id coming first. `removed`
-    lists the `start` and `end` of each run of removed lines, counted from 0 and the end excluded.
+    on. Of equal chunks, that with the smallest id and then the earliest line stays, a null id coming first. The others
+    go, with up to `max_lines` lines on either side that also stand beside the one that stays. `removed` lists the
+    `start` and `end` of each run of removed lines, counted from 0 and the end excluded.
 
     Null text stays null and has no lines, and a text that loses all lines becomes empty. Rows equal in id and text
     are one document and get the same result. A kept column named like a result is replaced by it.
@@ -76,7 +80,11 @@ def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16, passage_
 
 def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines: int, passage_words: int) -> DataFrame:
     keyed = docs.select(*carried.columns(), row_key().alias("key"), "text")
-    removals = _later_copies(line_chunks(keyed, window, max_lines, passage_words))
+    with scratch_tables(docs.sparkSession, "line-dedup") as store:
+        copies = store(_later_copies(line_chunks(keyed, window, max_lines, passage_words), store))
+        edges = store(_open_edges(copies))
+        fringes = _equal_fringes(edges, store(_fringes(keyed, edges, max_lines)))
+        removals = lookup_table(_runs(copies.drop("first_place").unionByName(fringes)))
     gaps = "zip_with(array_prepend(removed.end, 0), array_append(removed.start, size(lines)), (a, b) -> {})"
     remaining = rf"array_join(flatten({gaps.format('slice(lines, a + 1, b - a)')}), '\n')"
     return (
@@ -92,16 +100,63 @@ def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines
     )
 
 
-def _later_copies(chunks: DataFrame) -> DataFrame:
-    """Per `key`, the runs of lines that lie in chunks which also occur at an earlier place, in order."""
+def _later_copies(chunks: DataFrame, store: Store) -> DataFrame:
+    """`key`, `start` and `end` of the chunks that also occur earlier, and the `first_place` at which they do."""
     chunks = chunks.withColumn("hash", F.xxhash64("content"))
     repeated = lookup_table(chunks.groupBy("hash").count().where("count > 1").select("hash"))
     place = F.struct("key", "start")
-    with scratch_tables(chunks.sparkSession, "line-dedup") as store:
-        suspects = store(chunks.join(repeated, "hash"))
-        firsts = store(suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place")))
-        later = suspects.join(firsts.hint("merge"), ["hash", "content"]).where(place != F.col("first_place"))
-        gone = F.expr("sort_array(array_distinct(flatten(collect_set(sequence(start, end - 1))))) AS gone")
-        starts, lasts = (f"filter(gone, (n, i) -> NOT get(gone, i {step}) <=> n {step})" for step in ("- 1", "+ 1"))
-        runs = f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS end)) AS removed"
-        return lookup_table(later.groupBy("key").agg(gone).selectExpr("key", runs))
+    suspects = store(chunks.join(repeated, "hash"))
+    firsts = store(suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place")))
+    later = suspects.join(firsts.hint("merge"), ["hash", "content"]).where(place != F.col("first_place"))
+    return later.select("key", "start", "end", "first_place")
+
+
+def _open_edges(copies: DataFrame) -> DataFrame:
+    """Each `edge` of a copy that no other copy adjoins, and the `first_edge` that matches it at the first place.
+
+    An edge is a `key`, the number of lines before the `cut`, and whether it faces `forward`.
+    """
+    return (
+        copies.selectExpr("*", "stack(2, start, false, end, true) AS (cut, forward)")
+        .withColumn("first_edge", F.expr("struct(first_place.key, first_place.start + cut - start AS cut, forward)"))
+        .groupBy("key", "cut")
+        .agg(F.min("first_edge").alias("first_edge"), F.max("forward").alias("forward"))
+        .where("forward = first_edge.forward AND least(cut, first_edge.cut) > 0")
+        .selectExpr("struct(key, cut, forward) AS edge", "first_edge")
+    )
+
+
+def _fringes(texts: DataFrame, edges: DataFrame, n_lines: int) -> DataFrame:
+    """Per `edge` of either kind that has lines beyond it, the `fringe` of up to `n_lines` of them, nearest first."""
+    wanted = edges.selectExpr("explode(array(edge, first_edge)) AS edge")
+    wanted = lookup_table(wanted.groupBy(F.col("edge.key").alias("key")).agg(F.collect_set("edge").alias("edges")))
+    after = f"slice(lines, edge.cut + 1, {n_lines})"
+    before = f"reverse(slice(lines, greatest(edge.cut - {n_lines}, 0) + 1, least(edge.cut, {n_lines})))"
+    return (
+        texts.join(wanted, "key")
+        .select("edges", F.split("text", "\n").alias("lines"))
+        .selectExpr(f"inline(transform(edges, edge -> struct(edge, if(edge.forward, {after}, {before}))))")
+        .toDF("edge", "fringe")
+        .where("size(fringe) > 0")
+        .distinct()
+    )
+
+
+def _equal_fringes(edges: DataFrame, fringes: DataFrame) -> DataFrame:
+    """`key`, `start` and `end` of the lines beyond each edge, as far as they equal those beyond its first edge."""
+    equal = "array_append(zip_with(fringe, first_fringe, (a, b) -> a <=> b), false)"
+    return (
+        edges.join(fringes.hint("merge"), "edge")
+        .join(fringes.toDF("first_edge", "first_fringe").hint("merge"), "first_edge")
+        .selectExpr("edge.*", f"int(array_position({equal}, false)) - 1 AS n_equal")
+        .where("n_equal > 0")
+        .selectExpr("key", "if(forward, cut, cut - n_equal) AS start", "if(forward, cut + n_equal, cut) AS end")
+    )
+
+
+def _runs(spans: DataFrame) -> DataFrame:
+    """Per `key`, the lines of all its spans as the `removed` runs, in order."""
+    gone = F.expr("sort_array(array_distinct(flatten(collect_set(sequence(start, end - 1))))) AS gone")
+    starts, lasts = (f"filter(gone, (n, i) -> NOT get(gone, i {step}) <=> n {step})" for step in ("- 1", "+ 1"))
+    runs = f"zip_with({starts}, {lasts}, (a, b) -> struct(a AS start, b + 1 AS end)) AS removed"
+    return spans.groupBy("key").agg(gone).selectExpr("key", runs)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
@@ -21,17 +22,22 @@ TEXTS += [TEXTS[12]] * 8 + ["again\n" * 100, "a\nb", "a\nb ", "a\nb", *ODD_TEXTS
 
 
 def brute_force(line_hashes: dict) -> list:
-    seen, cleaned = set(), []
+    firsts, cleaned = {}, []
     for text in TEXTS:
         own = (text or "").split("\n")
         unsigned = [line_hashes[line] % 2**64 for line in own]
         rolling = [(now ^ (last << 1 | last >> 63) ^ 2**63) % 2**64 for last, now in zip([0, *unsigned], unsigned)]
         cuts = [0, *(i + 1 for i in range(1, len(own) - 2) if rolling[i - 1] > rolling[i] <= rolling[i + 1]), len(own)]
-        remaining = []
-        for chunk in (tuple(own[s : min(s + 16, b)]) for a, b in zip(cuts, cuts[1:]) for s in range(a, b, 16)):
-            remaining += chunk if len(chunk) == 1 or chunk not in seen else ()
-            seen.add(chunk)
-        cleaned.append(text and "\n".join(remaining))
+        grown = {}
+        for start, end in ((s, min(s + 16, b)) for a, b in zip(cuts, cuts[1:]) for s in range(a, b, 16)):
+            fringes = own[:start][::-1][:16], own[end : end + 16]
+            first = firsts.setdefault(tuple(own[start:end]), fringes)
+            if end - start > 1 and first is not fringes:
+                grown[start, end] = [len(commonprefix(pair)) for pair in zip(fringes, first)]
+        gone, starts, ends = set(), {start for start, _ in grown}, {end for _, end in grown}
+        for (start, end), (before, after) in grown.items():
+            gone.update(range(start - before * (start not in ends), end + after * (end not in starts)))
+        cleaned.append(text and "\n".join(line for number, line in enumerate(own) if number not in gone))
     return cleaned
 
 
@@ -44,10 +50,19 @@ def test_later_copies_of_chunks_go_wherever_they_stand(spark):
     assert Counter((row.doc_id, row.text) for row in rows) == Counter([*enumerate(expected), *repeated])
 
     by_id = {row.doc_id: row for row in rows}
-    assert by_id[0].text == TEXTS[0] and all(by_id[shift].n_removed_lines >= 30 for shift in range(1, 12))
+    assert by_id[0].text == TEXTS[0] and all(by_id[shift].removed == [(shift, shift + 40)] for shift in range(1, 12))
     assert [by_id[n].text for n in range(12, 25)] == TEXTS[12:17] + [""] * 8
 
 
+def test_a_block_goes_from_its_first_line_to_its_last_also_without_broadcasts(spark, settings):
+    settings({"spark.manyfit.broadcastBytes": 0})
+    blocks = [lines(RNG.randint(16, 30)) for _ in range(30)]
+    parts = [(lines(RNG.randint(0, 5)), block, lines(RNG.randint(0, 5))) for block in blocks * 2]
+    texts = ["\n".join([*head, *block, *tail]) for head, block, tail in parts]
+    rows = remove_repeated_chunks(table(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == texts[:30] + ["\n".join(head + tail) for head, _, tail in parts[30:]]
+
+
 def test_a_passage_on_one_line_goes_whatever_surrounds_it(spark):
     passage, sentence = prose(RNG, 50), prose(RNG, 49)
     own = [[*lines(shift), passage, *lines(3), sentence] for shift in range(6)]
