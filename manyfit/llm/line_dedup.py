@@ -10,7 +10,8 @@ first of each are removed. Counts and first places are combined within each task
 everywhere.
 
 A block rarely starts or ends on a boundary, so its outer lines share a chunk with whatever surrounds it. Each run of
-removed chunks therefore grows outwards for as long as the lines beside it equal those beside the first copy.
+removed chunks therefore grows outwards for as long as the lines beside it equal those beside the first copy. These
+fringes too are matched by their hashes first, and then fetched and compared byte by byte.
 """
 
 from collections.abc import Sequence
@@ -52,7 +53,10 @@ def without_repeated_chunks(
 
 
 def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16, passage_words: int = 50) -> DataFrame:
-    """For rows of `key` and `text`, each chunk: `key`, its `start` and `end` line and `content`."""
+    """For rows of `key` and `text`, each chunk: `key`, its `start` and `end` line and `content`.
+
+    `before` and `after` hold the hashes of up to `max_lines` lines on either side, nearest first.
+    """
     if window < 1 or max_lines < 2 or passage_words < 1:
         raise ValueError("window and passage_words must be at least 1, and max_lines at least 2")
     # Neighbours are paired by zipping shifted arrays, which keeps the work linear in the number of lines.
@@ -69,12 +73,15 @@ def line_chunks(texts: DataFrame, window: int = 2, max_lines: int = 16, passage_
     passages = f"transform(lines, (line, i) -> if({is_passage}, struct(i AS start, i + 1 AS end), NULL))"
     spans = f"concat(filter({spans}, s -> s.end - s.start > 1), array_compact({passages}))"
     content = r"array_join(slice(lines, s.start + 1, s.end - s.start), '\n')"
+    before = f"reverse(slice(line_hashes, greatest(s.start - {max_lines}, 0) + 1, least(s.start, {max_lines})))"
+    after = f"slice(line_hashes, s.end + 1, {max_lines})"
+    chunk = f"struct(s.start, s.end, {content} AS content, {before} AS before, {after} AS after)"
     return (
         texts.selectExpr("key", r"split(text, '\n') AS lines")
         .selectExpr("*", "transform(lines, line -> xxhash64(line)) AS line_hashes")
-        .selectExpr("key", "lines", f"{rolling} AS rolling")
-        .selectExpr("key", "lines", f"array_compact({minima}) AS cuts")
-        .selectExpr("key", f"inline(transform({spans}, s -> struct(s.start, s.end, {content} AS content)))")
+        .selectExpr("*", f"{rolling} AS rolling")
+        .selectExpr("*", f"array_compact({minima}) AS cuts")
+        .selectExpr("key", f"inline(transform({spans}, s -> {chunk}))")
     )
 
 
@@ -83,8 +90,8 @@ def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         copies = store(_later_copies(line_chunks(keyed, window, max_lines, passage_words), store))
         edges = store(_open_edges(copies))
-        fringes = _equal_fringes(edges, store(_fringes(keyed, edges, max_lines)))
-        removals = lookup_table(_runs(copies.drop("first_place").unionByName(fringes)))
+        fringes = _equal_fringes(edges, store(_fringes(keyed, edges)))
+        removals = lookup_table(_runs(copies.select(*fringes.columns).union(fringes)))
     gaps = "zip_with(array_prepend(removed.end, 0), array_append(removed.start, size(lines)), (a, b) -> {})"
     remaining = rf"array_join(flatten({gaps.format('slice(lines, a + 1, b - a)')}), '\n')"
     return (
@@ -101,57 +108,63 @@ def _with_cleaned_text(docs: DataFrame, carried: Carried, window: int, max_lines
 
 
 def _later_copies(chunks: DataFrame, store: Store) -> DataFrame:
-    """`key`, `start` and `end` of the chunks that also occur earlier, and the `first_place` at which they do."""
+    """The chunks that also occur at an earlier place, without their content but with the `original` that stays."""
     chunks = chunks.withColumn("hash", F.xxhash64("content"))
     repeated = lookup_table(chunks.groupBy("hash").count().where("count > 1").select("hash"))
-    place = F.struct("key", "start")
     suspects = store(chunks.join(repeated, "hash"))
-    firsts = store(suspects.groupBy("hash", "content").agg(F.min(place).alias("first_place")))
-    later = suspects.join(firsts.hint("merge"), ["hash", "content"]).where(place != F.col("first_place"))
-    return later.select("key", "start", "end", "first_place")
+    original = F.expr("min(struct(key, start, before, after)) AS original")
+    originals = store(suspects.groupBy("hash", "content").agg(original))
+    return (
+        suspects.join(originals.hint("merge"), ["hash", "content"])
+        .where("key != original.key OR start != original.start")
+        .drop("hash", "content")
+    )
 
 
 def _open_edges(copies: DataFrame) -> DataFrame:
-    """Each `edge` of a copy that no other copy adjoins, and the `first_edge` that matches it at the first place.
+    """Each `edge` of a copy that no other copy adjoins, if hashes go on to agree with those at the `original_edge`.
 
-    An edge is a `key`, the number of lines before the `cut`, and whether it faces `forward`.
+    An edge is a `key` and the `start` and `end` of the lines that agree.
     """
+    n_before, n_after = (
+        f"int(array_position(array_append(zip_with({side}, original.{side}, (a, b) -> a <=> b), false), false)) - 1"
+        for side in ("before", "after")
+    )
+    sides = f"stack(2, start, false, -({n_before}), end, true, {n_after}) AS (cut, forward, reach)"
     return (
-        copies.selectExpr("*", "stack(2, start, false, end, true) AS (cut, forward)")
-        .withColumn("first_edge", F.expr("struct(first_place.key, first_place.start + cut - start AS cut, forward)"))
+        copies.selectExpr("key", "original.key AS original_key", "original.start - start AS shift", sides)
         .groupBy("key", "cut")
-        .agg(F.min("first_edge").alias("first_edge"), F.max("forward").alias("forward"))
-        .where("forward = first_edge.forward AND least(cut, first_edge.cut) > 0")
-        .selectExpr("struct(key, cut, forward) AS edge", "first_edge")
+        .agg(
+            F.expr("max(struct(abs(reach) AS n_lines, reach, original_key, shift)) AS longest"),
+            F.expr("min(forward) = max(forward) AS is_open"),
+        )
+        .where("is_open AND longest.n_lines > 0")
+        .selectExpr("key", "longest.*", "least(cut, cut + longest.reach) AS start")
+        .selectExpr(
+            "struct(key, start, start + n_lines AS end) AS edge",
+            "struct(original_key AS key, start + shift AS start, start + shift + n_lines AS end) AS original_edge",
+        )
     )
 
 
-def _fringes(texts: DataFrame, edges: DataFrame, n_lines: int) -> DataFrame:
-    """Per `edge` of either kind that has lines beyond it, the `fringe` of up to `n_lines` of them, nearest first."""
-    wanted = edges.selectExpr("explode(array(edge, first_edge)) AS edge")
+def _fringes(texts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per `edge` of a copy or an original, its lines as the `fringe`."""
+    wanted = edges.selectExpr("explode(array(edge, original_edge)) AS edge")
     wanted = lookup_table(wanted.groupBy(F.col("edge.key").alias("key")).agg(F.collect_set("edge").alias("edges")))
-    after = f"slice(lines, edge.cut + 1, {n_lines})"
-    before = f"reverse(slice(lines, greatest(edge.cut - {n_lines}, 0) + 1, least(edge.cut, {n_lines})))"
     return (
         texts.join(wanted, "key")
         .select("edges", F.split("text", "\n").alias("lines"))
-        .selectExpr(f"inline(transform(edges, edge -> struct(edge, if(edge.forward, {after}, {before}))))")
+        .selectExpr("inline(transform(edges, e -> struct(e, slice(lines, e.start + 1, e.end - e.start))))")
         .toDF("edge", "fringe")
-        .where("size(fringe) > 0")
         .distinct()
     )
 
 
 def _equal_fringes(edges: DataFrame, fringes: DataFrame) -> DataFrame:
-    """`key`, `start` and `end` of the lines beyond each edge, as far as they equal those beyond its first edge."""
-    equal = "array_append(zip_with(fringe, first_fringe, (a, b) -> a <=> b), false)"
-    return (
-        edges.join(fringes.hint("merge"), "edge")
-        .join(fringes.toDF("first_edge", "first_fringe").hint("merge"), "first_edge")
-        .selectExpr("edge.*", f"int(array_position({equal}, false)) - 1 AS n_equal")
-        .where("n_equal > 0")
-        .selectExpr("key", "if(forward, cut, cut - n_equal) AS start", "if(forward, cut + n_equal, cut) AS end")
-    )
+    """`key`, `start` and `end` of the edges whose lines equal those at the original."""
+    of_originals = fringes.toDF("original_edge", "original_fringe")
+    compared = edges.join(fringes.hint("merge"), "edge").join(of_originals.hint("merge"), "original_edge")
+    return compared.where("fringe = original_fringe").select("edge.*")
 
 
 def _runs(spans: DataFrame) -> DataFrame:
