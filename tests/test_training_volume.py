@@ -1,10 +1,11 @@
 """What training hands between the shards and Spark follows the size of the models, not the number of rows."""
 
+import numpy as np
 import pytest
 
 from manyfit.learning import boosting, models
 from manyfit.learning.tuning import Study
-from tests.test_learners import examples
+from tests.test_learners import HOLDOUT, LABELS, examples, scores_of
 
 
 @pytest.fixture
@@ -27,3 +28,12 @@ def test_a_forest_reports_one_row_per_tree_and_never_retries_a_tree_without_a_sp
     assert splits["tree"].nunique() - 1 < 30 and not splits.duplicated(["tree", "node"]).any()
     # Two steps find the quantiles, and the last trees start one pass late.
     assert len(reported) <= 2 + 3 + 1
+
+
+def test_early_stopping_reports_two_sums_per_tree_that_give_the_log_losses(spark, reported):
+    study = Study(examples(spark), [models.boosted_trees(1, trees=2, depth=2, stop_on="logloss")])
+    last = study.curves.where("tree = 1").first()
+    assert max(reported) < 30
+    scores = scores_of(study).squeeze().to_numpy()
+    losses = -np.log(np.where(LABELS, scores, 1 - scores))
+    assert (last.fit_loss, last.holdout_loss) == pytest.approx((losses[~HOLDOUT].mean(), losses[HOLDOUT].mean()), 1e-9)
