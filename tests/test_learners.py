@@ -96,6 +96,12 @@ def test_sharding_changes_no_model(spark, settings):
     assert all(pairwise_auc(LABELS[HOLDOUT], whole[model][HOLDOUT]) > 0.7 for model in whole)
 
 
+def test_a_forest_and_boosted_trees_in_one_study_score_as_they_do_alone(spark):
+    specs = [models.boosted_trees(1, trees=1, depth=1), models.forest(1, trees=2, depth=1)]
+    alone = pd.concat([scores_of(Study(examples(spark), [spec])) for spec in specs], axis=1)
+    pd.testing.assert_frame_equal(scores_of(Study(examples(spark), specs)), alone, check_exact=True, check_like=True)
+
+
 def test_hundreds_of_categories_all_reach_the_models(spark):
     categories = RNG.integers(300, size=12_000)
     labels = RNG.integers(2, size=300)[categories]
