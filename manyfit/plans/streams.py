@@ -22,14 +22,14 @@ def stream_public_board(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the public board current while prediction batches, corrections and late uploads arrive."""
     submissions, label_rows = (read_table(spark, data_dir, name) for name in ("submissions", "label_rows"))
     board = PublicBoard(Output.at(spark, output_dir).path("live_board"), submissions, label_rows)
-    board.follow(stream_table(spark, data_dir, "submission_scores")).awaitTermination()
+    board.follow(_uploads(spark, data_dir)).awaitTermination()
     return board.standings()
 
 
 def stream_prediction_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert arriving predictions into a table of current values, and quarantine the invalid ones."""
     table = PredictionTable(spark, Output.at(spark, output_dir).path("live_predictions"))
-    table.follow(stream_table(spark, data_dir, "submission_scores")).awaitTermination()
+    table.follow(_uploads(spark, data_dir)).awaitTermination()
     return table.current()
 
 
@@ -60,3 +60,8 @@ def stream_soft_vote(spark: SparkSession, data_dir: str, output_dir: str | None
     votes = VoteTable(spark, Output.at(spark, output_dir).path("live_votes"))
     votes.follow(stream_table(spark, data_dir, "member_scores")).awaitTermination()
     return votes.current()
+
+
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All waiting files form one batch. In several, each would rewrite the partitions that the earlier ones filled."""
+    return stream_table(spark, data_dir, "submission_scores", files_per_batch="all")

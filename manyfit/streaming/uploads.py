@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from manyfit.functions.scores import valid
 from manyfit.operators.boards import PUBLIC, board_rank, grade, standing_values
 from manyfit.operators.metrics import auc, macro_average
-from manyfit.operators.partitioning import lookup_table, spread
+from manyfit.operators.ordering import ROW_SLICES, SLICE
+from manyfit.operators.partitioning import lookup_table
 from manyfit.sources.datasets import TEST, labelled
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty, replace_partitions
 from manyfit.sources.tables import SCHEMAS
-from manyfit.storage import Folder, materialize
+from manyfit.storage import Folder, scratch_folder
 from manyfit.streaming import batches
 
 _UPLOAD_SCHEMA = SCHEMAS["submission_scores"]
@@ -57,11 +58,15 @@ class PredictionTable:
         staged = f"staged/batch_no={batch_no}"
         folder = Folder(self.spark, self.path)
         if not (folder.has("staged/_SUCCESS") and folder.has(staged)):
-            row_range = F.expr(f"row_no DIV {self.rows_per_part}")
-            uploads = uploads.withColumn("part", F.concat_ws("_", self._group(), row_range))
-            touched = uploads.agg(F.collect_set("part")).first()[0]
-            rows = uploads.unionByName(self._stored().where(F.col("part").isin(touched)))
-            merged = standing_values(spread(rows, "dataset", "row_no"), "part")
+            part = F.concat_ws("_", self._group(), F.expr(f"row_no DIV {self.rows_per_part}"))
+            stored = self._stored()
+            if not stored.isEmpty():
+                touched = uploads.agg(F.collect_set(part)).first()[0]
+                uploads = uploads.unionByName(stored.where(F.col("part").isin(touched)).drop("part"))
+            # Few values repeat, so merging them before the shuffle would sort every row twice for nothing. Rows that
+            # are neighbours travel together, which compresses well.
+            rows = uploads.withColumn(SLICE, F.expr(ROW_SLICES)).repartition(*_UPLOAD, SLICE)
+            merged = standing_values(rows, SLICE).drop(SLICE).withColumn("part", part)
             writer = merged.withColumn("batch_no", F.lit(batch_no)).write.partitionBy("batch_no")
             writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(f"{self.path}/staged")
         content = read_or_empty(self.spark, f"{self.path}/{staged}", _STORED_SCHEMA)
@@ -108,11 +113,15 @@ class PublicBoard:
         return entries.select("submission_id", "team", "n_rows", "mean_auc", board_rank("mean_auc").alias("board_rank"))
 
     def _absorb(self, uploads: DataFrame, batch_no: int) -> None:
-        table = PredictionTable(self.submissions.sparkSession, self.path)
+        spark = self.submissions.sparkSession
+        table = PredictionTable(spark, self.path)
         public = labelled(self.label_rows, TEST).where(F.col("board") == PUBLIC)
-        uploads = materialize(uploads.join(public, ["dataset", "row_no"], "left_semi"))
-        table.merge(uploads, batch_no)
-        changed = table.current_of(lookup_table(uploads.select(*_UPLOAD).distinct()))
+        # As Parquet, the batch takes a fraction of the room of a checkpoint, and only until it is merged.
+        with scratch_folder(spark, "public-uploads") as scratch:
+            uploads.join(public, ["dataset", "row_no"], "left_semi").write.parquet(scratch)
+            uploads = spark.read.schema(_UPLOAD_SCHEMA).parquet(scratch)
+            table.merge(uploads, batch_no)
+            changed = table.current_of(lookup_table(uploads.select(*_UPLOAD).distinct()))
         aucs = auc(grade(changed, public), _UPLOAD).selectExpr(*_UPLOAD, "n_positive + n_negative AS n_rows", "auc")
         batches.append_batch(f"{self.path}/aucs", aucs, batch_no)
         self.standings().write.mode("overwrite").parquet(f"{self.path}/board")

@@ -100,3 +100,25 @@ def test_one_correction_rewrites_one_partition_and_rescores_one_dataset(spark, t
     assert len({path.parent for path in files[0] ^ files[1]}) == 1 < len({path.parent for path in files[0]}) / 4
     assert as_tuples(pq.read_table(tmp_path / "out/live_board/aucs/batch_no=1")) == [(2, "set 3", 3, 0.5)]
     assert dict(board.select("submission_id", "mean_auc").collect()) == {1: 1.0, 2: pytest.approx(5.5 / 6)}
+
+
+def catch_up_with_many_files(spark, plan, folder: Path):
+    """Run a plan on more waiting files than a batch takes by default. The last file corrects the first value."""
+    n_files = 4 * spark.sparkContext.defaultParallelism + 1
+    tables = {
+        "submissions": [(1, "team", None, None, None, None, awkward_tables.at(0))],
+        "label_rows": [("d", "test", row_no, row_no % 2, "public") for row_no in range(n_files)],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    (folder / "submission_scores.parquet").mkdir()
+    for part in range(n_files):
+        row = (1, "d", part % (n_files - 1), float(part % 2 or part == 0), awkward_tables.at(int(part > 0)))
+        pq.write_table(arrow_table("submission_scores", [row]), folder / f"submission_scores.parquet/{part}.parquet")
+    return plan(spark, str(folder), str(folder / "out")), n_files - 1
+
+
+def test_the_board_merges_and_scores_a_backlog_once(spark, tmp_path):
+    board, n_rows = catch_up_with_many_files(spark, streams.stream_public_board, tmp_path)
+    assert board.select("n_rows", "mean_auc").collect() == [(n_rows, 1.0)]
+    assert len(list(tmp_path.glob("out/live_board/aucs/batch_no=*"))) == 1
