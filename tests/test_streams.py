@@ -122,3 +122,9 @@ def test_the_board_merges_and_scores_a_backlog_once(spark, tmp_path):
     board, n_rows = catch_up_with_many_files(spark, streams.stream_public_board, tmp_path)
     assert board.select("n_rows", "mean_auc").collect() == [(n_rows, 1.0)]
     assert len(list(tmp_path.glob("out/live_board/aucs/batch_no=*"))) == 1
+
+
+def test_an_upsert_writes_each_value_of_a_backlog_once(spark, tmp_path):
+    current, n_rows = catch_up_with_many_files(spark, streams.stream_prediction_upsert, tmp_path)
+    assert sorted(current.select("row_no", "y_predict_proba").collect()) == [(n, n % 2) for n in range(n_rows)]
+    assert [path.name for path in tmp_path.glob("out/live_predictions/staged/batch_no=*")] == ["batch_no=0"]
