@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from manyfit.learning.models import FULL, Budget, ModelSpec
-from manyfit.learning.problems import FittedPreparation
+from manyfit.learning.problems import FittedPreparation, assign_roles, labelled_rows
 from manyfit.learning.results import on_test_rows
 from manyfit.learning.tuning import Study
 from manyfit.operators.ordering import with_positions
@@ -15,7 +15,6 @@ from manyfit.operators.partitioning import lookup_table, measured_lookup_table
 from manyfit.sources.datasets import TEST, Datasets, in_split
 from manyfit.sources.prediction_files import PROBABILITY
 from manyfit.sources.stored_tables import read_or_empty
-from manyfit.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -51,19 +50,22 @@ class ResumableRun:
         """Train, score and save the unfinished datasets, in at least two saves unless only one is left.
 
         Up to `datasets_per_save` datasets share their Spark passes. They finish in the same moment and are saved
-        before any other is begun, so a stop never loses a finished fit.
+        before any other is begun, so a stop never loses a finished fit. Only datasets that this attempt is to save
+        are prepared.
         """
         finished, earlier = measured_lookup_table(self.finished(), "coalesce(max(attempt), 0) AS n_attempts")
         pending = replace(datasets, headers=datasets.headers.join(finished, "dataset", "left_anti"))
-        examples = Study.prepare(pending, preparation, [spec], seed).examples
-        rows = materialize(examples.rows)
+        testable = assign_roles(labelled_rows(pending), seed).where(in_split(TEST)).select("dataset").distinct()
 
         save_no = F.expr(f"position DIV least(ceil(group_size / 2), {datasets_per_save:d})")
-        queue = with_positions(rows.where(in_split(TEST)).select("dataset").distinct(), [], ["dataset"])
+        queue = with_positions(testable, [], ["dataset"])
         queue, measured = measured_lookup_table(queue.withColumn("save_no", save_no), "nvl(max(save_no) + 1, 0) AS n")
-        for number in range(measured["n"])[:stop_after_saves]:
+        saves = range(measured["n"])[:stop_after_saves]
+        due = datasets.headers.join(queue.where(F.col("save_no") < len(saves)), "dataset", "left_semi")
+        examples = Study.prepare(replace(datasets, headers=due), preparation, [spec], seed).examples
+        for number in saves:
             names = queue.where(F.col("save_no") == number)
-            study = Study(replace(examples, rows=rows.join(names, "dataset", "left_semi")), [spec], budget)
+            study = Study(replace(examples, rows=examples.rows.join(names, "dataset", "left_semi")), [spec], budget)
             save_id = F.lit(uuid.uuid4().hex).alias("save_id")
             on_test_rows(study.scores()).select("*", save_id).write.mode("append").parquet(f"{self.path}/predictions")
             entries = names.select("dataset", save_id, F.lit(earlier["n_attempts"] + 1).alias("attempt"))
