@@ -5,7 +5,7 @@ import numpy as np
 
 from manyfit.learning import boosting
 from manyfit.learning.settings import TreeSettings
-from manyfit.learning.splitting import add_level
+from manyfit.learning.splitting import add_level, add_levels
 from manyfit.learning.trees import Sums, Tree
 from tests.one_shard import report
 
@@ -15,7 +15,7 @@ def test_an_only_shard_finds_borders_for_its_splits_alone_and_gets_those_of_the_
     for _ in range(settings.depth):
         stream = io.BytesIO(report(settings, tree, n_shards=2)[0]["sums"])
         expected = add_level(tree or Tree(), 0, Sums(*(np.load(stream) for _ in Sums._fields)), settings)
-        with patch.object(boosting, "add_level", wraps=add_level) as search:
+        with patch.object(boosting, "add_levels", wraps=add_levels) as search:
             tree = Tree.unpack(report(settings, tree)[0])
         assert tree.pack() == expected.pack()
         assert not search.call_args.args[2].borders.size
