@@ -27,3 +27,13 @@ def test_rows_pass_the_top_levels_together_and_end_where_a_walk_down_the_tree_do
     with patch.object(inputs, "_through_top", wraps=inputs._through_top) as top:
         assert inputs.predict(tree, rows).tolist() == [walk(row) for row in INPUTS[rows]]
     assert len(top.call_args.args[0]) >= min(len(splits), 3)
+
+
+@pytest.mark.parametrize("n_rows", [0, 100, N_ROWS])
+def test_the_trees_of_a_fit_share_one_set_of_routes_and_predict_as_they_do_alone(n_rows):
+    trees = [grown(TreeSettings(depth=depth, row_share=0.7, seed=depth), depth) for depth in (9, 1, 4, 8)]
+    inputs, rows = boosting._opened(packed())[1], np.arange(n_rows)
+    alone = [inputs.predict(tree, rows).tolist() for tree in trees]
+    with patch.object(inputs, "_routes", wraps=inputs._routes) as routes:
+        assert [values.tolist() for values in inputs.predictions(trees, rows)] == alone
+    assert routes.call_count == 1
