@@ -28,3 +28,14 @@ def test_the_folds_of_a_small_problem_share_each_search_and_grow_as_they_would_a
     assert len({together[fit, 0]["splits"] for fit in range(4)}) == 4
     with patch.object(boosting, "_BATCH_ROWS", 0):
         assert together == grow_folds(settings)
+
+
+def test_folds_share_each_search_even_if_their_open_trees_fill_several_batches():
+    settings = TreeSettings(trees=5, depth=4, overlap=True)
+    expected = grow_folds(settings)
+    with (
+        patch.object(boosting, "_BATCH_ROWS", 4 * N_ROWS),
+        patch.object(boosting, "sum_gradients", wraps=boosting.sum_gradients) as summed,
+    ):
+        assert grow_folds(settings) == expected
+    assert summed.call_count <= settings.trees * settings.depth
