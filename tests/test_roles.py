@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 from manyfit.learning.models import Folds
 from manyfit.learning.problems import assign_roles
 
@@ -16,3 +18,18 @@ def test_rows_that_need_no_fold_or_holdout_are_neither_shuffled_nor_sorted(spark
     assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
     assert sorted(roles.drop("folds").collect(), key=str) == sorted(lined_up.drop("folds").collect(), key=str)
     assert roles.count() == 79
+
+
+def test_folds_in_file_order_need_no_random_line_up(spark):
+    rows = spark.range(100).selectExpr(
+        "IF(id < 90, 'enough', 'too few') AS dataset",
+        "'main' AS view",
+        "IF(id % 5 = 0, 'test', 'train') AS split",
+        "id AS row_no",
+        "IF(split = 'test' OR id = 1, NULL, int(id % 3 = 0)) AS label",
+    )
+    in_order = Folds(5, shuffled=False)
+    expected = assign_roles(rows, 1, [in_order, Folds(2)]).selectExpr("* EXCEPT (folds)", "slice(folds, 1, 1)")
+    with patch("manyfit.learning.problems.line_up", side_effect=AssertionError("the rows were lined up")):
+        roles = assign_roles(rows, 1, [in_order]).collect()
+    assert len(roles) == 89 and sorted(roles) == sorted(expected.collect())
