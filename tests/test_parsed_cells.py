@@ -1,5 +1,10 @@
+from unittest.mock import patch
+
+from manyfit.functions.cells import number
 from manyfit.learning.problems import FittedPreparation, assign_roles, labelled_rows
+from manyfit.operators.preprocessor import Preprocessor
 from manyfit.sources.datasets import ROW, Datasets
+from manyfit.storage import materialize
 
 
 def test_prepared_examples_read_stored_numbers_and_equal_those_of_raw_rows(spark, learnable_dir, capsys):
@@ -13,3 +18,18 @@ def test_prepared_examples_read_stored_numbers_and_equal_those_of_raw_rows(spark
     assert examples.rows.columns == raw.columns
     found, expected = ([row.inputs for row in own.orderBy(*ROW).collect()] for own in (examples.rows, raw))
     assert found and found == expected
+
+
+def test_cells_are_counted_without_shuffling_their_kinds(spark, learnable_dir, capsys):
+    with patch("manyfit.operators.preprocessor.materialize", wraps=materialize) as stored:
+        Preprocessor.fit_datasets(Datasets.read(spark, learnable_dir))
+    stored.call_args.args[0].explain()
+    plan = capsys.readouterr().out.splitlines()
+    shuffles = [line for line in plan if "Exchange hashpartitioning" in line and "col_no#" in line]
+    assert shuffles and not any("kind#" in line for line in shuffles)
+
+
+def test_long_plain_numbers_are_still_checked_for_overflow(spark):
+    texts = {"-1.5": -1.5, "7.": 7.0, "9" * 300: 1e300, "9" * 308: 1e308, "9" * 309: None, "1e999": None, "1d": None}
+    cells = spark.createDataFrame([(text,) for text in texts], "cell string")
+    assert dict(cells.select("cell", number(cells["cell"])).collect()) == texts
